@@ -1,0 +1,46 @@
+"""Small-file access on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop-compatible file system. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        root = self._path(location)
+        self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location: str = self._files.makeQualified(root).toString()
+
+    def path(self, name: str) -> str:
+        return f"{self.location}/{name}"
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path(self.path(name)))
+
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob pattern, sorted."""
+        matches = self._files.globStatus(self._path(self.path(pattern))) or []
+        return sorted(match.getPath().toString()[len(self.location) + 1 :] for match in matches)
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._path(self.path(name)))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that readers see whole or not at all. An existing file is never replaced."""
+        draft = self._path(self.path(f"_draft-{uuid.uuid4().hex}"))
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.has(name) or not self._files.rename(draft, self._path(self.path(name))):
+            raise FileExistsError(self.path(name))

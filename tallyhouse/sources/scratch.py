@@ -1,0 +1,33 @@
+"""Working folders that every executor can reach and that outlive the loss of any of them."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, unused location under the cluster's ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage, by way of a Parquet table in a scratch folder.
+
+    Unlike a checkpoint, the table has a known size and can be read by column.
+    """
+    location = scratch_folder(frame.sparkSession, "frame")
+    frame.write.parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
