@@ -37,7 +37,7 @@ def account_activity(postings: DataFrame) -> DataFrame:
         .groupBy("account_rk")
         .agg(
             *(F.expr(f"count_if(side = '{side}') AS {side}_legs") for side in sides),
-            *(total(f"IF(side = '{side}', abs(amount), NULL)").alias(f"{side}_volume") for side in sides),
+            *(total("abs(amount)", where=f"side = '{side}'").alias(f"{side}_volume") for side in sides),
         )
     )
 

@@ -13,13 +13,13 @@ from tallyhouse.controls import changes, dimensions, postings, reports, runs, sa
 from tallyhouse.defaults import MONTHLY_REPORT_DATES, QUARTER, REPORT_DATE
 from tallyhouse.marts.balances import on_days
 from tallyhouse.marts.books import Books
-from tallyhouse.marts.trial_balance import of_periods
-from tallyhouse.marts.turnover import daily_sums, valued_postings
+from tallyhouse.marts.trial_balance import drilldown, of_periods
+from tallyhouse.marts.turnover import daily_sums
 from tallyhouse.periods import Period
 from tallyhouse.plans.loads import as_if_loaded
 from tallyhouse.plans.reports import ImportMode, as_if_imported
 from tallyhouse.sources.deliveries import Deliveries
-from tallyhouse.sources.feeds import ACCOUNT_FEED, BALANCE_FEED, POSTING_FEED, RATE_FEED
+from tallyhouse.sources.feeds import ACCOUNT_FEED, BALANCE_FEED, CHART_FEED, POSTING_FEED, RATE_FEED, Feed
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Extract
 
@@ -61,7 +61,7 @@ def double_entry_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def posting_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 200 postings per month, in which every rouble has the same weight."""
     books = Books.of_extract(spark, data_dir)
-    return sampling.monetary_unit_sample(valued_postings(books.postings, books.accounts, books.rates))
+    return sampling.monetary_unit_sample(books.postings, books.accounts, books.rates)
 
 
 def unbooked_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,13 +84,22 @@ def snapshot_reconciliation(spark: SparkSession, data_dir: str, last_day: date =
     return changes.reconcile_snapshots(snapshots, on_days(books.own_currency_steps(last_day), days))
 
 
+def balance_load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots as all their deliveries would leave them, the last line of a key winning. Nothing is loaded."""
+    return _dry_run(spark, data_dir, BALANCE_FEED)
+
+
+def chart_load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart as all its deliveries would leave it, with known rows only partly updated. Nothing is loaded."""
+    return _dry_run(spark, data_dir, CHART_FEED)
+
+
 def balance_lookup(spark: SparkSession, data_dir: str, account_rk: int | None = None) -> DataFrame:
     """One account's snapshot balances before and after the deliveries; by default, the smallest key's."""
     before = Extract(spark, data_dir).read(schemas.SNAPSHOTS)
     if account_rk is None:
         account_rk = before.agg(F.min("account_rk")).first()[0]
-    after = as_if_loaded(before, Deliveries.in_folder(spark, data_dir, [BALANCE_FEED]), BALANCE_FEED)
-    return changes.snapshot_before_and_after(before, after, account_rk)
+    return changes.snapshot_before_and_after(before, _dry_run(spark, data_dir, BALANCE_FEED), account_rk)
 
 
 def balance_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +112,7 @@ def balance_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def posting_refresh_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which business days the posting deliveries change, and so need recomputing."""
     stored = Extract(spark, data_dir).read(schemas.POSTINGS)
-    refreshed = as_if_loaded(stored, Deliveries.in_folder(spark, data_dir, [POSTING_FEED]), POSTING_FEED)
-    return changes.refresh_delta(stored, refreshed)
+    return changes.refresh_delta(stored, _dry_run(spark, data_dir, POSTING_FEED))
 
 
 def dimension_reload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +144,12 @@ def f101_continuity(
     return reports.continuity_breaks(Books.of_extract(spark, data_dir).report(report_dates), months[1:])
 
 
+def f101_double_counts(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """By how much each line of the trial balance is overstated because an account counts once per version."""
+    books, period = Books.of_extract(spark, data_dir), Period.reported_on(report_date)
+    return reports.double_counts(drilldown(*books.report_inputs([period]), books.accounts, books.chart, period))
+
+
 def f101_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the edited report files whose opening rouble balance differs from the archive."""
     copy = as_if_imported(Deliveries.of_archived_reports(spark, data_dir), ImportMode.APPEND)
@@ -150,11 +164,17 @@ def f101_full_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest twenty runs of the daily marts and the newest five of the report."""
-    log = Extract(spark, data_dir).read(schemas.RUN_LOG)
-    daily = runs.latest_runs(log, "daily_marts", [schemas.TURNOVER.full_name, schemas.BALANCES.full_name], 20)
-    return daily.union(runs.latest_runs(log, "report", [schemas.REPORT.full_name], 5))
+    return runs.latest_runs(
+        Extract(spark, data_dir).read(schemas.RUN_LOG),
+        runs.RunList("daily_marts", [schemas.TURNOVER.full_name, schemas.BALANCES.full_name], 20),
+        runs.RunList("report", [schemas.REPORT.full_name], 5),
+    )
 
 
 def audit_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log summed up per table."""
     return runs.run_health(Extract(spark, data_dir).read(schemas.RUN_LOG))
+
+
+def _dry_run(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return as_if_loaded(Extract(spark, data_dir).read(feed.table), Deliveries.in_folder(spark, data_dir, [feed]), feed)

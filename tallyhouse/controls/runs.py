@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,24 @@ from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.sources.run_log import ERROR, STARTED, SUCCESS
 
 
-def latest_runs(log: DataFrame, list_name: str, tables: Sequence[str], count: int) -> DataFrame:
-    """A numbered list of the newest runs of some tables, taken together."""
-    runs = log.where(F.col("table_name").isin(list(tables))).withColumn("list_name", F.lit(list_name))
-    newest = top_per_group(runs, ["list_name"], [F.desc_nulls_last("start_time"), "log_id"], count)
-    return newest.select("list_name", "row_no", *log.columns)
+@dataclass(frozen=True)
+class RunList:
+    """A list of the newest ``length`` runs of some tables, taken together."""
+
+    name: str
+    tables: Sequence[str]
+    length: int
+
+
+def latest_runs(log: DataFrame, *lists: RunList) -> DataFrame:
+    """The runs on each list, numbered from the newest. A table is on one list at most."""
+    names = F.coalesce(*(F.when(F.col("table_name").isin(*each.tables), each.name) for each in lists))
+    lengths = F.coalesce(*(F.when(F.col("list_name") == each.name, each.length) for each in lists))
+    listed = log.where(F.col("table_name").isin([table for each in lists for table in each.tables]))
+    newest_first = [F.desc_nulls_last("start_time"), "log_id"]
+    longest = max(each.length for each in lists)
+    newest = top_per_group(listed.withColumn("list_name", names), ["list_name"], newest_first, longest)
+    return newest.where(F.col("row_no") <= lengths).select("list_name", "row_no", *log.columns)
 
 
 def run_health(log: DataFrame) -> DataFrame:

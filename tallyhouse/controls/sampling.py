@@ -5,27 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.marts.turnover import valued_postings
 from tallyhouse.operators.running import Running, block_totals, cut_into_blocks, sum_within_block
 from tallyhouse.schemas import POSTINGS
 
-_ORDER = ["from_date", "oper_date", "debet_account_rk", "credit_account_rk", "debet_amount", "credit_amount"]
+_ORDER = ["oper_date", "debet_account_rk", "credit_account_rk", "debet_amount", "credit_amount"]
+# Small blocks leave most postings in blocks without a draw.
+_BLOCK_ROWS = 500
 
 
-def monetary_unit_sample(valued_postings: DataFrame, draws: int = 200) -> DataFrame:
-    """Per calendar month, ``draws`` postings picked so that every rouble of ``amount_rub`` has the same weight.
+def monetary_unit_sample(postings: DataFrame, accounts: DataFrame, rates: DataFrame, draws: int = 200) -> DataFrame:
+    """Per calendar month, ``draws`` postings picked so that every rouble debited has the same weight.
 
     The month's postings are laid end to end in a fixed order and picked at the middle of each of
     ``draws`` equal stretches, so the sample is repeatable and a large posting can be picked several
     times. Only the blocks of postings in which a draw falls are shuffled and sorted.
     """
+    valued = valued_postings(cut_into_blocks(postings, _ORDER, _BLOCK_ROWS), accounts, rates)
     # Whole units of the last decimal place keep the comparisons exact.
-    weighted = valued_postings.where("amount_rub > 0").selectExpr(
+    blocks = valued.where("amount_rub > 0").selectExpr(
         "trunc(oper_date, 'month') AS from_date",
         *POSTINGS.columns,
         "amount_rub",
+        "block",
         "CAST(amount_rub * 100000000 AS decimal(28,0)) AS units",
     )
-    blocks = cut_into_blocks(weighted, _ORDER)
     units = Running("reached", "units", ["from_date"])
 
     def draws_within(reached: str) -> str:
@@ -33,7 +37,7 @@ def monetary_unit_sample(valued_postings: DataFrame, draws: int = 200) -> DataFr
 
     # At most one row per month and draw.
     drawn_blocks = (
-        block_totals(blocks, units)
+        block_totals(blocks, units)[0]
         .withColumn("month_units", F.expr("sum(inside) OVER (PARTITION BY from_date)"))
         .where(f"{draws_within('before + inside')} > {draws_within('before')}")
     )

@@ -1,5 +1,5 @@
 SELECT account_rk, version.data_actual_date, unnest([issue FOR issue IN [
-    if(NOT account_number ~ '[0-9]{20}', 'bad_number', NULL),
+    if(NOT regexp_full_match(account_number, '[0-9]{20}'), 'bad_number', NULL),
     if(char_type NOT IN ('А', 'П'), 'bad_type', NULL),
     if(chart.ledger_account IS NULL, 'no_chart_row', NULL),
     if(currency.currency_rk IS NULL, 'no_currency_row', NULL),

@@ -12,14 +12,15 @@ def roubles(amount: str, rate: str = "rate", result: str = AMOUNT) -> Column:
     """An amount times a rate, rounded once, half away from zero, to eight places.
 
     Spark drops decimal places from a product wider than 38 digits. With the factors narrowed to
-    their declared types the product is an exact ``decimal(38,16)``.
+    their declared types the product is an exact ``decimal(38,16)``. Most rates are 1 and need none.
     """
-    return F.expr(f"CAST(CAST({amount} AS {AMOUNT}) * CAST({rate} AS {RATE}) AS {result})")
+    product = f"CAST({amount} AS {AMOUNT}) * CAST({rate} AS {RATE})"
+    return F.expr(f"IF({rate} = 1, CAST({amount} AS {result}), CAST({product} AS {result}))")
 
 
-def total(amount: str, result: str = TOTAL) -> Column:
-    """The exact sum of a SQL expression. Nulls are skipped, and a sum of nothing is 0."""
-    return F.expr(f"CAST(coalesce(sum({amount}), 0) AS {result})")
+def total(amount: str, result: str = TOTAL, where: str = "true") -> Column:
+    """The exact sum of a SQL expression over the rows that meet a condition. A sum of no values is 0."""
+    return F.expr(f"CAST(coalesce(sum({amount}) FILTER (WHERE {where}), 0) AS {result})")
 
 
 def signed(amount: str, sign: str = "sign") -> Column:

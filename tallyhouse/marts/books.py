@@ -80,7 +80,8 @@ class Books:
     def report_inputs(self, periods: Sequence[Period]) -> tuple[DataFrame, DataFrame]:
         """The turnover and the balances that the periods' reports read."""
         days = self.through(Period.spanning(periods).last)
-        turnover = self.turnover(days)
+        # Spark would infer this filter for only one of the two uses, which could then not share a scan.
+        turnover = self.turnover(days).where("account_rk IS NOT NULL")
         steps = balance_steps(turnover, self.opening, self.accounts, days)
         return turnover, on_days(steps, balance_days(periods)).select(*BALANCES.columns).union(self.opening)
 

@@ -36,8 +36,8 @@ def daily_sums(postings: DataFrame) -> DataFrame:
         legs(postings)
         .groupBy(F.col("oper_date").alias("on_date"), "account_rk")
         .agg(
-            total("IF(side = 'credit', amount, NULL)", AMOUNT).alias("credit_amount"),
-            total("IF(side = 'debet', amount, NULL)", AMOUNT).alias("debet_amount"),
+            total("amount", AMOUNT, where="side = 'credit'").alias("credit_amount"),
+            total("amount", AMOUNT, where="side = 'debet'").alias("debet_amount"),
             F.count("*").alias("legs"),
         )
     )

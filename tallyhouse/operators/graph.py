@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup, measured, prepare_lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release
 
 _RANK_ITERATIONS_PER_PLAN = 5
 
@@ -61,8 +61,9 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
         if frontier.isEmpty():
             break
         offers = lookup(edges, frontier, ["src"], "day >= first_day", how="left_semi")
+        earlier = reached
         reached = materialize(
-            reached.drop("improved")
+            earlier.drop("improved")
             .union(offers.selectExpr("dst", "day", str(step)))
             .groupBy("node")
             .agg(
@@ -71,6 +72,7 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
                 F.expr(f"NOT min(first_day) <=> min(IF(min_steps < {step}, first_day, NULL)) AS improved"),
             )
         )
+        release(earlier)
     return reached.where("min_steps > 0").drop("improved")
 
 

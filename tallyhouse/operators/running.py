@@ -14,14 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup, measured
-from tallyhouse.settings import BLOCK_ROWS
 from tallyhouse.sources.scratch import materialize
 
 MAX_CUTS = 65_535
 
-# Cuts travel as JSON, which by default would drop a timestamp's microseconds.
-_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
-
 
 @dataclass(frozen=True)
 class Running:
@@ -32,27 +28,27 @@ class Running:
     group: Sequence[str]
 
 
-def cut_into_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def cut_into_blocks(rows: DataFrame, order: Sequence[str], block_rows: int = 20_000) -> DataFrame:
     """Add a ``block`` number that never decreases along ``order``, which is ascending with nulls first.
 
     The number follows from the row's values alone, so it is the same whenever the row is read again.
+    A block has about ``block_rows`` rows, or more where that would take over ``MAX_CUTS`` cuts.
     """
-    cuts = _sample_cuts(rows, order)
-    if len(set(cuts)) < len(cuts):
-        # The same values were drawn twice: a run of equal rows is longer than a block. Only a stored
+    cuts = _sample_cuts(rows, order, block_rows)
+    count, crowded = cuts.selectExpr("size(cuts)", "size(filter(cuts, (cut, at) -> cut = get(cuts, at + 2))) > 0").first()
+    if crowded:
+        # The same values keep being drawn: a run of equal rows fills several blocks. Only a stored
         # serial number can tell them apart in a way that survives a rerun of a task.
-        rows = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
-        order = [*order, "_serial"]
-        cuts = _sample_cuts(rows, order)
+        numbered = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
+        return cut_into_blocks(numbered, [*order, "_serial"], block_rows).drop("_serial")
 
     # Bisection by hand keeps the search inside generated code, at one comparison per bit.
-    rows = rows.select("*", F.struct(*order).alias("_position"), F.lit(0).alias("block"))
-    cut_list = f"array<{rows.schema['_position'].dataType.simpleString()}>"
-    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_list, _JSON))
-    for bit in reversed(range(len(cuts).bit_length())):
-        passed = F.get(sorted_cuts, F.expr(f"block + {2**bit - 1}")) <= F.col("_position")
-        rows = rows.withColumn("block", F.when(passed, F.expr(f"block + {2**bit}")).otherwise(F.col("block")))
-    return rows.drop("_position", "_serial")
+    placed = rows.select("*", F.struct(*order).alias("_position"), F.lit(0).alias("block"))
+    for bit in reversed(range(count.bit_length())):
+        passed = F.get(cuts.scalar(), F.expr(f"block + {2**bit - 1}")) <= F.col("_position")
+        placed = placed.withColumn("block", F.col("block") + F.when(passed, 2**bit).otherwise(0))
+    # The generator hides the steps from the optimizer, which would otherwise expand them exponentially.
+    return placed.selectExpr(*rows.columns, "stack(1, block) AS block")
 
 
 def running_totals(blocks: DataFrame, order: Sequence[str], *totals: Running) -> DataFrame:
@@ -65,10 +61,11 @@ def running_totals(blocks: DataFrame, order: Sequence[str], *totals: Running) ->
     for total in totals:
         tie_break = [] if total is totals[0] else [totals[0].name]
         summed = summed.selectExpr("*", f"{sum_within_block(total, [*order, *tie_break])} AS {total.name}")
-    for total in totals:
+    for total, sums in zip(totals, block_totals(blocks, *totals)):
+        # Only the few groups that a cut runs through have anything to carry over.
         place = f"struct({', '.join(total.group)}, block) AS _place"
         kind = summed.schema[total.name].dataType.simpleString()
-        carried = block_totals(blocks, total).where("before <> 0").selectExpr(place, f"CAST(before AS {kind}) AS _before")
+        carried = sums.where("before <> 0").selectExpr(place, f"CAST(before AS {kind}) AS _before")
         summed = (
             lookup(summed.selectExpr("*", place), measured(carried), ["_place"], skewed=False)
             .withColumn(total.name, F.expr(f"{total.name} + coalesce(_before, 0)"))
@@ -77,14 +74,19 @@ def running_totals(blocks: DataFrame, order: Sequence[str], *totals: Running) ->
     return summed.drop("block")
 
 
-def block_totals(blocks: DataFrame, total: Running) -> DataFrame:
-    """Per group and ``block``: the sum ``inside`` it and the sum of the group's blocks ``before`` it."""
-    earlier = f"PARTITION BY {', '.join(total.group)} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return (
-        blocks.groupBy(*total.group, "block")
-        .agg(F.expr(f"sum(coalesce({total.value}, 0)) AS inside"))
-        .selectExpr("*", f"coalesce(sum(inside) OVER ({earlier}), 0) AS before")
+def block_totals(blocks: DataFrame, *totals: Running) -> list[DataFrame]:
+    """For each total, per group and ``block``: the sum ``inside`` it and that of the group's blocks ``before`` it."""
+    finest = dict.fromkeys(name for total in totals for name in total.group)
+    sums = materialize(
+        blocks.groupBy(*finest, "block").agg(*(F.expr(f"sum(coalesce({each.value}, 0)) AS {each.name}") for each in totals))
     )
+    earlier = "ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return [
+        sums.groupBy(*total.group, "block")
+        .agg(F.sum(total.name).alias("inside"))
+        .selectExpr("*", f"coalesce(sum(inside) OVER (PARTITION BY {', '.join(total.group)} {earlier}), 0) AS before")
+        for total in totals
+    ]
 
 
 def sum_within_block(total: Running, order: Sequence[str]) -> str:
@@ -95,7 +97,7 @@ def sum_within_block(total: Running, order: Sequence[str]) -> str:
     )
 
 
-def _sample_cuts(rows: DataFrame, order: Sequence[str]) -> list[str]:
-    drawn = rows.select(*order).sample(1 / BLOCK_ROWS.value(rows.sparkSession), seed=0)
-    cuts = drawn.select(F.to_json(F.struct(*order), _JSON).alias("cut")).orderBy(F.rand(1))
-    return [row.cut for row in cuts.take(MAX_CUTS)]
+def _sample_cuts(rows: DataFrame, order: Sequence[str], block_rows: int) -> DataFrame:
+    """One stored row with the sorted array of at most ``MAX_CUTS`` cuts."""
+    drawn = rows.select(F.struct(*order).alias("cut")).sample(1 / block_rows, seed=0).orderBy(F.rand(1)).limit(MAX_CUTS)
+    return materialize(drawn.agg(F.sort_array(F.collect_list("cut")).alias("cuts")))

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,10 +40,27 @@ class LoadStep:
     error_message: str | None = None
 
 
+_STEP_SCHEMA = pa.schema(
+    {
+        "delivery": pa.int32(),
+        "step": pa.int32(),
+        "table_name": pa.string(),
+        "status": pa.string(),
+        "rows_loaded": pa.int64(),
+        "table_rows": pa.int64(),
+        "error_message": pa.string(),
+    }
+)
+
+
 def failures(steps: Sequence[LoadStep]) -> list[LoadStep]:
     return [step for step in steps if step.status == ERROR]
 
 
+def steps_frame(spark: SparkSession, steps: Sequence[LoadStep]) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist([asdict(step) for step in steps], _STEP_SCHEMA))
+
+
 def load_folder(spark: SparkSession, feed_folder: str, warehouse_location: str) -> list[LoadStep]:
     """Load all six feeds of every delivery in a folder, and report each step.
 

@@ -9,7 +9,6 @@ from tallyhouse.functions.money import total
 from tallyhouse.schemas import POSTINGS, Field, TableSpec
 from tallyhouse.sources.deliveries import Deliveries
 from tallyhouse.sources.feeds import POSTING_FEED
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 _ORIGIN = (Field("delivery", "int"), Field("file_id", "string"), Field("line_no", "bigint"))
@@ -29,21 +28,12 @@ def stage_postings(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
     A line is quarantined for its own faults and for those of its file's header. Each delivery replaces
     its earlier rows in both tables.
     """
-    lines = materialize(
-        deliveries.parsed(POSTING_FEED)
-        .where("NOT is_header")
-        .selectExpr("*", "header_faults || coalesce(faults, array()) AS all_faults")
-        .selectExpr(
-            *STAGED_POSTINGS.columns,
-            "size(all_faults) = 0 AS accepted",
-            "IF(size(all_faults) = 0, NULL, make_valid_utf8(line)) AS line",
-            "all_faults",
-        )
-    )
-    reasons = "transform(all_faults, fault -> rtrim(fault.rule || ' ' || fault.column_name)) AS reasons"
+    lines = deliveries.staged(POSTING_FEED).where("NOT is_header")
+    faultless = "faults IS NULL AND size(header_faults) = 0"
+    reasons = "transform(header_faults || coalesce(faults, array()), each -> rtrim(each.rule || ' ' || each.column_name))"
     outputs = {
-        STAGED_POSTINGS: lines.where("accepted"),
-        QUARANTINED_POSTINGS: lines.where("NOT accepted").selectExpr("*", reasons),
+        STAGED_POSTINGS: lines.where(faultless),
+        QUARANTINED_POSTINGS: lines.where(f"NOT ({faultless})").selectExpr("*", f"{reasons} AS reasons"),
     }
     for spec, rows in outputs.items():
         with warehouse.log.run(spec.full_name) as run:

@@ -7,7 +7,6 @@ starts with the extract's tables, and returns what it stored there.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import astuple
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from tallyhouse.controls.changes import restated_balances
 from tallyhouse.defaults import INTERIM_REPORT_DATE, MONTH, MONTHLY_REPORT_DATES, OPENING_DAY, REPORT_DATE
 from tallyhouse.periods import ONE_DAY, Period
 from tallyhouse.plans.daily_marts import DailyMarts
-from tallyhouse.plans.loads import load_feed, load_folder
+from tallyhouse.plans.loads import load_feed, load_folder, steps_frame
 from tallyhouse.plans.month_end import close_month
 from tallyhouse.plans.quarantine import stage_postings
 from tallyhouse.plans.reports import ImportMode, export_report, import_edited_files, import_export, publish_reports
@@ -67,8 +66,7 @@ def load_ledger_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each step when all six feeds of every delivery are loaded in order."""
     steps = load_folder(spark, data_dir, _ledger(spark, data_dir).location)
-    columns = "delivery int, step int, table_name string, status string, rows_loaded bigint, table_rows bigint"
-    return spark.createDataFrame(map(astuple, steps), f"{columns}, error_message string").drop("error_message")
+    return steps_frame(spark, steps).drop("error_message")
 
 
 def load_postings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

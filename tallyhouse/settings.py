@@ -21,6 +21,3 @@ BROADCAST_BYTES = Setting("spark.tallyhouse.broadcastBytes", 16 * 1024 * 1024)
 
 # The number of rows from which a join key counts as hot and is salted.
 HOT_KEY_ROWS = Setting("spark.tallyhouse.hotKeyRows", 500_000)
-
-# The typical number of rows that a running total sorts as one block.
-BLOCK_ROWS = Setting("spark.tallyhouse.blockRows", 20_000)

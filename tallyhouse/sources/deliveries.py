@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.delimited import has_unclosed_quote, split_fields, typed_value, unquote
 from tallyhouse.operators.lookup import lookup
+from tallyhouse.parallel import side_by_side
 from tallyhouse.schemas import Field
 from tallyhouse.sources.feeds import EDITED_REPORTS, FEEDS, Feed
 from tallyhouse.sources.lines import read_archived_reports, read_feed_folder, read_text_files
@@ -48,7 +49,8 @@ class Deliveries:
     def __init__(self, lines: DataFrame, feeds: Sequence[Feed]) -> None:
         self.feeds = feeds
         self._lines = lines.where("line <> ''")
-        self._parsed: dict[Feed, DataFrame] = {}
+        self._headers = materialize(_headers(self._lines, feeds))
+        self._staged: dict[Feed, DataFrame] = {}
         self._inspections: dict[Feed, dict[int, Inspection]] = {}
 
     @classmethod
@@ -67,21 +69,24 @@ class Deliveries:
 
     @cached_property
     def numbers(self) -> list[int]:
-        """The deliveries in which any of the feeds has a file, in order of arrival."""
-        return sorted(row.delivery for row in self._headers.select("delivery").distinct().collect())
+        """The deliveries in which any of the feeds has a file, in order of arrival. This inspects all feeds."""
+        jobs = (partial(self.inspections, feed) for feed in self.feeds)
+        return sorted({number for found in side_by_side(self._lines.sparkSession, *jobs) for number in found})
 
-    def parsed(self, feed: Feed) -> DataFrame:
-        """Every non-empty line, with ``is_header``, the table's typed columns and its ``faults``, null if none."""
-        if feed not in self._parsed:
-            of_feed = f"feed = '{feed.name}'"
-            bindings = _bindings(self._headers.where(of_feed), feed)
-            self._parsed[feed] = _parse(lookup(self._lines.where(of_feed), bindings, _FILE, how="inner"), feed)
-        return self._parsed[feed]
+    def staged(self, feed: Feed) -> DataFrame:
+        """A feed's non-empty lines, parsed once and stored by delivery.
+
+        A line has ``is_header``, the table's typed columns, its own ``faults``, null if there are none,
+        and its file's ``header_faults``. Its raw text is kept as ``line`` only if it has either.
+        """
+        if feed not in self._staged:
+            self._staged[feed] = materialize(self._parsed(feed), partition_by="delivery")
+        return self._staged[feed]
 
     def inspections(self, feed: Feed) -> dict[int, Inspection]:
         """Validate all of a feed's deliveries, in one pass."""
         if feed not in self._inspections:
-            summaries = self.parsed(feed).groupBy("delivery").agg(
+            summaries = self.staged(feed).groupBy("delivery").agg(
                 F.expr("count_if(NOT is_header)"),
                 F.expr("coalesce(sum(array_size(faults)), 0)"),
                 F.expr("min(IF(faults IS NULL, NULL, struct(file_id, line_no, faults[0] AS fault)))"),
@@ -103,7 +108,7 @@ class Deliveries:
 
     def rows(self, feed: Feed, deliveries: Sequence[int]) -> DataFrame:
         """The typed data lines of some deliveries, with the columns of ``LINE_ORDER``."""
-        chosen = self.parsed(feed).where(F.col("delivery").isin(list(deliveries))).where("NOT is_header")
+        chosen = self.staged(feed).where(F.col("delivery").isin(list(deliveries))).where("NOT is_header")
         return chosen.selectExpr(*LINE_ORDER, *feed.table.columns)
 
     def accepted(self, feed: Feed) -> list[int]:
@@ -112,15 +117,17 @@ class Deliveries:
 
     def violations(self) -> DataFrame:
         """One row per fault: where it is, the ``rule`` it breaks and the ``field_text``."""
+        # From a plain inline() Spark derives a filter, and pushing that down would repeat the parse for each column.
         faults = (
-            self.parsed(feed).selectExpr(f"'{feed.name}' AS feed", *LINE_ORDER, "inline(faults)") for feed in self.feeds
+            self._parsed(feed).selectExpr(f"'{feed.name}' AS feed", *LINE_ORDER, "inline_outer(faults)")
+            for feed in self.feeds
         )
-        return reduce(DataFrame.union, faults)
+        return reduce(DataFrame.union, faults).where("rule IS NOT NULL")
 
     def files(self) -> DataFrame:
         """One row per file: how its header binds, and how many of its lines have the wrong number of fields."""
         shapes = self._headers.selectExpr(*_FILE, "header_line_no", "size(names) AS field_count")
-        fields = self._per_feed({feed: split_fields("line", feed.separator) for feed in self.feeds})
+        fields = _per_feed({feed: split_fields("line", feed.separator) for feed in self.feeds})
         counts = (
             lookup(self._lines, shapes, _FILE, how="inner")
             .groupBy(*_FILE)
@@ -129,7 +136,7 @@ class Deliveries:
                 F.expr(f"count_if(line_no > header_line_no AND size({fields}) <> field_count) AS ragged_lines"),
             )
         )
-        columns = self._per_feed({feed: _texts(feed.table.columns) for feed in self.feeds})
+        columns = _per_feed({feed: _texts(feed.table.columns) for feed in self.feeds})
         return counts.join(self._headers, _FILE).selectExpr(
             "feed",
             "delivery",
@@ -141,26 +148,24 @@ class Deliveries:
             "ragged_lines",
         )
 
-    @cached_property
-    def _headers(self) -> DataFrame:
-        """Per file, the number of its first non-empty line and the lower-cased ``names`` in it."""
-        fields = self._per_feed({feed: split_fields("header", feed.separator) for feed in self.feeds})
-        return materialize(
-            self._lines.groupBy(*_FILE)
-            .agg(
-                F.expr("min(line_no) AS header_line_no"),
-                F.expr(r"regexp_replace(make_valid_utf8(min_by(line, line_no)), r'^\x{FEFF}', '') AS header"),
-            )
-            .selectExpr(
-                *_FILE, "header_line_no", f"transform({fields}, name -> lower(coalesce({unquote('name')}, ''))) AS names"
-            )
-        )
+    def _parsed(self, feed: Feed) -> DataFrame:
+        of_feed = f"feed = '{feed.name}'"
+        bindings = _bindings(self._headers.where(of_feed), feed)
+        return _parse(lookup(self._lines.where(of_feed), bindings, _FILE, how="inner"), feed)
 
-    @staticmethod
-    def _per_feed(expressions: dict[Feed, str]) -> str:
-        if len(distinct := set(expressions.values())) == 1:
-            return distinct.pop()
-        return f"CASE feed {' '.join(f'''WHEN '{feed.name}' THEN {sql}''' for feed, sql in expressions.items())} END"
+
+def _headers(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Per file, the number of its first line and the lower-cased ``names`` in it."""
+    fields = _per_feed({feed: split_fields("header", feed.separator) for feed in feeds})
+    names = f"transform({fields}, name -> lower(coalesce({unquote('name')}, '')))"
+    return (
+        lines.groupBy(*_FILE)
+        .agg(
+            F.expr("min(line_no) AS header_line_no"),
+            F.expr(r"regexp_replace(make_valid_utf8(min_by(line, line_no)), r'^\x{FEFF}', '') AS header"),
+        )
+        .selectExpr(*_FILE, "header_line_no", f"{names} AS names")
+    )
 
 
 def _bindings(headers: DataFrame, feed: Feed) -> DataFrame:
@@ -202,6 +207,7 @@ def _parse(bound_lines: DataFrame, feed: Feed) -> DataFrame:
         .selectExpr("*", *(f"{_value(field, feed)} AS {field.name}" for field in fields))
         .selectExpr("*", *(f"{_broken_rule(field)} AS rule_{field.name}" for field in fields))
         .selectExpr(*LINE_ORDER, "line", "is_header", *names, f"{faults} AS faults", "header_faults")
+        .withColumn("line", F.expr("IF(faults IS NULL AND size(header_faults) = 0, NULL, make_valid_utf8(line))"))
     )
 
 
@@ -215,7 +221,7 @@ def _broken_rule(field: Field) -> str:
         broken, rule = f"length({field.name}) > {field.width}" if field.width else "false", "too_long"
     else:
         broken, rule = f"{field.name} IS NULL", "bad_date" if field.type == "date" else "bad_number"
-    when_empty = _text("required") if field.required else "NULL"
+    when_empty = f"IF(index_{field.name} < 0, NULL, 'required')" if field.required else "NULL"
     return f"CASE WHEN text_{field.name} IS NULL THEN {when_empty} WHEN {broken} THEN '{rule}' END"
 
 
@@ -224,6 +230,11 @@ def _unbound_names(columns: str) -> str:
     return f"filter(names, (name, index) -> NOT array_contains({columns}, name) OR array_position(names, name) <= index)"
 
 
+def _per_feed(expressions: dict[Feed, str]) -> str:
+    cases = " ".join(f"WHEN '{feed.name}' THEN {expression}" for feed, expression in expressions.items())
+    return f"CASE feed {cases} END"
+
+
 def _fault(column: str, rule: str, text: str = "CAST(NULL AS string)") -> str:
     return f"struct({column} AS column_name, {rule} AS rule, {text} AS field_text)"
 

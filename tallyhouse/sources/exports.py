@@ -26,7 +26,7 @@ _DIALECT = {
 
 def write_export(rows: DataFrame, place: str) -> str:
     """Make the rows the place's current export, and return the folder of its files."""
-    folder = Folder(rows.sparkSession, str(place))
+    folder = Folder(rows.sparkSession, place)
     number = max(map(int, folder.find(_NUMBERED)), default=0) + 1
     location = folder.path(f"{number:0{_DIGITS}d}")
     rows.write.options(**_DIALECT, emptyValue="").csv(location)
@@ -36,7 +36,7 @@ def write_export(rows: DataFrame, place: str) -> str:
 
 def current_export(spark: SparkSession, place: str) -> str:
     """The folder of the place's current export."""
-    folder = Folder(spark, str(place))
+    folder = Folder(spark, place)
     complete = folder.find(f"{_NUMBERED}/_COMPLETE")
     if not complete:
         raise FileNotFoundError(f"no complete export in {folder.location}")

@@ -4,16 +4,24 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of a location."""
+    path = getattr(spark._jvm, _PATH_CLASS)(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        root = self._path(location)
-        self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = getattr(spark._jvm, _PATH_CLASS)
+        self._files, root = hadoop_path(spark, str(location))
         self.location: str = self._files.makeQualified(root).toString()
 
     def path(self, name: str) -> str:

@@ -32,7 +32,9 @@ def read_feed_folder(spark: SparkSession, location: str, feeds: Sequence[Feed])
     * ``<feed>*.csv``, which count as delivery 1;
     * the line archives ``feed_lines.parquet`` and, for the dictionaries, ``dict_feed_lines.parquet``.
     """
-    folder = Folder(spark, str(location))
+    folder = Folder(spark, location)
+    if not folder.has(""):
+        raise FileNotFoundError(folder.location)
     if folder.has(TEXT_ARCHIVE) or folder.has(BINARY_ARCHIVE):
         return _read_archives(spark, folder, feeds)
     files: dict[tuple[Feed, int], list[str]] = {}
@@ -51,7 +53,7 @@ def read_text_files(spark: SparkSession, files: dict[tuple[Feed, int], list[str]
     split, which fixes their order against task reruns and against files that change during a load.
     """
     if not files:
-        raise FileNotFoundError("no delivered files were found")
+        return spark.createDataFrame([], f"{_POSITION}, line string").limit(0)
     splits = [
         spark.read.text(paths).selectExpr(
             f"'{feed.name}' AS feed",

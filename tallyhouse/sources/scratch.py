@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.folders import hadoop_path
+
+# The folder that materialize() made for each frame. These are the only folders that the library removes.
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused location under the cluster's ``spark.checkpoint.dir``.
@@ -23,11 +29,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a frame once and cut its lineage, by way of a Parquet table in a scratch folder.
 
-    Unlike a checkpoint, the table has a known size and can be read by column.
+    Unlike a checkpoint, the table has a known size and can be read by column. It lasts until it is
+    released or the application ends.
     """
     location = scratch_folder(frame.sparkSession, "frame")
-    frame.write.parquet(location)
-    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+    frame.write.parquet(location, partitionBy=partition_by)
+    files, path = hadoop_path(frame.sparkSession, location)
+    files.deleteOnExit(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(location)
+    _OWN_FOLDERS[stored] = location
+    return stored
+
+
+def release(frame: DataFrame) -> None:
+    """Remove the table behind a result of :func:`materialize`. Any other frame is left alone."""
+    if location := _OWN_FOLDERS.pop(frame, None):
+        files, path = hadoop_path(frame.sparkSession, location)
+        files.delete(path, True)

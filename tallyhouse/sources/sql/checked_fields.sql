@@ -10,15 +10,15 @@ valued AS (
     SELECT *, CASE
         WHEN kind = 'text' THEN field_text
         WHEN kind LIKE '% date' AND field_text LIKE '%0000%' THEN NULL
-        WHEN kind = 'iso date' AND field_text ~ '\d{4}-\d\d?-\d\d?'
+        WHEN kind = 'iso date' AND regexp_full_match(field_text, '\d{4}-\d\d?-\d\d?')
             THEN try_strptime(field_text, '%Y-%m-%d')::DATE::VARCHAR
-        WHEN kind = 'dotted date' AND field_text ~ '\d\d?\.\d\d?\.\d{4}'
+        WHEN kind = 'dotted date' AND regexp_full_match(field_text, '\d\d?\.\d\d?\.\d{4}')
             THEN try_strptime(field_text, '%d.%m.%Y')::DATE::VARCHAR
-        WHEN kind = 'dashed date' AND field_text ~ '\d\d?-\d\d?-\d{4}'
+        WHEN kind = 'dashed date' AND regexp_full_match(field_text, '\d\d?-\d\d?-\d{4}')
             THEN try_strptime(field_text, '%d-%m-%Y')::DATE::VARCHAR
-        WHEN kind = 'int' AND field_text ~ '[+-]?\d+' THEN try_cast(field_text AS INT)::VARCHAR
-        WHEN kind = 'bigint' AND field_text ~ '[+-]?\d+' THEN try_cast(field_text AS BIGINT)::VARCHAR
-        WHEN NOT field_text ~ '[+-]?\d+(\.\d*)?([eE][+-]?\d+)?' THEN NULL
+        WHEN kind = 'int' AND regexp_full_match(field_text, '[+-]?\d+') THEN try_cast(field_text AS INT)::VARCHAR
+        WHEN kind = 'bigint' AND regexp_full_match(field_text, '[+-]?\d+') THEN try_cast(field_text AS BIGINT)::VARCHAR
+        WHEN NOT regexp_full_match(field_text, '[+-]?\d+(\.\d*)?([eE][+-]?\d+)?') THEN NULL
         WHEN kind = 'amount' THEN try_cast(field_text AS DECIMAL(23, 8))::VARCHAR
         WHEN kind = 'rate' THEN try_cast(field_text AS DECIMAL(14, 8))::VARCHAR
     END AS field_value

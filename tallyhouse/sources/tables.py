@@ -131,10 +131,10 @@ class Table:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         """Read folders. They never change, so the last listing of their files is reused."""
+        if not folders:
+            return self.spark.createDataFrame([], self.spec.ddl).limit(0)
         if self._last_scan is None or self._last_scan[0] != folders:
-            reader = self.spark.read.schema(self.spec.ddl)
-            if folders:
-                reader = reader.option("basePath", self.folder.location)
+            reader = self.spark.read.schema(self.spec.ddl).option("basePath", self.folder.location)
             self._last_scan = folders, reader.parquet(*map(self.folder.path, folders)).selectExpr(*self.spec.columns)
         return self._last_scan[1]
 

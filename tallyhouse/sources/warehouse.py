@@ -57,3 +57,9 @@ class Warehouse:
         """Create the detail, mart and log tables that are missing. Existing ones keep their rows."""
         for spec in (*DETAIL_TABLES, *MART_TABLES, RUN_LOG):
             self.table(spec).create()
+
+    def register_views(self) -> None:
+        """Make the present rows of the detail, mart and log tables available to ``spark.sql``, under their names."""
+        for spec in (*DETAIL_TABLES, *MART_TABLES):
+            self.read(spec).createOrReplaceTempView(spec.name)
+        self.log.read().createOrReplaceTempView(RUN_LOG.name)

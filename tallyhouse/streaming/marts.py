@@ -20,7 +20,7 @@ from tallyhouse.marts.turnover import daily_sums, in_roubles
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.versions import in_force_spans, join_in_force
 from tallyhouse.periods import Period
-from tallyhouse.schemas import ACCOUNT_HISTORY, ACCOUNTS, AMOUNT, BALANCES, RATES, SNAPSHOTS, TOTAL, TURNOVER, Field, TableSpec
+from tallyhouse.schemas import ACCOUNT_HISTORY, ACCOUNTS, BALANCES, RATES, SNAPSHOTS, TOTAL, TURNOVER, Field, TableSpec
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import StreamJob

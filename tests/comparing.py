@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -10,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tests.building import arrow_table
+
 
 def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process connection that sees each table of an extract as a view."""
@@ -25,8 +28,10 @@ def rows_of(frame: DataFrame) -> Counter:
     return Counter(map(tuple, frame.collect()))
 
 
-def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
-    assert rows_of(frame) == Counter(expected)
+def assert_rows(frame: DataFrame, expected: Sequence[tuple]) -> None:
+    """The frame holds these rows, in any order. Dates and amounts may be given as text."""
+    typed = arrow_table(", ".join(f"{name} {kind}" for name, kind in frame.dtypes), expected)
+    assert rows_of(frame) == Counter(zip(*typed.to_pydict().values()))
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str | Path, sql: str) -> None:
