@@ -62,9 +62,10 @@ def prepare_lookup(
     types = dict(facts.dtypes)
     typed_keys = ", ".join(f"CAST({key} AS {types[key]})" for key in keys)
     is_hot = f"xxhash64({typed_keys}) IN ({', '.join(f'{value}L' for value in hot)})"
-    # Unlike a random number, the partition id is the same when a lost task runs again, and
-    # unlike a hash of the row it also spreads identical rows.
-    salted = facts.withColumn("_salt", F.expr(f"IF({is_hot}, spark_partition_id() % {ways}, 0)"))
+    # The salt must come out the same when a lost task runs again, so it cannot be random. It is a hash
+    # of the row's ids and dates, and of its partition, which also spreads identical rows.
+    varying = ", ".join(["spark_partition_id()", *(name for name, kind in types.items() if kind in ("bigint", "date"))])
+    salted = facts.withColumn("_salt", F.expr(f"IF({is_hot}, pmod(hash({varying}), {ways}), 0)"))
     salts = F.expr(f"explode(sequence(0, IF({is_hot}, {ways - 1}, 0))) AS _salt")
     return lambda dimension: _join(salted, dimension.select("*", salts), [*keys, "_salt"], condition, how).drop("_salt")
 

@@ -1,4 +1,4 @@
-"""A Spark session for the command line and for tests. The library works with any session."""
+"""Spark sessions for the command line and for one machine. The library works with any session."""
 
 from __future__ import annotations
 
@@ -7,15 +7,30 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
+    "spark.app.name": "tallyhouse",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Leave ``master`` out under ``spark-submit``, which sets it."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def build_session() -> SparkSession:
+    """Start or reuse a session. The master and the sizing come from ``spark-submit``."""
+    return SparkSession.builder.config(map=DEFAULTS).getOrCreate()
+
+
+def local_session(threads: int | str = "*", memory: str = "4g") -> SparkSession:
+    """Start or reuse a session that is sized for one machine and its local disk."""
+    sizing = {
+        "spark.driver.memory": memory,
+        # Claiming the heap at the start spares the jobs long pauses for page faults on virtual machines.
+        "spark.driver.extraJavaOptions": f"-Xms{memory} -XX:+AlwaysPreTouch",
+        "spark.sql.shuffle.partitions": "8",
+        # Listing a local folder is quicker than starting a task for it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    }
+    return SparkSession.builder.master(f"local[{threads}]").config(map=DEFAULTS | sizing).getOrCreate()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import TableSpec
-from tallyhouse.session import build_session
+from tallyhouse.session import local_session
 from tallyhouse.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from tallyhouse.sources.warehouse import Warehouse
 from tests import awkward, example
@@ -17,7 +17,7 @@ from tests.building import arrow_table, settings
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = local_session()
     session.sparkContext.setLogLevel("OFF")
     return session
 
