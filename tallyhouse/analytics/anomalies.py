@@ -50,7 +50,7 @@ def score_postings(stamped_postings: DataFrame, accounts: DataFrame) -> DataFram
     enriched = with_leg_accounts(stamped_postings, accounts, ["currency_rk"])
     enriched = lookup(enriched, lookup(pairs, payers, ["debet_account_rk"]), _PAIR, keys_from=stamped_postings)
     for side in SIDES:
-        of_side = habits.selectExpr(f"account_rk AS {side}_account_rk", f"struct(* EXCEPT (account_rk)) AS {side}_habit")
+        of_side = habits.selectExpr(f"account_rk AS {side}_account_rk", f"struct(*) AS {side}_habit")
         enriched = lookup(enriched, of_side, [f"{side}_account_rk"], keys_from=stamped_postings)
 
     irregular = "credit_currency_rk IS NULL OR debet_currency_rk IS NULL OR credit_account_rk = debet_account_rk"

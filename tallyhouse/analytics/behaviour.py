@@ -66,7 +66,8 @@ def predict_types(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     examples = materialize(
         account_activity(postings)
         .join(known, "account_rk", "left")
-        .selectExpr("account_rk", "char_type AS known_type", f"{split} AS split", f"array({', '.join(_TYPE_FEATURES)}) AS features")
+        .withColumn("features", F.array(*map(F.expr, _TYPE_FEATURES)))
+        .selectExpr("account_rk", "char_type AS known_type", f"{split} AS split", "features")
     ).withColumn("features", array_to_vector("features"))
 
     training = examples.where("split = 'train'").withColumn("label", F.expr(f"double(known_type = '{ACTIVE}')"))

@@ -43,7 +43,8 @@ def active_accounts(postings: DataFrame, sketch_bits: int = 14) -> DataFrame:
 
 def amount_quantiles(postings: DataFrame, accounts: DataFrame, rank_error: float = 0.0002) -> DataFrame:
     """Quantiles of the debit amount per calendar month and currency. Each is an amount that occurs there."""
-    amounts = with_leg_accounts(postings.where("debet_amount IS NOT NULL"), accounts, ["currency_rk"], ["debet"]).selectExpr(
+    priced = with_leg_accounts(postings.where("debet_amount IS NOT NULL"), accounts, ["currency_rk"], ["debet"])
+    amounts = priced.selectExpr(
         "struct(trunc(oper_date, 'month') AS from_date, debet_currency_rk AS currency_rk) AS bucket", "debet_amount"
     )
     sketch = F.percentile_approx(F.expr("double(debet_amount)"), list(QUANTILES.values()), int(1 / rank_error))
@@ -79,5 +80,5 @@ def heavy_accounts(postings: DataFrame, share: float = 0.001) -> DataFrame:
     counts = named.groupBy(F.expr(f"IF(account_rk IN ({candidates}), account_rk, NULL) AS account_rk")).agg(
         F.count("*").alias("estimated_legs")
     )
-    total_legs = postings.agg(F.count("*") * 2).scalar()
-    return counts.withColumn("total_legs", total_legs).where(f"account_rk IS NOT NULL AND estimated_legs > {share} * total_legs")
+    counts = counts.withColumn("total_legs", postings.agg(F.count("*") * 2).scalar())
+    return counts.where(f"account_rk IS NOT NULL AND estimated_legs > {share} * total_legs")

@@ -14,7 +14,7 @@ from statistics import median
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.accounts import ledger_account
+from tallyhouse.marts.accounts import with_ledger_account
 from tallyhouse.marts.turnover import legs
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.versions import latest_versions
@@ -34,7 +34,7 @@ _MONTH_END = 7
 def forecast_activity(postings: DataFrame, accounts: DataFrame, training: Period, horizon_days: int = 14) -> DataFrame:
     """Per ledger account and day after ``training``: the forecast, a flat baseline and the count that came."""
     horizon = Period(training.last + ONE_DAY, training.last + timedelta(days=horizon_days))
-    ledgers = latest_versions(accounts.withColumn("ledger_account", ledger_account()), ACCOUNT_HISTORY, ["ledger_account"])
+    ledgers = latest_versions(with_ledger_account(accounts), ACCOUNT_HISTORY, ["ledger_account"])
     dated = postings.where(Period.spanning([training, horizon]).contains("oper_date"))
     counts = materialize(
         lookup(legs(dated), ledgers, ["account_rk"], how="inner")

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.accounts import ledger_account
 from tallyhouse.functions.money import total
-from tallyhouse.marts.accounts import SIDES
+from tallyhouse.marts.accounts import SIDES, with_ledger_account
 from tallyhouse.marts.turnover import in_roubles, legs, valued_postings
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.schemas import TOTAL
@@ -16,7 +15,7 @@ from tallyhouse.schemas import TOTAL
 def correspondence(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Per calendar month, the postings and roubles that went from each ledger account to each other one."""
     return (
-        valued_postings(postings, accounts.withColumn("ledger_account", ledger_account()), rates, ["ledger_account"], SIDES)
+        valued_postings(postings, with_ledger_account(accounts), rates, ["ledger_account"], SIDES)
         .groupBy(F.trunc("oper_date", "month").alias("from_date"), "debet_ledger_account", "credit_ledger_account")
         .agg(F.count("*").alias("postings"), total("amount_rub").alias("amount_rub"))
     )
@@ -26,7 +25,7 @@ def busiest_accounts(sums: DataFrame, accounts: DataFrame, rates: DataFrame, cou
     """The accounts with the largest monthly rouble turnover under each ledger account, and their share of it."""
     ledger_month = ["from_date", "ledger_account"]
     volumes = (
-        in_roubles(sums, accounts.withColumn("ledger_account", ledger_account()), rates, attributes=["ledger_account"])
+        in_roubles(sums, with_ledger_account(accounts), rates, attributes=["ledger_account"])
         .where("ledger_account IS NOT NULL")
         .groupBy(F.trunc("on_date", "month").alias("from_date"), "ledger_account", "account_rk")
         .agg(total("debet_amount_rub + credit_amount_rub").alias("volume_rub"))

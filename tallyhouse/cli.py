@@ -18,7 +18,8 @@ from tallyhouse.plans.month_end import close_month
 from tallyhouse.plans.reports import ImportMode, export_report, import_edited_files, publish_reports
 from tallyhouse.schemas import REPORT, REPORT_COPY, REPORT_LINE
 from tallyhouse.session import build_session
-from tallyhouse.sources.deliveries import LINE_ORDER, Deliveries
+from tallyhouse.sources.deliveries import Deliveries
+from tallyhouse.sources.lines import LINE_ORDER
 from tallyhouse.sources.warehouse import Warehouse
 
 # Exit statuses. Any other failure raises.

@@ -38,8 +38,9 @@ def snapshot_before_and_after(before: DataFrame, after: DataFrame, account_rk: i
     old = before.where(of_account).selectExpr(*SNAPSHOTS.key, "true AS stored", "balance_out AS balance_before")
     return (
         after.where(of_account)
+        .withColumnRenamed("balance_out", "balance_after")
         .join(old, list(SNAPSHOTS.key), "left")
-        .selectExpr(*SNAPSHOTS.key, "stored IS NOT NULL AS was_stored", "balance_before", "balance_out AS balance_after")
+        .selectExpr(*SNAPSHOTS.key, "stored IS NOT NULL AS was_stored", "balance_before", "balance_after")
     )
 
 
@@ -65,7 +66,8 @@ def reload_impact(sums: DataFrame, old: tuple[DataFrame, DataFrame], new: tuple[
     """The turnover rows whose rouble amounts differ between an old and a new pair of accounts and rates."""
     compared = ("rate", "credit_amount_rub", "debet_amount_rub")
     for age, (accounts, rates) in {"old": old, "new": new}.items():
-        sums = in_roubles(sums, accounts, rates).selectExpr(*sums.columns, *(f"{name} AS {age}_{name}" for name in compared))
+        aged = (f"{name} AS {age}_{name}" for name in compared)
+        sums = in_roubles(sums, accounts, rates).selectExpr(*sums.columns, *aged)
     return sums.where(
         "old_credit_amount_rub <> new_credit_amount_rub OR old_debet_amount_rub <> new_debet_amount_rub"
     ).select(*TURNOVER.key, *_old_and_new(compared))

@@ -10,6 +10,7 @@ from tallyhouse.operators.running import Running, block_totals, cut_into_blocks,
 from tallyhouse.schemas import POSTINGS
 
 _ORDER = ["oper_date", "debet_account_rk", "credit_account_rk", "debet_amount", "credit_amount"]
+_PICKED = [*POSTINGS.columns, "amount_rub"]
 # Small blocks leave most postings in blocks without a draw.
 _BLOCK_ROWS = 500
 
@@ -19,21 +20,21 @@ def monetary_unit_sample(postings: DataFrame, accounts: DataFrame, rates: DataFr
 
     The month's postings are laid end to end in a fixed order and picked at the middle of each of
     ``draws`` equal stretches, so the sample is repeatable and a large posting can be picked several
-    times. Only the blocks of postings in which a draw falls are shuffled and sorted.
+    times. Only the blocks of postings in which a draw falls are shuffled and sorted, with copies
+    added up first.
     """
-    valued = valued_postings(cut_into_blocks(postings, _ORDER, _BLOCK_ROWS), accounts, rates)
+    valued = valued_postings(cut_into_blocks(postings, _ORDER, _BLOCK_ROWS, split_copies=False), accounts, rates)
     # Whole units of the last decimal place keep the comparisons exact.
     blocks = valued.where("amount_rub > 0").selectExpr(
         "trunc(oper_date, 'month') AS from_date",
-        *POSTINGS.columns,
-        "amount_rub",
+        *_PICKED,
         "block",
-        "CAST(amount_rub * 100000000 AS decimal(28,0)) AS units",
+        "CAST(amount_rub * 100000000 AS decimal(29,0)) AS units",
     )
     units = Running("reached", "units", ["from_date"])
 
     def draws_within(reached: str) -> str:
-        return f"((2 * {draws} * ({reached}) + month_units) DIV (2 * month_units))"
+        return f"int((2 * {draws} * ({reached}) + month_units) DIV (2 * month_units))"
 
     # At most one row per month and draw.
     drawn_blocks = (
@@ -43,10 +44,10 @@ def monetary_unit_sample(postings: DataFrame, accounts: DataFrame, rates: DataFr
     )
     return (
         blocks.join(F.broadcast(drawn_blocks), ["from_date", "block"])
+        .groupBy("from_date", "block", "before", "month_units", *_PICKED)
+        .agg(F.sum("units").alias("units"))
         .selectExpr("*", f"before + {sum_within_block(units, _ORDER)} AS reached")
-        .selectExpr("*", f"{draws_within('reached - units')} + 1 AS first_draw", f"{draws_within('reached')} AS last_draw")
-        .where("first_draw <= last_draw")
-        .selectExpr(
-            "from_date", "explode(sequence(int(first_draw), int(last_draw))) AS draw_no", *POSTINGS.columns, "amount_rub"
-        )
+        .selectExpr("*", f"{draws_within('reached - units')} + 1 AS first", f"{draws_within('reached')} AS last")
+        .where("first <= last")
+        .selectExpr("from_date", "explode(sequence(first, last)) AS draw_no", *_PICKED)
     )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.accounts import ledger_account
 from tallyhouse.operators.versions import in_force_spans, join_in_force, number_stretches, valid_during
 from tallyhouse.periods import Period
 from tallyhouse.schemas import ACCOUNT_HISTORY, ACCOUNTS
@@ -15,6 +16,10 @@ SIDES = ("credit", "debet")
 ATTRIBUTES = ("account_number", "char_type", "currency_rk", "currency_code")
 
 
+def with_ledger_account(accounts: DataFrame) -> DataFrame:
+    return accounts.withColumn("ledger_account", ledger_account())
+
+
 def with_account(
     account_days: DataFrame,
     accounts: DataFrame,
@@ -45,8 +50,10 @@ def with_leg_accounts(
 
 def versions_in_period(accounts: DataFrame, period: Period) -> DataFrame:
     """The versions that a period takes in, with the number of its days that each one covers."""
-    days = f"datediff(least(data_actual_end_date, DATE'{period.last}'), greatest(data_actual_date, DATE'{period.first}'))"
-    return valid_during(accounts, ACCOUNT_HISTORY, period).selectExpr("*", f"greatest({days} + 1, 0) AS days_in_period")
+    first = F.greatest("data_actual_date", F.lit(period.first))
+    last = F.least("data_actual_end_date", F.lit(period.last))
+    days = F.greatest(F.datediff(last, first) + 1, F.lit(0))
+    return valid_during(accounts, ACCOUNT_HISTORY, period).withColumn("days_in_period", days)
 
 
 def repair_history(accounts: DataFrame) -> DataFrame:

@@ -61,8 +61,9 @@ def balance_steps(
     a few rows per day here, however many postings it has.
     """
     units = ["", "_rub"] if "debet_amount_rub" in turnover.columns else [""]
-    span_starts = booking_spans(accounts, period, attributes).selectExpr(
-        "account_rk", "valid_from AS on_date", f"struct({', '.join(['valid_to', 'stretch', 'sign', *attributes])}) AS span"
+    span = F.struct("valid_to", "stretch", "sign", *attributes)
+    span_starts = booking_spans(accounts, period, attributes).select(
+        "account_rk", F.col("valid_from").alias("on_date"), span.alias("span")
     )
     brought_forward = previous.where(F.col("on_date") == period.eve).selectExpr(
         "account_rk", "on_date + 1 AS on_date", *(f"balance_out{unit} AS brought{unit}" for unit in units)
@@ -72,7 +73,8 @@ def balance_steps(
     )
 
     # Laying the three on one timeline per account joins them in a single shuffle.
-    timeline = span_starts.unionByName(brought_forward, True).unionByName(moves, True)
+    timeline = span_starts.unionByName(brought_forward, allowMissingColumns=True)
+    timeline = timeline.unionByName(moves, allowMissingColumns=True)
     so_far = "PARTITION BY account_rk ORDER BY on_date, span IS NULL ROWS UNBOUNDED PRECEDING"
     booked = (
         timeline.withColumn("span", F.expr(f"last(span) IGNORE NULLS OVER ({so_far})"))

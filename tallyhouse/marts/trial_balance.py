@@ -40,7 +40,8 @@ def balance_days(periods: Sequence[Period]) -> list[date]:
 
 def of_periods(periods: Sequence[Period]) -> Column:
     """Whether a report row belongs to one of the periods. A row with a null date belongs to none."""
-    return F.expr(" OR ".join(f"from_date <=> DATE'{each.first}' AND to_date <=> DATE'{each.last}'" for each in periods))
+    matches = (f"from_date <=> DATE'{period.first}' AND to_date <=> DATE'{period.last}'" for period in periods)
+    return F.expr(" OR ".join(matches))
 
 
 def classified_versions(accounts: DataFrame, periods: Sequence[Period], versions: Versions = Versions.ALL) -> DataFrame:
@@ -111,7 +112,8 @@ def trial_balance(
     cells = []
     for figure in REPORT_FIGURES:
         for kind in ("rub", "val"):
-            cells.append(F.expr(f"CAST(sum(IF(currency_class = '{kind}', {figure}, 0)) AS {AMOUNT}) AS {figure}_{kind}"))
+            of_class = f"IF(currency_class = '{kind}', {figure}, 0)"
+            cells.append(F.expr(f"CAST(sum({of_class}) AS {AMOUNT}) AS {figure}_{kind}"))
         cells.append(total(figure, AMOUNT).alias(f"{figure}_total"))
     lines = (
         classified_versions(accounts, periods, versions)
@@ -125,7 +127,7 @@ def trial_balance(
 def drilldown(
     turnover: DataFrame, balances: DataFrame, accounts: DataFrame, chart: DataFrame, period: Period
 ) -> DataFrame:
-    """The account versions behind a report, each with the figures it brings and its account's number of ``versions``."""
+    """The account versions behind a report, each with its figures and its account's number of ``versions``."""
     placed = with_chart(classified_versions(accounts, [period]), chart, [period], ["chapter"])
     return placed.join(account_figures(turnover, balances, [period]), _ACCOUNT_IN_PERIOD, "left").selectExpr(
         "account_rk",

@@ -141,9 +141,8 @@ def three_cycles(edges: DataFrame, scope: str) -> DataFrame:
     cycles = lookup(leaving.join(entering, [scope, "pivot"]), ranked, [scope, "src", "dst"], how="inner")
     turns = (("pivot", "src", "dst"), ("src", "dst", "pivot"), ("dst", "pivot", "src"))
     smallest_first = ", ".join("struct({} AS first, {} AS second, {} AS third)".format(*turn) for turn in turns)
-    return cycles.selectExpr(scope, f"least({smallest_first}) AS cycle", "edges_out + edges + edges_in AS edges").select(
-        scope, "cycle.*", "edges"
-    )
+    turned = cycles.selectExpr(scope, f"least({smallest_first}) AS cycle", "edges_out + edges + edges_in AS edges")
+    return turned.select(scope, "cycle.*", "edges")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -28,15 +28,19 @@ class Running:
     group: Sequence[str]
 
 
-def cut_into_blocks(rows: DataFrame, order: Sequence[str], block_rows: int = 20_000) -> DataFrame:
+def cut_into_blocks(
+    rows: DataFrame, order: Sequence[str], block_rows: int = 20_000, split_copies: bool = True
+) -> DataFrame:
     """Add a ``block`` number that never decreases along ``order``, which is ascending with nulls first.
 
     The number follows from the row's values alone, so it is the same whenever the row is read again.
-    A block has about ``block_rows`` rows, or more where that would take over ``MAX_CUTS`` cuts.
+    A block has about ``block_rows`` rows, or more where that would take over ``MAX_CUTS`` cuts. A caller
+    that adds equal rows up before it sorts them can turn ``split_copies`` off.
     """
     cuts = _sample_cuts(rows, order, block_rows)
-    count, crowded = cuts.selectExpr("size(cuts)", "size(filter(cuts, (cut, at) -> cut = get(cuts, at + 2))) > 0").first()
-    if crowded:
+    thrice = "size(filter(cuts, (cut, at) -> cut = get(cuts, at + 2))) > 0"
+    count, crowded = cuts.selectExpr("size(cuts)", thrice).first()
+    if crowded and split_copies:
         # The same values keep being drawn: a run of equal rows fills several blocks. Only a stored
         # serial number can tell them apart in a way that survives a rerun of a task.
         numbered = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
@@ -77,9 +81,8 @@ def running_totals(blocks: DataFrame, order: Sequence[str], *totals: Running) ->
 def block_totals(blocks: DataFrame, *totals: Running) -> list[DataFrame]:
     """For each total, per group and ``block``: the sum ``inside`` it and that of the group's blocks ``before`` it."""
     finest = dict.fromkeys(name for total in totals for name in total.group)
-    sums = materialize(
-        blocks.groupBy(*finest, "block").agg(*(F.expr(f"sum(coalesce({each.value}, 0)) AS {each.name}") for each in totals))
-    )
+    inside = (F.expr(f"sum(coalesce({total.value}, 0)) AS {total.name}") for total in totals)
+    sums = materialize(blocks.groupBy(*finest, "block").agg(*inside))
     earlier = "ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return [
         sums.groupBy(*total.group, "block")

@@ -1,16 +1,30 @@
-"""Submitting independent Spark jobs side by side, so that small ones do not wait for large ones."""
+"""Submitting Spark jobs side by side, so that small ones do not wait for large ones."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
 def side_by_side[Result](spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
-    """The jobs' results, in order. All of them run to their end; the first error is then raised."""
+    """The results of independent jobs, in order. All of them run to their end; the first error is then raised."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+def in_turn[Result](spark: SparkSession, *jobs: Callable[..., Result]) -> list[Result]:
+    """Like :func:`side_by_side`, for jobs that may work at the same time but must take effect in order.
+
+    Each job but the first is given ``await_turn``, a function that returns once the job before it has
+    succeeded and that raises if it has failed.
+    """
+    running: list[Future[Result]] = []
+    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+        for job in jobs:
+            await_turn = running[-1].result if running else None
+            running.append(pool.submit(inheritable_thread_target(spark)(job), await_turn=await_turn))
+    return [job.result() for job in running]

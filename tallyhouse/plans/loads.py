@@ -6,19 +6,24 @@ of a key winning; a table without a key is replaced. Loading the same files agai
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass
+from functools import partial
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.merge import upsert
+from tallyhouse.parallel import in_turn, side_by_side
 from tallyhouse.schemas import Field, TableSpec
-from tallyhouse.sources.deliveries import LINE_ORDER, Deliveries, RejectedDelivery
+from tallyhouse.sources.deliveries import Deliveries, RejectedDelivery
 from tallyhouse.sources.feeds import Feed
+from tallyhouse.sources.lines import LINE_ORDER
 from tallyhouse.sources.run_log import ERROR, SUCCESS
+from tallyhouse.sources.tables import Notes
 from tallyhouse.sources.warehouse import Warehouse
 
 SKIPPED = "skipped"
@@ -70,21 +75,7 @@ def load_folder(spark: SparkSession, feed_folder: str, warehouse_location: str)
     warehouse = Warehouse(spark, warehouse_location)
     warehouse.create_tables()
     deliveries = Deliveries.in_folder(spark, feed_folder)
-    sizes: dict[Feed, int] = {}
-    steps = []
-    for delivery in deliveries.numbers:
-        stopped = False
-        for position, feed in enumerate(deliveries.feeds, start=1):
-            status, rows, message = SKIPPED, None, None
-            if not stopped:
-                try:
-                    status, rows = SUCCESS, load_delivery(warehouse, deliveries, feed, delivery)
-                except RejectedDelivery as rejection:
-                    status, rows, message, stopped = ERROR, 0, str(rejection), True
-            if status == SUCCESS or feed not in sizes:
-                sizes[feed] = warehouse.read(feed.table).count()
-            steps.append(LoadStep(delivery, position, feed.table.full_name, status, rows, sizes[feed], message))
-    return steps
+    return [step for delivery in deliveries.numbers for step in _load_steps(warehouse, deliveries, delivery)]
 
 
 def load_feed(warehouse: Warehouse, deliveries: Deliveries, feed: Feed) -> None:
@@ -95,23 +86,32 @@ def load_feed(warehouse: Warehouse, deliveries: Deliveries, feed: Feed) -> None:
 
 
 def load_delivery(
-    warehouse: Warehouse, deliveries: Deliveries, feed: Feed, delivery: int, target: TableSpec | None = None
+    warehouse: Warehouse,
+    deliveries: Deliveries,
+    feed: Feed,
+    delivery: int,
+    *,
+    target: TableSpec | None = None,
+    notes: Notes | None = None,
+    await_turn: Callable[[], object] | None = None,
 ) -> int:
-    """Load one delivery of one feed and return its number of data lines.
+    """Load one delivery of one feed into its table, or into ``target``, and return its number of data lines.
 
     An upsert into a partitioned table reads and rewrites only the partitions that the delivery names.
+    ``await_turn`` is called after the rows are written and before the table changes.
     """
     table = warehouse.table(target or feed.table)
-    notes = {LAST_DELIVERY.name: delivery}
     with warehouse.log.run(table.spec.full_name, delivery=delivery) as run:
         found = deliveries.accept(feed, delivery)
         rows = deliveries.rows(feed, [delivery]).withColumn(LAST_DELIVERY.name, F.col("delivery"))
-        if not table.spec.key:
-            table.overwrite(rows, notes)
-        elif table.spec.partition:
-            table.overwrite_partitions(_merge(table.read(found.partitions), rows, feed), found.partitions, notes)
+        if table.spec.key:
+            partitions = found.partitions if table.spec.partition else None
+            draft = table.draft(_merge(table.read(partitions), rows, feed), partitions)
         else:
-            table.overwrite(_merge(table.read(), rows, feed), notes)
+            draft = table.draft(rows)
+        if await_turn:
+            await_turn()
+        table.publish(draft, notes)
         run.rows_loaded = found.data_lines
     return found.data_lines
 
@@ -126,5 +126,23 @@ def as_if_loaded(stored: DataFrame, deliveries: Deliveries, feed: Feed) -> DataF
     return _merge(stored, deliveries.rows(feed, accepted), feed)
 
 
+def _load_steps(warehouse: Warehouse, deliveries: Deliveries, delivery: int) -> Iterator[LoadStep]:
+    """The feeds before the first rejected one are written at the same time, and take effect in their order."""
+    spark, feeds = warehouse.spark, deliveries.feeds
+    load = partial(load_delivery, warehouse, deliveries, delivery=delivery)
+    faultless = takewhile(lambda feed: delivery in deliveries.accepted(feed), feeds)
+    outcomes = [(SUCCESS, rows, None) for rows in in_turn(spark, *(partial(load, feed) for feed in faultless))]
+    if len(outcomes) < len(feeds):
+        try:
+            load(feeds[len(outcomes)])
+        except RejectedDelivery as rejection:
+            outcomes.append((ERROR, 0, str(rejection)))
+    outcomes += [(SKIPPED, None, None)] * (len(feeds) - len(outcomes))
+
+    sizes = side_by_side(spark, *(warehouse.read(feed.table).count for feed in feeds))
+    for step, (feed, (status, rows, message), size) in enumerate(zip(feeds, outcomes, sizes), start=1):
+        yield LoadStep(delivery, step, feed.table.full_name, status, rows, size, message)
+
+
 def _merge(stored: DataFrame, rows: DataFrame, feed: Feed) -> DataFrame:
     return upsert(stored, rows, feed.table.key, LINE_ORDER, feed.updatable)

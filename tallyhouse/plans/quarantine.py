@@ -30,7 +30,8 @@ def stage_postings(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
     """
     lines = deliveries.staged(POSTING_FEED).where("NOT is_header")
     faultless = "faults IS NULL AND size(header_faults) = 0"
-    reasons = "transform(header_faults || coalesce(faults, array()), each -> rtrim(each.rule || ' ' || each.column_name))"
+    all_faults = "header_faults || coalesce(faults, array())"
+    reasons = f"transform({all_faults}, fault -> rtrim(fault.rule || ' ' || fault.column_name))"
     outputs = {
         STAGED_POSTINGS: lines.where(faultless),
         QUARANTINED_POSTINGS: lines.where(f"NOT ({faultless})").selectExpr("*", f"{reasons} AS reasons"),

@@ -17,7 +17,7 @@ class Setting:
 
 
 # The largest dimension that a lookup broadcasts, in bytes of Parquet.
-BROADCAST_BYTES = Setting("spark.tallyhouse.broadcastBytes", 16 * 1024 * 1024)
+BROADCAST_BYTES = Setting("spark.tallyhouse.broadcastBytes", 10 * 1024 * 1024)
 
 # The number of rows from which a join key counts as hot and is salted.
 HOT_KEY_ROWS = Setting("spark.tallyhouse.hotKeyRows", 500_000)

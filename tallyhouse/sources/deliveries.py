@@ -1,8 +1,4 @@
-"""Binding delivered lines to their table: typed rows, and the faults that keep a delivery out.
-
-Each file's header is joined to its lines, so any number of files in any mix of layouts is parsed by one
-plan, and a large file by many tasks.
-"""
+"""Deliveries: all the files of one feed that arrived together, and that are accepted or rejected as one."""
 
 from __future__ import annotations
 
@@ -13,20 +9,13 @@ from functools import cached_property, partial, reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.delimited import has_unclosed_quote, split_fields, typed_value, unquote
-from tallyhouse.operators.lookup import lookup
 from tallyhouse.parallel import side_by_side
-from tallyhouse.schemas import Field
 from tallyhouse.sources.feeds import EDITED_REPORTS, FEEDS, Feed
-from tallyhouse.sources.lines import read_archived_reports, read_feed_folder, read_text_files
+from tallyhouse.sources.lines import LINE_ORDER, read_archived_reports, read_feed_folder, read_text_files
+from tallyhouse.sources.parsing import describe_files, parse_lines, read_headers
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import PartitionValue
 
-# The order in which lines take effect.
-LINE_ORDER = ("delivery", "file_id", "line_no")
-
-_FILE = ["file_id", "delivery", "feed"]
-
 
 class RejectedDelivery(ValueError):
     """A delivery that cannot be loaded, because it has a fault or no file."""
@@ -49,7 +38,7 @@ class Deliveries:
     def __init__(self, lines: DataFrame, feeds: Sequence[Feed]) -> None:
         self.feeds = feeds
         self._lines = lines.where("line <> ''")
-        self._headers = materialize(_headers(self._lines, feeds))
+        self._headers = materialize(read_headers(self._lines, feeds))
         self._staged: dict[Feed, DataFrame] = {}
         self._inspections: dict[Feed, dict[int, Inspection]] = {}
 
@@ -74,11 +63,7 @@ class Deliveries:
         return sorted({number for found in side_by_side(self._lines.sparkSession, *jobs) for number in found})
 
     def staged(self, feed: Feed) -> DataFrame:
-        """A feed's non-empty lines, parsed once and stored by delivery.
-
-        A line has ``is_header``, the table's typed columns, its own ``faults``, null if there are none,
-        and its file's ``header_faults``. Its raw text is kept as ``line`` only if it has either.
-        """
+        """A feed's lines as :func:`parse_lines` gives them, parsed once and stored by delivery."""
         if feed not in self._staged:
             self._staged[feed] = materialize(self._parsed(feed), partition_by="delivery")
         return self._staged[feed]
@@ -86,7 +71,8 @@ class Deliveries:
     def inspections(self, feed: Feed) -> dict[int, Inspection]:
         """Validate all of a feed's deliveries, in one pass."""
         if feed not in self._inspections:
-            summaries = self.staged(feed).groupBy("delivery").agg(
+            per_delivery = self.staged(feed).groupBy("delivery")
+            summaries = per_delivery.agg(
                 F.expr("count_if(NOT is_header)"),
                 F.expr("coalesce(sum(array_size(faults)), 0)"),
                 F.expr("min(IF(faults IS NULL, NULL, struct(file_id, line_no, faults[0] AS fault)))"),
@@ -126,122 +112,7 @@ class Deliveries:
 
     def files(self) -> DataFrame:
         """One row per file: how its header binds, and how many of its lines have the wrong number of fields."""
-        shapes = self._headers.selectExpr(*_FILE, "header_line_no", "size(names) AS field_count")
-        fields = _per_feed({feed: split_fields("line", feed.separator) for feed in self.feeds})
-        counts = (
-            lookup(self._lines, shapes, _FILE, how="inner")
-            .groupBy(*_FILE)
-            .agg(
-                F.expr("count_if(line_no > header_line_no) AS data_lines"),
-                F.expr(f"count_if(line_no > header_line_no AND size({fields}) <> field_count) AS ragged_lines"),
-            )
-        )
-        columns = _per_feed({feed: _texts(feed.table.columns) for feed in self.feeds})
-        return counts.join(self._headers, _FILE).selectExpr(
-            "feed",
-            "delivery",
-            "file_id",
-            "array_join(names, ',') AS header_columns",
-            f"array_join({_unbound_names(columns)}, ',') AS extra_columns",
-            f"array_join(array_except({columns}, names), ',') AS missing_columns",
-            "data_lines",
-            "ragged_lines",
-        )
+        return describe_files(self._lines, self._headers, self.feeds)
 
     def _parsed(self, feed: Feed) -> DataFrame:
-        of_feed = f"feed = '{feed.name}'"
-        bindings = _bindings(self._headers.where(of_feed), feed)
-        return _parse(lookup(self._lines.where(of_feed), bindings, _FILE, how="inner"), feed)
-
-
-def _headers(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Per file, the number of its first line and the lower-cased ``names`` in it."""
-    fields = _per_feed({feed: split_fields("header", feed.separator) for feed in feeds})
-    names = f"transform({fields}, name -> lower(coalesce({unquote('name')}, '')))"
-    return (
-        lines.groupBy(*_FILE)
-        .agg(
-            F.expr("min(line_no) AS header_line_no"),
-            F.expr(r"regexp_replace(make_valid_utf8(min_by(line, line_no)), r'^\x{FEFF}', '') AS header"),
-        )
-        .selectExpr(*_FILE, "header_line_no", f"{names} AS names")
-    )
-
-
-def _bindings(headers: DataFrame, feed: Feed) -> DataFrame:
-    """Per file: the index of each table column's field, -1 if there is none, and the header's own faults."""
-    columns = feed.table.columns
-    missing = f"array_except({_texts(columns if feed.must_name is None else feed.must_name)}, names)"
-    unknown = _unbound_names(_texts(columns)) if feed.only_known_names else _texts([])
-    faults = (
-        f"transform({missing}, name -> {_fault('name', _text('missing_column'))})"
-        f" || transform({unknown}, name -> {_fault('name', _text('unknown_column'))})"
-    )
-    return headers.selectExpr(
-        *_FILE,
-        "header_line_no",
-        "size(names) AS field_count",
-        f"{faults} AS header_faults",
-        *(f"CAST(array_position(names, '{name}') - 1 AS int) AS index_{name}" for name in columns),
-    )
-
-
-def _parse(bound_lines: DataFrame, feed: Feed) -> DataFrame:
-    fields, names = feed.table.fields, feed.table.columns
-    malformed = f"size(fields) <> field_count OR {has_unclosed_quote('line')} OR NOT is_valid_utf8(line)"
-    field_faults = " || ".join(
-        f"IF(rule_{name} IS NULL, array(), array({_fault(_text(name), f'rule_{name}', f'text_{name}')}))"
-        for name in names
-    )
-    faults = f"""CASE
-        WHEN is_header THEN IF(size(header_faults) > 0, header_faults, NULL)
-        WHEN {malformed} THEN array({_fault(_text(""), _text("malformed"))})
-        WHEN coalesce({", ".join(f"rule_{name}" for name in names)}) IS NOT NULL THEN {field_faults}
-    END"""
-    return (
-        bound_lines.selectExpr(
-            "*", "line_no = header_line_no AS is_header", f"{split_fields('line', feed.separator)} AS fields"
-        )
-        .selectExpr("*", *(f"get(fields, index_{name}) AS field_{name}" for name in names))
-        .selectExpr("*", *(f"{unquote(f'field_{name}')} AS text_{name}" for name in names))
-        .selectExpr("*", *(f"{_value(field, feed)} AS {field.name}" for field in fields))
-        .selectExpr("*", *(f"{_broken_rule(field)} AS rule_{field.name}" for field in fields))
-        .selectExpr(*LINE_ORDER, "line", "is_header", *names, f"{faults} AS faults", "header_faults")
-        .withColumn("line", F.expr("IF(faults IS NULL AND size(header_faults) = 0, NULL, make_valid_utf8(line))"))
-    )
-
-
-def _value(field: Field, feed: Feed) -> str:
-    text = f"text_{field.name}"
-    return f"substr({text}, 1, {field.width})" if field.name in feed.cut_to_width else typed_value(text, field, feed.dates)
-
-
-def _broken_rule(field: Field) -> str:
-    if field.type == "string":
-        broken, rule = f"length({field.name}) > {field.width}" if field.width else "false", "too_long"
-    else:
-        broken, rule = f"{field.name} IS NULL", "bad_date" if field.type == "date" else "bad_number"
-    when_empty = f"IF(index_{field.name} < 0, NULL, 'required')" if field.required else "NULL"
-    return f"CASE WHEN text_{field.name} IS NULL THEN {when_empty} WHEN {broken} THEN '{rule}' END"
-
-
-def _unbound_names(columns: str) -> str:
-    """The header's names that are not among the columns, or that repeat an earlier name."""
-    return f"filter(names, (name, index) -> NOT array_contains({columns}, name) OR array_position(names, name) <= index)"
-
-
-def _per_feed(expressions: dict[Feed, str]) -> str:
-    cases = " ".join(f"WHEN '{feed.name}' THEN {expression}" for feed, expression in expressions.items())
-    return f"CASE feed {cases} END"
-
-
-def _fault(column: str, rule: str, text: str = "CAST(NULL AS string)") -> str:
-    return f"struct({column} AS column_name, {rule} AS rule, {text} AS field_text)"
-
-
-def _text(value: str) -> str:
-    return f"'{value}'"
-
-
-def _texts(values: Sequence[str]) -> str:
-    return f"CAST(array({', '.join(map(_text, values))}) AS array<string>)"
+        return parse_lines(self._lines, self._headers, feed)

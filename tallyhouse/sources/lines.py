@@ -18,9 +18,12 @@ from tallyhouse.sources.feeds import DICTIONARY_FEEDS, EDITED_REPORTS, Feed
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import materialize
 
+# The order in which lines take effect.
+LINE_ORDER = ("delivery", "file_id", "line_no")
+
 TEXT_ARCHIVE = "feed_lines.parquet"
 BINARY_ARCHIVE = "dict_feed_lines.parquet"
-REPORT_ARCHIVE = "f101_file_lines.parquet"
+EDITED_REPORT_ARCHIVE = "f101_file_lines.parquet"
 
 _POSITION = "feed string, delivery int, file_id bigint, line_no bigint"
 
@@ -79,7 +82,7 @@ def read_text_files(spark: SparkSession, files: dict[tuple[Feed, int], list[str]
 
 def read_archived_reports(spark: SparkSession, location: str) -> DataFrame:
     """The lines of the edited report files archived in a folder. Each file is a delivery of its own."""
-    lines = spark.read.schema("file_id bigint, line_no bigint, line string").parquet(f"{location}/{REPORT_ARCHIVE}")
+    lines = spark.read.schema("file_id bigint, line_no bigint, line string").parquet(f"{location}/{EDITED_REPORT_ARCHIVE}")
     return lines.selectExpr(f"'{EDITED_REPORTS.name}' AS feed", "file_id AS delivery", "*")
 
 

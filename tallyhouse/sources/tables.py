@@ -28,12 +28,13 @@ from tallyhouse.schemas import TableSpec
 from tallyhouse.sources.folders import Folder
 
 PartitionValue = date | int
+Notes = Mapping[str, Any]
 
 _UNPARTITIONED = ""
 
 
 @dataclass(frozen=True)
-class _Commit:
+class Commit:
     """A state of a table. ``folders`` is keyed by partition value; a partition with no folder is known to be empty."""
 
     number: int = 0
@@ -52,7 +53,7 @@ class Table:
         self.folder = Folder(spark, location)
         self._commits = Folder(spark, self.folder.path("_commits"))
         names = self._commits.find("*.json")
-        self._latest = self._load(names[-1]) if names else _Commit()
+        self._latest = self._load(names[-1]) if names else Commit()
         self._last_scan: tuple[list[str], DataFrame] | None = None
 
     @property
@@ -60,19 +61,19 @@ class Table:
         return self._current().number > 0
 
     @property
-    def notes(self) -> Mapping[str, Any]:
+    def notes(self) -> Notes:
         return self._current().notes
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists:
-            self._publish(self._current())
+            self.publish(self._current())
 
     def attach(self, location: str) -> None:
         """Create the table with the rows of an existing Parquet dataset, which is neither copied nor changed."""
         if self.exists:
             raise FileExistsError(f"{self.spec.full_name} already exists")
-        self._publish(replace(self._current(), attached=Folder(self.spark, location).location))
+        self.publish(replace(self._current(), attached=Folder(self.spark, location).location))
 
     def read(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
         """The table's present rows, or those of some partitions. Later writes do not change the frame."""
@@ -93,23 +94,34 @@ class Table:
         """Rows per partition, taken from the Parquet footers."""
         return Counter(dict(self.read(partitions).groupBy(self.spec.partition).count().collect()))
 
-    def overwrite(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+    def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace all rows."""
-        commit = self._current()
-        self._publish(replace(commit, attached=None, folders=self._write(rows)), notes)
+        self.publish(self.draft(rows), notes)
 
     def overwrite_partitions(
-        self, rows: DataFrame, partitions: Iterable[PartitionValue], notes: Mapping[str, Any] | None = None
+        self, rows: DataFrame, partitions: Iterable[PartitionValue], notes: Notes | None = None
     ) -> None:
         """Replace the given partitions, and only those. One that gets no rows is left empty."""
+        self.publish(self.draft(rows, partitions), notes)
+
+    def draft(self, rows: DataFrame, partitions: Iterable[PartitionValue] | None = None) -> Commit:
+        """Write the rows that are to replace all others, or those of some partitions, without changing the table."""
         commit = self._current()
-        cleared = {str(value): [] for value in partitions}
         written = self._write(rows)
+        if partitions is None:
+            return replace(commit, attached=None, folders=written)
+        cleared = {str(value): [] for value in partitions}
         if strays := written.keys() - cleared.keys():
             raise ValueError(f"{self.spec.full_name}: rows outside the replaced partitions: {sorted(strays)}")
-        self._publish(replace(commit, folders=commit.folders | cleared | written), notes)
+        return replace(commit, folders=commit.folders | cleared | written)
+
+    def publish(self, draft: Commit, notes: Notes | None = None) -> None:
+        """Make a draft the table's state. This fails if the table has changed since the draft was begun."""
+        commit = replace(draft, number=draft.number + 1, schema=self.spec.ddl, notes={**draft.notes, **(notes or {})})
+        self._commits.publish_text(_commit_name(commit.number), json.dumps(asdict(commit)))
+        self._latest = commit
 
-    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add rows to the stored ones."""
         commit = self._current()
         if commit.attached and self.spec.partition:
@@ -117,11 +129,11 @@ class Table:
             self.overwrite(self.read().unionByName(rows.select(*self.spec.columns)), notes)
             return
         added = {value: commit.folders.get(value, []) + folders for value, folders in self._write(rows).items()}
-        self._publish(replace(commit, folders=commit.folders | added), notes)
+        self.publish(replace(commit, folders=commit.folders | added), notes)
 
-    def annotate(self, notes: Mapping[str, Any]) -> None:
+    def annotate(self, notes: Notes) -> None:
         """Save notes without changing any rows."""
-        self._publish(self._current(), notes)
+        self.publish(self._current(), notes)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and failed writes. They may be removed while no job uses the table."""
@@ -154,19 +166,13 @@ class Table:
         literals = ", ".join(f"CAST('{value}' AS {kind})" for value in values)
         return f"({self.spec.partition} IN ({literals}))" if literals else "false"
 
-    def _publish(self, changed: _Commit, notes: Mapping[str, Any] | None = None) -> None:
-        """Make a changed state the current one. This fails if another writer got there first."""
-        commit = replace(changed, number=changed.number + 1, schema=self.spec.ddl, notes=changed.notes | (notes or {}))
-        self._commits.publish_text(_commit_name(commit.number), json.dumps(asdict(commit)))
-        self._latest = commit
-
-    def _current(self) -> _Commit:
+    def _current(self) -> Commit:
         while self._commits.has(name := _commit_name(self._latest.number + 1)):
             self._latest = self._load(name)
         return self._latest
 
-    def _load(self, name: str) -> _Commit:
-        return _Commit(**json.loads(self._commits.read_text(name)))
+    def _load(self, name: str) -> Commit:
+        return Commit(**json.loads(self._commits.read_text(name)))
 
 
 def _commit_name(number: int) -> str:

@@ -26,6 +26,7 @@ class FeedStream(StreamJob):
     """Loads one feed's deliveries as they land, in ascending order. A rejected one is logged and passed over.
 
     A delivery has to be judged whole, so the stream follows the ready markers and not the files themselves.
+    The table remembers its last delivery instead of its last batch, as one batch can hold several.
     """
 
     def __init__(self, warehouse: Warehouse, feed: Feed) -> None:
@@ -43,11 +44,12 @@ class FeedStream(StreamJob):
         folders = {row.marker.split("/")[-2]: row.landing for row in batch.collect()}
         for name in sorted(filter(str.isdecimal, folders), key=int):
             delivery = int(name)
-            if delivery <= table.notes.get(LAST_DELIVERY.name, -1):
+            if not self._lacks(table, delivery):
                 continue
             lines = read_feed_folder(self.warehouse.spark, f"{folders[name]}/{name}", [self.feed])
             delivered = Deliveries(lines.withColumn("delivery", F.lit(delivery)), [self.feed])
+            done = self._note(delivery)
             try:
-                load_delivery(self.warehouse, delivered, self.feed, delivery, table.spec)
+                load_delivery(self.warehouse, delivered, self.feed, delivery, target=table.spec, notes=done)
             except RejectedDelivery:
-                table.annotate({LAST_DELIVERY.name: delivery})
+                table.annotate(done)

@@ -5,23 +5,36 @@ Accounts, rates and snapshots are taken from the warehouse and are assumed not t
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.accounts import ledger_account
 from tallyhouse.functions.money import roubles, signed
-from tallyhouse.marts.accounts import SIDES
+from tallyhouse.marts.accounts import SIDES, with_ledger_account
 from tallyhouse.marts.balances import booking_spans, opening_balances
 from tallyhouse.marts.rates import with_rate
 from tallyhouse.marts.turnover import daily_sums, in_roubles
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.versions import in_force_spans, join_in_force
 from tallyhouse.periods import Period
-from tallyhouse.schemas import ACCOUNT_HISTORY, ACCOUNTS, BALANCES, RATES, SNAPSHOTS, TOTAL, TURNOVER, Field, TableSpec
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.schemas import (
+    ACCOUNT_HISTORY,
+    ACCOUNTS,
+    AMOUNT,
+    BALANCES,
+    RATES,
+    SNAPSHOTS,
+    TOTAL,
+    TURNOVER,
+    Field,
+    TableSpec,
+)
+from tallyhouse.sources.scratch import materialize, release
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import StreamJob
 
@@ -43,6 +56,19 @@ LEDGER_TURNOVER = TableSpec(
 
 _AMOUNTS = [f"{side}_amount" for side in SIDES]
 
+_CONVERTED_SUMS = TableSpec(
+    "stg",
+    "converted_sums",
+    (
+        Field("on_date", "date"),
+        Field("account_rk", "bigint"),
+        *(Field(name, AMOUNT) for name in _AMOUNTS),
+        Field("batch_id", "bigint"),
+        Field("month", "date"),
+    ),
+    partition="month",
+)
+
 
 class TurnoverStream(StreamJob):
     """Adds postings to the turnover mart. A batch rewrites only the business days that it touches."""
@@ -59,22 +85,40 @@ class TurnoverStream(StreamJob):
         mart.overwrite_partitions(rows, days, self._note(batch_id))
 
 
-class _RoubleStream(StreamJob):
-    """Base of the jobs that add each batch's change in rouble turnover to their totals.
+class _RoubleTotals(StreamJob):
+    """Base of the jobs that add each batch's change in rouble turnover to a table of ``totals``.
 
     A day's sum is converted and rounded once, so the change is not simply the batch times the rate. It
     is the rounded value of the day's sum with the batch less that without it. The earlier sums are kept
     for this, but only those with a rate other than 1, since no others are ever rounded.
     """
 
-    def _increments(self, batch: DataFrame, batch_id: int, spans: DataFrame) -> DataFrame:
-        """The batch's daily sums with their rouble changes and the attributes of ``spans``, one being ``currency_rk``."""
-        dated = join_in_force(daily_sums(batch), spans, "account_rk", "on_date", skewed=False)
+    totals: ClassVar[TableSpec]
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        table = self.warehouse.table(self.totals)
+        if not self._lacks(table, batch_id):
+            return
+        dated = join_in_force(daily_sums(batch), self._spans, "account_rk", "on_date", skewed=False)
         sums = materialize(with_rate(dated, self.warehouse.read(RATES)))
-        converted = sums.where("rate <> 1").selectExpr("*", f"{batch_id} AS batch_id", "trunc(on_date, 'month') AS month")
-        days = [row.on_date for row in converted.select("on_date").distinct().collect()]
+        changes = self._changes(self._with_rouble_changes(sums, batch_id))
+        values = [name for name in self.totals.columns if name not in self.totals.key]
+        table.overwrite(_add(table.read(), changes, self.totals.key, values), self._note(batch_id))
+        release(sums)
+
+    @property
+    @abstractmethod
+    def _spans(self) -> DataFrame:
+        """The account spans in which turnover is looked up. One of their attributes is ``currency_rk``."""
 
-        kept = self.warehouse.table(self._kept_sums)
+    @abstractmethod
+    def _changes(self, turnover: DataFrame) -> DataFrame:
+        """What a batch's turnover, with the attributes of its spans, adds to the totals."""
+
+    def _with_rouble_changes(self, sums: DataFrame, batch_id: int) -> DataFrame:
+        kept = self.warehouse.table(replace(_CONVERTED_SUMS, name=f"{self.name}_sums"))
+        converted = sums.where("rate <> 1")
+        days = [row.on_date for row in converted.select("on_date").distinct().collect()]
         earlier = (
             kept.read({day.replace(day=1) for day in days})
             .where(F.col("on_date").isin(days) & (F.col("batch_id") < batch_id))
@@ -82,21 +126,15 @@ class _RoubleStream(StreamJob):
             .agg(*(F.sum(name).alias(f"earlier_{name}") for name in _AMOUNTS))
         )
         if self._lacks(kept, batch_id):
-            kept.append(converted, self._note(batch_id))
+            stamped = converted.selectExpr("*", f"{batch_id} AS batch_id", "trunc(on_date, 'month') AS month")
+            kept.append(stamped, self._note(batch_id))
         before = {name: f"coalesce(earlier_{name}, 0)" for name in _AMOUNTS}
         return lookup(sums, earlier, TURNOVER.key, skewed=False).withColumns(
             {f"{name}_rub": roubles(f"{before[name]} + {name}") - roubles(before[name]) for name in _AMOUNTS}
         )
 
-    @property
-    def _kept_sums(self) -> TableSpec:
-        fields = [each for each in TURNOVER.fields if not each.name.endswith("_rub")]
-        return TableSpec(
-            "stg", f"{self.name}_sums", (*fields, Field("batch_id", "bigint"), Field("month", "date")), partition="month"
-        )
-
 
-class BalanceStream(_RoubleStream):
+class BalanceStream(_RoubleTotals):
     """Keeps each account's balance at the end of a period current, starting from the snapshot of its eve.
 
     That balance is the sum of the signed turnover since the account last started from nothing, so the
@@ -104,6 +142,7 @@ class BalanceStream(_RoubleStream):
     """
 
     name = "account_balances"
+    totals = CURRENT_BALANCES
 
     def __init__(self, warehouse: Warehouse, period: Period) -> None:
         super().__init__(warehouse)
@@ -116,7 +155,7 @@ class BalanceStream(_RoubleStream):
             return
         opening = opening_balances(read(SNAPSHOTS), read(ACCOUNTS), read(RATES), self.period.eve)
         balances.overwrite(
-            self._last_stretches.groupBy("account_rk")
+            self._spans.groupBy("account_rk")
             .agg(F.expr("min(valid_from) - 1 AS on_date"))
             .join(opening, list(BALANCES.key), "left")
             .fillna(0, ["balance_out", "balance_out_rub"])
@@ -124,37 +163,36 @@ class BalanceStream(_RoubleStream):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.open()
-        balances = self.warehouse.table(CURRENT_BALANCES)
-        if not self._lacks(balances, batch_id):
-            return
-        changes = (
-            self._increments(batch.where(self.period.contains("oper_date")), batch_id, self._last_stretches)
-            .where("sign IS NOT NULL")
-            .select(
-                "account_rk",
-                *(signed(f"debet_amount{unit} - credit_amount{unit}").alias(f"balance_out{unit}") for unit in ("", "_rub")),
-            )
-        )
-        balances.overwrite(_add(balances.read(), changes, ["account_rk"], changes.columns[1:]), self._note(batch_id))
+        super().process(batch.where(self.period.contains("oper_date")), batch_id)
 
     @cached_property
-    def _last_stretches(self) -> DataFrame:
+    def _spans(self) -> DataFrame:
         """The spans that lead without a gap to the period's last day. Turnover outside them is lost by then."""
         stretch_end = "max(valid_to) OVER (PARTITION BY account_rk, stretch) AS stretch_end"
         spans = booking_spans(self.warehouse.read(ACCOUNTS), self.period, ["currency_rk"]).selectExpr("*", stretch_end)
         return materialize(spans.where(F.col("stretch_end") == self.period.last).drop("stretch", "stretch_end"))
 
+    def _changes(self, turnover: DataFrame) -> DataFrame:
+        return turnover.where("sign IS NOT NULL").select(
+            "account_rk",
+            signed("debet_amount - credit_amount").alias("balance_out"),
+            signed("debet_amount_rub - credit_amount_rub").alias("balance_out_rub"),
+        )
+
 
-class LedgerTurnoverStream(_RoubleStream):
+class LedgerTurnoverStream(_RoubleTotals):
     """Keeps each month's rouble turnover per ledger account and type current, as a preview of the trial balance."""
 
     name = "ledger_turnover"
+    totals = LEDGER_TURNOVER
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        totals = self.warehouse.table(LEDGER_TURNOVER)
-        if not self._lacks(totals, batch_id):
-            return
-        changes = self._increments(batch, batch_id, self._spans).selectExpr(
+    @cached_property
+    def _spans(self) -> DataFrame:
+        accounts = with_ledger_account(self.warehouse.read(ACCOUNTS))
+        return materialize(in_force_spans(accounts, ACCOUNT_HISTORY, ["currency_rk", "ledger_account", "char_type"]))
+
+    def _changes(self, turnover: DataFrame) -> DataFrame:
+        return turnover.selectExpr(
             "trunc(on_date, 'month') AS from_date",
             "ledger_account",
             "char_type AS characteristic",
@@ -162,12 +200,6 @@ class LedgerTurnoverStream(_RoubleStream):
             "debet_amount_rub AS turn_deb_total",
             "credit_amount_rub AS turn_cre_total",
         )
-        totals.overwrite(_add(totals.read(), changes, LEDGER_TURNOVER.key, changes.columns[3:]), self._note(batch_id))
-
-    @cached_property
-    def _spans(self) -> DataFrame:
-        accounts = self.warehouse.read(ACCOUNTS).withColumn("ledger_account", ledger_account())
-        return materialize(in_force_spans(accounts, ACCOUNT_HISTORY, ["currency_rk", "ledger_account", "char_type"]))
 
 
 def _add(stored: DataFrame, changes: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:

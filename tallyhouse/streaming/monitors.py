@@ -82,7 +82,8 @@ class ArrivalStream(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The batch holds whole new totals, so a repeat is harmless. It must not be skipped: reading it saves the state.
         hours = self.warehouse.table(ARRIVAL_HOURS)
-        hours.overwrite(upsert(hours.read(), batch.withColumn("batch_id", F.lit(batch_id)), ARRIVAL_HOURS.key, ["batch_id"]))
+        changed = batch.withColumn("batch_id", F.lit(batch_id))
+        hours.overwrite(upsert(hours.read(), changed, ARRIVAL_HOURS.key, ["batch_id"]))
 
 
 class HungRunStream(StreamJob):
@@ -107,9 +108,11 @@ class HungRunStream(StreamJob):
             halves = batch.selectExpr(
                 "log_id", "table_name", "IF(kind = 'start', event_time, NULL)", "IF(kind = 'end', event_time, NULL)"
             )
-            runs = watched.read().union(halves).groupBy("log_id").agg(*(F.max(name).alias(name) for name in WATCHED_RUNS.columns[1:]))
+            known = (F.max(name).alias(name) for name in ("table_name", "start_time", "end_time"))
+            runs = watched.read().union(halves).groupBy("log_id").agg(*known)
             watched.overwrite(runs.where(f"(end_time <= {self._deadline}) IS NOT TRUE"), notes)
 
         clock = F.lit(watched.notes["clock"]).cast("timestamp_ntz")
         overdue = watched.read().where(F.coalesce("end_time", clock) > F.expr(self._deadline))
-        self.warehouse.table(RUN_ALERTS).overwrite(overdue.selectExpr("*", "IF(end_time IS NULL, 'hung', 'slow') AS alert"))
+        alerts = overdue.selectExpr("*", "IF(end_time IS NULL, 'hung', 'slow') AS alert")
+        self.warehouse.table(RUN_ALERTS).overwrite(alerts)

@@ -28,7 +28,7 @@ class StreamJob(ABC):
         self.warehouse = warehouse
 
     def start(self, landing: str, files_per_batch: int | None = None, interval: str | None = None) -> StreamingQuery:
-        """Process the files that have landed, then stop. With an ``interval`` such as ``"5 minutes"``, keep watching."""
+        """Process what has landed, then stop. With an ``interval`` such as ``"5 minutes"``, keep watching."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.read(str(landing), {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})

@@ -9,8 +9,9 @@ from tallyhouse.plans.quarantine import QUARANTINED_POSTINGS, STAGED_POSTINGS, s
 from tallyhouse.schemas import ACCOUNTS, CHART, CURRENCIES, POSTINGS, RATES, SNAPSHOTS
 from tallyhouse.sources import feeds
 from tallyhouse.sources.deliveries import Deliveries
+from tallyhouse.sources.tables import Table
 from tests import example
-from tests.building import settings, write_file
+from tests.building import failing, settings, write_file
 from tests.comparing import assert_rows
 
 BALANCE_HEADER = "ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT"
@@ -58,6 +59,19 @@ def test_a_rejected_feed_ends_its_delivery_but_not_the_next(spark, warehouse, in
     )
 
 
+def test_feeds_after_a_failed_write_do_not_take_effect(spark, warehouse, inbox, monkeypatch):
+    draft = Table.draft
+
+    def fail_on_postings(table, rows, partitions=None):
+        return draft(table, failing(rows) if table.spec is POSTINGS else rows, partitions)
+
+    monkeypatch.setattr(Table, "draft", fail_on_postings)
+    with pytest.raises(Exception, match="task lost"):
+        load_folder(spark, example.write_feeds(inbox), warehouse.location)
+    assert [spec for spec in example.TABLES if not warehouse.read(spec).isEmpty()] == [SNAPSHOTS]
+    assert_rows(warehouse.log.read().select("status"), [("success",)] + [("error",)] * 5)
+
+
 def test_line_order_and_numbers_hold_across_the_splits_of_a_file(spark, warehouse, inbox):
     lines = [f"1.1.2018;{number % 3};;{number}" for number in range(3000)]
     write_file(inbox / "1" / "ft_balance_f.csv", "", BALANCE_HEADER, *lines, line_end="\r\n")
