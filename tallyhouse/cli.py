@@ -16,15 +16,18 @@ from tallyhouse.plans.daily_marts import DailyMarts
 from tallyhouse.plans.loads import LoadStep, failures, load_folder
 from tallyhouse.plans.month_end import close_month
 from tallyhouse.plans.reports import ImportMode, export_report, import_edited_files, publish_reports
-from tallyhouse.schemas import REPORT, REPORT_COPY, REPORT_LINE
+from tallyhouse.schemas import DETAIL_TABLES, MART_TABLES, REPORT, REPORT_COPY, REPORT_LINE
 from tallyhouse.session import build_session
 from tallyhouse.sources.deliveries import Deliveries
+from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.lines import LINE_ORDER
 from tallyhouse.sources.warehouse import Warehouse
 
 # Exit statuses. Any other failure raises.
 DONE, INPUT_REJECTED = 0, 1
 
+_TABLES = {spec.name: spec for spec in (*DETAIL_TABLES, *MART_TABLES)}
+
 Command = Callable[[Warehouse, Namespace], int | None]
 
 
@@ -67,6 +70,12 @@ def _backfill(warehouse: Warehouse, options: Namespace) -> None:
     (marts.resume if options.resume else marts.backfill)(_period(options))
 
 
+def _restate(warehouse: Warehouse, options: Namespace) -> None:
+    """After a reload of the postings, recompute only what changed in a range of days."""
+    stale = DailyMarts(warehouse, options.rates).catch_up(_period(options))
+    print(f"restated from {stale.first}" if stale else "nothing changed")
+
+
 def _report(warehouse: Warehouse, options: Namespace) -> None:
     """Publish the trial balance of the month before each date."""
     publish_reports(warehouse, options.dates, options.versions)
@@ -110,6 +119,25 @@ def _sql(warehouse: Warehouse, options: Namespace) -> None:
     warehouse.spark.sql(options.query).show(options.rows, truncate=False)
 
 
+def _push(warehouse: Warehouse, options: Namespace) -> None:
+    """Replace a table in a relational database with the warehouse's table."""
+    spec = _TABLES[options.table]
+    with warehouse.log.run(f"jdbc.{spec.name}") as run:
+        rows = warehouse.read(spec)
+        Database(options.url).write(rows, spec, options.remote_name)
+        run.rows_loaded = rows.count()
+
+
+def _pull(warehouse: Warehouse, options: Namespace) -> None:
+    """Replace a table of the warehouse with the one in a relational database."""
+    spec = _TABLES[options.table]
+    split_by = next((field.name for field in spec.fields if field.type == "bigint"), None)
+    with warehouse.log.run(spec.full_name) as run:
+        rows = Database(options.url).read(warehouse.spark, spec, options.remote_name, split_by)
+        warehouse.table(spec).overwrite(rows)
+        run.rows_loaded = warehouse.read(spec).count()
+
+
 def _report_steps(steps: Sequence[LoadStep]) -> int:
     for step in steps:
         detail = step.error_message or f"{step.table_rows} rows in the table"
@@ -136,12 +164,12 @@ def _parser() -> ArgumentParser:
 
     add(_validate, "folder")
     add(_load, "folder")
-    opening, turnover, balances, backfill = map(add, (_open, _turnover, _balances, _backfill))
+    opening, turnover, balances, backfill, restate = map(add, (_open, _turnover, _balances, _backfill, _restate))
     opening.add_argument("day", type=date.fromisoformat)
-    for ranged in (turnover, balances, backfill):
+    for ranged in (turnover, balances, backfill, restate):
         ranged.add_argument("first", type=date.fromisoformat)
         ranged.add_argument("last", type=date.fromisoformat, nargs="?")
-    for converting in (opening, turnover, backfill):
+    for converting in (opening, turnover, backfill, restate):
         _add_choice(converting, "--rates", RateMatch.START_DATE)
     backfill.add_argument("--resume", action="store_true", help="skip the days that are complete")
     report = add(_report)
@@ -155,6 +183,9 @@ def _parser() -> ArgumentParser:
     add(_close, "folder").add_argument("report_date", type=date.fromisoformat)
     add(_runs)
     add(_sql, "query")
+    for copying in (add(_push, "url"), add(_pull, "url")):
+        copying.add_argument("table", choices=_TABLES)
+        copying.add_argument("--remote-name", help="the table's name in the database, if it differs")
     return parser
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
-from tallyhouse.marts.accounts import SIDES, with_leg_accounts
-from tallyhouse.operators.versions import END_OF_TIME, in_force_spans, join_in_force
-from tallyhouse.schemas import ACCOUNT_HISTORY, POSTINGS, TOTAL
+from tallyhouse.marts.accounts import with_leg_accounts
+from tallyhouse.operators.versions import END_OF_TIME
+from tallyhouse.schemas import POSTINGS, TOTAL
 
 _LACKS_AMOUNT = "credit_amount IS NULL OR debet_amount IS NULL"
 
@@ -77,15 +77,7 @@ def double_entry(postings: DataFrame, accounts: DataFrame, turnover: DataFrame)
     return counts.join(sides, "oper_date")
 
 
-def account_coverage(accounts: DataFrame) -> DataFrame:
-    """Spans that cover all of time for every known account, and say whether it ``has_version`` in them."""
-    versions = accounts.selectExpr("account_rk", "data_actual_date", "data_actual_end_date", "true AS has_version")
-    # An endless version that starts before all others shows through wherever no real one is in force.
-    backdrop = accounts.groupBy("account_rk").agg(F.expr("DATE'0000-01-01'"), F.expr(END_OF_TIME), F.lit(False))
-    return in_force_spans(versions.union(backdrop), ACCOUNT_HISTORY, ["has_version"])
-
-
-def screen(stamped_postings: DataFrame, coverage: DataFrame) -> DataFrame:
+def screen(stamped_postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the first ``reason`` for an accountant to look at a posting, null if there is none."""
     reasons = {
         "missing_amount": _LACKS_AMOUNT,
@@ -94,11 +86,11 @@ def screen(stamped_postings: DataFrame, coverage: DataFrame) -> DataFrame:
         "same_account": "credit_account_rk = debet_account_rk",
         "closed_month": "CAST(arrived_at AS date) > last_day(oper_date)",
     }
-    covered = stamped_postings
-    for side in SIDES:
-        covered = join_in_force(
-            covered, coverage, f"{side}_account_rk", "oper_date", prefix=f"{side}_", keys_from=stamped_postings
-        )
+    # An endless version that starts before all others shows through wherever no real one is in force,
+    # so a single lookup tells a closed account from an unknown one.
+    versions = accounts.selectExpr("account_rk", "data_actual_date", "data_actual_end_date", "true AS has_version")
+    backdrop = accounts.select("account_rk").distinct().selectExpr("*", "DATE'0000-01-01'", END_OF_TIME, "false")
+    covered = with_leg_accounts(stamped_postings, versions.union(backdrop), ["has_version"])
     return covered.selectExpr(*stamped_postings.columns, f"{_first_that_applies(reasons)} AS reason")
 
 

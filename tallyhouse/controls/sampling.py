@@ -23,7 +23,8 @@ def monetary_unit_sample(postings: DataFrame, accounts: DataFrame, rates: DataFr
     times. Only the blocks of postings in which a draw falls are shuffled and sorted, with copies
     added up first.
     """
-    valued = valued_postings(cut_into_blocks(postings, _ORDER, _BLOCK_ROWS, split_copies=False), accounts, rates)
+    placed = cut_into_blocks(postings, _ORDER, _BLOCK_ROWS, split_copies=False)
+    valued = valued_postings(placed, accounts, rates, keys_from=postings)
     # Whole units of the last decimal place keep the comparisons exact.
     blocks = valued.where("amount_rub > 0").selectExpr(
         "trunc(oper_date, 'month') AS from_date",

@@ -36,16 +36,23 @@ def with_account(
 
 
 def with_leg_accounts(
-    postings: DataFrame, accounts: DataFrame, attributes: Sequence[str], sides: Sequence[str] = SIDES
+    postings: DataFrame,
+    accounts: DataFrame,
+    attributes: Sequence[str],
+    sides: Sequence[str] = SIDES,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``<side>_<attribute>`` from the version of each side's account that is in force on ``oper_date``."""
-    spans = in_force_spans(accounts, ACCOUNT_HISTORY, attributes)
-    enriched = postings
+    """Add ``<side>_<attribute>`` from the version of each side's account that is in force on ``oper_date``.
+
+    A posting is compared with each span of its account, so the history is first cut to the days that
+    have postings. ``keys_from`` names a cheaper frame with the same days and accounts to find them in.
+    """
+    keys_from = postings if keys_from is None else keys_from
+    spans = in_force_spans(accounts, ACCOUNT_HISTORY, attributes, Period.of_rows(keys_from, "oper_date"))
     for side in sides:
-        enriched = join_in_force(
-            enriched, spans, f"{side}_account_rk", "oper_date", prefix=f"{side}_", keys_from=postings
-        )
-    return enriched
+        account = f"{side}_account_rk"
+        postings = join_in_force(postings, spans, account, "oper_date", prefix=f"{side}_", keys_from=keys_from)
+    return postings
 
 
 def versions_in_period(accounts: DataFrame, period: Period) -> DataFrame:

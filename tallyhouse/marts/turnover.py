@@ -92,8 +92,9 @@ def valued_postings(
     rates: DataFrame,
     attributes: Sequence[str] = (),
     sides: Sequence[str] = ("debet",),
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``amount_rub``, the debit leg at the turnover mart's rate, and account ``attributes`` of the ``sides``."""
-    enriched = with_leg_accounts(postings, accounts, ["currency_rk", *attributes], sides)
+    enriched = with_leg_accounts(postings, accounts, ["currency_rk", *attributes], sides, keys_from)
     priced = with_rate(enriched, rates, currency="debet_currency_rk", day="oper_date")
     return priced.withColumn("amount_rub", roubles("debet_amount", result=TOTAL))

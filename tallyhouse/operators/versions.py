@@ -24,7 +24,7 @@ END_OF_TIME = "DATE'+10000-01-01'"
 # and then to each older version that outlasts the ones after it, newest first.
 _SPANS_UNTIL_NEXT_START = """
     inline(aggregate(
-        reverse(interrupted),
+        IF(ends >= until, array(), reverse(interrupted)),
         array(struct(starts AS valid_from, least(ends, until) AS valid_to, attributes)),
         (spans, older) -> IF(
             least(older.ends, until) > element_at(spans, -1).valid_to,

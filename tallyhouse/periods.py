@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ONE_DAY = timedelta(days=1)
@@ -45,6 +45,12 @@ class Period:
         periods = list(periods)
         return cls(min(period.first for period in periods), max(period.last for period in periods))
 
+    @classmethod
+    def of_rows(cls, rows: DataFrame, day_column: str) -> Period | None:
+        """From the earliest to the latest day in a column, or None if there are no rows. This runs a job."""
+        first, last = rows.agg(F.min(day_column), F.max(day_column)).first()
+        return cls(first, last) if first else None
+
     @property
     def eve(self) -> date:
         """The day whose closing balances open the period."""

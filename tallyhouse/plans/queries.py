@@ -110,6 +110,15 @@ def turnover_slice_replace(spark: SparkSession, data_dir: str, period: Period =
     return marts.turnover.read()
 
 
+def marts_after_reload(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
+    """A closed period's balances after the postings are reloaded and the days that changed are found and replaced."""
+    marts = DailyMarts(_ledger(spark, data_dir))
+    marts.backfill(period)
+    load_feed(marts.warehouse, Deliveries.in_folder(spark, data_dir, [feeds.POSTING_FEED]), feeds.POSTING_FEED)
+    marts.catch_up(period)
+    return marts.balances.read(period.days())
+
+
 def late_posting_restatement(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """The balances that change when a period, closed at its end, is corrected for the postings that came later."""
     warehouse = _ledger(spark, data_dir)

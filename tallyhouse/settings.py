@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -21,3 +23,19 @@ BROADCAST_BYTES = Setting("spark.tallyhouse.broadcastBytes", 10 * 1024 * 1024)
 
 # The number of rows from which a join key counts as hot and is salted.
 HOT_KEY_ROWS = Setting("spark.tallyhouse.hotKeyRows", 500_000)
+
+
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Give session settings other values for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -82,7 +82,8 @@ def read_text_files(spark: SparkSession, files: dict[tuple[Feed, int], list[str]
 
 def read_archived_reports(spark: SparkSession, location: str) -> DataFrame:
     """The lines of the edited report files archived in a folder. Each file is a delivery of its own."""
-    lines = spark.read.schema("file_id bigint, line_no bigint, line string").parquet(f"{location}/{EDITED_REPORT_ARCHIVE}")
+    archive = f"{location}/{EDITED_REPORT_ARCHIVE}"
+    lines = spark.read.schema("file_id bigint, line_no bigint, line string").parquet(archive)
     return lines.selectExpr(f"'{EDITED_REPORTS.name}' AS feed", "file_id AS delivery", "*")
 
 

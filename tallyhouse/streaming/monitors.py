@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.controls.postings import account_coverage, screen
+from tallyhouse.controls.postings import screen
 from tallyhouse.operators.merge import upsert
 from tallyhouse.schemas import ACCOUNTS, STAMPED_POSTINGS, Field, TableSpec
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import StreamJob
 
@@ -45,7 +42,7 @@ class ExceptionStream(StreamJob):
     name = "posting_exceptions"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        screened = screen(batch, self._coverage).persist()
+        screened = screen(batch, self.warehouse.read(ACCOUNTS)).persist()
         try:
             for spec, condition in ((POSTING_EXCEPTIONS, "reason IS NOT NULL"), (PASSED_POSTINGS, "reason IS NULL")):
                 table = self.warehouse.table(spec)
@@ -54,15 +51,13 @@ class ExceptionStream(StreamJob):
         finally:
             screened.unpersist()
 
-    @cached_property
-    def _coverage(self) -> DataFrame:
-        return materialize(account_coverage(self.warehouse.read(ACCOUNTS)))
-
 
 class ArrivalStream(StreamJob):
     """Counts postings per hour of arrival, with how far back they are dated. The state is one row per hour."""
 
     name = "arrival_hours"
+    # The session's shuffle width would give this tiny state thousands of stores to save after each batch.
+    settings = {"spark.sql.shuffle.partitions": "4"}
 
     def read(self, landing: str, options: dict[str, int]) -> DataFrame:
         return (

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.schemas import STAMPED_POSTINGS, TableSpec
+from tallyhouse.settings import overridden
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -23,6 +25,8 @@ class StreamJob(ABC):
 
     name: str
     source: ClassVar[TableSpec] = STAMPED_POSTINGS
+    # Spark settings for this stream alone, which takes a copy of the session's when it starts.
+    settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -30,14 +34,15 @@ class StreamJob(ABC):
     def start(self, landing: str, files_per_batch: int | None = None, interval: str | None = None) -> StreamingQuery:
         """Process what has landed, then stop. With an ``interval`` such as ``"5 minutes"``, keep watching."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.read(str(landing), {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.warehouse.location}/streams/{self.name}")
             .trigger(**trigger)
             .foreachBatch(self.process)
-            .start()
         )
+        with overridden(self.warehouse.spark, self.settings):
+            return writer.start()
 
     def catch_up(self, landing: str, files_per_batch: int | None = None) -> None:
         """Process the files that have landed since the last run, and wait until that is done."""

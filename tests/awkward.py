@@ -29,7 +29,7 @@ TEXTS = [None, "А", "П", "A", " ", ",", ";", '"']
 
 # The columns of a line that spoil it, per feed and delivery.
 FAULTS = {
-    ("ft_balance_f", 3): [{"on_date": "31.02.2018"}, {"account_rk": ""}, {"balance_out": "1,5"}, {"currency_rk": "1.0"}],
+    ("ft_balance_f", 3): [{"on_date": "31.02.2018"}, {"account_rk": ""}, {"balance_out": "1,5", "currency_rk": "1.0"}],
     ("ft_posting_f", 4): [{"oper_date": "2018-01-05"}, {"credit_amount": "1e15"}, {"debet_amount": '"5'}],
     ("md_account_d", 2): [{"account_number": "1" * 21}, {"account_rk": str(2**63)}, {"char_type": "А;П"}],
     ("md_currency_d", 2): [{"currency_rk": " 1"}, {"data_actual_date": "2018-1-1 "}],
@@ -66,10 +66,11 @@ def write_extract(folder: Path, seed: int = 0) -> None:
             for faults in ([], FAULTS.get((feed.name, delivery), [])):
                 file_id = next(file_ids)
                 for line_no, line in enumerate(draw.file(feed, faults), start=1):
+                    place = (file_id, line_no, feed.name, delivery)
                     if feed in feeds.DICTIONARY_FEEDS:
-                        raw.append((file_id, line_no, feed.name, delivery, line.encode(feed.encoding, "surrogateescape")))
+                        raw.append((*place, line.encode(feed.encoding, "surrogateescape")))
                     else:
-                        texts.append((file_id, line_no, feed.name, delivery, line))
+                        texts.append((*place, line))
     texts += [
         (900, 1, "ft_posting_f", 5, "oper_date;credit_account_rk"),
         (900, 2, "ft_posting_f", 5, "1-1-2018;4"),
@@ -82,7 +83,8 @@ def write_extract(folder: Path, seed: int = 0) -> None:
 
     report_faults = [[], [], [{"chapter": "АБ"}], [], [{"turn_deb_rub": "1,5"}]]
     reports = [list(draw.file(feeds.EDITED_REPORTS, faults)) for faults in report_faults]
-    reports += [["from_date,FROM_DATE", "2017-01-01,2017-01-01"], ["chapter,checked_by", "А,"], ["to_date", "2017-2-28"]]
+    reports += [["from_date,FROM_DATE", "2017-01-01,2017-01-01"], ["chapter,checked_by", "А,"]]
+    reports += [["to_date", "2017-2-28"]]
     numbered = [(file_id, *line) for file_id, lines in enumerate(reports) for line in enumerate(lines)]
     write_table(folder, "f101_file_lines", "file_id bigint, line_no bigint, line string", numbered)
 
@@ -151,7 +153,8 @@ class _Draw(Random):
         if isinstance(value, date):
             width = self.choice([1, 2])
             parts = [f"{value.day:0{width}}", f"{value.month:0{width}}", str(value.year)]
-            text = ("." if feed.dates is DateStyle.DOTTED else "-").join(parts[::-1] if feed.dates is DateStyle.ISO else parts)
+            mark = "." if feed.dates is DateStyle.DOTTED else "-"
+            text = mark.join(parts[::-1] if feed.dates is DateStyle.ISO else parts)
         elif text == "5" and "amount" in name:
             text = self.choice(["+5", "0.5E1", "4.999999995", "005.0"])
         elif text and name in feed.cut_to_width:

@@ -41,10 +41,12 @@ def assert_matches_sql(frame: DataFrame, data_dir: str | Path, sql: str) -> None
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in doubles]
-    actual, expected = (table.sort_by([(name, "ascending") for name in exact + doubles]) for table in (actual, expected))
+    order = [(name, "ascending") for name in exact + doubles]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     if not all(actual[name].equals(expected[name]) for name in exact):
         found, wanted = (Counter(zip(*table.select(exact).to_pydict().values())) for table in (actual, expected))
         raise AssertionError(f"unexpected rows: {list(found - wanted)[:3]}\nmissing rows: {list(wanted - found)[:3]}")

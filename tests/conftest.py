@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import TableSpec
 from tallyhouse.session import local_session
-from tallyhouse.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from tallyhouse.settings import BROADCAST_BYTES, HOT_KEY_ROWS, overridden
 from tallyhouse.sources.warehouse import Warehouse
 from tests import awkward, example
-from tests.building import arrow_table, settings
+from tests.building import arrow_table
 
 
 @pytest.fixture(scope="session")
@@ -38,7 +38,7 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def shuffled(spark: SparkSession) -> Iterator[None]:
     """Join as on a large cluster: no dimension fits a broadcast, and keys with a few rows count as hot."""
     large = {BROADCAST_BYTES.name: "-1", HOT_KEY_ROWS.name: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, large):
+    with overridden(spark, large):
         yield
 
 

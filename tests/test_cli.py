@@ -6,7 +6,8 @@ from urllib.parse import urlparse
 import pytest
 
 from tallyhouse.cli import DONE, INPUT_REJECTED, main
-from tallyhouse.schemas import REPORT_COPY
+from tallyhouse.schemas import POSTINGS, REPORT_COPY
+from tallyhouse.sources.jdbc import Database
 from tests import example
 from tests.building import write_file
 from tests.comparing import assert_rows
@@ -27,6 +28,7 @@ def test_a_month_step_by_step(run, warehouse, tmp_path):
     run("turnover", "2018-01-01", "2018-01-09")
     run("balances", "2018-01-01")
     run("backfill", "2018-01-01", "2018-01-31", "--resume")
+    assert "nothing changed" in run("restate", "2018-01-01", "2018-01-31")
     run("report", "2018-02-01")
     exported = Path(urlparse(run("export", tmp_path / "out", "--one-file").strip()).path)
     assert "removed" in run("diff")
@@ -38,8 +40,17 @@ def test_a_month_step_by_step(run, warehouse, tmp_path):
     assert "184" in run("sql", "SELECT count(*) FROM dm_account_balance_f")
 
 
+def test_a_table_goes_to_a_database_and_comes_back(spark, run, ledger, frame):
+    url = Database.embedded(spark).url
+    run("push", url, POSTINGS.name, "--remote-name", "ds.postings")
+    ledger.table(POSTINGS).overwrite(frame(POSTINGS, []))
+    run("pull", url, POSTINGS.name, "--remote-name", "ds.postings")
+    assert_rows(ledger.read(POSTINGS), example.TABLES[POSTINGS])
+
+
 def test_rejected_input_shows_in_the_output_and_the_exit_status(run, tmp_path):
     # The faulty line is made up for the test.
-    inbox = write_file(tmp_path / "inbox" / "ft_balance_f.csv", "on_date;account_rk;currency_rk;balance_out", "x;1;;").parent
+    inbox = tmp_path / "inbox"
+    write_file(inbox / "ft_balance_f.csv", "on_date;account_rk;currency_rk;balance_out", "x;1;;")
     assert "ft_balance_f.csv:2: bad_date on_date x" in run("validate", inbox, status=INPUT_REJECTED)
     assert "ds.ft_balance_f: error" in run("close", inbox, "2018-02-01", status=INPUT_REJECTED)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tallyhouse.marts.rates import RateMatch
 from tallyhouse.marts.turnover import daily_turnover
 from tallyhouse.periods import Period
-from tallyhouse.plans.daily_marts import DailyMarts
+from tallyhouse.plans.daily_marts import DailyMarts, DayState
 from tallyhouse.plans.queries import audit_run_log
 from tallyhouse.schemas import ACCOUNTS, POSTINGS, RATES, RUN_LOG, SNAPSHOTS
 from tallyhouse.sources.warehouse import Extract, Warehouse
 from tests import example
-from tests.building import failing
+from tests.building import failing, stop
 from tests.catalog import DEFINITIONS
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -62,7 +62,7 @@ def test_a_backfill_that_died_goes_on_from_its_last_complete_day(spark, ledger,
     assert_example_marts(restarted)
     assert finished_files < set(restarted.balances.read().inputFiles())
     assert_rows(
-        restarted.balances_by_run().groupBy("run_no").agg(F.min("on_date").alias("first"), F.max("on_date").alias("last")),
+        restarted.balances_by_run().groupBy("run_no").agg(F.min("on_date"), F.max("on_date")),
         [(1, "2017-12-31", "2018-01-12"), (2, "2018-01-13", "2018-01-31")],
     )
 
@@ -93,6 +93,26 @@ def test_a_restatement_recomputes_only_from_the_first_late_day(ledger):
     assert marts.balances_by_run().where("run_no = 2").agg(F.min("on_date")).first()[0] == date(2018, 1, 25)
 
 
+def test_catching_up_finds_the_changed_days_and_survives_a_stop_between_the_marts(ledger, frame, monkeypatch):
+    later_removed = ("2018-01-22", 1, 4, 9, 9)
+    ledger.table(POSTINGS).overwrite(frame(POSTINGS, [*example.TABLES[POSTINGS][:-1], later_removed]))
+    marts = DailyMarts(ledger)
+    marts.backfill(JANUARY)
+    untouched = set(marts.turnover.read(JANUARY.days()[:21]).inputFiles())
+    ledger.table(POSTINGS).overwrite(frame(POSTINGS, example.TABLES[POSTINGS]))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(marts, "fill_balances", stop)
+        marts.catch_up(JANUARY)
+    assert max(marts.days(DayState.COMPLETE)) == date(2018, 1, 21)
+    with pytest.raises(ValueError, match="2018-01-31 are stale"):
+        marts.backfill(Period.month(2018, 2))
+    marts.resume(JANUARY)
+    assert_example_marts(marts)
+    assert untouched < set(marts.turnover.read().inputFiles())
+    assert marts.catch_up(JANUARY) is None
+
+
 def test_the_days_sum_is_rounded_once_and_away_from_zero(ledger, frame):
     postings = frame(POSTINGS, [("2018-01-05", 2, 2, "0.00000001", "-0.00000001")] * 3)
     turnover = daily_turnover(postings, ledger.read(ACCOUNTS), frame(RATES, [("2018-01-05", None, 2, "0.5", None)]))
@@ -115,6 +135,7 @@ def test_turnover_scans_the_postings_once_with_the_period_pushed_down(ledger, ca
 
 def test_the_run_log_has_one_entry_per_day_and_mart_with_new_ids(spark, sample_dir):
     entries = audit_run_log(spark, sample_dir)
-    assert_matches_sql(entries.select("table_name", "on_date", "rows_loaded"), sample_dir, DEFINITIONS.sql("rows_written"))
+    counts = entries.select("table_name", "on_date", "rows_loaded")
+    assert_matches_sql(counts, sample_dir, DEFINITIONS.sql("rows_written"))
     assert_rows(entries.select("status", "error_message"), [("success", None)] * 63)
     assert entries.select("log_id").subtract(Extract(spark, sample_dir).read(RUN_LOG).select("log_id")).count() == 63

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tests.building import settings
+from tallyhouse.settings import overridden
 from tests.catalog import DEFINITIONS, QUERIES
 from tests.comparing import assert_matches_sql
 
@@ -20,7 +20,7 @@ def test_query_matches_its_definition_on_the_sample(spark, sample_dir, name):
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition_on_edge_cases_with_salted_joins(spark, awkward_dir, shuffled, capsys, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with overridden(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         result = QUERIES[name](spark, awkward_dir)
         assert_matches_sql(result, awkward_dir, DEFINITIONS.sql(name))
     assert not result.isEmpty()

@@ -35,10 +35,11 @@ def exact(data_dir, sql):
 
 def test_active_accounts_are_within_five_percent(spark, data_dir):
     starts = {"day": "oper_date", "month": "date_trunc('month', oper_date)::DATE", "all": "min(oper_date)"}
+    counted = f"count(*) // 2, count(DISTINCT account_rk) FROM {LEGS} GROUP BY ALL"
     truth = {
         (grain, start): counts
         for grain, expression in starts.items()
-        for start, *counts in exact(data_dir, f"SELECT {expression}, count(*) // 2, count(DISTINCT account_rk) FROM {LEGS} GROUP BY ALL")
+        for start, *counts in exact(data_dir, f"SELECT {expression}, {counted}")
     }
     found = queries.approx_active_accounts(spark, data_dir).collect()
     assert sorted(row[:2] for row in found) == sorted(truth)
@@ -102,18 +103,21 @@ def test_the_forecast_counts_what_came(spark, data_dir):
 def test_the_forecast_beats_the_flat_baseline_without_seeing_the_future(spark, sample_dir):
     books = Books.of_extract(spark, sample_dir)
     forecast = forecast_activity(books.postings, books.accounts, FORECAST_TRAINING)
-    error, flat_error = forecast.selectExpr("sum(abs(forecast_legs - actual_legs))", "sum(abs(baseline_legs - actual_legs))").first()
+    errors = (f"sum(abs({name} - actual_legs))" for name in ("forecast_legs", "baseline_legs"))
+    error, flat_error = forecast.selectExpr(*errors).first()
     assert error <= 0.85 * flat_error
 
-    blind = forecast_activity(books.postings.where(FORECAST_TRAINING.contains("oper_date")), books.accounts, FORECAST_TRAINING)
-    assert {row[:2]: row[-1] for row in blind.collect()} == pytest.approx({row[:2]: row[-1] for row in forecast.collect()})
+    past = books.postings.where(FORECAST_TRAINING.contains("oper_date"))
+    blind = {row[:2]: row.forecast_legs for row in forecast_activity(past, books.accounts, FORECAST_TRAINING).collect()}
+    assert blind == pytest.approx({row[:2]: row.forecast_legs for row in forecast.collect()})
 
 
 def test_segments_are_tight_and_all_used(spark, sample_dir):
     found = queries.account_segments(spark, sample_dir)
     counts = [f"count(*) FILTER (side = '{side}') AS {side}_legs" for side in ("debet", "credit")]
     volumes = [f"ifnull(sum(abs(amount)) FILTER (side = '{side}'), 0) AS {side}_volume" for side in ("debet", "credit")]
-    assert_matches_sql(found.drop("segment"), sample_dir, f"SELECT account_rk, {', '.join(counts + volumes)} FROM {LEGS} GROUP BY ALL")
+    activity = f"SELECT account_rk, {', '.join(counts + volumes)} FROM {LEGS} GROUP BY ALL"
+    assert_matches_sql(found.drop("segment"), sample_dir, activity)
 
     table = found.toPandas()
     points = np.log1p(table[list(ACTIVITY)].to_numpy(float))
@@ -134,25 +138,29 @@ def test_equal_accounts_share_a_segment_however_few_there_are(frame, pairs, grou
 def test_types_of_held_out_accounts_are_predicted_without_their_labels(spark, sample_dir):
     books = Books.of_extract(spark, sample_dir)
     found = queries.account_type_classifier(spark, sample_dir)
-    tested, accuracy = found.where("split = 'test'").selectExpr("count(*)", "avg(int(predicted_type = known_type))").first()
+    held_out = found.where("split = 'test'")
+    tested, accuracy = held_out.selectExpr("count(*)", "avg(int(predicted_type = known_type))").first()
     assert tested >= 100 and accuracy >= 0.8
-    assert found.where("(known_type IS NULL) <> (split = 'unlabelled') OR (p_active BETWEEN 0 AND 1) IS NOT TRUE").isEmpty()
+    assert found.where("(known_type IS NULL) <> (split = 'unlabelled')").isEmpty()
+    assert found.where("(p_active BETWEEN 0 AND 1) IS NOT TRUE").isEmpty()
 
-    flipped = books.accounts.withColumn("char_type", F.expr("IF(account_rk % 5 = 0, translate(char_type, 'АП', 'ПА'), char_type)"))
-    chances, unmoved = (dict(each.select("account_rk", "p_active").collect()) for each in (found, predict_types(books.postings, flipped)))
+    flipped = F.expr("IF(account_rk % 5 = 0, translate(char_type, 'АП', 'ПА'), char_type)")
+    misled = predict_types(books.postings, books.accounts.withColumn("char_type", flipped))
+    chances, unmoved = (dict(each.select("account_rk", "p_active").collect()) for each in (found, misled))
     assert unmoved == pytest.approx(chances, abs=1e-6)
 
 
 @pytest.mark.parametrize(("types", "chance"), [("", 0.5), ("П", 0.0), ("АА", 1.0)])
 def test_with_fewer_than_two_types_to_learn_from_the_chance_is_their_share(frame, types, chance):
-    accounts = frame(ACCOUNTS, [("2018-01-01", "2018-01-01", key, "1", each, 1, "643") for key, each in enumerate(types, 1)])
-    found = predict_types(frame(POSTINGS, [("2018-01-01", 1, 2, None, None)]), accounts)
+    accounts = [("2018-01-01", "2018-01-01", key, "1", each, 1, "643") for key, each in enumerate(types, 1)]
+    found = predict_types(frame(POSTINGS, [("2018-01-01", 1, 2, None, None)]), frame(ACCOUNTS, accounts))
     assert_rows(found.select("p_active"), [(chance,)] * 2)
 
 
 def test_every_posting_gets_a_finite_score(spark, data_dir, shuffled):
     scores = queries.posting_anomaly_scores(spark, data_dir)
-    assert rows_of(scores.select(STAMPED_POSTINGS.columns)) == rows_of(Books.of_extract(spark, data_dir).stamped_postings)
+    postings = Books.of_extract(spark, data_dir).stamped_postings
+    assert rows_of(scores.select(postings.columns)) == rows_of(postings)
     parts = scores.drop(*STAMPED_POSTINGS.columns).toPandas().to_numpy()
     assert np.isfinite(parts).all() and (parts >= 0).all()
 

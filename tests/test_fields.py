@@ -35,8 +35,8 @@ def test_lines_split_at_separators_outside_quotes(frame):
         ),
         ("date", DateStyle.DOTTED, {"5.1.2018": "2018-01-05"}, ["05-01-2018", "31.04.2018", "1.13.2018", "001.1.2018"]),
         ("date", DateStyle.DASHED, {"05-01-2018": "2018-01-05"}, ["05.01.2018", "2018-01-05", "0-1-2018"]),
-        ("int", DateStyle.ISO, {"+007": 7, "-2147483648": -(2**31)}, ["2147483648", "1.0", "1e3", " 1", "1 ", "１", "-"]),
-        ("bigint", DateStyle.ISO, {str(2**63 - 1): 2**63 - 1}, [str(2**63), "1L"]),
+        ("int", DateStyle.ISO, {"+007": 7, "-2147483648": -(2**31)}, ["2147483648", "1.0", "1e3"]),
+        ("bigint", DateStyle.ISO, {str(2**63 - 1): 2**63 - 1}, [str(2**63), "1L", " 1", "1 ", "１", "-"]),
         (
             AMOUNT,
             DateStyle.ISO,
@@ -49,4 +49,5 @@ def test_lines_split_at_separators_outside_quotes(frame):
 def test_fields_are_read_strictly(frame, kind, dates, valid, invalid):
     expected = valid | dict.fromkeys(invalid)
     texts = frame("text string", [(text,) for text in expected])
-    assert_rows(texts.selectExpr("text", f"{typed_value('text', Field('value', kind), dates)} AS value"), list(expected.items()))
+    value = typed_value("text", Field("value", kind), dates)
+    assert_rows(texts.selectExpr("text", f"{value} AS value"), list(expected.items()))

@@ -7,11 +7,12 @@ import pytest
 from tallyhouse.plans.loads import failures, load_feed, load_folder
 from tallyhouse.plans.quarantine import QUARANTINED_POSTINGS, STAGED_POSTINGS, stage_postings
 from tallyhouse.schemas import ACCOUNTS, CHART, CURRENCIES, POSTINGS, RATES, SNAPSHOTS
+from tallyhouse.settings import overridden
 from tallyhouse.sources import feeds
 from tallyhouse.sources.deliveries import Deliveries
 from tallyhouse.sources.tables import Table
 from tests import example
-from tests.building import failing, settings, write_file
+from tests.building import failing, write_file
 from tests.comparing import assert_rows
 
 BALANCE_HEADER = "ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT"
@@ -41,7 +42,8 @@ def test_all_six_dialects_load_and_loading_again_changes_nothing(spark, warehous
 
 def test_a_rejected_feed_ends_its_delivery_but_not_the_next(spark, warehouse, inbox):
     example.write_feeds(inbox / "2")
-    write_file(inbox / "2" / "md_account_d_more.csv", ";".join(ACCOUNTS.columns), f"2018-01-01;2018-01-31;8;{'1' * 21};А;1;643")
+    long_number = f"2018-01-01;2018-01-31;8;{'1' * 21};А;1;643"
+    write_file(inbox / "2" / "md_account_d_more.csv", ";".join(ACCOUNTS.columns), long_number)
     write_file(inbox / "10" / "ft_balance_f.csv", BALANCE_HEADER, "31.12.2017;1;1;111")
     steps = load_folder(spark, inbox, warehouse.location)
 
@@ -55,7 +57,13 @@ def test_a_rejected_feed_ends_its_delivery_but_not_the_next(spark, warehouse, in
     assert_rows(warehouse.read(SNAPSHOTS).where("account_rk = 1"), [("2017-12-31", 1, 1, 111)])
     assert_rows(
         warehouse.log.read().selectExpr("delivery", "status", "rows_loaded", "error_message IS NOT NULL AS explained"),
-        [(2, "success", 7, False), (2, "success", 6, False), (2, "error", 0, True), (10, "success", 1, False), (10, "error", 0, True)],
+        [
+            (2, "success", 7, False),
+            (2, "success", 6, False),
+            (2, "error", 0, True),
+            (10, "success", 1, False),
+            (10, "error", 0, True),
+        ],
     )
 
 
@@ -76,7 +84,7 @@ def test_line_order_and_numbers_hold_across_the_splits_of_a_file(spark, warehous
     lines = [f"1.1.2018;{number % 3};;{number}" for number in range(3000)]
     write_file(inbox / "1" / "ft_balance_f.csv", "", BALANCE_HEADER, *lines, line_end="\r\n")
     write_file(inbox / "2" / "ft_balance_f.csv", "", BALANCE_HEADER, *lines[:2500], "", "31.02.2018;1;;1", *lines)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         deliveries = Deliveries.in_folder(spark, inbox, [feeds.BALANCE_FEED])
     load_feed(warehouse, deliveries, feeds.BALANCE_FEED)
 
@@ -87,7 +95,8 @@ def test_line_order_and_numbers_hold_across_the_splits_of_a_file(spark, warehous
 
 def test_an_upsert_leaves_the_files_of_other_days_alone(warehouse, inbox):
     write_file(inbox / "a" / "ft_balance_f.csv", BALANCE_HEADER, "1.1.2018;1;1;1", "2.1.2018;1;1;2")
-    write_file(inbox / "b" / "ft_balance_f.csv", "Balance_Out;note;account_rk;currency_rk;on_date", ';"a;b";1;;02.01.2018')
+    reordered = "Balance_Out;note;account_rk;currency_rk;on_date"
+    write_file(inbox / "b" / "ft_balance_f.csv", reordered, ';"a;b";1;;02.01.2018')
     before, after = (load(warehouse, inbox / name, feeds.BALANCE_FEED) for name in "ab")
     assert_rows(after, [("2018-01-01", 1, 1, 1), ("2018-01-02", 1, None, None)])
     assert ["on_date=2018-01-01" in file for file in set(before.inputFiles()) & set(after.inputFiles())] == [True]
@@ -110,7 +119,8 @@ def test_a_known_chart_row_changes_only_its_chapter_name_and_end(ledger, inbox):
     header = "ledger_account;start_date;end_date;chapter;section_number"
     write_file(inbox / f"{CHART.name}.csv", header, "10101;2010-01-01;2020-01-01;Б;9", encoding="utf-8-sig")
     changed = load(ledger, inbox, feeds.CHART_FEED).where("ledger_account = 10101")
-    assert_rows(changed.select("chapter", "end_date", "section_number", "ledger1_account"), [("Б", "2020-01-01", 1, 101)])
+    assert_rows(changed.select("chapter", "end_date"), [("Б", "2020-01-01")])
+    assert_rows(changed.select("section_number", "ledger1_account"), [(1, 101)])
 
 
 def test_a_posting_file_with_only_a_header_empties_the_table(ledger, inbox):

@@ -16,9 +16,8 @@ from tallyhouse.operators.running import Running, cut_into_blocks, running_total
 from tallyhouse.operators.versions import in_force_spans
 from tallyhouse.periods import Period
 from tallyhouse.schemas import History
-from tallyhouse.settings import BROADCAST_BYTES
+from tallyhouse.settings import BROADCAST_BYTES, overridden
 from tallyhouse.sources.scratch import materialize
-from tests.building import settings
 from tests.comparing import assert_rows, rows_of
 
 
@@ -30,19 +29,21 @@ def test_spans_give_each_day_to_the_covering_version_that_starts_last(frame, wit
         for record in range(200)
         for start in draw.sample(days[:35], draw.randrange(1, 10))
     ]
-    spans = in_force_spans(frame("id int, first date, last date", versions), History("id", "first", "last"), ["first"], within)
+    history = History("id", "first", "last")
+    spans = in_force_spans(frame("id int, first date, last date", versions), history, ["first"], within)
 
-    expected = {}
+    expected, checked = {}, within.days() if within else days
     for record, start, end in sorted(versions, key=lambda version: version[1]):
-        expected |= {(record, day): start for day in (within.days() if within else days) if start <= day <= (end or day)}
+        expected |= {(record, day): start for day in checked if start <= day <= (end or day)}
     seen = spans.withColumn("valid_to", F.least("valid_to", F.lit(days[-1]))).collect()
-    found = Counter(((span.id, day), span.first) for span in seen for day in Period(span.valid_from, span.valid_to).days())
-    assert found == Counter(expected.items())
+    found = [((span.id, day), span.first) for span in seen for day in Period(span.valid_from, span.valid_to).days()]
+    assert Counter(found) == Counter(expected.items())
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, frame, shuffled, how):
-    facts = spark.range(0, 900, 1, 8).selectExpr("CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS key", "id % 5 AS size")
+    hot_rare_or_null = "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END"
+    facts = spark.range(0, 900, 1, 8).selectExpr(f"{hot_rare_or_null} AS key", "id % 5 AS size")
     dimension = frame("key int, low int", [(1, 0), (1, 3), (4, 2), (None, 0), (5000, 0)])
     plain = facts.join(dimension, (facts.key == dimension.key) & (facts.size >= dimension.low), how).drop(dimension.key)
     assert rows_of(lookup(facts, dimension, ["key"], "size >= low", how=how)) == rows_of(plain)
@@ -50,7 +51,7 @@ def test_a_salted_lookup_equals_a_plain_join(spark, frame, shuffled, how):
 
 def test_a_salted_lookup_spreads_identical_rows_over_tasks(spark, frame, shuffled):
     facts = spark.range(0, 8000, 1, 8).selectExpr("id DIV 10000 AS key")
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = lookup(facts, frame("key bigint, name string", [(0, "hot"), (1, "cold")]), ["key"])
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8000
@@ -61,7 +62,7 @@ def test_only_a_frame_of_known_small_size_is_broadcast(spark):
     stored = materialize(spark.range(1000))
     assert fits_broadcast(stored)
     assert not fits_broadcast(spark.createDataFrame(spark.sparkContext.emptyRDD(), "id int"))
-    with settings(spark, {BROADCAST_BYTES.name: "100"}):
+    with overridden(spark, {BROADCAST_BYTES.name: "100"}):
         assert not fits_broadcast(stored)
 
 
@@ -98,10 +99,12 @@ def test_running_totals_are_exact_although_no_task_sees_a_whole_group(frame, cop
 def test_an_upsert_applies_rows_in_order_nulls_included(frame, updatable, expected):
     stored = frame("id int, a string, b string", [(1, "old", None), (2, "kept", "kept")])
     incoming = [(1, None, "z", 9), (1, "x", "y", 2), (3, "last", "last", 5), (3, "first", "first", -1)]
-    assert_rows(upsert(stored, frame("id int, a string, b string, at int", incoming), ["id"], ["at"], updatable), expected)
+    merged = upsert(stored, frame("id int, a string, b string, at int", incoming), ["id"], ["at"], updatable)
+    assert_rows(merged, expected)
 
 
 def test_replacing_groups_treats_null_as_a_value(frame):
     stored = frame("a int, b int, text string", [(1, None, "old"), (1, 2, "old"), (None, None, "old")])
     incoming = frame("a int, b int, text string", [(1, None, "new"), (1, None, "new")])
-    assert_rows(replace_groups(stored, incoming, ["a", "b"]), [(1, 2, "old"), (None, None, "old"), *[(1, None, "new")] * 2])
+    expected = [(1, 2, "old"), (None, None, "old"), (1, None, "new"), (1, None, "new")]
+    assert_rows(replace_groups(stored, incoming, ["a", "b"]), expected)

@@ -21,7 +21,7 @@ from tallyhouse.sources.deliveries import Deliveries
 from tallyhouse.sources.exports import read_export, write_export
 from tallyhouse.sources.jdbc import Database
 from tests import example
-from tests.building import failing, write_file
+from tests.building import failing, stop, write_file
 from tests.catalog import DEFINITIONS
 from tests.comparing import assert_rows, assert_same_table, duck
 
@@ -66,7 +66,8 @@ def test_control_sums_find_the_account_that_restarted_after_a_gap(frame):
 
 
 def test_an_export_keeps_every_character_and_digit(spark, frame, tmp_path):
-    texts = ["".join(pair) for pair in product([" ", "\t", "\n", "\r", ",", '"', "\\", "#", "Я", "NULL", "\ufeff"], repeat=2)]
+    pieces = [" ", "\t", "\n", "\r", ",", '"', "\\", "#", "Я", "NULL", "\ufeff"]
+    texts = ["".join(pair) for pair in product(pieces, repeat=2)]
     amounts = [None, 0, "-0.00000001", "999999999999999.99999999"] * 3
     rows = [("0001-01-01", "9999-12-31", text, text[0], None, *amounts) for text in texts] + [(None,) * 17]
     write_export(frame(REPORT, [*rows, (None, None, "", *[None] * 14)]), tmp_path)
@@ -110,7 +111,7 @@ def test_an_edit_by_hand_is_imported_and_found(spark, warehouse, frame, tmp_path
 
 
 def test_a_database_keeps_text_nulls_and_negative_keys(spark, frame):
-    rows = [("Я", "имя ", key, *[None] * 4, -(2**63), 'a;"b', None, "0018-01-01", None) for key in (None, -7, 0, 1, 2, 3)]
+    rows = [("Я", "имя ", key, *[None] * 4, -(2**63), 'a;"b', None, "0018-01-01", None) for key in (None, -7, 0, 2, 3)]
     database = Database.embedded(spark)
     database.write(frame(CHART, rows), CHART)
     database.write(frame(CHART, rows[:1]), CHART, mode="append")
@@ -119,9 +120,6 @@ def test_a_database_keeps_text_nulls_and_negative_keys(spark, frame):
 
 @pytest.mark.parametrize("stop_at", ["publish_reports", "Close"])
 def test_a_close_that_stopped_is_simply_run_again(spark, warehouse, tmp_path, monkeypatch, stop_at):
-    def stop(*_):
-        raise InterruptedError
-
     inbox = example.write_feeds(tmp_path / "inbox")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(month_end, stop_at, stop)

@@ -8,13 +8,14 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.periods import Period
 from tallyhouse.schemas import POSTINGS, RATES, STAMPED_POSTINGS, TURNOVER
+from tallyhouse.settings import overridden
 from tallyhouse.sources.feeds import BALANCE_FEED
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import marts, monitors
 from tallyhouse.streaming.feeds import READY_MARKER, FeedStream, tracked
 from tests import example
-from tests.building import settings, write_file, write_table
+from tests.building import write_file, write_table
 from tests.comparing import assert_rows
 
 JANUARY = Period.month(2018, 1)
@@ -74,7 +75,7 @@ def test_a_batch_that_is_delivered_again_after_a_crash_counts_once(spark, ledger
         assert batch_id < 1, "crashed before the checkpoint"
 
     monkeypatch.setattr(crashing, "process", crash_after_writing)
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with overridden(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         with pytest.raises(StreamingQueryException, match="crashed before the checkpoint"):
             crashing.catch_up(landing, files_per_batch=1)
         assert not ledger.read(result).isEmpty()
@@ -100,7 +101,8 @@ def test_a_crash_between_the_two_outputs_leaves_each_posting_in_exactly_one(ledg
 
 
 @pytest.mark.parametrize(
-    ("name", "column"), [("turnover", "debet_amount_rub"), ("balances", "balance_out_rub"), ("ledger", "turn_deb_total")]
+    ("name", "column"),
+    [("turnover", "debet_amount_rub"), ("balances", "balance_out_rub"), ("ledger", "turn_deb_total")],
 )
 def test_a_days_sum_is_rounded_once_across_batches(ledger, frame, name, column):
     make_job, result, _ = JOBS[name]
@@ -120,7 +122,8 @@ def test_alerts_follow_the_event_clock_and_are_corrected_by_late_events(warehous
 
     assert alerts_after((1, "start", 0), (2, "start", 0), (3, "start", 5)) == {}
     assert alerts_after((4, "end", 10)) == {1: "hung", 2: "hung"}
-    assert alerts_after((1, "end", 5), (2, "end", 6), (4, "start", 1), (5, "start", 4)) == {2: "slow", 4: "slow", 5: "hung"}
+    late_events = [(1, "end", 5), (2, "end", 6), (4, "start", 1), (5, "start", 4)]
+    assert alerts_after(*late_events) == {2: "slow", 4: "slow", 5: "hung"}
     assert_rows(warehouse.read(monitors.WATCHED_RUNS).select("log_id"), [(2,), (3,), (4,), (5,)])
 
 

@@ -120,6 +120,7 @@ def test_a_cluster_must_name_its_shared_folder():
     def cluster(conf):
         return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
-    assert scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "frame").startswith("hdfs:///shared/frame-")
+    configured = cluster({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_folder(configured, "frame").startswith("hdfs:///shared/frame-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster({}), "frame")
