@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.marts.accounts import SIDES, with_leg_accounts
+from tallyhouse.marts.accounts import SIDES, coverage, with_leg_accounts
 from tallyhouse.marts.turnover import legs
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import lookup, measured
 from tallyhouse.sources.scratch import materialize
 
 # An account with little history is pulled towards a typical one, as if it had this many typical legs.
@@ -45,19 +45,19 @@ def score_postings(stamped_postings: DataFrame, accounts: DataFrame) -> DataFram
         )
     )
     pairs = materialize(stamped_postings.groupBy(*_PAIR).agg(F.count("*").alias("pair_postings")))
-    payers = pairs.groupBy("debet_account_rk").agg(F.avg("pair_postings").alias("usual_pair_postings"))
-
-    enriched = with_leg_accounts(stamped_postings, accounts, ["currency_rk"])
-    enriched = lookup(enriched, lookup(pairs, payers, ["debet_account_rk"]), _PAIR, keys_from=stamped_postings)
-    for side in SIDES:
-        of_side = habits.selectExpr(f"account_rk AS {side}_account_rk", f"struct(*) AS {side}_habit")
-        enriched = lookup(enriched, of_side, [f"{side}_account_rk"], keys_from=stamped_postings)
+    payers = measured(pairs.groupBy("debet_account_rk").agg(F.avg("pair_postings").alias("usual_pair_postings")))
+    rarities = lookup(pairs, payers, ["debet_account_rk"]).selectExpr(
+        *_PAIR, "greatest(ln(usual_pair_postings / pair_postings), 0) AS counterparty_score"
+    )
+    profiles = coverage(accounts, habits).join(habits.selectExpr("account_rk", "struct(*) AS habit"), "account_rk")
 
-    irregular = "credit_currency_rk IS NULL OR debet_currency_rk IS NULL OR credit_account_rk = debet_account_rk"
+    paired = lookup(stamped_postings, materialize(rarities), _PAIR)
+    enriched = with_leg_accounts(paired, materialize(profiles), ["has_version", "habit"], keys_from=stamped_postings)
+    irregular = "NOT (credit_has_version AND debet_has_version) OR credit_account_rk = debet_account_rk"
     return enriched.selectExpr(
         *stamped_postings.columns,
         f"greatest({', '.join(map(_amount_surprise, SIDES))}) AS amount_score",
-        "greatest(ln(usual_pair_postings / pair_postings), 0) AS counterparty_score",
+        "counterparty_score",
         f"{' + '.join(map(_time_surprise, _TIMES))} + log1p(abs(datediff(arrived_at, oper_date))) AS timing_score",
         f"IF({irregular}, {IRREGULAR}D, 0) AS account_score",
     ).selectExpr("*", f"{' + '.join(_PARTS)} AS score")

@@ -30,10 +30,9 @@ def statements(stamped_postings: DataFrame, previous: DataFrame, accounts: DataF
         .join(opening, "account_rk", "left")
         .selectExpr("* EXCEPT (balance_out)", f"IF({opens_period}, coalesce(balance_out, 0), 0) AS brought")
     )
-    lines = cut_into_blocks(legs(stamped_postings.where(period.contains("oper_date")), "arrived_at"), _ORDER)
-    booked = join_in_force(lines, spans, "account_rk", "oper_date").withColumn(
-        "change", signed("IF(side = 'debet', amount, -amount)")
-    )
+    lines = legs(stamped_postings.where(period.contains("oper_date")), "arrived_at")
+    booked = join_in_force(cut_into_blocks(lines, _ORDER), spans, "account_rk", "oper_date", keys_from=lines)
+    booked = booked.withColumn("change", signed("IF(side = 'debet', amount, -amount)"))
     line_no = Running("line_no", "1L", ["account_rk"])
     moved = Running("moved", "change", ["account_rk", "stretch"])
     return running_totals(booked, _ORDER, line_no, moved).selectExpr(

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
-from tallyhouse.marts.accounts import with_leg_accounts
-from tallyhouse.operators.versions import END_OF_TIME
+from tallyhouse.marts.accounts import coverage, with_leg_accounts
+from tallyhouse.operators.lookup import lookup, measured
 from tallyhouse.schemas import POSTINGS, TOTAL
 
 _LACKS_AMOUNT = "credit_amount IS NULL OR debet_amount IS NULL"
@@ -31,17 +31,23 @@ def duplicates(stamped_postings: DataFrame) -> DataFrame:
 def reversals(stamped_postings: DataFrame, max_days: int = 3) -> DataFrame:
     """Postings that mirror one that arrived before them, dated at most ``max_days`` earlier.
 
-    Copies of a posting count as one, so a posting and its mirror image have at most two rows a day
-    between them, and a short window finds the original without pairing postings up.
+    A first pass over hashes leaves out the many postings that have no mirror image at all. Copies of the
+    others count as one, so a posting and its mirror image have at most two rows a day between them, and
+    a short window finds the original without pairing postings up.
     """
-    distinct = (
+    same_either_way = """least(credit_account_rk, debet_account_rk), greatest(credit_account_rk, debet_account_rk),
+        IF(upward, credit_amount, debet_amount), IF(upward, debet_amount, credit_amount)"""
+    shaped = (
         stamped_postings.where(f"NOT ({_LACKS_AMOUNT}) AND credit_account_rk <> debet_account_rk")
-        .groupBy(*POSTINGS.columns)
-        .agg(F.min("arrived_at").alias("arrived_at"))
         .selectExpr("*", "debet_account_rk < credit_account_rk AS upward")
+        .selectExpr("*", f"xxhash64({same_either_way}) AS shape")
+    )
+    ways = shaped.groupBy("shape").agg(F.expr("any(upward) AND any(NOT upward) AS both_ways"))
+    distinct = (
+        lookup(shaped, measured(ways.where("both_ways").select("shape")), ["shape"], how="left_semi")
+        .groupBy(*POSTINGS.columns, "upward")
+        .agg(F.min("arrived_at").alias("arrived_at"))
     )
-    same_either_way = """least(credit_account_rk, debet_account_rk), greatest(credit_account_rk, debet_account_rk),
-        IF(upward, credit_amount, debet_amount), IF(upward, debet_amount, credit_amount)"""
     recent = f"""collect_list(struct(oper_date, arrived_at, upward)) OVER (
         PARTITION BY {same_either_way} ORDER BY oper_date RANGE BETWEEN {max_days} PRECEDING AND CURRENT ROW)"""
     originals = "filter(recent, other -> other.upward <> upward AND other.arrived_at < arrived_at)"
@@ -86,11 +92,7 @@ def screen(stamped_postings: DataFrame, accounts: DataFrame) -> DataFrame:
         "same_account": "credit_account_rk = debet_account_rk",
         "closed_month": "CAST(arrived_at AS date) > last_day(oper_date)",
     }
-    # An endless version that starts before all others shows through wherever no real one is in force,
-    # so a single lookup tells a closed account from an unknown one.
-    versions = accounts.selectExpr("account_rk", "data_actual_date", "data_actual_end_date", "true AS has_version")
-    backdrop = accounts.select("account_rk").distinct().selectExpr("*", "DATE'0000-01-01'", END_OF_TIME, "false")
-    covered = with_leg_accounts(stamped_postings, versions.union(backdrop), ["has_version"])
+    covered = with_leg_accounts(stamped_postings, coverage(accounts, accounts), ["has_version"])
     return covered.selectExpr(*stamped_postings.columns, f"{_first_that_applies(reasons)} AS reason")
 
 

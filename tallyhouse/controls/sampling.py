@@ -23,31 +23,29 @@ def monetary_unit_sample(postings: DataFrame, accounts: DataFrame, rates: DataFr
     times. Only the blocks of postings in which a draw falls are shuffled and sorted, with copies
     added up first.
     """
-    placed = cut_into_blocks(postings, _ORDER, _BLOCK_ROWS, split_copies=False)
-    valued = valued_postings(placed, accounts, rates, keys_from=postings)
-    # Whole units of the last decimal place keep the comparisons exact.
-    blocks = valued.where("amount_rub > 0").selectExpr(
-        "trunc(oper_date, 'month') AS from_date",
-        *_PICKED,
-        "block",
-        "CAST(amount_rub * 100000000 AS decimal(29,0)) AS units",
-    )
-    units = Running("reached", "units", ["from_date"])
+    blocks = cut_into_blocks(postings, _ORDER, _BLOCK_ROWS, split_copies=False)
+    blocks = blocks.withColumn("from_date", F.trunc("oper_date", "month"))
+    reached = Running("reached", "units", ["from_date"])
+
+    def weighed(rows: DataFrame) -> DataFrame:
+        # Whole units of the last decimal place keep the comparisons exact.
+        valued = valued_postings(rows, accounts, rates, keys_from=postings)
+        return valued.selectExpr("*", "CAST(amount_rub * 100000000 AS decimal(29,0)) AS units").where("amount_rub > 0")
 
-    def draws_within(reached: str) -> str:
-        return f"int((2 * {draws} * ({reached}) + month_units) DIV (2 * month_units))"
+    def draws_within(units: str) -> str:
+        return f"int((2 * {draws} * ({units}) + month_units) DIV (2 * month_units))"
 
     # At most one row per month and draw.
     drawn_blocks = (
-        block_totals(blocks, units)[0]
+        block_totals(weighed(blocks), reached)[0]
         .withColumn("month_units", F.expr("sum(inside) OVER (PARTITION BY from_date)"))
         .where(f"{draws_within('before + inside')} > {draws_within('before')}")
     )
     return (
-        blocks.join(F.broadcast(drawn_blocks), ["from_date", "block"])
+        weighed(blocks.join(F.broadcast(drawn_blocks), ["from_date", "block"]))
         .groupBy("from_date", "block", "before", "month_units", *_PICKED)
         .agg(F.sum("units").alias("units"))
-        .selectExpr("*", f"before + {sum_within_block(units, _ORDER)} AS reached")
+        .selectExpr("*", f"before + {sum_within_block(reached, _ORDER)} AS reached")
         .selectExpr("*", f"{draws_within('reached - units')} + 1 AS first", f"{draws_within('reached')} AS last")
         .where("first <= last")
         .selectExpr("from_date", "explode(sequence(first, last)) AS draw_no", *_PICKED)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounts import ledger_account
-from tallyhouse.operators.versions import in_force_spans, join_in_force, number_stretches, valid_during
+from tallyhouse.operators.versions import END_OF_TIME, in_force_spans, join_in_force, number_stretches, valid_during
 from tallyhouse.periods import Period
 from tallyhouse.schemas import ACCOUNT_HISTORY, ACCOUNTS
 
@@ -55,6 +55,17 @@ def with_leg_accounts(
     return postings
 
 
+def coverage(accounts: DataFrame, listed: DataFrame) -> DataFrame:
+    """A history that says for all of time whether each ``account_rk`` in ``listed`` ``has_version``.
+
+    It adds an endless version that starts before all others, and so shows through wherever no real one
+    is in force. One lookup then tells a listed account without a version from an account not listed.
+    """
+    versions = accounts.selectExpr("account_rk", "data_actual_date", "data_actual_end_date", "true AS has_version")
+    backdrop = listed.select("account_rk").distinct().selectExpr("*", "DATE'0000-01-01'", END_OF_TIME, "false")
+    return versions.union(backdrop)
+
+
 def versions_in_period(accounts: DataFrame, period: Period) -> DataFrame:
     """The versions that a period takes in, with the number of its days that each one covers."""
     first = F.greatest("data_actual_date", F.lit(period.first))

@@ -7,6 +7,7 @@ State is stored between iterations, which cuts the lineage and survives lost exe
 from __future__ import annotations
 
 from itertools import count
+from random import Random
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,33 +88,29 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     ends = links.selectExpr("stack(2, src, weight, dst, 0L) AS (node, weight)")
     nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
     node_count, dead_ends = nodes.selectExpr("greatest(count(*), 1)", "count_if(outgoing = 0)").first()
-    even_share = f"IF(pool, {dead_ends}, 1) / {node_count}"
+    pool = _unused_id(nodes)
+    even_share = f"IF(node = {pool}, {dead_ends}, 1) / {node_count}"
 
     along_links = _lookup_ends(links.where("weight > 0"), nodes).selectExpr(
-        "false AS src_pool",
         "src",
-        "explode(IF(dst_outgoing = 0, array(false, true), array(false))) AS pool",
-        "dst",
+        f"explode(IF(dst_outgoing = 0, array(dst, {pool}), array(dst))) AS node",
         "weight / src_outgoing AS share",
     )
-    everyone = nodes.selectExpr("false AS pool", "node").union(edges.sparkSession.sql("VALUES (true, 0L)"))
-    shares = materialize(
-        along_links.selectExpr("src_pool", "src", "pool", "IF(pool, 0L, dst) AS node", "share").union(
-            everyone.selectExpr("true", "0L", "pool", "node", even_share)
-        )
-    )
+    everyone = nodes.select("node").union(edges.sparkSession.range(pool, pool + 1, numPartitions=1))
+    shares = along_links.union(everyone.selectExpr(str(pool), "node", even_share))
+    # Stored by receiver, a node's shares are summed where they are read and each iteration shuffles little.
+    hand_on = prepare_lookup(materialize(shares.hint("rebalance", F.col("node"))), nodes, ["src"], how="inner")
 
-    hand_on = prepare_lookup(shares, nodes, ["src_pool", "src"], how="inner")
-    scores = everyone.selectExpr("pool", "node", f"{even_share} AS score")
+    scores = everyone.selectExpr("node", f"{even_share} AS score")
     for iteration in range(iterations):
         if iteration and iteration % _RANK_ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
         scores = (
-            hand_on(scores.toDF("src_pool", "src", "score"))
-            .groupBy("pool", "node")
+            hand_on(scores.toDF("src", "score"))
+            .groupBy("node")
             .agg(F.expr(f"(1 - {damping}D) * {even_share} + {damping}D * sum(score * share) AS score"))
         )
-    return scores.where("NOT pool").select("node", "score")
+    return scores.where(F.col("node") != pool)
 
 
 def three_cycles(edges: DataFrame, scope: str) -> DataFrame:
@@ -145,6 +142,11 @@ def three_cycles(edges: DataFrame, scope: str) -> DataFrame:
     return turned.select(scope, "cycle.*", "edges")
 
 
+def _unused_id(nodes: DataFrame) -> int:
+    candidates = (Random(attempt).getrandbits(62) for attempt in count())
+    return next(candidate for candidate in candidates if nodes.where(F.col("node") == candidate).isEmpty())
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 

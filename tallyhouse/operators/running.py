@@ -49,8 +49,8 @@ def cut_into_blocks(
     # Bisection by hand keeps the search inside generated code, at one comparison per bit.
     placed = rows.select("*", F.struct(*order).alias("_position"), F.lit(0).alias("block"))
     for bit in reversed(range(count.bit_length())):
-        passed = F.get(cuts.scalar(), F.expr(f"block + {2**bit - 1}")) <= F.col("_position")
-        placed = placed.withColumn("block", F.col("block") + F.when(passed, 2**bit).otherwise(0))
+        passed = F.get(cuts.scalar(), F.expr(f"block | {2**bit - 1}")) <= F.col("_position")
+        placed = placed.withColumn("block", F.when(passed, 2**bit).otherwise(0).bitwiseOR(F.col("block")))
     # The generator hides the steps from the optimizer, which would otherwise expand them exponentially.
     return placed.selectExpr(*rows.columns, "stack(1, block) AS block")
 
