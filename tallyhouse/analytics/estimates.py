@@ -41,7 +41,7 @@ def active_accounts(postings: DataFrame, sketch_bits: int = 14) -> DataFrame:
     )
 
 
-def amount_quantiles(postings: DataFrame, accounts: DataFrame, rank_error: float = 0.0002) -> DataFrame:
+def amount_quantiles(postings: DataFrame, accounts: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Quantiles of the debit amount per calendar month and currency. Each is an amount that occurs there."""
     priced = with_leg_accounts(postings.where("debet_amount IS NOT NULL"), accounts, ["currency_rk"], ["debet"])
     amounts = priced.selectExpr(
@@ -76,7 +76,9 @@ def heavy_accounts(postings: DataFrame, share: float = 0.001) -> DataFrame:
     scan counts only those, so the long tail of accounts is never shuffled.
     """
     named = legs(postings).select("account_rk")
-    candidates = ", ".join(["NULL", *(f"{account}L" for account in named.freqItems(["account_rk"], share).first()[0])])
+    # One sketch per core instead of one per split keeps their final merge short.
+    sketched = named.coalesce(postings.sparkSession.sparkContext.defaultParallelism).freqItems(["account_rk"], share)
+    candidates = ", ".join(["NULL", *(f"{account}L" for account in sketched.first()[0])])
     counts = named.groupBy(F.expr(f"IF(account_rk IN ({candidates}), account_rk, NULL) AS account_rk")).agg(
         F.count("*").alias("estimated_legs")
     )

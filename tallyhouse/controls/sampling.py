@@ -12,7 +12,7 @@ from tallyhouse.schemas import POSTINGS
 _ORDER = ["oper_date", "debet_account_rk", "credit_account_rk", "debet_amount", "credit_amount"]
 _PICKED = [*POSTINGS.columns, "amount_rub"]
 # Small blocks leave most postings in blocks without a draw.
-_BLOCK_ROWS = 500
+_BLOCK_ROWS = 100
 
 
 def monetary_unit_sample(postings: DataFrame, accounts: DataFrame, rates: DataFrame, draws: int = 200) -> DataFrame:

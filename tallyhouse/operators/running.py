@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.lookup import lookup, measured
 from tallyhouse.sources.scratch import materialize
 
-MAX_CUTS = 65_535
+# Every task gets a copy of the cuts, so their number does not grow with the data beyond this.
+MOST_BLOCKS = 60_000
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ def cut_into_blocks(
     """Add a ``block`` number that never decreases along ``order``, which is ascending with nulls first.
 
     The number follows from the row's values alone, so it is the same whenever the row is read again.
-    A block has about ``block_rows`` rows, or more where that would take over ``MAX_CUTS`` cuts. A caller
+    A block has about ``block_rows`` rows, or more where that would give over ``MOST_BLOCKS`` blocks. A caller
     that adds equal rows up before it sorts them can turn ``split_copies`` off.
     """
     cuts = _sample_cuts(rows, order, block_rows)
@@ -101,6 +102,7 @@ def sum_within_block(total: Running, order: Sequence[str]) -> str:
 
 
 def _sample_cuts(rows: DataFrame, order: Sequence[str], block_rows: int) -> DataFrame:
-    """One stored row with the sorted array of at most ``MAX_CUTS`` cuts."""
-    drawn = rows.select(F.struct(*order).alias("cut")).sample(1 / block_rows, seed=0).orderBy(F.rand(1)).limit(MAX_CUTS)
+    """One stored row with the sorted array of cuts."""
+    fraction = 1 / max(block_rows, rows.count() / MOST_BLOCKS)
+    drawn = rows.select(F.struct(*order).alias("cut")).sample(fraction, seed=0)
     return materialize(drawn.agg(F.sort_array(F.collect_list("cut")).alias("cuts")))

@@ -38,7 +38,7 @@ def arrow_table(columns: TableSpec | str, rows: Sequence[tuple]) -> pa.Table:
 
 
 def write_table(folder: Path, name: str, columns: TableSpec | str, rows: Sequence[tuple]) -> None:
-    pq.write_table(arrow_table(columns, rows), folder / f"{name}.parquet")
+    pq.write_table(arrow_table(columns, rows), folder / f"{name}.parquet", row_group_size=400)
 
 
 def write_file(path: Path, *lines: str, encoding: str = "utf-8", line_end: str = "\n") -> Path:
