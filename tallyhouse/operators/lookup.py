@@ -70,13 +70,16 @@ def prepare_lookup(
     return lambda dimension: _join(salted, dimension.select("*", salts), [*keys, "_salt"], condition, how).drop("_salt")
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame is within the broadcast limit, going by the size of the files behind it.
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of a frame's size. It comes from the files behind it, and is huge if they are unknown.
 
-    A frame of unknown size does not fit.
+    Filters and aggregations are assumed to remove nothing, and a join to multiply its sides.
     """
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= BROADCAST_BYTES.value(frame.sparkSession)
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    return estimated_bytes(frame) <= BROADCAST_BYTES.value(frame.sparkSession)
 
 
 def measured(summary: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import estimated_bytes, lookup
 from tallyhouse.sources.feeds import DICTIONARY_FEEDS, EDITED_REPORTS, Feed
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import materialize
@@ -26,6 +26,7 @@ BINARY_ARCHIVE = "dict_feed_lines.parquet"
 EDITED_REPORT_ARCHIVE = "f101_file_lines.parquet"
 
 _POSITION = "feed string, delivery int, file_id bigint, line_no bigint"
+_ONE_ROW_GROUP_BYTES = range(2**20, 2**23)
 
 
 def read_feed_folder(spark: SparkSession, location: str, feeds: Sequence[Feed]) -> DataFrame:
@@ -91,7 +92,7 @@ def _read_archives(spark: SparkSession, folder: Folder, feeds: Sequence[Feed]) -
     parts = []
     if large := [feed for feed in feeds if feed not in DICTIONARY_FEEDS]:
         lines = spark.read.schema(f"{_POSITION}, line string").parquet(folder.path(TEXT_ARCHIVE))
-        parts.append(lines.where(F.col("feed").isin([feed.name for feed in large])))
+        parts.append(_spread(lines.where(F.col("feed").isin([feed.name for feed in large]))))
     if dictionaries := [feed for feed in feeds if feed in DICTIONARY_FEEDS]:
         lines = spark.read.schema(f"{_POSITION}, line binary").parquet(folder.path(BINARY_ARCHIVE))
         cases = " ".join(f"WHEN '{feed.name}' THEN {_decoded('line', feed)}" for feed in dictionaries)
@@ -100,5 +101,12 @@ def _read_archives(spark: SparkSession, folder: Folder, feeds: Sequence[Feed]) -
     return reduce(DataFrame.unionByName, parts)
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """Deal an archive of a few megabytes out to all cores. It is one row group, which one task would have to parse."""
+    if estimated_bytes(lines) not in _ONE_ROW_GROUP_BYTES:
+        return lines
+    return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "line_no")
+
+
 def _decoded(raw: str, feed: Feed) -> str:
     return f"CAST({raw} AS string)" if feed.encoding == "UTF-8" else f"decode({raw}, '{feed.encoding}')"

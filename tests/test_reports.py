@@ -54,6 +54,16 @@ def test_a_failed_report_keeps_the_old_period_and_is_logged(closed, frame, monke
     assert_rows(closed.log.read().where("status = 'error'").select("table_name"), [(REPORT.full_name,)])
 
 
+def test_no_report_is_built_on_days_that_an_earlier_recomputation_made_stale(closed):
+    marts = DailyMarts(closed)
+    marts.backfill(Period.day(date(2018, 1, 9)))
+    with pytest.raises(ValueError, match="2018-01-31 are stale"):
+        publish_reports(closed, [REPORT_DATE])
+    marts.resume(Period.month(2018, 1))
+    publish_reports(closed, [REPORT_DATE])
+    assert_rows(closed.read(REPORT), example.REPORT_ROWS + OTHER_PERIODS)
+
+
 def test_counting_the_latest_version_only_halves_the_account_with_two(closed):
     publish_reports(closed, [REPORT_DATE], Versions.LATEST)
     line = closed.read(REPORT).where("ledger_account = '40404'")
