@@ -71,7 +71,7 @@ def _backfill(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _restate(warehouse: Warehouse, options: Namespace) -> None:
-    """After a reload of the postings, recompute only what changed in a range of days."""
+    """After a reload of postings or rates, recompute only what changed in a range of days."""
     stale = DailyMarts(warehouse, options.rates).catch_up(_period(options))
     print(f"restated from {stale.first}" if stale else "nothing changed")
 

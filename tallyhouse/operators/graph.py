@@ -16,6 +16,7 @@ from tallyhouse.operators.lookup import lookup, measured, prepare_lookup
 from tallyhouse.sources.scratch import materialize, release
 
 _RANK_ITERATIONS_PER_PLAN = 5
+_STEPS_BETWEEN_PRUNING = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -61,10 +62,13 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
         frontier = reached.where("improved").selectExpr("node AS src", "first_day")
         if frontier.isEmpty():
             break
+        if step % _STEPS_BETWEEN_PRUNING == 0:
+            # An edge is of no more use once its end has been reached by its day.
+            settled = reached.selectExpr("node AS dst", "first_day")
+            edges = _supersede(edges, lookup(edges, settled, ["dst"], "first_day <= day", how="left_anti"))
         offers = lookup(edges, frontier, ["src"], "day >= first_day", how="left_semi")
-        earlier = reached
-        reached = materialize(
-            earlier.drop("improved")
+        merged = (
+            reached.drop("improved")
             .union(offers.selectExpr("dst", "day", str(step)))
             .groupBy("node")
             .agg(
@@ -73,7 +77,8 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
                 F.expr(f"NOT min(first_day) <=> min(IF(min_steps < {step}, first_day, NULL)) AS improved"),
             )
         )
-        release(earlier)
+        # In a partition of its own the frontier has a known size, so a small one is broadcast.
+        reached = _supersede(reached, merged, partition_by="improved")
     return reached.where("min_steps > 0").drop("improved")
 
 
@@ -142,6 +147,13 @@ def three_cycles(edges: DataFrame, scope: str) -> DataFrame:
     return turned.select(scope, "cycle.*", "edges")
 
 
+def _supersede(stored: DataFrame, successor: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Store the successor of a stored frame, and free the space of that frame."""
+    successor = materialize(successor, partition_by)
+    release(stored)
+    return successor
+
+
 def _unused_id(nodes: DataFrame) -> int:
     candidates = (Random(attempt).getrandbits(62) for attempt in count())
     return next(candidate for candidate in candidates if nodes.where(F.col("node") == candidate).isEmpty())

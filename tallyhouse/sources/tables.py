@@ -54,7 +54,7 @@ class Table:
         self._commits = Folder(spark, self.folder.path("_commits"))
         names = self._commits.find("*.json")
         self._latest = self._load(names[-1]) if names else Commit()
-        self._last_scan: tuple[list[str], DataFrame] | None = None
+        self._last_scan: tuple[list[str], DataFrame | None] = [], None
 
     @property
     def exists(self) -> bool:
@@ -145,10 +145,12 @@ class Table:
         """Read folders. They never change, so the last listing of their files is reused."""
         if not folders:
             return self.spark.createDataFrame([], self.spec.ddl).limit(0)
-        if self._last_scan is None or self._last_scan[0] != folders:
+        scanned, rows = self._last_scan
+        if scanned != folders:
             reader = self.spark.read.schema(self.spec.ddl).option("basePath", self.folder.location)
-            self._last_scan = folders, reader.parquet(*map(self.folder.path, folders)).selectExpr(*self.spec.columns)
-        return self._last_scan[1]
+            rows = reader.parquet(*map(self.folder.path, folders)).selectExpr(*self.spec.columns)
+            self._last_scan = folders, rows
+        return rows
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         """Write rows to a new folder, which stays invisible until it is published."""
