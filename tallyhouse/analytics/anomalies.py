@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.marts.accounts import SIDES, coverage, with_leg_accounts
 from tallyhouse.marts.turnover import legs
 from tallyhouse.operators.lookup import lookup, measured
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 # An account with little history is pulled towards a typical one, as if it had this many typical legs.
 PRIOR_LEGS = 5

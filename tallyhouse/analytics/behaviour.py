@@ -13,7 +13,7 @@ from tallyhouse.functions.money import total
 from tallyhouse.marts.turnover import legs
 from tallyhouse.operators.versions import latest_versions
 from tallyhouse.schemas import ACCOUNT_HISTORY
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 ACTIVITY = ("debet_legs", "credit_legs", "debet_volume", "credit_volume")
 

@@ -9,7 +9,7 @@ from tallyhouse.marts.accounts import with_leg_accounts
 from tallyhouse.marts.turnover import legs
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.schemas import AMOUNT
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 

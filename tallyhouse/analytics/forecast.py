@@ -20,7 +20,7 @@ from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.versions import latest_versions
 from tallyhouse.periods import ONE_DAY, Period
 from tallyhouse.schemas import ACCOUNT_HISTORY
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 HALF_LIFE_DAYS = 14
 # A day whose bank-wide total is this many times off its kind's median is a holiday, a missing feed

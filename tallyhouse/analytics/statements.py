@@ -12,7 +12,7 @@ from tallyhouse.operators.running import Running, cut_into_blocks, running_total
 from tallyhouse.operators.versions import join_in_force
 from tallyhouse.periods import Period
 from tallyhouse.schemas import AMOUNT
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 _ORDER = ["account_rk", "oper_date", "arrived_at", "side", "counterparty_rk", "amount"]
 

@@ -22,11 +22,16 @@ from tallyhouse.sources.deliveries import Deliveries
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.lines import LINE_ORDER
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.marts import LedgerTurnoverStream, TurnoverStream
+from tallyhouse.streaming.monitors import ArrivalStream, ExceptionStream, HungRunStream
 
 # Exit statuses. Any other failure raises.
 DONE, INPUT_REJECTED = 0, 1
 
 _TABLES = {spec.name: spec for spec in (*DETAIL_TABLES, *MART_TABLES)}
+_STREAMS = {
+    job.name: job for job in (TurnoverStream, LedgerTurnoverStream, ExceptionStream, ArrivalStream, HungRunStream)
+}
 
 Command = Callable[[Warehouse, Namespace], int | None]
 
@@ -108,6 +113,11 @@ def _close(warehouse: Warehouse, options: Namespace) -> int:
     return _report_steps(close.load_steps)
 
 
+def _follow(warehouse: Warehouse, options: Namespace) -> None:
+    """Run a stream job on the Parquet files that land in a folder."""
+    _STREAMS[options.job](warehouse).start(options.landing, options.files_per_batch, options.every).awaitTermination()
+
+
 def _runs(warehouse: Warehouse, options: Namespace) -> None:
     """Sum up the run log per table."""
     run_health(warehouse.log.read()).orderBy("table_name").show(options.rows, truncate=False)
@@ -181,6 +191,10 @@ def _parser() -> ArgumentParser:
     _add_choice(importing, "--mode", ImportMode.APPEND)
     add(_diff)
     add(_close, "folder").add_argument("report_date", type=date.fromisoformat)
+    follow = add(_follow, "landing")
+    follow.add_argument("job", choices=_STREAMS)
+    follow.add_argument("--files-per-batch", type=int)
+    follow.add_argument("--every", help='keep watching at an interval such as "5 minutes"')
     add(_runs)
     add(_sql, "query")
     for copying in (add(_push, "url"), add(_pull, "url")):

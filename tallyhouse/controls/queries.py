@@ -18,9 +18,9 @@ from tallyhouse.marts.turnover import daily_sums
 from tallyhouse.periods import Period
 from tallyhouse.plans.loads import as_if_loaded
 from tallyhouse.plans.reports import ImportMode, as_if_imported
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.deliveries import Deliveries
 from tallyhouse.sources.feeds import ACCOUNT_FEED, BALANCE_FEED, CHART_FEED, POSTING_FEED, RATE_FEED, Feed
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Extract
 
 

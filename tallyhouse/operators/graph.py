@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup, measured, prepare_lookup
-from tallyhouse.sources.scratch import materialize, release
+from tallyhouse.scratch import materialize, release
 
 _RANK_ITERATIONS_PER_PLAN = 5
 _STEPS_BETWEEN_PRUNING = 5

@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.scratch import materialize
 from tallyhouse.settings import BROADCAST_BYTES, HOT_KEY_ROWS
-from tallyhouse.sources.scratch import materialize
 
 # A key outside the thousand commonest holds under 0.1% of the rows, so it is joined unsalted.
 _MOST_SALTED_KEYS = 1000

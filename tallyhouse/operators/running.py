@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup, measured
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 # Every task gets a copy of the cuts, so their number does not grow with the data beyond this.
 MOST_BLOCKS = 60_000

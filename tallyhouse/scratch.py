@@ -8,7 +8,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.folders import hadoop_path
+from tallyhouse.folders import hadoop_path
 
 # The folder that materialize() made for each frame. These are the only folders that the library removes.
 _OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.parallel import side_by_side
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.feeds import EDITED_REPORTS, FEEDS, Feed
 from tallyhouse.sources.lines import LINE_ORDER, read_archived_reports, read_feed_folder, read_text_files
 from tallyhouse.sources.parsing import describe_files, parse_lines, read_headers
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import PartitionValue
 
 

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.folders import Folder
 from tallyhouse.schemas import TableSpec
-from tallyhouse.sources.folders import Folder
 
 _DIGITS = 6
 _NUMBERED = "[0-9]" * _DIGITS

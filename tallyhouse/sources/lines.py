@@ -13,10 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import Folder
 from tallyhouse.operators.lookup import estimated_bytes, lookup
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.feeds import DICTIONARY_FEEDS, EDITED_REPORTS, Feed
-from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.scratch import materialize
 
 # The order in which lines take effect.
 LINE_ORDER = ("delivery", "file_id", "line_no")

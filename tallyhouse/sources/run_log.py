@@ -17,8 +17,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import Folder
 from tallyhouse.schemas import RUN_LOG, Field
-from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import Table
 
 STARTED, SUCCESS, ERROR = "started", "success", "error"

@@ -24,8 +24,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import Folder
 from tallyhouse.schemas import TableSpec
-from tallyhouse.sources.folders import Folder
 
 PartitionValue = date | int
 Notes = Mapping[str, Any]

@@ -7,8 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import DETAIL_TABLES, MART_TABLES, RUN_LOG, TableSpec
+from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.run_log import RunLog
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import Table
 
 

@@ -34,7 +34,7 @@ from tallyhouse.schemas import (
     Field,
     TableSpec,
 )
-from tallyhouse.sources.scratch import materialize, release
+from tallyhouse.scratch import materialize, release
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import StreamJob
 

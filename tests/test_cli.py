@@ -6,10 +6,10 @@ from urllib.parse import urlparse
 import pytest
 
 from tallyhouse.cli import DONE, INPUT_REJECTED, main
-from tallyhouse.schemas import POSTINGS, REPORT_COPY
+from tallyhouse.schemas import POSTINGS, REPORT_COPY, STAMPED_POSTINGS, TURNOVER
 from tallyhouse.sources.jdbc import Database
 from tests import example
-from tests.building import write_file
+from tests.building import write_file, write_table
 from tests.comparing import assert_rows
 
 
@@ -48,6 +48,14 @@ def test_a_table_goes_to_a_database_and_comes_back(spark, run, ledger, frame):
     assert_rows(ledger.read(POSTINGS), example.TABLES[POSTINGS])
 
 
+def test_a_stream_catches_up_with_its_landing_folder(run, ledger, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    write_table(landing, "first", STAMPED_POSTINGS, [(*row, "2018-02-01") for row in example.TABLES[POSTINGS]])
+    run("follow", landing, "account_turnover")
+    assert_rows(ledger.read(TURNOVER), example.TURNOVER_ROWS)
+
+
 def test_rejected_input_shows_in_the_output_and_the_exit_status(run, tmp_path):
     # The faulty line is made up for the test.
     inbox = tmp_path / "inbox"

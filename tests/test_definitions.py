@@ -11,6 +11,7 @@ from tests.catalog import DEFINITIONS, QUERIES
 from tests.comparing import assert_matches_sql
 
 DEFINED = [name for name in QUERIES if name in DEFINITIONS]
+UNSCALABLE = re.compile(r"Cartesian|NestedLoopJoin|EvalPython|Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition")
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -25,7 +26,13 @@ def test_query_matches_its_definition_on_edge_cases_with_salted_joins(spark, awk
         assert_matches_sql(result, awkward_dir, DEFINITIONS.sql(name))
     assert not result.isEmpty()
     result.explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", capsys.readouterr().out)
+    assert not UNSCALABLE.search(capsys.readouterr().out)
+
+
+def test_the_plan_check_knows_a_cross_join_and_a_window_over_all_rows(spark, capsys):
+    for frame in (spark.range(9).crossJoin(spark.range(9)), spark.range(9).selectExpr("sum(id) OVER (ORDER BY -id)")):
+        frame.explain()
+        assert UNSCALABLE.search(capsys.readouterr().out)
 
 
 def test_queries_without_a_definition_are_the_ones_with_tests_of_their_own():

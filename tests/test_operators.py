@@ -16,8 +16,8 @@ from tallyhouse.operators.running import Running, cut_into_blocks, running_total
 from tallyhouse.operators.versions import in_force_spans
 from tallyhouse.periods import Period
 from tallyhouse.schemas import History
+from tallyhouse.scratch import materialize
 from tallyhouse.settings import BROADCAST_BYTES, overridden
-from tallyhouse.sources.scratch import materialize
 from tests.comparing import assert_rows, rows_of
 
 

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tallyhouse.schemas import BALANCES, CURRENCIES, RUN_LOG
-from tallyhouse.sources.scratch import materialize, release, scratch_folder
+from tallyhouse.scratch import materialize, release, scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
 from tests.building import failing, write_table
 from tests.comparing import assert_rows
