@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.parallel import side_by_side
 from tallyhouse.schemas import DETAIL_TABLES, MART_TABLES, RUN_LOG, TableSpec
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.run_log import RunLog
@@ -28,8 +29,7 @@ class Extract:
     def working_copy(self, *specs: TableSpec) -> Warehouse:
         """A new warehouse in a scratch folder that starts with these tables of the extract."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
-        for spec in specs:
-            warehouse.table(spec).attach(self.path(spec))
+        side_by_side(self.spark, *(partial(warehouse.table(spec).attach, self.path(spec)) for spec in specs))
         return warehouse
 
 

@@ -170,7 +170,7 @@ class BalanceStream(_RoubleTotals):
         """The spans that lead without a gap to the period's last day. Turnover outside them is lost by then."""
         stretch_end = "max(valid_to) OVER (PARTITION BY account_rk, stretch) AS stretch_end"
         spans = booking_spans(self.warehouse.read(ACCOUNTS), self.period, ["currency_rk"]).selectExpr("*", stretch_end)
-        return materialize(spans.where(F.col("stretch_end") == self.period.last).drop("stretch", "stretch_end"))
+        return spans.where(F.col("stretch_end") == self.period.last).drop("stretch", "stretch_end")
 
     def _changes(self, turnover: DataFrame) -> DataFrame:
         return turnover.where("sign IS NOT NULL").select(
@@ -189,7 +189,7 @@ class LedgerTurnoverStream(_RoubleTotals):
     @cached_property
     def _spans(self) -> DataFrame:
         accounts = with_ledger_account(self.warehouse.read(ACCOUNTS))
-        return materialize(in_force_spans(accounts, ACCOUNT_HISTORY, ["currency_rk", "ledger_account", "char_type"]))
+        return in_force_spans(accounts, ACCOUNT_HISTORY, ["currency_rk", "ledger_account", "char_type"])
 
     def _changes(self, turnover: DataFrame) -> DataFrame:
         return turnover.selectExpr(
