@@ -1,5 +1,6 @@
 WITH compared AS (
-    SELECT oper_date, credit_amount = debet_amount AS same_amount, credit_currency_rk = debet_currency_rk AS same_currency
+    SELECT oper_date, credit_amount = debet_amount AS same_amount,
+           credit_currency_rk = debet_currency_rk AS same_currency
     FROM valued_postings
 ),
 counted AS (

@@ -2,9 +2,12 @@ WITH versions AS (
     SELECT dimension, record_key, version_start, ifnull(ends, DATE 'infinity') AS ends
     FROM (
         SELECT 'md_account_d', account_rk, data_actual_date, data_actual_end_date FROM md_account_d
-        UNION ALL SELECT 'md_currency_d', currency_rk, data_actual_date, data_actual_end_date FROM md_currency_d
-        UNION ALL SELECT 'md_exchange_rate_d', currency_rk, data_actual_date, data_actual_end_date FROM md_exchange_rate_d
-        UNION ALL SELECT 'md_ledger_account_s', ledger_account, start_date, end_date FROM md_ledger_account_s
+        UNION ALL
+        SELECT 'md_currency_d', currency_rk, data_actual_date, data_actual_end_date FROM md_currency_d
+        UNION ALL
+        SELECT 'md_exchange_rate_d', currency_rk, data_actual_date, data_actual_end_date FROM md_exchange_rate_d
+        UNION ALL
+        SELECT 'md_ledger_account_s', ledger_account, start_date, end_date FROM md_ledger_account_s
     ) AS stacked(dimension, record_key, version_start, ends)
 ),
 reached AS (

@@ -8,6 +8,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
+_GLOB_CHARACTERS = frozenset("*?[]{}")
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -20,6 +21,8 @@ class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        if _GLOB_CHARACTERS.intersection(str(location)):
+            raise ValueError(f"Spark would take this location for a pattern and miss its files: {location}")
         self._path = getattr(spark._jvm, _PATH_CLASS)
         self._files, root = hadoop_path(spark, str(location))
         self.location: str = self._files.makeQualified(root).toString()

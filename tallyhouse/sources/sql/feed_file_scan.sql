@@ -11,7 +11,9 @@ SELECT feed, delivery, file_id,
        coalesce(array_to_string(
            [name FOR name, place IN names IF NOT list_contains(wanted, name) OR list_position(names, name) < place],
            ','), '') AS extra_columns,
-       coalesce(array_to_string([name FOR name IN wanted IF NOT list_contains(names, name)], ','), '') AS missing_columns,
+       coalesce(array_to_string(
+           [name FOR name IN wanted IF NOT list_contains(names, name)],
+           ','), '') AS missing_columns,
        data_lines, ragged_lines
 FROM files
 JOIN (SELECT feed, list(name ORDER BY place) AS wanted FROM feed_columns GROUP BY feed) USING (feed)

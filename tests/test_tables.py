@@ -74,6 +74,19 @@ def test_creating_tables_keeps_existing_ones(warehouse, table):
         table.attach(warehouse.location)
 
 
+def test_a_second_writer_is_refused(spark, warehouse, table, frame):
+    draft = table.draft(frame(BALANCES, []))
+    Warehouse(spark, warehouse.location).table(BALANCES).overwrite(frame(BALANCES, NEW))
+    with pytest.raises(FileExistsError):
+        table.publish(draft)
+    assert_rows(table.read(), NEW)
+
+
+def test_a_location_that_looks_like_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        Warehouse(spark, tmp_path / "books[1]").table(BALANCES)
+
+
 def test_a_date_filter_reads_only_that_partition(warehouse, frame, capsys):
     warehouse.table(BALANCES).overwrite(frame(BALANCES, OLD))
     warehouse.read(BALANCES).where("on_date = '2018-01-02'").explain("formatted")
