@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup, measured, prepare_lookup
-from tallyhouse.scratch import materialize, release
+from tallyhouse.scratch import materialize, release, supersede
 
+_UNSCRAMBLED_ITERATIONS = 3
 _RANK_ITERATIONS_PER_PLAN = 5
 _STEPS_BETWEEN_PRUNING = 5
 
@@ -24,27 +25,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into the
     neighbour with the smallest scrambled id. The graph shrinks by a constant factor each time, so
-    even a long chain takes a logarithmic number of iterations.
+    even a long chain takes a logarithmic number of iterations. The first iterations leave the ids as
+    they are, which finishes stars around their smallest node at once.
     """
     links = materialize(_undirected(edges))
     merges = []
     while not merges or not links.isEmpty():
         # On one 64-bit value xxhash64 is a permutation, so two nodes never get the same id.
         scrambled = f"least(xxhash64({len(merges)}, src), xxhash64({len(merges)}, dst))"
-        ends = links.selectExpr("stack(2, src, dst) AS node", f"{scrambled} AS leader")
-        leaders = measured(ends.groupBy("node").agg(F.min("leader").alias("leader")))
+        leader = "least(src, dst)" if len(merges) < _UNSCRAMBLED_ITERATIONS else scrambled
+        ends = links.selectExpr("stack(2, src, dst) AS node", f"{leader} AS leader")
+        leaders = materialize(ends.groupBy("node").agg(F.min("leader").alias("leader")))
         merges.append(leaders)
         merged = _lookup_ends(links, leaders).selectExpr("src_leader AS src", "dst_leader AS dst")
-        links = materialize(_undirected(merged.where("src <> dst")))
+        links = supersede(links, _undirected(merged.where("src <> dst")))
 
     # A component is named by the iteration that finished it and by its last leader.
-    labels = merges.pop().selectExpr("node", f"{len(merges)} AS depth", "leader AS root")
-    while merges:
-        later = measured(labels).withColumnRenamed("node", "leader")
-        labels = lookup(merges.pop(), later, ["leader"]).selectExpr(
-            "node", f"coalesce(depth, {len(merges)}) AS depth", "coalesce(root, leader) AS root"
-        )
-    labels = materialize(labels)
+    labels = merges[-1].selectExpr("node", f"{len(merges) - 1} AS depth", "leader AS root")
+    for depth in reversed(range(len(merges) - 1)):
+        earlier = lookup(merges[depth], labels.withColumnRenamed("node", "leader"), ["leader"])
+        named = earlier.selectExpr("node", f"coalesce(depth, {depth}) AS depth", "coalesce(root, leader) AS root")
+        labels = supersede(labels, named)
+    release(links, *merges[1:])
     components = labels.groupBy("depth", "root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(labels, measured(components), ["depth", "root"]).select("node", "component", "size")
 
@@ -65,7 +67,7 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
         if step % _STEPS_BETWEEN_PRUNING == 0:
             # An edge is of no more use once its end has been reached by its day.
             settled = reached.selectExpr("node AS dst", "first_day")
-            edges = _supersede(edges, lookup(edges, settled, ["dst"], "first_day <= day", how="left_anti"))
+            edges = supersede(edges, lookup(edges, settled, ["dst"], "first_day <= day", how="left_anti"))
         offers = lookup(edges, frontier, ["src"], "day >= first_day", how="left_semi")
         merged = (
             reached.drop("improved")
@@ -78,7 +80,7 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
             )
         )
         # In a partition of its own the frontier has a known size, so a small one is broadcast.
-        reached = _supersede(reached, merged, partition_by="improved")
+        reached = supersede(reached, merged, partition_by="improved")
     return reached.where("min_steps > 0").drop("improved")
 
 
@@ -147,13 +149,6 @@ def three_cycles(edges: DataFrame, scope: str) -> DataFrame:
     return turned.select(scope, "cycle.*", "edges")
 
 
-def _supersede(stored: DataFrame, successor: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Store the successor of a stored frame, and free the space of that frame."""
-    successor = materialize(successor, partition_by)
-    release(stored)
-    return successor
-
-
 def _unused_id(nodes: DataFrame) -> int:
     candidates = (Random(attempt).getrandbits(62) for attempt in count())
     return next(candidate for candidate in candidates if nodes.where(F.col("node") == candidate).isEmpty())

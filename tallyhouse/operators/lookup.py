@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, release
 from tallyhouse.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 
-# A key outside the thousand commonest holds under 0.1% of the rows, so it is joined unsalted.
-_MOST_SALTED_KEYS = 1000
+# So many hot keys, at 12 bytes each, are broadcast with their salt widths. More are joined by a shuffle.
+_BROADCAST_HOT_KEYS = 1_000_000
 # How often a key of HOT_KEY_ROWS rows is expected to appear in the sample that looks for hot keys.
 _HOT_KEY_HITS = 50
 
@@ -29,8 +29,8 @@ def lookup(
     """Join ``dimension`` to ``facts`` on equally named ``keys`` and an optional SQL ``condition``.
 
     A dimension within the broadcast limit is broadcast, and the facts are not shuffled. Beyond it
-    both sides are shuffled, and the facts of each hot key are spread over all tasks, each of which
-    gets a copy of that key's dimension rows. The result is the same either way.
+    both sides are shuffled, and the facts of each hot key are spread over as many tasks as their number
+    calls for, each of which gets a copy of that key's dimension rows. The result is the same either way.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Pass ``skewed=False`` when no key
     can be hot, which saves looking for one. ``keys_from`` names a cheaper frame with the same keys
@@ -54,20 +54,36 @@ def prepare_lookup(
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(sized_like):
         return lambda dimension: _join(facts, F.broadcast(dimension), keys, condition, how)
-    hot = _hot_key_hashes(facts if keys_from is None else keys_from, keys) if skewed else []
-    if not hot:
+    types = dict(facts.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
+    widths = salt_widths(facts if keys_from is None else keys_from, key_hash) if skewed else None
+    if widths is None:
         return lambda dimension: _join(facts, dimension, keys, condition, how)
 
-    ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    types = dict(facts.dtypes)
-    typed_keys = ", ".join(f"CAST({key} AS {types[key]})" for key in keys)
-    is_hot = f"xxhash64({typed_keys}) IN ({', '.join(f'{value}L' for value in hot)})"
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        sized = _join(rows.withColumn("_key_hash", key_hash), widths, ["_key_hash"], "true", "left")
+        return sized.select("*", F.expr(salt).alias("_salt")).drop("_key_hash", "_ways")
+
     # The salt must come out the same when a lost task runs again, so it cannot be random. It is a hash
     # of the row's ids and dates, and of its partition, which also spreads identical rows.
-    varying = ", ".join(["spark_partition_id()", *(name for name, kind in types.items() if kind in ("bigint", "date"))])
-    salted = facts.withColumn("_salt", F.expr(f"IF({is_hot}, pmod(hash({varying}), {ways}), 0)"))
-    salts = F.expr(f"explode(sequence(0, IF({is_hot}, {ways - 1}, 0))) AS _salt")
-    return lambda dimension: _join(salted, dimension.select("*", salts), [*keys, "_salt"], condition, how).drop("_salt")
+    numbers = (f"`{name.replace('`', '``')}`" for name, kind in types.items() if kind in ("bigint", "date"))
+    spread = salted(facts, f"pmod(hash({', '.join(['spark_partition_id()', *numbers])}), coalesce(_ways, 1))")
+    each_salt = "explode(sequence(0, coalesce(_ways, 1) - 1))"
+    return lambda dimension: _join(spread, salted(dimension, each_salt), [*keys, "_salt"], condition, how).drop("_salt")
+
+
+def salt_widths(facts: DataFrame, key_hash: Column) -> DataFrame | None:
+    """The ``_key_hash`` of every hot key with the number of ``_ways`` to split it in. None if no key is hot."""
+    hot_rows = HOT_KEY_ROWS.value(facts.sparkSession)
+    fraction = min(1.0, _HOT_KEY_HITS / hot_rows)
+    hits = hot_rows * fraction
+    counts = facts.select(key_hash.alias("_key_hash")).sample(fraction, seed=0).groupBy("_key_hash").count()
+    ways = F.ceil(2 * F.col("count") / hits).cast("int").alias("_ways")
+    widths = materialize(counts.where(F.col("count") >= hits).select("_key_hash", ways))
+    if hot_keys := widths.count():
+        return F.broadcast(widths) if hot_keys <= _BROADCAST_HOT_KEYS else widths
+    release(widths)
+    return None
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -87,14 +103,6 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if fits_broadcast(summary) else materialize(summary)
 
 
-def _hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
-    hot_rows = HOT_KEY_ROWS.value(facts.sparkSession)
-    fraction = min(1.0, _HOT_KEY_HITS / hot_rows)
-    counts = facts.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    hottest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    return [row.key for row in hottest.take(_MOST_SALTED_KEYS)]
-
-
 def _join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], condition: str, how: str) -> DataFrame:
     renamed = {key: f"_dimension_{key}" for key in keys}
     matches = " AND ".join([*(f"{key} = {other}" for key, other in renamed.items()), f"({condition})"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import SparkSession
 def side_by_side[Result](spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """The results of independent jobs, in order. All of them run to their end; the first error is then raised."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
 
 
@@ -26,5 +27,5 @@ def in_turn[Result](spark: SparkSession, *jobs: Callable[..., Result]) -> list[R
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         for job in jobs:
             await_turn = running[-1].result if running else None
-            running.append(pool.submit(inheritable_thread_target(spark)(job), await_turn=await_turn))
+            running.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(job), await_turn=await_turn))
     return [job.result() for job in running]

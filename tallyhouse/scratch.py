@@ -4,28 +4,34 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.folders import hadoop_path
+from tallyhouse.settings import overridden
 
-# The folder that materialize() made for each frame. These are the only folders that the library removes.
+# The folder that materialize() made for each frame. Nothing else can be released.
 _OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The frames that were stored inside the innermost workspace().
+_WORKSPACE: ContextVar[list[DataFrame] | None] = ContextVar("workspace", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused location under the cluster's ``spark.checkpoint.dir``.
 
-    Only a local session may leave that unset; it then gets a temporary folder.
+    Only a session on one machine may leave that unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-        shared = context.getCheckpointDir()
+        shared = _single_machine_folder()
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -33,19 +39,60 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a frame once and cut its lineage, by way of a Parquet table in a scratch folder.
 
     Unlike a checkpoint, the table has a known size and can be read by column. It lasts until it is
-    released or the application ends.
+    released, its :func:`workspace` closes or the application ends.
     """
     location = scratch_folder(frame.sparkSession, "frame")
-    frame.write.parquet(location, partitionBy=partition_by)
+    frame.write.parquet(location, partitionBy=partition_by, compression="zstd")
     files, path = hadoop_path(frame.sparkSession, location)
     files.deleteOnExit(path)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(location)
     _OWN_FOLDERS[stored] = location
+    if (made := _WORKSPACE.get()) is not None:
+        made.append(stored)
     return stored
 
 
-def release(frame: DataFrame) -> None:
-    """Remove the table behind a result of :func:`materialize`. Any other frame is left alone."""
-    if location := _OWN_FOLDERS.pop(frame, None):
-        files, path = hadoop_path(frame.sparkSession, location)
-        files.delete(path, True)
+def release(*frames: DataFrame) -> None:
+    """Remove the tables behind results of :func:`materialize`. Any other frame is left alone."""
+    for frame in frames:
+        if location := _OWN_FOLDERS.pop(frame, None):
+            files, path = hadoop_path(frame.sparkSession, location)
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
+
+
+def supersede(stored: DataFrame, successor: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Store the successor of a stored frame, and free the space of that frame."""
+    successor = materialize(successor, partition_by)
+    release(stored)
+    return successor
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release, at the end of a block, all that was materialized inside it.
+
+    The block is given a function that materializes a result, which outlasts it. Inside the block, Spark drops
+    each query's shuffle files as soon as it ends, so an iteration needs the disk of one step only.
+    """
+    outer, made = _WORKSPACE.get(), []
+
+    def keep(result: DataFrame) -> DataFrame:
+        stored = materialize(result)
+        made.remove(stored)
+        if outer is not None:
+            outer.append(stored)
+        return stored
+
+    token = _WORKSPACE.set(made)
+    try:
+        with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            yield keep
+    finally:
+        _WORKSPACE.reset(token)
+        release(*made)
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="tallyhouse-")
