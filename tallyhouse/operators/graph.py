@@ -6,49 +6,48 @@ State is stored between iterations, which cuts the lineage and survives lost exe
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
 from itertools import count
 from random import Random
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import lookup, measured, prepare_lookup
-from tallyhouse.scratch import materialize, release, supersede
+from tallyhouse.operators.lookup import KeySample, fits_broadcast, lookup, measured, prepare_lookup
+from tallyhouse.scratch import materialize, release, supersede, workspace
 
-_UNSCRAMBLED_ITERATIONS = 3
 _RANK_ITERATIONS_PER_PLAN = 5
-_STEPS_BETWEEN_PRUNING = 5
+_MOST_STEPS_PER_PLAN = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``component``, the smallest node connected to it, and that component's ``size``.
+    """Each ``node`` with its ``component``, the smallest node connected to it, and that component's ``size``."""
+    labels = component_labels(edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return lookup(labels, measured(sizes), ["component"])
 
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into the
-    neighbour with the smallest scrambled id. The graph shrinks by a constant factor each time, so
-    even a long chain takes a logarithmic number of iterations. The first iterations leave the ids as
-    they are, which finishes stars around their smallest node at once.
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """A stored table of each ``node`` and its ``component``, the smallest node connected to it.
+
+    Every node points to its smallest neighbour, pointer jumping flattens these trees, and each tree is contracted
+    to its root. A node that takes part in no merge has a smaller neighbour afterwards, so two iterations at least
+    halve the nodes. Even a long chain takes a logarithmic number of steps.
     """
-    links = materialize(_undirected(edges))
-    merges = []
-    while not merges or not links.isEmpty():
-        # On one 64-bit value xxhash64 is a permutation, so two nodes never get the same id.
-        scrambled = f"least(xxhash64({len(merges)}, src), xxhash64({len(merges)}, dst))"
-        leader = "least(src, dst)" if len(merges) < _UNSCRAMBLED_ITERATIONS else scrambled
-        ends = links.selectExpr("stack(2, src, dst) AS node", f"{leader} AS leader")
-        leaders = materialize(ends.groupBy("node").agg(F.min("leader").alias("leader")))
-        merges.append(leaders)
-        merged = _lookup_ends(links, leaders).selectExpr("src_leader AS src", "dst_leader AS dst")
-        links = supersede(links, _undirected(merged.where("src <> dst")))
-
-    # A component is named by the iteration that finished it and by its last leader.
-    labels = merges[-1].selectExpr("node", f"{len(merges) - 1} AS depth", "leader AS root")
-    for depth in reversed(range(len(merges) - 1)):
-        earlier = lookup(merges[depth], labels.withColumnRenamed("node", "leader"), ["leader"])
-        named = earlier.selectExpr("node", f"coalesce(depth, {depth}) AS depth", "coalesce(root, leader) AS root")
-        labels = supersede(labels, named)
-    release(links, *merges[1:])
-    components = labels.groupBy("depth", "root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(labels, measured(components), ["depth", "root"]).select("node", "component", "size")
+    with workspace(edges.sparkSession) as keep:
+        links, labels = materialize(edges.select("src", "dst")), None
+        while True:
+            ends = links.selectExpr("stack(2, src, dst) AS node", "least(src, dst) AS component")
+            roots = materialize(ends.groupBy("node").agg(F.min("component").alias("component")))
+            roots = supersede(roots, _jump(roots, roots))
+            while not roots.where("moved").isEmpty():
+                roots = supersede(roots, _jump(roots, roots))
+            labels = roots if labels is None else supersede(labels, _jump(labels, roots))
+            contracted = _lookup_ends(links, roots.drop("moved")).select("src_component", "dst_component")
+            links = supersede(links, contracted.toDF("src", "dst").where("src <> dst"))
+            if links.isEmpty():
+                return keep(labels.drop("moved"))
 
 
 def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -56,32 +55,32 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     Gives each other ``node`` reached, with its ``first_day`` and its ``min_steps``, which may belong to
     different paths. Only nodes whose arrival improved are followed further, until none does.
+
+    Each plan takes more steps than the one before. It writes only the arrivals that it improved, and
+    then drops the edges that they have made useless, so that a long tail of steps works on few edges.
     """
-    edges = materialize(edges.where("src <> dst").select("src", "dst", "day").distinct())
-    first_day = edges.agg(F.min("day")).scalar().alias("first_day")
-    reached = materialize(sources.select("node", first_day, F.lit(0).alias("min_steps"), F.lit(True).alias("improved")))
-    for step in count(1):
-        frontier = reached.where("improved").selectExpr("node AS src", "first_day")
-        if frontier.isEmpty():
-            break
-        if step % _STEPS_BETWEEN_PRUNING == 0:
+    with workspace(edges.sparkSession) as keep:
+        moves = materialize(_with_stays(edges.where("src <> dst AND day IS NOT NULL")))
+        first_day = moves.agg(F.min("day")).scalar().alias("first_day")
+        arrivals = [materialize(sources.select("node", first_day, F.expr("0 AS min_steps"), F.expr("true AS improved")))]
+        taken = 0
+        while not (reached := arrivals[-1].where("improved")).isEmpty():
             # An edge is of no more use once its end has been reached by its day.
-            settled = reached.selectExpr("node AS dst", "first_day")
-            edges = supersede(edges, lookup(edges, settled, ["dst"], "first_day <= day", how="left_anti"))
-        offers = lookup(edges, frontier, ["src"], "day >= first_day", how="left_semi")
-        merged = (
-            reached.drop("improved")
-            .union(offers.selectExpr("dst", "day", str(step)))
-            .groupBy("node")
-            .agg(
-                F.min("first_day").alias("first_day"),
-                F.min("min_steps").alias("min_steps"),
-                F.expr(f"NOT min(first_day) <=> min(IF(min_steps < {step}, first_day, NULL)) AS improved"),
-            )
-        )
-        # In a partition of its own the frontier has a known size, so a small one is broadcast.
-        reached = supersede(reached, merged, partition_by="improved")
-    return reached.where("min_steps > 0").drop("improved")
+            settled = arrivals[-1].selectExpr("node AS dst", "first_day")
+            useful = lookup(moves.where("day IS NOT NULL"), settled, ["dst"], "first_day <= day", how="left_anti")
+            moves = supersede(moves, _with_stays(useful))
+            follow, steps = _follower(moves), min(taken + 2, _MOST_STEPS_PER_PLAN)
+            for step in range(taken + 1, taken + steps + 1):
+                reached = follow(reached.withColumnRenamed("node", "src")).groupBy(F.col("dst").alias("node"))
+                reached = reached.agg(
+                    F.expr("min(coalesce(day, first_day)) AS first_day"),
+                    F.expr(f"min(IF(day IS NULL, min_steps, {step})) AS min_steps"),
+                    F.expr("NOT min(coalesce(day, first_day)) <=> min(IF(day IS NULL, first_day, NULL)) AS improved"),
+                )
+            arrivals.append(materialize(reached))
+            taken += steps
+        best = reduce(DataFrame.union, arrivals).groupBy("node")
+        return keep(best.agg(*(F.min(name).alias(name) for name in ("first_day", "min_steps"))).where("min_steps > 0"))
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -142,20 +141,36 @@ def three_cycles(edges: DataFrame, scope: str) -> DataFrame:
     )
     leaving = ranked.where("rises").selectExpr(scope, "src AS pivot", "dst AS src", "edges AS edges_out")
     entering = ranked.where("NOT rises").selectExpr(scope, "dst AS pivot", "src AS dst", "edges AS edges_in")
-    cycles = lookup(leaving.join(entering, [scope, "pivot"]), ranked, [scope, "src", "dst"], how="inner")
+    wedges, some_wedges = (first.join(entering, [scope, "pivot"]) for first in (leaving, KeySample.of(leaving).rows))
+    cycles = lookup(wedges, ranked, [scope, "src", "dst"], how="inner", keys_from=KeySample(some_wedges))
     turns = (("pivot", "src", "dst"), ("src", "dst", "pivot"), ("dst", "pivot", "src"))
     smallest_first = ", ".join("struct({} AS first, {} AS second, {} AS third)".format(*turn) for turn in turns)
     turned = cycles.selectExpr(scope, f"least({smallest_first}) AS cycle", "edges_out + edges + edges_in AS edges")
     return turned.select(scope, "cycle.*", "edges")
 
 
+def _with_stays(edges: DataFrame) -> DataFrame:
+    """The distinct edges, and a loop without a day at each end, along which a node keeps its arrival."""
+    return edges.selectExpr("stack(2, src, dst, day, dst, dst, NULL) AS (src, dst, day)").distinct()
+
+
+def _follower(moves: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Joins arrivals at ``src`` to the moves that they allow. All steps of a plan share one exchange of the moves."""
+    allowed = "day IS NULL OR improved AND day >= first_day"
+    if fits_broadcast(moves):
+        return lambda reached: reached.join(F.broadcast(moves), "src").where(allowed)
+    return prepare_lookup(moves, moves, ["src"], allowed, how="inner")
+
+
 def _unused_id(nodes: DataFrame) -> int:
     candidates = (Random(attempt).getrandbits(62) for attempt in count())
     return next(candidate for candidate in candidates if nodes.where(F.col("node") == candidate).isEmpty())
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
+def _jump(labels: DataFrame, parents: DataFrame) -> DataFrame:
+    """Move each node's ``component`` on to that component's own, and say whether it has ``moved``."""
+    joined = lookup(labels, parents.selectExpr("node AS component", "component AS parent"), ["component"])
+    return joined.selectExpr("node", "coalesce(parent, component) AS component", "parent < component AS moved")
 
 
 def _lookup_ends(edges: DataFrame, nodes: DataFrame, *scope: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.scratch import materialize, release
@@ -16,6 +17,21 @@ _BROADCAST_HOT_KEYS = 1_000_000
 _HOT_KEY_HITS = 50
 
 
+@dataclass(frozen=True)
+class KeySample:
+    """Rows that were drawn from the facts at :meth:`fraction`, in which hot keys show without another scan."""
+
+    rows: DataFrame
+
+    @staticmethod
+    def fraction(spark: SparkSession) -> float:
+        return min(1.0, _HOT_KEY_HITS / HOT_KEY_ROWS.value(spark))
+
+    @classmethod
+    def of(cls, facts: DataFrame | KeySample) -> KeySample:
+        return facts if isinstance(facts, cls) else cls(facts.sample(cls.fraction(facts.sparkSession), seed=0))
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -24,7 +40,7 @@ def lookup(
     *,
     how: str = "left",
     skewed: bool = True,
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Join ``dimension`` to ``facts`` on equally named ``keys`` and an optional SQL ``condition``.
 
@@ -34,7 +50,7 @@ def lookup(
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Pass ``skewed=False`` when no key
     can be hot, which saves looking for one. ``keys_from`` names a cheaper frame with the same keys
-    to look in, such as the facts before an earlier join.
+    to look in, such as the facts before an earlier join, or a sample that has been drawn already.
     """
     return prepare_lookup(facts, dimension, keys, condition, how=how, skewed=skewed, keys_from=keys_from)(dimension)
 
@@ -47,7 +63,7 @@ def prepare_lookup(
     *,
     how: str = "left",
     skewed: bool = True,
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | KeySample | None = None,
 ) -> Callable[[DataFrame], DataFrame]:
     """A :func:`lookup` that is decided once and then takes any dimension no larger than ``sized_like``."""
     if how not in ("left", "inner", "left_semi", "left_anti"):
@@ -56,7 +72,7 @@ def prepare_lookup(
         return lambda dimension: _join(facts, F.broadcast(dimension), keys, condition, how)
     types = dict(facts.dtypes)
     key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
-    widths = salt_widths(facts if keys_from is None else keys_from, key_hash) if skewed else None
+    widths = salt_widths(KeySample.of(facts if keys_from is None else keys_from), key_hash) if skewed else None
     if widths is None:
         return lambda dimension: _join(facts, dimension, keys, condition, how)
 
@@ -72,12 +88,11 @@ def prepare_lookup(
     return lambda dimension: _join(spread, salted(dimension, each_salt), [*keys, "_salt"], condition, how).drop("_salt")
 
 
-def salt_widths(facts: DataFrame, key_hash: Column) -> DataFrame | None:
+def salt_widths(sample: KeySample, key_hash: Column) -> DataFrame | None:
     """The ``_key_hash`` of every hot key with the number of ``_ways`` to split it in. None if no key is hot."""
-    hot_rows = HOT_KEY_ROWS.value(facts.sparkSession)
-    fraction = min(1.0, _HOT_KEY_HITS / hot_rows)
-    hits = hot_rows * fraction
-    counts = facts.select(key_hash.alias("_key_hash")).sample(fraction, seed=0).groupBy("_key_hash").count()
+    spark = sample.rows.sparkSession
+    hits = HOT_KEY_ROWS.value(spark) * KeySample.fraction(spark)
+    counts = sample.rows.groupBy(key_hash.alias("_key_hash")).count()
     ways = F.ceil(2 * F.col("count") / hits).cast("int").alias("_ways")
     widths = materialize(counts.where(F.col("count") >= hits).select("_key_hash", ways))
     if hot_keys := widths.count():
