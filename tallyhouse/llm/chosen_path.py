@@ -124,7 +124,7 @@ def _label(documents: DataFrame, join: ChosenPath) -> DataFrame:
     sketch = map_texts(partial(_sketch, join), "n_shingles long, fingerprint binary, signature binary", "text")
     with workspace(documents.sparkSession) as keep:
         rows = materialize(documents.select(document_key(), sketch.alias("sketch")).select("key", "sketch.*"))
-        items = merge_copies(rows.withColumn("id", F.col("key.doc_id")), "n_shingles", "signature")
+        items = merge_copies(rows.withColumn("id", F.col("key.doc_id")), ["n_shingles", "signature"])
         weight = f"least(1 + n_shingles DIV {_SHINGLES_PER_WEIGHT}, {join.node_limit // 2}) AS weight"
         signatures = items.selectExpr("item", weight, "signature")
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.graph import connected_components
+from tallyhouse.operators.graph import component_labels
 from tallyhouse.operators.lookup import lookup, measured
 from tallyhouse.scratch import materialize
 
 
-def merge_copies(rows: DataFrame, *content: str) -> DataFrame:
+def merge_copies(rows: DataFrame, content: Sequence[str], *summaries: Column) -> DataFrame:
     """One stored, numbered ``item`` for each distinct non-null ``fingerprint``, with its ``copies`` and ``first_id``.
 
     The ``content`` columns must follow from the fingerprint. Copies are merged before the shuffle.
@@ -18,7 +20,7 @@ def merge_copies(rows: DataFrame, *content: str) -> DataFrame:
     items = (
         rows.where("fingerprint IS NOT NULL")
         .groupBy("fingerprint", *content)
-        .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
+        .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"), *summaries)
     )
     return materialize(items.withColumn("item", F.monotonically_increasing_id()))
 
@@ -28,7 +30,7 @@ def name_components(items: DataFrame, links: DataFrame) -> DataFrame:
 
     ``component`` is one of its items and ``component_id`` the smallest id in it.
     """
-    reached = materialize(connected_components(links).selectExpr("node AS item", "component"))
+    reached = component_labels(links).withColumnRenamed("node", "item")
     members = materialize(
         lookup(items.select("item", "fingerprint", "copies", "first_id"), reached, ["item"], skewed=False)
         .where("component IS NOT NULL OR copies > 1")
@@ -38,6 +40,11 @@ def name_components(items: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(lookup(members, measured(names), ["component"]).drop("first_id"))
 
 
+def attach(members: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the bulky columns of ``items`` to rows that name an ``item``. Few such rows leave the items unshuffled."""
+    return lookup(items, materialize(members), ["item"], how="inner", skewed=False)
+
+
 def cut_into_slices(members: DataFrame, slice_weight: int) -> DataFrame:
     """Deal the ``item``s of each ``crowd`` into numbered ``slice``s of about ``slice_weight``, by their ``weight``.
 

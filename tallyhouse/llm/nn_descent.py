@@ -14,7 +14,7 @@ from __future__ import annotations
 import warnings
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from math import acos, ceil, cos, log, log2, pi
 
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import first_reachable, whole_groups
-from tallyhouse.llm.clusters import gathered, merge_copies, name_components, tiles
+from tallyhouse.llm.clusters import attach, gathered, merge_copies, name_components, tiles
 from tallyhouse.operators.lookup import lookup, measured
 from tallyhouse.scratch import materialize, release, supersede, workspace
 
@@ -33,6 +33,9 @@ _GROWTH = 4
 # The depth of a hyperplane tree. Its leaves are runs in the order of the paths, so they adapt to dense regions.
 _TREE_DEPTH = 48
 _AUDIT_BLOCK = 2048
+# Below every cosine.
+_NO_FLOOR = -2.0
+_OFFERS = "item long, other long, cosine double, places long"
 
 
 @dataclass(frozen=True)
@@ -85,10 +88,11 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent(),
         f"IF({usable}, struct(xxhash64(embedding) AS high, xxhash64(1, embedding) AS low), NULL) AS fingerprint",
     )
     with workspace(embeddings.sparkSession) as keep:
-        items = merge_copies(rows, "vector")
+        items = merge_copies(rows, ["vector"])
         lists, connections, recall = _descend(items.select("item", "vector"), descent, trees)
         members = name_components(items, connections)
-        linked = materialize(members.join(_count_links(lists, items, members, descent), "item", "left"))
+        counts = materialize(_count_links(lists, items, members, descent))
+        linked = materialize(lookup(members, counts, ["item"], skewed=False))
         labelled = lookup(rows.drop("vector"), linked, ["fingerprint"]).selectExpr(
             "id AS vec_id",
             "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
@@ -102,19 +106,16 @@ def _descend(vectors: DataFrame, descent: Descent, trees: int | None) -> tuple[D
     count = vectors.count()
     trees = trees or descent.trees(count)
     truth = _audit_truth(vectors, count, descent)
-    lists = vectors.sparkSession.range(0).selectExpr(
-        "id AS item", "id AS other", "0D AS cosine", "id AS places", "0D AS floor"
-    )
-    connections = lists.selectExpr("item AS src", "other AS dst")
-    meetings = _tree_leaves(_guests(vectors, lists, descent), range(trees), descent)
-    known, recall = -1, 0.0
+    lists = vectors.sparkSession.createDataFrame([], _OFFERS).limit(0)
+    guests = vectors.withColumns({"places": F.lit(descent.neighbours).cast("long"), "floor": F.lit(_NO_FLOOR)})
+    meetings = _tree_leaves(guests, range(trees), descent)
+    connections, known, recall = [], -1, 0.0
     for iteration in range(1, descent.most_iterations + 2):
-        schema = "item long, other long, cosine double, places long"
-        offers = materialize(meetings.mapInArrow(partial(_meet, descent.similarity), schema))
-        seen = offers.where("places = 0").select("item", "other")
-        connections = supersede(connections, connections.union(seen).distinct())
-        lists = supersede(lists, _best_neighbours(lists.drop("floor").union(offers.where("places > 0")), descent))
-        release(offers)
+        offers = materialize(meetings.mapInArrow(partial(_meet, descent.similarity), _OFFERS))
+        connections.append(materialize(offers.where("places = 0").selectExpr("item AS src", "other AS dst")))
+        candidates = lists.select(*offers.columns).union(offers.where("places > 0"))
+        lists = supersede(lists, _best_neighbours(candidates, iteration, descent))
+        release(offers, guests)
 
         links = lists.where(F.col("cosine") >= descent.similarity)
         before, known = known, links.count()
@@ -128,13 +129,14 @@ def _descend(vectors: DataFrame, descent: Descent, trees: int | None) -> tuple[D
             meetings = _tree_leaves(guests, range(iteration * trees, (iteration + 1) * trees), descent)
     else:
         warnings.warn(f"the neighbour graph reached a recall of {recall:.3f} only", RuntimeWarning, stacklevel=3)
-    return lists, connections, recall
+    return lists, reduce(DataFrame.union, connections), recall
 
 
 def _guests(vectors: DataFrame, lists: DataFrame, descent: Descent) -> DataFrame:
     """Each vector with the ``places`` in its list and the cosine, ``floor``, that a newcomer has to beat."""
-    limits = lists.select("item", "places", "floor").distinct()
-    return vectors.join(limits, "item", "left").fillna({"places": descent.neighbours, "floor": -2.0})
+    limits = measured(lists.where("rank = 1").select("item", "places", "floor"))
+    guests = lookup(vectors, limits, ["item"], skewed=False)
+    return materialize(guests.fillna({"places": descent.neighbours, "floor": _NO_FLOOR}))
 
 
 def _tree_leaves(guests: DataFrame, trees: range, descent: Descent) -> DataFrame:
@@ -157,16 +159,10 @@ def _tree_leaves(guests: DataFrame, trees: range, descent: Descent) -> DataFrame
 def _local_joins(lists: DataFrame, guests: DataFrame, iteration: int, descent: Descent) -> DataFrame:
     """Meetings of each vector with a sample of its neighbours and with all that sampled it.
 
-    Links are sampled first, and in an order that all lists share, so the members of a cluster come to the same
-    host. A host with too many guests holds several meetings.
+    A host with too many guests holds several meetings.
     """
-    order = f"cosine < {descent.similarity}D, xxhash64({descent.seed}, {iteration}, other)"
-    sampled = lists.selectExpr("item", "other", f"row_number() OVER (PARTITION BY item ORDER BY {order}) AS turn")
-    invited = materialize(
-        sampled.where(F.col("turn") <= descent.neighbours)
-        .selectExpr("stack(3, item, item, item, other, other, item) AS (host, item)")
-        .distinct()
-    )
+    sampled = lists.where(F.col("turn") <= descent.neighbours)
+    invited = materialize(sampled.selectExpr("stack(3, item, item, item, other, other, item) AS (host, item)").distinct())
     sittings = invited.groupBy("host").agg(F.ceil(F.count("*") / descent.meeting_size).alias("sittings"))
     seated = lookup(invited, measured(sittings.where("sittings > 1")), ["host"]).selectExpr(
         f"xxhash64(host, pmod(xxhash64({iteration}, host, item), coalesce(sittings, 1))) AS meeting", "item"
@@ -181,7 +177,7 @@ def _meet(similarity: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         offers = []
         for start, end, matrix in _matrices(batch["vector"], offsets):
             cosines = _cosines(matrix, matrix)
-            np.fill_diagonal(cosines, -2)
+            np.fill_diagonal(cosines, _NO_FLOOR)
             guests, room = items[start:end], places[start:end]
             best = np.argsort(-cosines, axis=1)[:, : room.max()]
             values = np.take_along_axis(cosines, best, axis=1)
@@ -197,22 +193,27 @@ def _meet(similarity: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch(list(map(np.concatenate, zip(*offers))), ["item", "other", "cosine", "places"])
 
 
-def _best_neighbours(candidates: DataFrame, descent: Descent) -> DataFrame:
-    """Fill each list with its best candidates, and enlarge it if they are all links."""
-    saturated = f"count_if(cosine >= {descent.similarity}D) OVER (PARTITION BY item) >= places"
+def _best_neighbours(candidates: DataFrame, iteration: int, descent: Descent) -> DataFrame:
+    """Fill each list with its best candidates by ``rank``, and enlarge it if they are all links.
+
+    ``turn`` is the order in which the next local joins sample a list. Links come first, and in an order that
+    all lists share, so that the members of a cluster come to the same host.
+    """
+    in_list, linked = "PARTITION BY item", f"cosine >= {descent.similarity}D"
+    enlarged = f"least({_GROWTH} * places, {descent.most_neighbours})"
     return (
-        candidates.groupBy("item", "other", "places")
+        # A constant bound lets Spark cut a hub's candidates short before it shuffles them. Repeats share a rank.
+        candidates.selectExpr("*", f"dense_rank() OVER ({in_list} ORDER BY float(cosine) DESC, other) AS rank")
+        .where(F.col("rank") <= 2 * descent.most_neighbours)
+        .groupBy("item", "other", "places")
         .agg(F.max("cosine").alias("cosine"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY item ORDER BY cosine DESC, other) AS rank")
-        # The constant bound lets Spark cut a hub's candidates short before it shuffles them.
-        .where(f"rank <= {descent.most_neighbours} AND rank <= places")
-        .withColumn("places", F.expr(f"IF({saturated}, least({_GROWTH} * places, {descent.most_neighbours}), places)"))
+        .selectExpr("*", f"row_number() OVER ({in_list} ORDER BY cosine DESC, other) AS rank")
+        .where("rank <= places")
+        .withColumn("places", F.expr(f"IF(count_if({linked}) OVER ({in_list}) < places, places, {enlarged})"))
         .selectExpr(
-            "item",
-            "other",
-            "cosine",
-            "places",
-            "IF(count(*) OVER (PARTITION BY item) < places, -2D, min(cosine) OVER (PARTITION BY item)) AS floor",
+            "*",
+            f"IF(count(*) OVER ({in_list}) < places, {_NO_FLOOR}D, min(cosine) OVER ({in_list})) AS floor",
+            f"row_number() OVER ({in_list} ORDER BY NOT {linked}, xxhash64({descent.seed}, {iteration}, other)) AS turn",
         )
     )
 
@@ -240,19 +241,20 @@ def _audit_truth(vectors: DataFrame, count: int, descent: Descent) -> DataFrame:
 
 def _recall(links: DataFrame, truth: DataFrame, descent: Descent) -> float:
     """The mean share of a probe's links, as far as the longest list could hold them, that are in its list."""
-    found = links.join(F.broadcast(truth), "item", "left_semi").groupBy("item").count()
-    share = f"least(1D, coalesce(count, 0) / least(true_links, {descent.most_neighbours}))"
-    return truth.join(found, "item", "left").selectExpr(f"coalesce(avg({share}), 1D)").first()[0]
+    shares = links.join(F.broadcast(truth), "item").selectExpr(f"sum(1 / least(true_links, {descent.most_neighbours}))")
+    probes = truth.count()
+    return round((shares.first()[0] or 0) / probes, 9) if probes else 1.0
 
 
 def _count_links(lists: DataFrame, items: DataFrame, members: DataFrame, descent: Descent) -> DataFrame:
     """Each linked ``item`` with the number of rows, ``links``, of the other items that it is linked to."""
     listed = lists.where(F.col("cosine") >= descent.similarity)
-    full = listed.where(F.col("floor") >= descent.similarity).select("item").distinct()
-    crowded = materialize(members.join(full, "item").selectExpr("item", "component AS crowd"))
+    full = measured(listed.where(f"rank = 1 AND floor >= {descent.similarity}D").selectExpr("item", "true AS full"))
+    ends = lookup(members, full, ["item"], skewed=False)
+    ends = materialize(ends.selectExpr("item", "copies", "IF(full, component, NULL) AS crowd"))
+    crowded = ends.where("crowd IS NOT NULL").drop("copies")
     # A link with an unsaturated end is in that end's list, unless only the other end has found it.
     pairs = listed.selectExpr("stack(2, item, other, other, item) AS (item, other)").distinct()
-    ends = materialize(members.select("item", "copies").join(crowded, "item", "left"))
     others = ends.selectExpr("item AS other", "copies AS links", "crowd AS other_crowd")
     counted = lookup(lookup(pairs, ends, ["item"]), others, ["other"], keys_from=pairs)
     counted = counted.where("crowd IS NULL OR other_crowd IS NULL").select("item", "links")
@@ -268,7 +270,7 @@ def _count_in_crowds(crowded: DataFrame, items: DataFrame, descent: Descent) ->
     inequality. They are the core, whose pairs are counted without being compared.
     """
     unit = F.arrow_udf(_unit_vectors, "array<double>")
-    directions = materialize(crowded.join(items, "item").select("crowd", "item", "copies", unit("vector").alias("unit")))
+    directions = materialize(attach(crowded, items).select("crowd", "item", "copies", unit("vector").alias("unit")))
     centres = (
         directions.select("crowd", F.posexplode("unit"))
         .groupBy("crowd", "pos")
@@ -286,7 +288,7 @@ def _count_in_crowds(crowded: DataFrame, items: DataFrame, descent: Descent) ->
     core = sides.where("core")
     core_sizes = measured(core.groupBy("crowd").agg(F.sum("copies").alias("size")))
     in_core = lookup(core, core_sizes, ["crowd"]).selectExpr("item", "size - copies AS links")
-    tiled = gathered(tiles(sides, 4 * descent.meeting_size).join(items, "item"), "tile", "slice", "item")
+    tiled = gathered(attach(tiles(sides, 4 * descent.meeting_size), items), "tile", "slice", "item")
     return in_core.union(tiled.mapInArrow(partial(_count_in_tiles, descent.similarity), "item long, links long"))
 
 
