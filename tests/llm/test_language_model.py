@@ -95,7 +95,7 @@ def test_table_counts_have_the_moments_of_their_exact_distribution(customers, ra
 def test_a_sharded_trigram_model_agrees_with_the_textbook_sampler_and_sums_to_one(corpus):
     training = chain_texts(40)
     probes = [f"b c {word}" for word in [*"abcdef", "unknown", END]]
-    model = LanguageModel((PitmanYor(),) * 3, burn_in=4, samples=8, shard_tokens=200)
+    model = LanguageModel((PitmanYor(),) * 3, burn_in=8, samples=40, shard_tokens=200)
     scores = score_texts(corpus(training + probes), F.col("doc_id") < len(training), model, per_token=True)
     found = sorted(scores.collect())
     assert sum(10 ** row.token_scores[2] for row in found[len(training) :]) == pytest.approx(1, rel=1e-5)
@@ -105,11 +105,11 @@ def test_a_sharded_trigram_model_agrees_with_the_textbook_sampler_and_sums_to_on
     asked = [trigram for text in training + probes for trigram in trigrams(text)]
     for customer in customers:
         textbook.seat(*customer, 1)
-    for sweep in range(80):
+    for sweep in range(420):
         for customer in customers:
             textbook.seat(*customer, -1)
             textbook.seat(*customer, 1)
-        expected.update({trigram: (sweep >= 20) * textbook.probability(*trigram) / 60 for trigram in asked})
+        expected.update({trigram: (sweep >= 20) * textbook.probability(*trigram) / 400 for trigram in asked})
     errors = np.concatenate([row.token_scores for row in found]) - np.log10([expected[trigram] for trigram in asked])
     assert np.abs(errors).mean() < 0.015
 
