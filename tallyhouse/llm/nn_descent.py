@@ -162,7 +162,8 @@ def _local_joins(lists: DataFrame, guests: DataFrame, iteration: int, descent: D
     A host with too many guests holds several meetings.
     """
     sampled = lists.where(F.col("turn") <= descent.neighbours)
-    invited = materialize(sampled.selectExpr("stack(3, item, item, item, other, other, item) AS (host, item)").distinct())
+    invitations = "stack(3, item, item, item, other, other, item) AS (host, item)"
+    invited = materialize(sampled.selectExpr(invitations).distinct())
     sittings = invited.groupBy("host").agg(F.ceil(F.count("*") / descent.meeting_size).alias("sittings"))
     seated = lookup(invited, measured(sittings.where("sittings > 1")), ["host"]).selectExpr(
         f"xxhash64(host, pmod(xxhash64({iteration}, host, item), coalesce(sittings, 1))) AS meeting", "item"
@@ -201,6 +202,7 @@ def _best_neighbours(candidates: DataFrame, iteration: int, descent: Descent) ->
     """
     in_list, linked = "PARTITION BY item", f"cosine >= {descent.similarity}D"
     enlarged = f"least({_GROWTH} * places, {descent.most_neighbours})"
+    shared_order = f"xxhash64({descent.seed}, {iteration}, other)"
     return (
         # A constant bound lets Spark cut a hub's candidates short before it shuffles them. Repeats share a rank.
         candidates.selectExpr("*", f"dense_rank() OVER ({in_list} ORDER BY float(cosine) DESC, other) AS rank")
@@ -213,7 +215,7 @@ def _best_neighbours(candidates: DataFrame, iteration: int, descent: Descent) ->
         .selectExpr(
             "*",
             f"IF(count(*) OVER ({in_list}) < places, {_NO_FLOOR}D, min(cosine) OVER ({in_list})) AS floor",
-            f"row_number() OVER ({in_list} ORDER BY NOT {linked}, xxhash64({descent.seed}, {iteration}, other)) AS turn",
+            f"row_number() OVER ({in_list} ORDER BY NOT {linked}, {shared_order}) AS turn",
         )
     )
 
@@ -280,9 +282,10 @@ def _count_in_crowds(crowded: DataFrame, items: DataFrame, descent: Descent) ->
     )
     product = "aggregate(zip_with({}, centre, (a, b) -> a * b), 0D, (a, b) -> a + b)".format
     least = cos(acos(descent.similarity) / 2) + 1e-9
+    central = f"{product('unit')} > {least}D * sqrt({product('centre')})"
     sides = materialize(
         lookup(directions, measured(centres), ["crowd"]).selectExpr(
-            "crowd", "item", "copies", "1 AS weight", f"{product('unit')} > {least}D * sqrt({product('centre')}) AS core"
+            "crowd", "item", "copies", "1 AS weight", f"{central} AS core"
         )
     )
     core = sides.where("core")

@@ -87,7 +87,8 @@ def _spans_by_document(documents: DataFrame, bootstrap: Bootstrap, known_values:
         discovered = lookup(framed, _score_patterns(mentions, bootstrap), ["pattern"], how="left_semi")
         spans = mentions.where("kind IS NOT NULL").select("key", "kind", "start", "end")
         spans = spans.union(discovered.select("key", F.lit(DISCOVERED), "start", "end"))
-        ranked = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")), F.struct("kind", "start", "end").alias("span"))
+        rank = F.array_position(F.lit(list(KINDS)), F.col("kind"))
+        ranked = F.struct(rank, F.struct("kind", "start", "end").alias("span"))
         return keep(spans.groupBy("key").agg(F.sort_array(F.collect_set(ranked))["span"].alias("spans")))
 
 

@@ -112,7 +112,8 @@ def apply_rules(
     else it holds, columns of the added names are replaced, and an empty input gives an empty result.
     """
     found = model.assess("text")
-    failed = (found["n_words"] < least_words) | (100 * found["n_repeat_words"] > most_repeated_percent * found["n_words"])
+    repetitive = 100 * found["n_repeat_words"] > most_repeated_percent * found["n_words"]
+    failed = (found["n_words"] < least_words) | repetitive
     verdict = {"base_failed": failed, "rule_score": found["score"], "kept": ~failed & (found["score"] >= threshold)}
     return documents.withColumns({name: found[name] for name in COUNTS} | verdict)
 
@@ -127,7 +128,8 @@ def _training_sample(documents: DataFrame, labels: DataFrame, most_rows: int, se
         thinned = present.where(F.pmod(draw, F.lit(max(1, present.count()))) < 2 * most_rows)
         chosen = F.broadcast(thinned.orderBy(draw).limit(most_rows))
         counts = map_texts(lambda texts: _as_struct(count_texts(texts)), _COUNT_FIELDS, "text")
-        rows = documents.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "label", counts.alias("counts"))
+        texts = documents.select("doc_id", "text").join(chosen, "doc_id")
+        rows = texts.select("doc_id", "label", counts.alias("counts"))
         # An id may stand for any number of rows, so the bound is applied once more.
         return rows.distinct().orderBy(draw, "counts").limit(most_rows).select("counts.*", "label").toArrow()
 

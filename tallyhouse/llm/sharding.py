@@ -58,7 +58,8 @@ def shuffle_into_shards(documents: DataFrame, shards: int, shuffle: Shuffle = Sh
 
     records, sizes = _scatter(documents, buckets, 2 * rows // buckets + 64, shuffle.seed)
     filled = Running("filled", "count", ["corpus"])
-    ends = running_totals(sizes.selectExpr("*", "0 AS corpus", f"bucket DIV {_BUCKETS_PER_SUM} AS block"), ["bucket"], filled)
+    sizes = sizes.selectExpr("*", "0 AS corpus", f"bucket DIV {_BUCKETS_PER_SUM} AS block")
+    ends = running_totals(sizes, ["bucket"], filled)
     # Each bucket's first place in the whole order travels with its records, which saves a join.
     headers = ends.selectExpr("bucket", "filled - count AS start")
     in_memory = (
@@ -112,7 +113,8 @@ def _scatter(documents: DataFrame, buckets: int, most_rows: int, seed: int) -> t
         records = drawn.selectExpr(f"pmod(draw, {buckets}) AS bucket", "struct(draw, tie, row) AS record")
         return records, materialize(records.groupBy("bucket").count())
 
-    rows = documents.select(F.col("doc_id").alias("name"), F.xxhash64("text").alias("tie"), packed(documents, {"shard", "slot"}))
+    row = packed(documents, {"shard", "slot"})
+    rows = documents.select(F.col("doc_id").alias("name"), F.xxhash64("text").alias("tie"), row)
     records, sizes = scattered(rows)
     if sizes.where(F.col("count") > most_rows).isEmpty():
         return records, sizes

@@ -43,7 +43,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def minhash_signatures(shingles: np.ndarray, sizes: np.ndarray, length: int, seed: int) -> np.ndarray:
-    """For each set, 16-bit names of its least shingle under each of ``length`` random orders. Zeros for an empty set."""
+    """For each set, 16-bit names of its least shingle under each of ``length`` random orders. Zeros if it is empty."""
     factors = np.random.default_rng(seed).integers(0, 2**32, length, dtype=np.uint32) | np.uint32(1)
     signatures = np.zeros((len(sizes), length), np.uint16)
     filled = np.flatnonzero(sizes)

@@ -57,7 +57,8 @@ class Merges:
 class Vocabulary:
     """All that encoding and decoding need.
 
-    ``byte_ids`` holds the symbol of each byte inside a word and at its end. Decoding joins ``spellings`` with ``joint``.
+    ``byte_ids`` holds the symbol of each byte inside a word and at its end. Decoding puts ``joint`` between the
+    ``spellings`` of the tokens.
     """
 
     added_tokens: dict[str, int]

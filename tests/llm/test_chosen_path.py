@@ -31,7 +31,8 @@ def brute_force(texts: dict[int, str | None], width: int) -> list[tuple]:
 
 def families(random: Random, sizes: list[int], most_edits: float) -> list[str]:
     bases = [prose(random, random.randint(40, 200)) for _ in sizes]
-    texts = [edited(random, base, random.uniform(0, most_edits)) for base, size in zip(bases, sizes) for _ in range(size)]
+    copies = (base for base, size in zip(bases, sizes) for _ in range(size))
+    texts = [edited(random, copy, random.uniform(0, most_edits)) for copy in copies]
     return random.sample(texts, len(texts))
 
 

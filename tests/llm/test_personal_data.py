@@ -105,7 +105,8 @@ def test_no_documents(corpus):
 
 
 def test_the_spans_of_the_sample(spark, sample_dir):
-    for row in personal_data_spans(spark, sample_dir).join(read_table(spark, sample_dir, "documents"), "doc_id").collect():
+    documents = read_table(spark, sample_dir, "documents")
+    for row in personal_data_spans(spark, sample_dir).join(documents, "doc_id").collect():
         spans = plain_spans(row.text)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row.base_sha256 == sha256(listed.encode()).hexdigest()

@@ -22,7 +22,8 @@ def corpus_dir(spark, tmp_path_factory) -> str:
     texts += [texts[0], texts[1] + " postscript", prose(random, 5000)]
     rows = [(number, text, "xx", "large" if number % 5 else "small", len(text)) for number, text in enumerate(texts)]
     rows += [rows[2], *((None, text, None, None, None) for text in ODD_TEXTS)]
-    with_clashes(spark.createDataFrame(rows, COLUMNS), "score", "spans", "epoch").write.parquet(f"{folder}/documents.parquet")
+    documents = with_clashes(spark.createDataFrame(rows, COLUMNS), "score", "spans", "epoch")
+    documents.write.parquet(f"{folder}/documents.parquet")
     labels = [(number, int(number < 200)) for number in range(0, 240, 2)]
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)

@@ -15,6 +15,7 @@ from tallyhouse.llm.statistics import count_texts
 from tests.llm.corpora import ODD_TEXTS, plan_of, prose, with_clashes, words_of
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+FRAGMENTS = [*"aA#|é😀\xa0\x1c \n\r\x0b", "a b ", "\nb\n"]
 LABELS = "doc_id long, quality int"
 
 
@@ -40,7 +41,7 @@ def labelled(spark, corpus):
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from([*"aA#|é😀\xa0\x1c \n\r\x0b", "a b ", "\nb\n"]), max_size=30).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
 def test_counts_equal_their_plain_definition(texts):
     counts = count_texts(pa.array(["skipped", *texts])[1:])
     assert list(zip(*(counts[name].tolist() for name in BASE_COUNTS))) == list(map(base_counts, texts))

@@ -67,4 +67,5 @@ def test_the_manifest_of_the_sample(spark, sample_dir):
     found = shard_manifest(spark, sample_dir).collect()
     assert_even_and_gapless(found, 24)
     texts = {row.doc_id: row.text.encode() for row in read_table(spark, sample_dir, "documents").collect()}
-    assert sorted(row[:3] for row in found) == sorted((at, len(text) + 8, zlib.crc32(text)) for at, text in texts.items())
+    expected = [(doc_id, len(text) + 8, zlib.crc32(text)) for doc_id, text in texts.items()]
+    assert sorted(row[:3] for row in found) == sorted(expected)
