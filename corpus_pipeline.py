@@ -15,7 +15,7 @@ from tallyhouse.llm.mixing import redraw_documents
 from tallyhouse.llm.personal_data import mask_personal_data
 from tallyhouse.llm.quality import drop_rejected, fit_classifier
 from tallyhouse.llm.queries import production_vocabulary, read_table, training_labels
-from tallyhouse.scratch import supersede
+from tallyhouse.scratch import release, workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,5 +65,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Further columns are carried along; no rows give no rows."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = supersede(docs, stage(spark, docs, sf_dir))
+        with workspace(spark) as keep:
+            result = keep(stage(spark, docs, sf_dir))
+        release(docs)
+        docs = result
     return docs
