@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -17,6 +20,14 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+class FileInfo(NamedTuple):
+    """A file's path relative to a folder, its length in bytes and when it last changed."""
+
+    name: str
+    size: int
+    changed_at: int
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
@@ -38,6 +49,36 @@ class Folder:
         matches = self._files.globStatus(self._path(self.path(pattern))) or []
         return sorted(match.getPath().toString()[len(self.location) + 1 :] for match in matches)
 
+    def files(self, passed_over: Callable[[str], bool], below: str = "") -> Iterator[FileInfo]:
+        """The files at any depth, except for the files and folders whose own name is ``passed_over``."""
+        for entry in self._files.listStatus(self._path(self.path(below))):
+            name = entry.getPath().getName()
+            if passed_over(name):
+                continue
+            if entry.isDirectory():
+                yield from self.files(passed_over, f"{below}{name}/")
+            else:
+                yield FileInfo(below + name, entry.getLen(), entry.getModificationTime())
+
+    def rename(self, name: str, new_name: str, editable: bool = False) -> None:
+        """Rename a file or a folder. An existing one is never replaced.
+
+        An ``editable`` file on a local disk leaves its checksum behind, which would make it unreadable after an edit.
+        """
+        files = self._files.getRawFileSystem() if editable and self.location.startswith("file:") else self._files
+        if self.has(new_name) or not files.rename(self._path(self.path(name)), self._path(self.path(new_name))):
+            raise FileExistsError(self.path(new_name))
+
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """A new hidden name to write under and then rename. After a failure, what was written there is removed."""
+        name = f"_draft-{uuid.uuid4().hex}"
+        try:
+            yield name
+        except BaseException:
+            self._files.delete(self._path(self.path(name)), True)
+            raise
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(self.path(name)))
         try:
@@ -47,11 +88,10 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all. An existing file is never replaced."""
-        draft = self._path(self.path(f"_draft-{uuid.uuid4().hex}"))
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.has(name) or not self._files.rename(draft, self._path(self.path(name))):
-            raise FileExistsError(self.path(name))
+        with self.draft() as draft:
+            stream = self._files.create(self._path(self.path(draft)), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+            self.rename(draft, name)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import lookup, measured
 
 
 def upsert(
@@ -21,20 +21,29 @@ def upsert(
 
     A new key is inserted whole. A known key takes the ``updatable`` columns, by default all of them,
     from its last row, also where they are null; its other columns keep their first value.
-    It is one aggregation, so a key that is sent very often is reduced before the shuffle.
+    A key that is sent very often is reduced before the shuffle, and for a batch whose keys fit a
+    broadcast the other stored rows are not shuffled at all.
     """
     values = [name for name in stored.columns if name not in key]
     changing = [name for name in values if updatable is None or name in updatable]
     lasting = [name for name in values if name not in changing]
-    # Stored rows have no order columns, and nulls sort first.
-    rows = stored.unionByName(incoming.select(*stored.columns, *order), allowMissingColumns=True)
+    label = F.struct(*key).alias("_key")
+    sent = measured(incoming.select(label).distinct())
+    kept, known = (
+        lookup(stored.select("*", label), sent, ["_key"], how=how, skewed=False).drop("_key")
+        for how in ("left_anti", "left_semi")
+    )
+    rows = incoming.select(*stored.columns, *order)
+    if lasting:
+        # Stored rows have no order columns, and nulls sort first.
+        rows = rows.unionByName(known, allowMissingColumns=True)
     position = f"struct({', '.join(order)})"
     picks = {"max_by": changing, "min_by": lasting}
     picks = {function: columns for function, columns in picks.items() if columns}
     merged = rows.groupBy(*key).agg(
         *(F.expr(f"{pick}(struct({', '.join(columns)}), {position}) AS {pick}") for pick, columns in picks.items())
     )
-    return merged.select(*key, *(f"{pick}.*" for pick in picks)).select(*stored.columns)
+    return kept.unionByName(merged.select(*key, *(f"{pick}.*" for pick in picks)))
 
 
 def replace_groups(stored: DataFrame, incoming: DataFrame, group: Sequence[str]) -> DataFrame:

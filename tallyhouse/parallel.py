@@ -27,5 +27,6 @@ def in_turn[Result](spark: SparkSession, *jobs: Callable[..., Result]) -> list[R
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         for job in jobs:
             await_turn = running[-1].result if running else None
-            running.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(job), await_turn=await_turn))
+            target = inheritable_thread_target(spark)(job)
+            running.append(pool.submit(copy_context().run, target, await_turn=await_turn))
     return [job.result() for job in running]

@@ -10,23 +10,28 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass
 from functools import partial
+from hashlib import sha256
 from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import FileInfo, Folder
 from tallyhouse.operators.merge import upsert
 from tallyhouse.parallel import in_turn, side_by_side
-from tallyhouse.schemas import Field, TableSpec
-from tallyhouse.sources.deliveries import Deliveries, RejectedDelivery
-from tallyhouse.sources.feeds import Feed
-from tallyhouse.sources.lines import LINE_ORDER
+from tallyhouse.schemas import RUN_LOG, Field, TableSpec
+from tallyhouse.scratch import workspace
+from tallyhouse.sources.deliveries import Deliveries
+from tallyhouse.sources.feeds import FEEDS, Feed, RejectedDelivery
+from tallyhouse.sources.lines import LINE_ORDER, list_feed_files, read_listed_files
 from tallyhouse.sources.run_log import ERROR, SUCCESS
 from tallyhouse.sources.tables import Notes
 from tallyhouse.sources.warehouse import Warehouse
 
 SKIPPED = "skipped"
+# The run log's name for a folder that is refused as a whole.
+INBOX = "inbox"
 
 # A target table with this column learns which delivery last named each row.
 LAST_DELIVERY = Field("last_delivery", "int")
@@ -66,16 +71,32 @@ def steps_frame(spark: SparkSession, steps: Sequence[LoadStep]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist([asdict(step) for step in steps], _STEP_SCHEMA))
 
 
-def load_folder(spark: SparkSession, feed_folder: str, warehouse_location: str) -> list[LoadStep]:
-    """Load all six feeds of every delivery in a folder, and report each step.
+def load_folder(
+    spark: SparkSession,
+    feed_folder: str,
+    warehouse_location: str,
+    feeds: Sequence[Feed] = FEEDS,
+    only_new: bool = False,
+) -> list[LoadStep]:
+    """Load the ``feeds``, by default all six, of every delivery in a folder, and report each step.
 
     A rejected feed ends its delivery: earlier feeds stay loaded and later ones are skipped. The next
-    delivery still runs. Any other error, such as a lost cluster, is logged and raised.
+    delivery still runs. Any other error, such as a lost cluster, is logged and raised, and so is a
+    folder without feed files or with one that cannot be read.
+
+    With ``only_new``, a delivery is not read again if neither its files nor those before it have changed
+    since it was loaded. Its steps of that time are reported instead.
     """
-    warehouse = Warehouse(spark, warehouse_location)
+    warehouse, folder = Warehouse(spark, warehouse_location), Folder(spark, feed_folder)
     warehouse.create_tables()
-    deliveries = Deliveries.in_folder(spark, feed_folder)
-    return [step for delivery in deliveries.numbers for step in _load_steps(warehouse, deliveries, delivery)]
+    try:
+        with workspace(spark):
+            if steps := list(_load_deliveries(warehouse, folder, feeds, only_new)):
+                return steps
+        raise RejectedDelivery(f"{folder.location} has no file for {', '.join(feed.name for feed in feeds)}")
+    except (RejectedDelivery, FileNotFoundError):
+        with warehouse.log.run(INBOX):
+            raise
 
 
 def load_feed(warehouse: Warehouse, deliveries: Deliveries, feed: Feed) -> None:
@@ -126,6 +147,33 @@ def as_if_loaded(stored: DataFrame, deliveries: Deliveries, feed: Feed) -> DataF
     return _merge(stored, deliveries.rows(feed, accepted), feed)
 
 
+def _load_deliveries(warehouse: Warehouse, folder: Folder, feeds: Sequence[Feed], only_new: bool) -> Iterator[LoadStep]:
+    listed, record = list_feed_files(folder, feeds), warehouse.table(RUN_LOG)
+    stamps = dict(_stamps(listed, feeds))
+    for delivery, stamp in stamps.items():
+        loaded = record.notes.get(folder.path(str(delivery)), {})
+        if not only_new or loaded.get("stamp") != stamp:
+            break
+        listed = {part: files for part, files in listed.items() if part[1] != delivery}
+        yield from (LoadStep(**step) for step in loaded["steps"])
+
+    deliveries = Deliveries(read_listed_files(warehouse.spark, folder, feeds, listed), feeds)
+    for delivery in deliveries.numbers:
+        steps = list(_load_steps(warehouse, deliveries, delivery))
+        if delivery in stamps:
+            loaded = {"stamp": stamps[delivery], "steps": list(map(asdict, steps))}
+            record.annotate({folder.path(str(delivery)): loaded})
+        yield from steps
+
+
+def _stamps(listed: dict[tuple[Feed, int], list[FileInfo]], feeds: Sequence[Feed]) -> Iterator[tuple[int, str]]:
+    """For each delivery, a digest of the names, sizes and times of its files and of all earlier ones."""
+    digest = sha256()
+    for delivery in sorted({delivery for _, delivery in listed}):
+        digest.update(repr([listed.get((feed, delivery)) for feed in feeds]).encode())
+        yield delivery, digest.hexdigest()
+
+
 def _load_steps(warehouse: Warehouse, deliveries: Deliveries, delivery: int) -> Iterator[LoadStep]:
     """The feeds before the first rejected one are written at the same time, and take effect in their order."""
     spark, feeds = warehouse.spark, deliveries.feeds

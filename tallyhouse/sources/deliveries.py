@@ -11,16 +11,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.parallel import side_by_side
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.feeds import EDITED_REPORTS, FEEDS, Feed
+from tallyhouse.sources.feeds import EDITED_REPORTS, FEEDS, Feed, RejectedDelivery
 from tallyhouse.sources.lines import LINE_ORDER, read_archived_reports, read_feed_folder, read_text_files
 from tallyhouse.sources.parsing import describe_files, parse_lines, read_headers
 from tallyhouse.sources.tables import PartitionValue
 
 
-class RejectedDelivery(ValueError):
-    """A delivery that cannot be loaded, because it has a fault or no file."""
-
-
 @dataclass(frozen=True)
 class Inspection:
     """What one delivery of one feed holds. ``partitions`` are those of the table that its lines name."""

@@ -8,6 +8,10 @@ from tallyhouse.functions.delimited import DateStyle
 from tallyhouse.schemas import ACCOUNTS, CHART, CURRENCIES, POSTINGS, RATES, REPORT_COPY, SNAPSHOTS, TableSpec
 
 
+class RejectedDelivery(ValueError):
+    """A delivery that cannot be loaded, because it has a fault, a file that cannot be read, or no file."""
+
+
 @dataclass(frozen=True)
 class Feed:
     """Delimited files with a header whose names bind to the table's columns in any case and order.

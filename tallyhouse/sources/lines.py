@@ -7,16 +7,17 @@ line by line. A line that is not valid UTF-8 keeps its bytes, so that it can be
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.folders import Folder
-from tallyhouse.operators.lookup import estimated_bytes, lookup
+from tallyhouse.folders import FileInfo, Folder
+from tallyhouse.operators.lookup import lookup
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.feeds import DICTIONARY_FEEDS, EDITED_REPORTS, Feed
+from tallyhouse.sources.feeds import DICTIONARY_FEEDS, EDITED_REPORTS, Feed, RejectedDelivery
 
 # The order in which lines take effect.
 LINE_ORDER = ("delivery", "file_id", "line_no")
@@ -26,7 +27,7 @@ BINARY_ARCHIVE = "dict_feed_lines.parquet"
 EDITED_REPORT_ARCHIVE = "f101_file_lines.parquet"
 
 _POSITION = "feed string, delivery int, file_id bigint, line_no bigint"
-_ONE_ROW_GROUP_BYTES = range(2**20, 2**23)
+_FEED_FILE = re.compile(r"(?:([0-9]{1,9})/)?[^/]+\.(?i:csv)(?:\.gz|\.bz2)?")
 
 
 def read_feed_folder(spark: SparkSession, location: str, feeds: Sequence[Feed]) -> DataFrame:
@@ -35,19 +36,40 @@ def read_feed_folder(spark: SparkSession, location: str, feeds: Sequence[Feed])
     * ``<delivery number>/<feed>*.csv``, any number of files per feed and delivery;
     * ``<feed>*.csv``, which count as delivery 1;
     * the line archives ``feed_lines.parquet`` and, for the dictionaries, ``dict_feed_lines.parquet``.
+
+    Names may be in any case, and files may be compressed as ``.csv.gz`` or ``.csv.bz2``.
     """
     folder = Folder(spark, location)
+    return read_listed_files(spark, folder, feeds, list_feed_files(folder, feeds))
+
+
+def list_feed_files(folder: Folder, feeds: Sequence[Feed]) -> dict[tuple[Feed, int], list[FileInfo]]:
+    """The text files of each feed and delivery.
+
+    A file that is named after a feed but would not be read raises :class:`RejectedDelivery`, since a load without
+    it would lose rows. Only Parquet tables and hidden names, which begin with a dot or an underscore, are passed over.
+    """
     if not folder.has(""):
         raise FileNotFoundError(folder.location)
-    if folder.has(TEXT_ARCHIVE) or folder.has(BINARY_ARCHIVE):
+    listed: dict[tuple[Feed, int], list[FileInfo]] = {}
+    for file in sorted(folder.files(lambda name: name.startswith((".", "_")) or name.endswith(".parquet"))):
+        for feed in feeds:
+            if f"/{feed.name}" in f"/{file.name.lower()}":
+                if not (readable := _FEED_FILE.fullmatch(file.name)):
+                    raise RejectedDelivery(f"{folder.path(file.name)} is not [<delivery number>/]{feed.name}*.csv")
+                listed.setdefault((feed, int(readable[1] or 1)), []).append(file)
+    if listed and _has_archives(folder):
+        raise RejectedDelivery(f"{folder.location} holds both line archives and CSV files, which have no common order")
+    return listed
+
+
+def read_listed_files(
+    spark: SparkSession, folder: Folder, feeds: Sequence[Feed], listed: dict[tuple[Feed, int], list[FileInfo]]
+) -> DataFrame:
+    """The lines of some or all files of :func:`list_feed_files`, or those of the folder's archives."""
+    if _has_archives(folder):
         return _read_archives(spark, folder, feeds)
-    files: dict[tuple[Feed, int], list[str]] = {}
-    for feed in feeds:
-        for name in folder.find(f"{feed.name}*.csv") + folder.find(f"[0-9]*/{feed.name}*.csv"):
-            number = name.rpartition("/")[0] or "1"
-            if number.isdecimal():
-                files.setdefault((feed, int(number)), []).append(folder.path(name))
-    return read_text_files(spark, files)
+    return read_text_files(spark, {part: [folder.path(file.name) for file in files] for part, files in listed.items()})
 
 
 def read_text_files(spark: SparkSession, files: dict[tuple[Feed, int], list[str]]) -> DataFrame:
@@ -92,7 +114,7 @@ def _read_archives(spark: SparkSession, folder: Folder, feeds: Sequence[Feed]) -
     parts = []
     if large := [feed for feed in feeds if feed not in DICTIONARY_FEEDS]:
         lines = spark.read.schema(f"{_POSITION}, line string").parquet(folder.path(TEXT_ARCHIVE))
-        parts.append(_spread(lines.where(F.col("feed").isin([feed.name for feed in large]))))
+        parts.append(lines.where(F.col("feed").isin([feed.name for feed in large])))
     if dictionaries := [feed for feed in feeds if feed in DICTIONARY_FEEDS]:
         lines = spark.read.schema(f"{_POSITION}, line binary").parquet(folder.path(BINARY_ARCHIVE))
         cases = " ".join(f"WHEN '{feed.name}' THEN {_decoded('line', feed)}" for feed in dictionaries)
@@ -101,11 +123,8 @@ def _read_archives(spark: SparkSession, folder: Folder, feeds: Sequence[Feed]) -
     return reduce(DataFrame.unionByName, parts)
 
 
-def _spread(lines: DataFrame) -> DataFrame:
-    """Deal an archive of a few megabytes out to all cores. It is one row group, which one task would have to parse."""
-    if estimated_bytes(lines) not in _ONE_ROW_GROUP_BYTES:
-        return lines
-    return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "line_no")
+def _has_archives(folder: Folder) -> bool:
+    return folder.has(TEXT_ARCHIVE) or folder.has(BINARY_ARCHIVE)
 
 
 def _decoded(raw: str, feed: Feed) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.delimited import has_unclosed_quote, split_fields, typed_value, unquote
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import lookup, measured
 from tallyhouse.schemas import Field
 from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.lines import LINE_ORDER
@@ -24,12 +24,12 @@ def read_headers(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Per file, the number of its first line and the lower-cased ``names`` in it, less a byte-order mark."""
     fields = _per_feed({feed: split_fields("header", feed.separator) for feed in feeds})
     names = f"transform({fields}, name -> lower(coalesce({unquote('name')}, '')))"
+    # Taking the first line in the aggregate itself would make Spark sort all lines.
+    firsts = measured(lines.groupBy(*_FILE).agg(F.min("line_no").alias("line_no")))
+    header = r"regexp_replace(make_valid_utf8(line), r'^\x{FEFF}', '') AS header"
     return (
-        lines.groupBy(*_FILE)
-        .agg(
-            F.expr("min(line_no) AS header_line_no"),
-            F.expr(r"regexp_replace(make_valid_utf8(min_by(line, line_no)), r'^\x{FEFF}', '') AS header"),
-        )
+        lookup(lines, firsts, [*_FILE, "line_no"], how="left_semi", skewed=False)
+        .selectExpr(*_FILE, "line_no AS header_line_no", header)
         .selectExpr(*_FILE, "header_line_no", f"{names} AS names")
     )
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.loads import LAST_DELIVERY, load_delivery
 from tallyhouse.schemas import TableSpec
-from tallyhouse.sources.deliveries import Deliveries, RejectedDelivery
-from tallyhouse.sources.feeds import Feed
+from tallyhouse.scratch import workspace
+from tallyhouse.sources.deliveries import Deliveries
+from tallyhouse.sources.feeds import Feed, RejectedDelivery
 from tallyhouse.sources.lines import read_feed_folder
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import StreamJob
@@ -44,12 +45,18 @@ class FeedStream(StreamJob):
         folders = {row.marker.split("/")[-2]: row.landing for row in batch.collect()}
         for name in sorted(filter(str.isdecimal, folders), key=int):
             delivery = int(name)
-            if not self._lacks(table, delivery):
-                continue
-            lines = read_feed_folder(self.warehouse.spark, f"{folders[name]}/{name}", [self.feed])
-            delivered = Deliveries(lines.withColumn("delivery", F.lit(delivery)), [self.feed])
-            done = self._note(delivery)
-            try:
-                load_delivery(self.warehouse, delivered, self.feed, delivery, target=table.spec, notes=done)
-            except RejectedDelivery:
-                table.annotate(done)
+            if self._lacks(table, delivery):
+                try:
+                    with workspace(self.warehouse.spark):
+                        self._load(f"{folders[name]}/{name}", delivery, table.spec)
+                except RejectedDelivery:
+                    table.annotate(self._note(delivery))
+
+    def _load(self, folder: str, delivery: int, target: TableSpec) -> None:
+        try:
+            lines = read_feed_folder(self.warehouse.spark, folder, [self.feed])
+        except RejectedDelivery:
+            with self.warehouse.log.run(target.full_name, delivery=delivery):
+                raise
+        delivered = Deliveries(lines.withColumn("delivery", F.lit(delivery)), [self.feed])
+        load_delivery(self.warehouse, delivered, self.feed, delivery, target=target, notes=self._note(delivery))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
+
 import pytest
 
-from tallyhouse.plans.loads import failures, load_feed, load_folder
+from tallyhouse.plans.loads import INBOX, failures, load_feed, load_folder
 from tallyhouse.plans.quarantine import QUARANTINED_POSTINGS, STAGED_POSTINGS, stage_postings
 from tallyhouse.schemas import ACCOUNTS, CHART, CURRENCIES, POSTINGS, RATES, SNAPSHOTS
 from tallyhouse.settings import overridden
@@ -148,3 +150,51 @@ def test_quarantine_keeps_raw_lines_with_reasons_and_a_rerun_doubles_nothing(spa
         "1-1-2018;1": (4, ["malformed"]),
         "1-1-2018;1;2;3": (2, ["missing_column debet_amount"]),
     }
+
+
+def test_files_are_loaded_whatever_their_case_or_compression_and_one_feed_can_go_alone(spark, warehouse, inbox):
+    for number, name in enumerate(["ft_posting_f.csv", "FT_POSTING_F-2.CSV", "ft_posting_f-3.csv.gz"]):
+        file = write_file(inbox / name, POSTING_HEADER, f"1-1-2018;1;2;3;{number}")
+    file.write_bytes(gzip.compress(file.read_bytes()))
+    write_file(inbox / "_done" / "ft_posting_f.csv", "hidden")
+    [step] = load_folder(spark, inbox, warehouse.location, [feeds.POSTING_FEED])
+    assert (step.status, step.rows_loaded) == ("success", 3)
+    assert_rows(warehouse.read(POSTINGS).select("debet_amount"), [(0,), (1,), (2,)])
+
+
+@pytest.mark.parametrize(
+    "stray",
+    [
+        "2-retry/ft_posting_f.csv",
+        "1/old/ft_posting_f.csv",
+        "ft_posting_f.csv.zip",
+        "ft_posting_f/0.csv",
+        "feed_lines.parquet",
+    ],
+)
+def test_a_folder_with_a_file_that_would_be_left_out_is_refused(spark, ledger, inbox, stray):
+    write_file(inbox / "ft_posting_f.csv", POSTING_HEADER)
+    write_file(inbox / stray, POSTING_HEADER)
+    with pytest.raises(feeds.RejectedDelivery):
+        load_folder(spark, inbox, ledger.location, [feeds.POSTING_FEED])
+    assert_rows(ledger.read(POSTINGS), example.TABLES[POSTINGS])
+    assert_rows(ledger.log.read().select("table_name", "status"), [(INBOX, "error")])
+
+
+def test_an_empty_inbox_is_a_logged_error(spark, warehouse, inbox):
+    inbox.mkdir()
+    with pytest.raises(feeds.RejectedDelivery, match="has no file for ft_balance_f"):
+        load_folder(spark, inbox, warehouse.location)
+    assert_rows(warehouse.log.read().select("table_name", "status"), [(INBOX, "error")])
+
+
+def test_only_new_deliveries_are_read_unless_an_earlier_one_changed(spark, warehouse, inbox):
+    def deliver(number, balance):
+        write_file(inbox / str(number) / "ft_balance_f.csv", BALANCE_HEADER, f"1.1.2018;1;1;{balance}")
+        return load_folder(spark, inbox, warehouse.location, [feeds.BALANCE_FEED], only_new=True)
+
+    first = deliver(1, 10)
+    assert deliver(2, 20)[:1] == first
+    deliver(1, 1000)
+    assert [row.delivery for row in warehouse.log.read().orderBy("log_id").collect()] == [1, 2, 1, 2]
+    assert_rows(warehouse.read(SNAPSHOTS).select("balance_out"), [(20,)])
