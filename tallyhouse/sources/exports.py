@@ -1,19 +1,23 @@
 """CSV exports of a table: comma-separated UTF-8 with a header, ISO dates and an empty field for null.
 
-An export place holds numbered exports, and the last complete one is the current one. A new export thus
-replaces the earlier one only once it is whole, and nothing that lies in the place is ever deleted.
+The export always lies in ``<place>/current``, and one that is a single file is ``current/export.csv``. A new export
+takes that name only once it is whole. The one before it may have been edited by hand, so it is set aside under
+names that no CSV reader picks up. Nothing else in the place is touched.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.folders import Folder
 from tallyhouse.schemas import TableSpec
 
-_DIGITS = 6
-_NUMBERED = "[0-9]" * _DIGITS
+CURRENT = "current"
+SINGLE_FILE = "export.csv"
 
+_MARKER = "_COMPLETE"
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -27,20 +31,28 @@ _DIALECT = {
 def write_export(rows: DataFrame, place: str) -> str:
     """Make the rows the place's current export, and return the folder of its files."""
     folder = Folder(rows.sparkSession, place)
-    number = max(map(int, folder.find(_NUMBERED)), default=0) + 1
-    location = folder.path(f"{number:0{_DIGITS}d}")
-    rows.write.options(**_DIALECT, emptyValue="").csv(location)
-    folder.publish_text(f"{number:0{_DIGITS}d}/_COMPLETE", "")
-    return location
+    if folder.has(CURRENT) and not folder.has(f"{CURRENT}/{_MARKER}"):
+        raise FileExistsError(f"{folder.path(CURRENT)} is not an export")
+    with folder.draft() as draft:
+        rows.write.options(**_DIALECT, emptyValue="").csv(folder.path(draft))
+        if len(parts := folder.find(f"{draft}/*.csv")) == 1:
+            folder.rename(parts[0], f"{draft}/{SINGLE_FILE}", editable=True)
+        folder.publish_text(f"{draft}/{_MARKER}", "")
+        replaced = f"_replaced-{uuid.uuid4().hex}"
+        if folder.has(CURRENT):
+            folder.rename(CURRENT, replaced)
+        folder.rename(draft, CURRENT)
+    for name in folder.find(f"{replaced}/*.csv"):
+        folder.rename(name, f"{name}.replaced")
+    return folder.path(CURRENT)
 
 
 def current_export(spark: SparkSession, place: str) -> str:
     """The folder of the place's current export."""
     folder = Folder(spark, place)
-    complete = folder.find(f"{_NUMBERED}/_COMPLETE")
-    if not complete:
+    if not folder.has(f"{CURRENT}/{_MARKER}"):
         raise FileNotFoundError(f"no complete export in {folder.location}")
-    return folder.path(complete[-1].partition("/")[0])
+    return folder.path(CURRENT)
 
 
 def read_export(spark: SparkSession, place: str, spec: TableSpec) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -100,12 +101,16 @@ class RunLog:
             lines = (json.dumps(asdict(entry), default=lambda moment: moment.isoformat()) for entry in entries)
             self._events.publish_text(f"{entries[0].log_id}-{entries[0].status}.json", "\n".join(lines))
 
-    @classmethod
-    def _next_id(cls) -> int:
-        """The clock in microseconds, never the same twice: ids rise with time and need no lookup."""
-        with cls._id_lock:
-            cls._last_id = max(cls._last_id + 1, time.time_ns() // 1000)
-            return cls._last_id
+    @cached_property
+    def _highest_stored_id(self) -> int:
+        stored = self._history.read()
+        return (stored.agg(F.max("log_id")).first()[0] or 0) if stored.inputFiles() else 0
+
+    def _next_id(self) -> int:
+        """The clock in microseconds, never the same twice and above all stored ids. So ids rise with time."""
+        with RunLog._id_lock:
+            RunLog._last_id = max(RunLog._last_id + 1, self._highest_stored_id + 1, time.time_ns() // 1000)
+            return RunLog._last_id
 
 
 def _now() -> datetime:
