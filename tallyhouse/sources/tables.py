@@ -19,15 +19,18 @@ from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import reduce
+from itertools import zip_longest
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.folders import Folder
+from tallyhouse.operators.merge import upsert
 from tallyhouse.schemas import TableSpec
 
-PartitionValue = date | int
+PartitionValue = date | int | str
 Notes = Mapping[str, Any]
 
 _UNPARTITIONED = ""
@@ -35,13 +38,17 @@ _UNPARTITIONED = ""
 
 @dataclass(frozen=True)
 class Commit:
-    """A state of a table. ``folders`` is keyed by partition value; a partition with no folder is known to be empty."""
+    """A state of a table. ``folders`` is keyed by partition value; a partition with no folder is known to be empty.
+
+    ``amendments`` are further folders, oldest first, whose rows replace the earlier rows of their keys.
+    """
 
     number: int = 0
     schema: str | None = None
     attached: str | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    amendments: dict[str, list[str]] = field(default_factory=dict)
 
 
 class Table:
@@ -64,6 +71,13 @@ class Table:
     def notes(self) -> Notes:
         return self._current().notes
 
+    @property
+    def pieces(self) -> dict[str, int]:
+        """The number of folders of each partition that has been written, even with no rows."""
+        commit = self._current()
+        written = commit.folders.keys() | commit.amendments.keys()
+        return {value: len(commit.folders.get(value, []) + commit.amendments.get(value, [])) for value in written}
+
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists:
@@ -79,16 +93,13 @@ class Table:
         """The table's present rows, or those of some partitions. Later writes do not change the frame."""
         commit = self._current()
         wanted = None if partitions is None else {str(value) for value in partitions}
-        chosen = commit.folders.keys() if wanted is None else wanted
-        folders = sorted(folder for value in chosen for folder in commit.folders.get(value, []))
-        if not commit.attached:
-            return self._scan(folders)
-        attached = self.spark.read.schema(self.spec.ddl).parquet(commit.attached)
-        if self.spec.partition:
-            attached = attached.where(f"NOT {self._in_partitions(commit.folders)}")
-        if wanted is not None:
-            attached = attached.where(self._in_partitions(wanted))
-        return self._scan(folders).unionByName(attached) if folders else attached.selectExpr(*self.spec.columns)
+        rows = self._read_unamended(commit, wanted)
+        amended = (folders for value, folders in commit.amendments.items() if wanted is None or value in wanted)
+        layers = [
+            self._scan(list(filter(None, folders))).withColumn("_layer", F.lit(layer))
+            for layer, folders in enumerate(zip_longest(*amended))
+        ]
+        return upsert(rows, reduce(DataFrame.union, layers), self.spec.key, ["_layer"]) if layers else rows
 
     def count_by_partition(self, partitions: Iterable[PartitionValue]) -> Counter:
         """Rows per partition, taken from the Parquet footers."""
@@ -109,11 +120,12 @@ class Table:
         commit = self._current()
         written = self._write(rows)
         if partitions is None:
-            return replace(commit, attached=None, folders=written)
+            return replace(commit, attached=None, folders=written, amendments={})
         cleared = {str(value): [] for value in partitions}
         if strays := written.keys() - cleared.keys():
             raise ValueError(f"{self.spec.full_name}: rows outside the replaced partitions: {sorted(strays)}")
-        return replace(commit, folders=commit.folders | cleared | written)
+        amendments = {value: folders for value, folders in commit.amendments.items() if value not in cleared}
+        return replace(commit, folders=commit.folders | cleared | written, amendments=amendments)
 
     def publish(self, draft: Commit, notes: Notes | None = None) -> None:
         """Make a draft the table's state. This fails if the table has changed since the draft was begun."""
@@ -131,16 +143,40 @@ class Table:
         added = {value: commit.folders.get(value, []) + folders for value, folders in self._write(rows).items()}
         self.publish(replace(commit, folders=commit.folders | added), notes)
 
+    def amend(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Insert rows, or replace those with their keys, by writing only them. Overwriting folds amendments in."""
+        commit = self._current()
+        folders, amendments = dict(commit.folders), dict(commit.amendments)
+        for value, written in self._write(rows).items():
+            if commit.attached or folders.get(value):
+                amendments[value] = amendments.get(value, []) + written
+            else:
+                folders[value] = written
+        self.publish(replace(commit, folders=folders, amendments=amendments), notes)
+
     def annotate(self, notes: Notes) -> None:
         """Save notes without changing any rows."""
         self.publish(self._current(), notes)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and failed writes. They may be removed while no job uses the table."""
-        used = {folder for folders in self._current().folders.values() for folder in folders}
+        commit = self._current()
+        used = {folder for folders in (*commit.folders.values(), *commit.amendments.values()) for folder in folders}
         pattern = f"write=*/{self.spec.partition}=*" if self.spec.partition else "write=*"
         return [self.folder.path(folder) for folder in self.folder.find(pattern) if folder not in used]
 
+    def _read_unamended(self, commit: Commit, wanted: set[str] | None) -> DataFrame:
+        chosen = commit.folders.keys() if wanted is None else wanted
+        folders = sorted(folder for value in chosen for folder in commit.folders.get(value, []))
+        if not commit.attached:
+            return self._scan(folders)
+        attached = self.spark.read.schema(self.spec.ddl).parquet(commit.attached)
+        if self.spec.partition:
+            attached = attached.where(f"NOT {self._in_partitions(commit.folders)}")
+        if wanted is not None:
+            attached = attached.where(self._in_partitions(wanted))
+        return self._scan(folders).unionByName(attached) if folders else attached.selectExpr(*self.spec.columns)
+
     def _scan(self, folders: list[str]) -> DataFrame:
         """Read folders. They never change, so the last listing of their files is reused."""
         if not folders:

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tallyhouse.schemas import BALANCES, CURRENCIES, RUN_LOG
-from tallyhouse.scratch import materialize, release, scratch_folder
+from tallyhouse.scratch import materialize, release, scratch_folder, workspace
 from tallyhouse.sources.warehouse import Warehouse
 from tests.building import failing, write_table
 from tests.comparing import assert_rows
@@ -120,6 +120,32 @@ def test_a_run_is_logged_before_its_work_and_completed_after_it(warehouse, frame
     assert log.where("end_time > start_time").count() == 3
 
 
+def test_new_run_ids_lie_above_all_stored_ones(warehouse, frame):
+    warehouse.table(RUN_LOG).overwrite(frame(RUN_LOG, [(2**60, None, None, "earlier", "success", 3, None)]))
+    with warehouse.log.run("later") as run:
+        assert run.log_id > 2**60
+
+
+def test_amendments_replace_their_keys_until_the_partition_is_overwritten(table, frame):
+    table.amend(frame(BALANCES, [(FIRST, 1, 5, 5), (SECOND, 1, 6, 6), *NEW]))
+    table.amend(frame(BALANCES, [(FIRST, 1, None, 7)]))
+    amended = [(FIRST, 1, None, 7), *NEW]
+    assert_rows(table.read(), [*amended, (SECOND, 1, 6, 6), OLD[2]])
+    assert_rows(table.read([FIRST]), amended)
+    assert not table.unused_folders()
+    table.overwrite_partitions(frame(BALANCES, []), [SECOND])
+    assert_rows(table.read(), [*amended, OLD[2]])
+
+
+def test_a_workspace_releases_all_but_its_result_and_hands_that_to_the_one_around_it(spark):
+    with workspace(spark):
+        with workspace(spark) as keep:
+            stored = [materialize(spark.range(1)), keep(spark.range(2))]
+            passing, result = (Path(urlparse(frame.inputFiles()[0]).path) for frame in stored)
+        assert result.exists() and not passing.exists()
+    assert not result.exists()
+
+
 def test_release_removes_only_what_materialize_made(spark):
     stored = materialize(spark.range(5))
     folder = Path(urlparse(stored.inputFiles()[0]).path).parent
