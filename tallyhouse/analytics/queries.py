@@ -14,9 +14,10 @@ from tallyhouse.periods import Period
 
 
 def account_statement(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
-    """The statement of every account for a period, starting from the snapshot of its eve."""
+    """The statement of every account for a period, starting from the computed balances of its eve."""
     books = Books.of_extract(spark, data_dir)
-    return statements.statements(books.stamped_postings, books.snapshots, books.accounts, period)
+    brought_forward = books.own_currency_balances(period.eve)
+    return statements.statements(books.stamped_postings, brought_forward, books.accounts, period)
 
 
 def average_daily_balance(spark: SparkSession, data_dir: str, last_day: date = QUARTER.last) -> DataFrame:

@@ -77,8 +77,16 @@ class Books:
         sums = daily_sums(self.postings)
         return balance_steps(sums, self.snapshots, self.accounts, self.through(last_day), attributes)
 
+    def own_currency_balances(self, day: date) -> DataFrame:
+        """The balances in account currency at the end of the opening day or of a later one."""
+        if day == self.opening_day:
+            return self.snapshots.where(Period.day(day).contains("on_date"))
+        return on_days(self.own_currency_steps(day), [day])
+
     def report_inputs(self, periods: Sequence[Period]) -> tuple[DataFrame, DataFrame]:
         """The turnover and the balances that the periods' reports read."""
+        if min(periods).eve < self.opening_day:
+            raise ValueError(f"there are no balances of {min(periods).eve}: the ledger opens on {self.opening_day}")
         days = self.through(Period.spanning(periods).last)
         # Spark would infer this filter for only one of the two uses, which could then not share a scan.
         turnover = self.turnover(days).where("account_rk IS NOT NULL")

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.defaults import OPENING_DAY
 from tallyhouse.periods import Period
 from tallyhouse.plans.daily_marts import DailyMarts
 from tallyhouse.plans.loads import LoadStep, load_folder
@@ -23,15 +24,18 @@ class Close:
     export_folder: str
 
 
-def close_month(spark: SparkSession, feed_folder: str, warehouse_location: str, report_date: date) -> Close:
-    """Load the feeds, fill the marts, then publish, export and re-import the report.
+def close_month(
+    spark: SparkSession, feed_folder: str, warehouse_location: str, report_date: date, opening_day: date = OPENING_DAY
+) -> Close:
+    """Load the new deliveries, fill the marts, then publish, export and re-import the report.
 
     Rejected deliveries do not stop the close; the caller finds them in the result. Every step
-    replaces what it wrote before, so after a stop the job is simply run again.
+    replaces what it wrote before, so after a stop the job is simply run again. The balances go on from the
+    last computed day, or in a first close from the snapshot of ``opening_day``.
     """
-    steps = load_folder(spark, feed_folder, warehouse_location)
+    steps = load_folder(spark, feed_folder, warehouse_location, only_new=True)
     warehouse = Warehouse(spark, warehouse_location)
-    DailyMarts(warehouse).backfill(Period.reported_on(report_date))
+    DailyMarts(warehouse, opening_day=opening_day).backfill(Period.reported_on(report_date))
     publish_reports(warehouse, [report_date])
     place = f"{warehouse.location}/exports/{REPORT.name}"
     export_folder = export_report(warehouse, place)

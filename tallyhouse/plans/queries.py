@@ -28,6 +28,7 @@ from tallyhouse.schemas import (
     RUN_LOG,
     STAMPED_POSTINGS,
 )
+from tallyhouse.scratch import workspace
 from tallyhouse.sources import feeds
 from tallyhouse.sources.deliveries import Deliveries
 from tallyhouse.sources.warehouse import Extract, Warehouse
@@ -89,14 +90,22 @@ def opening_balances(spark: SparkSession, data_dir: str, day: date = OPENING_DAY
     return marts.balances.read([day])
 
 
-def account_balance_day(spark: SparkSession, data_dir: str, day: date = MONTH.first) -> DataFrame:
-    """One day's balances, rolled forward from the stored snapshot of its eve and its stored turnover."""
-    return account_balance_range(spark, data_dir, Period.day(day))
+def account_balance_day(
+    spark: SparkSession, data_dir: str, day: date = MONTH.first, opening_day: date = OPENING_DAY
+) -> DataFrame:
+    """One day's balances, from the stored balances of its eve and its stored turnover."""
+    marts = DailyMarts(_ledger(spark, data_dir), opening_day=opening_day)
+    if day - ONE_DAY > opening_day:
+        marts.backfill(Period.day(day - ONE_DAY))
+    marts.backfill(Period.day(day))
+    return marts.balances.read([day])
 
 
-def account_balance_range(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
-    """A period's daily balances after both marts are backfilled from the snapshot of its eve."""
-    marts = DailyMarts(_ledger(spark, data_dir))
+def account_balance_range(
+    spark: SparkSession, data_dir: str, period: Period = MONTH, opening_day: date = OPENING_DAY
+) -> DataFrame:
+    """A period's daily balances after both marts are backfilled from the snapshot of the opening day."""
+    marts = DailyMarts(_ledger(spark, data_dir), opening_day=opening_day)
     marts.backfill(period)
     return marts.balances.read(period.days())
 
@@ -105,7 +114,7 @@ def turnover_slice_replace(spark: SparkSession, data_dir: str, period: Period =
     """The whole turnover mart after the postings are reloaded and one period is recomputed from them."""
     marts = DailyMarts(_ledger(spark, data_dir))
     marts.fill_turnover()
-    load_feed(marts.warehouse, Deliveries.in_folder(spark, data_dir, [feeds.POSTING_FEED]), feeds.POSTING_FEED)
+    _reload(marts.warehouse, data_dir, feeds.POSTING_FEED)
     marts.fill_turnover(period.days())
     return marts.turnover.read()
 
@@ -114,7 +123,7 @@ def marts_after_reload(spark: SparkSession, data_dir: str, period: Period = MONT
     """A closed period's balances after the postings are reloaded and the days that changed are found and replaced."""
     marts = DailyMarts(_ledger(spark, data_dir))
     marts.backfill(period)
-    load_feed(marts.warehouse, Deliveries.in_folder(spark, data_dir, [feeds.POSTING_FEED]), feeds.POSTING_FEED)
+    _reload(marts.warehouse, data_dir, feeds.POSTING_FEED)
     marts.catch_up(period)
     return marts.balances.read(period.days())
 
@@ -130,17 +139,22 @@ def late_posting_restatement(spark: SparkSession, data_dir: str, period: Period
     return restated_balances(first_close, warehouse.table(BALANCES).read(stale.days() if stale else []))
 
 
-def f101_report(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """The published trial balance of the month before a date, built from the stored marts."""
-    return f101_all_periods(spark, data_dir, [report_date])
+def f101_report(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, opening_day: date = OPENING_DAY
+) -> DataFrame:
+    """The published trial balance of the month before a date, built from marts that go back to the opening day."""
+    return f101_all_periods(spark, data_dir, [report_date], opening_day)
 
 
 def f101_all_periods(
-    spark: SparkSession, data_dir: str, report_dates: Sequence[date] = (*MONTHLY_REPORT_DATES, INTERIM_REPORT_DATE)
+    spark: SparkSession,
+    data_dir: str,
+    report_dates: Sequence[date] = (*MONTHLY_REPORT_DATES, INTERIM_REPORT_DATE),
+    opening_day: date = OPENING_DAY,
 ) -> DataFrame:
     """The trial balances of several report dates, published in one run."""
     warehouse = _ledger(spark, data_dir)
-    _build_reports(warehouse, report_dates)
+    _build_reports(warehouse, report_dates, opening_day)
     return warehouse.read(REPORT)
 
 
@@ -196,16 +210,22 @@ def _ledger(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def _loaded(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
     warehouse = Extract(spark, data_dir).working_copy(feed.table)
-    load_feed(warehouse, Deliveries.in_folder(spark, data_dir, [feed]), feed)
+    _reload(warehouse, data_dir, feed)
     return warehouse.read(feed.table)
 
 
+def _reload(warehouse: Warehouse, data_dir: str, feed: feeds.Feed) -> None:
+    with workspace(warehouse.spark):
+        load_feed(warehouse, Deliveries.in_folder(warehouse.spark, data_dir, [feed]), feed)
+
+
 def _imported(spark: SparkSession, data_dir: str, mode: ImportMode) -> DataFrame:
     warehouse = Extract(spark, data_dir).working_copy()
-    import_edited_files(warehouse, Deliveries.of_archived_reports(spark, data_dir), mode)
+    with workspace(spark):
+        import_edited_files(warehouse, Deliveries.of_archived_reports(spark, data_dir), mode)
     return warehouse.read(REPORT_COPY)
 
 
-def _build_reports(warehouse: Warehouse, report_dates: Sequence[date]) -> None:
-    DailyMarts(warehouse).backfill(Period.spanning(map(Period.reported_on, report_dates)))
+def _build_reports(warehouse: Warehouse, report_dates: Sequence[date], opening_day: date = OPENING_DAY) -> None:
+    DailyMarts(warehouse, opening_day=opening_day).backfill(Period.spanning(map(Period.reported_on, report_dates)))
     publish_reports(warehouse, report_dates)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.marts.rates import RateMatch
 from tallyhouse.marts.turnover import daily_turnover
 from tallyhouse.periods import Period
-from tallyhouse.plans.daily_marts import DailyMarts, DayState
-from tallyhouse.plans.queries import audit_run_log
+from tallyhouse.plans.daily_marts import DailyMarts, DayState, MartNotReady
+from tallyhouse.plans.queries import account_balance_day, audit_run_log
 from tallyhouse.schemas import ACCOUNTS, POSTINGS, RATES, RUN_LOG, SNAPSHOTS
 from tallyhouse.sources.warehouse import Extract, Warehouse
 from tests import example
@@ -75,6 +75,37 @@ def test_a_later_month_opens_with_computed_balances_and_not_with_a_snapshot(ledg
     assert_rows(marts.balances.read([date(2018, 2, 1)]).where("account_rk = 1"), [("2018-02-01", 1, 40, 40)])
 
 
+def test_a_later_day_on_its_own_equals_that_day_of_the_range(spark, awkward_dir):
+    sql = f"FROM ({DEFINITIONS.sql('account_balance_range')}) WHERE on_date = '2018-01-10'"
+    assert_matches_sql(account_balance_day(spark, awkward_dir, date(2018, 1, 10)), awkward_dir, sql)
+
+
+def test_nothing_is_rolled_forward_from_a_missing_opening_or_through_missing_turnover(ledger):
+    marts = DailyMarts(ledger)
+    with pytest.raises(MartNotReady, match="opens on 2017-12-31"):
+        marts.backfill(Period.month(2017, 12))
+    with pytest.raises(MartNotReady, match="no snapshot of 2018-01-31"):
+        DailyMarts(ledger, opening_day=JANUARY.last).backfill(Period.month(2018, 2))
+    with pytest.raises(MartNotReady, match="balances of 2017-12-31 have not been computed"):
+        marts.fill_balances(JANUARY)
+    marts.open_balances(JANUARY.eve)
+    with pytest.raises(MartNotReady, match="turnover of 2018-01-01 has not been computed"):
+        marts.fill_balances(JANUARY)
+
+
+def test_each_single_step_marks_the_balances_that_build_on_it(ledger):
+    marts = DailyMarts(ledger)
+    marts.backfill(JANUARY)
+    marts.fill_turnover([date(2018, 1, 25)])
+    assert marts.days(DayState.STALE) == set(JANUARY.days()[24:])
+    marts.fill_balances(Period.day(date(2018, 1, 9)))
+    assert marts.days(DayState.STALE) == set(JANUARY.days()[9:])
+    marts.open_balances(JANUARY.eve)
+    assert marts.days(DayState.STALE) == set(JANUARY.days())
+    marts.resume(Period.day(JANUARY.last))
+    assert_example_marts(marts)
+
+
 def test_a_recomputed_day_without_postings_is_cleared(ledger, frame):
     marts = DailyMarts(ledger)
     marts.fill_turnover()

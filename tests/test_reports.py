@@ -10,11 +10,13 @@ from urllib.parse import urlparse
 import pytest
 
 from tallyhouse.controls.reports import all_differences, broken_sums, edited_cells
+from tallyhouse.defaults import INTERIM_REPORT_DATE, MONTH, MONTHLY_REPORT_DATES
+from tallyhouse.functions.accounts import PASSIVE
 from tallyhouse.marts.trial_balance import Versions
 from tallyhouse.periods import Period
 from tallyhouse.plans import month_end, reports
-from tallyhouse.plans.daily_marts import DailyMarts
-from tallyhouse.plans.queries import month_end_close
+from tallyhouse.plans.daily_marts import DailyMarts, MartNotReady
+from tallyhouse.plans.queries import f101_report, month_end_close
 from tallyhouse.plans.reports import ImportMode, export_report, import_edited_files, import_export, publish_reports
 from tallyhouse.schemas import ACCOUNTS, CHART, POSTINGS, RATES, REPORT, REPORT_COPY, SNAPSHOTS
 from tallyhouse.sources.deliveries import Deliveries
@@ -23,7 +25,7 @@ from tallyhouse.sources.jdbc import Database
 from tests import example
 from tests.building import failing, stop, write_file
 from tests.catalog import DEFINITIONS
-from tests.comparing import assert_rows, assert_same_table, duck
+from tests.comparing import assert_matches_sql, assert_rows, assert_same_table, duck
 
 REPORT_DATE = date(2018, 2, 1)
 STALE = ("2018-01-01", "2018-01-31", None, "77777", None, *[1] * 12)
@@ -64,6 +66,54 @@ def test_no_report_is_built_on_days_that_an_earlier_recomputation_made_stale(clo
     assert_rows(closed.read(REPORT), example.REPORT_ROWS + OTHER_PERIODS)
 
 
+def first_line(warehouse, month="2018-01-01"):
+    line = warehouse.read(REPORT).where(f"ledger_account = '10101' AND from_date = '{month}'")
+    return line.select("balance_in_total", "turn_deb_total", "turn_cre_total", "balance_out_total")
+
+
+def test_a_day_whose_turnover_was_recomputed_reaches_the_closing_balance(closed, frame):
+    closed.table(POSTINGS).append(frame(POSTINGS, [("2018-01-12", 99, 1, 1000, 1000)]))
+    DailyMarts(closed).fill_turnover([date(2018, 1, 12)])
+    with pytest.raises(MartNotReady, match="from 2018-01-12 to 2018-01-31 are stale"):
+        publish_reports(closed, [REPORT_DATE])
+    DailyMarts(closed).resume(MONTH)
+    publish_reports(closed, [REPORT_DATE])
+    assert_rows(first_line(closed), [(600, 1183, 120, 1663)])
+    with pytest.raises(MartNotReady, match="2018-02-01 have not been computed"):
+        publish_reports(closed, [date(2018, 3, 1)])
+
+
+@pytest.mark.parametrize(
+    ("spec", "column", "value", "expected"),
+    [
+        (RATES, "reduced_cource", 70, (800, 183, 120, 863)),
+        (SNAPSHOTS, "balance_out", 111, (611, 183, 120, 674)),
+        (ACCOUNTS, "data_actual_end_date", "2018-01-30", (600, 183, 120, 623)),
+        (ACCOUNTS, "char_type", PASSIVE, (100, 60, 120, 160)),
+    ],
+)
+def test_catching_up_restates_a_corrected_rate_snapshot_or_account(closed, frame, spec, column, value, expected):
+    first, *others = example.TABLES[spec]
+    corrected = tuple(value if name == column else old for name, old in zip(spec.columns, first))
+    closed.table(spec).overwrite(frame(spec, [corrected, *others]))
+    assert DailyMarts(closed).catch_up(MONTH)
+    publish_reports(closed, [REPORT_DATE])
+    assert expected in first_line(closed).collect()
+
+
+@pytest.mark.parametrize("day", [*MONTHLY_REPORT_DATES, INTERIM_REPORT_DATE])
+def test_a_report_on_its_own_equals_its_part_of_the_quarter(spark, awkward_dir, day):
+    sql = f"FROM ({DEFINITIONS.sql('f101_all_periods')}) WHERE to_date = DATE '{day}' - 1"
+    assert_matches_sql(f101_report(spark, awkward_dir, day), awkward_dir, sql)
+
+
+def test_a_first_close_of_february_opens_with_the_balances_computed_for_january(spark, warehouse, tmp_path):
+    inbox = example.write_feeds(tmp_path / "inbox")
+    write_file(inbox / "ft_balance_f-later.csv", ";".join(SNAPSHOTS.columns), "31.01.2018;1;1;999")
+    month_end.close_month(spark, inbox, warehouse.location, date(2018, 3, 1))
+    assert_rows(first_line(warehouse, "2018-02-01"), [(663, 0, 0, 663)])
+
+
 def test_counting_the_latest_version_only_halves_the_account_with_two(closed):
     publish_reports(closed, [REPORT_DATE], Versions.LATEST)
     line = closed.read(REPORT).where("ledger_account = '40404'")
@@ -94,6 +144,27 @@ def test_only_a_complete_export_replaces_the_earlier_one(spark, frame, tmp_path)
         write_export(failing(frame(REPORT, OTHER_PERIODS)), tmp_path)
     assert_rows(read_export(spark, tmp_path, REPORT), [STALE])
     assert bystander.exists()
+    assert {file.parent for file in tmp_path.rglob("*.csv")} == {tmp_path / "current"}
+    assert spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True, pathGlobFilter="*.csv").count() == 1
+
+
+def test_a_single_file_has_a_fixed_name_can_be_edited_in_place_and_is_set_aside_by_the_next(warehouse, frame, tmp_path):
+    warehouse.table(REPORT).overwrite(frame(REPORT, [STALE]))
+    export_report(warehouse, tmp_path / "out", one_file=True)
+    file = tmp_path / "out" / "current" / "export.csv"
+    file.write_text(file.read_text().replace("77777", "88888"))
+    import_export(warehouse, tmp_path / "out")
+    assert_rows(warehouse.read(REPORT_COPY).select("ledger_account"), [("88888",)])
+    export_report(warehouse, tmp_path / "out", one_file=True)
+    [earlier] = tmp_path.glob("out/_replaced-*/export.csv.replaced")
+    assert "77777" in file.read_text() and "88888" in earlier.read_text()
+
+
+def test_a_folder_that_is_no_export_is_not_replaced(frame, tmp_path):
+    own = write_file(tmp_path / "current" / "mine.csv", "somebody's own file")
+    with pytest.raises(FileExistsError):
+        write_export(frame(REPORT, [STALE]), tmp_path)
+    assert own.exists()
 
 
 @pytest.mark.parametrize(("mode", "copies"), [(ImportMode.APPEND, 2), (ImportMode.REPLACE_PERIODS, 1)])
@@ -128,6 +199,18 @@ def test_a_database_keeps_text_nulls_and_negative_keys(spark, frame):
     assert_rows(database.read(spark, CHART, split_by="section_number"), rows + rows[:1])
 
 
+def test_a_failed_write_leaves_a_database_table_as_it_was(spark, frame):
+    database, rows = Database.embedded(spark), example.TABLES[SNAPSHOTS]
+    database.write(frame(SNAPSHOTS, rows), SNAPSHOTS)
+    with pytest.raises(Exception, match="task lost"):
+        database.write(failing(frame(SNAPSHOTS, rows[:2])), SNAPSHOTS)
+    too_large = frame(SNAPSHOTS, rows[:2]).selectExpr("* EXCEPT (balance_out)", "decimal(10) * 1E15BD AS balance_out")
+    with pytest.raises(Exception, match="outside the range"):
+        database.write(too_large, SNAPSHOTS)
+    assert_rows(database.read(spark, SNAPSHOTS, split_by="account_rk"), rows)
+    assert spark.read.jdbc(database.url, "SYS.SYSTABLES").where("TABLETYPE = 'T'").count() == 1
+
+
 @pytest.mark.parametrize("stop_at", ["publish_reports", "Close"])
 def test_a_close_that_stopped_is_simply_run_again(spark, warehouse, tmp_path, monkeypatch, stop_at):
     inbox = example.write_feeds(tmp_path / "inbox")
