@@ -6,19 +6,23 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from enum import Enum
+from pathlib import Path
 
 from tallyhouse.controls.reports import all_differences
 from tallyhouse.controls.runs import run_health
+from tallyhouse.defaults import OPENING_DAY
 from tallyhouse.marts.rates import RateMatch
 from tallyhouse.marts.trial_balance import Versions
 from tallyhouse.periods import Period
-from tallyhouse.plans.daily_marts import DailyMarts
+from tallyhouse.plans.daily_marts import DailyMarts, MartNotReady
 from tallyhouse.plans.loads import LoadStep, failures, load_folder
 from tallyhouse.plans.month_end import close_month
 from tallyhouse.plans.reports import ImportMode, export_report, import_edited_files, publish_reports
 from tallyhouse.schemas import DETAIL_TABLES, MART_TABLES, REPORT, REPORT_COPY, REPORT_LINE
+from tallyhouse.scratch import materialize
 from tallyhouse.session import build_session
 from tallyhouse.sources.deliveries import Deliveries
+from tallyhouse.sources.feeds import FEEDS, Feed, RejectedDelivery
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.lines import LINE_ORDER
 from tallyhouse.sources.warehouse import Warehouse
@@ -38,20 +42,29 @@ Command = Callable[[Warehouse, Namespace], int | None]
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
-    return options.command(Warehouse(build_session(), options.warehouse), options) or DONE
+    try:
+        return options.command(Warehouse(build_session(), options.warehouse), options) or DONE
+    except (RejectedDelivery, MartNotReady) as refusal:
+        print(refusal)
+        return INPUT_REJECTED
 
 
 def _validate(warehouse: Warehouse, options: Namespace) -> int:
     """List the faults in a folder of delivered files, without loading it."""
-    faults = Deliveries.in_folder(warehouse.spark, options.folder).violations().orderBy(*LINE_ORDER).take(options.rows)
-    for fault in faults:
+    faults = materialize(Deliveries.in_folder(warehouse.spark, options.folder, _feeds(options)).violations())
+    count, shown = faults.count(), faults.orderBy(*LINE_ORDER).take(options.rows)
+    for fault in shown:
         print(f"{fault.file_id}:{fault.line_no}: {fault.rule} {fault.column_name} {fault.field_text or ''}".rstrip())
-    return INPUT_REJECTED if faults else DONE
+    print(f"{count} fault(s)" + (f", {len(shown)} of them shown; --save writes them all" if count > len(shown) else ""))
+    if options.save:
+        faults.orderBy(*LINE_ORDER).write.csv(options.save, header=True, escape='"')
+    return INPUT_REJECTED if count else DONE
 
 
 def _load(warehouse: Warehouse, options: Namespace) -> int:
     """Load a folder of delivered files into the detail tables."""
-    return _report_steps(load_folder(warehouse.spark, options.folder, warehouse.location))
+    steps = load_folder(warehouse.spark, options.folder, warehouse.location, _feeds(options), options.only_new)
+    return _report_steps(steps)
 
 
 def _open(warehouse: Warehouse, options: Namespace) -> None:
@@ -71,12 +84,12 @@ def _balances(warehouse: Warehouse, options: Namespace) -> None:
 
 def _backfill(warehouse: Warehouse, options: Namespace) -> None:
     """Recompute turnover and balances for a range of days."""
-    marts = DailyMarts(warehouse, options.rates)
+    marts = DailyMarts(warehouse, options.rates, opening_day=options.opening_day)
     (marts.resume if options.resume else marts.backfill)(_period(options))
 
 
 def _restate(warehouse: Warehouse, options: Namespace) -> None:
-    """After a reload of postings or rates, recompute only what changed in a range of days."""
+    """After a reload of any feed, recompute only what changed in a range of days."""
     stale = DailyMarts(warehouse, options.rates).catch_up(_period(options))
     print(f"restated from {stale.first}" if stale else "nothing changed")
 
@@ -108,7 +121,7 @@ def _diff(warehouse: Warehouse, options: Namespace) -> None:
 
 def _close(warehouse: Warehouse, options: Namespace) -> int:
     """Run the whole month-end close."""
-    close = close_month(warehouse.spark, options.folder, warehouse.location, options.report_date)
+    close = close_month(warehouse.spark, options.folder, warehouse.location, options.report_date, options.opening_day)
     print(close.export_folder)
     return _report_steps(close.load_steps)
 
@@ -134,7 +147,7 @@ def _push(warehouse: Warehouse, options: Namespace) -> None:
     spec = _TABLES[options.table]
     with warehouse.log.run(f"jdbc.{spec.name}") as run:
         rows = warehouse.read(spec)
-        Database(options.url).write(rows, spec, options.remote_name)
+        _database(options).write(rows, spec, options.remote_name)
         run.rows_loaded = rows.count()
 
 
@@ -143,7 +156,7 @@ def _pull(warehouse: Warehouse, options: Namespace) -> None:
     spec = _TABLES[options.table]
     split_by = next((field.name for field in spec.fields if field.type == "bigint"), None)
     with warehouse.log.run(spec.full_name) as run:
-        rows = Database(options.url).read(warehouse.spark, spec, options.remote_name, split_by)
+        rows = _database(options).read(warehouse.spark, spec, options.remote_name, split_by)
         warehouse.table(spec).overwrite(rows)
         run.rows_loaded = warehouse.read(spec).count()
 
@@ -155,6 +168,17 @@ def _report_steps(steps: Sequence[LoadStep]) -> int:
     return INPUT_REJECTED if failures(steps) else DONE
 
 
+def _feeds(options: Namespace) -> list[Feed]:
+    return [feed for feed in FEEDS if not options.feed or feed.name in options.feed]
+
+
+def _database(options: Namespace) -> Database:
+    login = {"user": options.user} if options.user else {}
+    if options.password_file:
+        login["password"] = options.password_file.read_text(encoding="utf-8").rstrip("\r\n")
+    return Database(options.url, login, options.connections)
+
+
 def _period(options: Namespace) -> Period:
     return Period(options.first, options.last or options.first)
 
@@ -172,8 +196,13 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(name)
         return subparser
 
-    add(_validate, "folder")
-    add(_load, "folder")
+    validate, load, close = (add(command, "folder") for command in (_validate, _load, _close))
+    for reading in (validate, load):
+        names = [feed.name for feed in FEEDS]
+        reading.add_argument("--feed", action="append", choices=names, help="only this feed; may be repeated")
+    validate.add_argument("--save", metavar="FOLDER", help="write all faults to a new folder, as CSV")
+    load.add_argument("--only-new", action="store_true", help="skip the deliveries that were loaded as they are")
+    close.add_argument("report_date", type=date.fromisoformat)
     opening, turnover, balances, backfill, restate = map(add, (_open, _turnover, _balances, _backfill, _restate))
     opening.add_argument("day", type=date.fromisoformat)
     for ranged in (turnover, balances, backfill, restate):
@@ -182,6 +211,9 @@ def _parser() -> ArgumentParser:
     for converting in (opening, turnover, backfill, restate):
         _add_choice(converting, "--rates", RateMatch.START_DATE)
     backfill.add_argument("--resume", action="store_true", help="skip the days that are complete")
+    for starting in (backfill, close):
+        purpose = f"the snapshot that an empty balance mart starts from; default: {OPENING_DAY}"
+        starting.add_argument("--opening-day", type=date.fromisoformat, default=OPENING_DAY, help=purpose)
     report = add(_report)
     report.add_argument("dates", type=date.fromisoformat, nargs="+")
     _add_choice(report, "--versions", Versions.ALL)
@@ -190,7 +222,6 @@ def _parser() -> ArgumentParser:
     importing.add_argument("files", nargs="+")
     _add_choice(importing, "--mode", ImportMode.APPEND)
     add(_diff)
-    add(_close, "folder").add_argument("report_date", type=date.fromisoformat)
     follow = add(_follow, "landing")
     follow.add_argument("job", choices=_STREAMS)
     follow.add_argument("--files-per-batch", type=int)
@@ -200,6 +231,9 @@ def _parser() -> ArgumentParser:
     for copying in (add(_push, "url"), add(_pull, "url")):
         copying.add_argument("table", choices=_TABLES)
         copying.add_argument("--remote-name", help="the table's name in the database, if it differs")
+        copying.add_argument("--user")
+        copying.add_argument("--password-file", type=Path, help="a file that holds the password")
+        copying.add_argument("--connections", type=int, default=Database.connections)
     return parser
 
 

@@ -42,7 +42,7 @@ def test_a_month_step_by_step(run, warehouse, tmp_path):
 
 def test_a_table_goes_to_a_database_and_comes_back(spark, run, ledger, frame):
     url = Database.embedded(spark).url
-    run("push", url, POSTINGS.name, "--remote-name", "ds.postings")
+    run("push", url, POSTINGS.name, "--remote-name", "ds.postings", "--user", "app", "--connections", "2")
     ledger.table(POSTINGS).overwrite(frame(POSTINGS, []))
     run("pull", url, POSTINGS.name, "--remote-name", "ds.postings")
     assert_rows(ledger.read(POSTINGS), example.TABLES[POSTINGS])
@@ -62,3 +62,17 @@ def test_rejected_input_shows_in_the_output_and_the_exit_status(run, tmp_path):
     write_file(inbox / "ft_balance_f.csv", "on_date;account_rk;currency_rk;balance_out", "x;1;;")
     assert "ft_balance_f.csv:2: bad_date on_date x" in run("validate", inbox, status=INPUT_REJECTED)
     assert "ds.ft_balance_f: error" in run("close", inbox, "2018-02-01", status=INPUT_REJECTED)
+
+
+def test_validation_counts_all_faults_and_can_save_them(spark, run, tmp_path):
+    # The faulty lines are made up for the test.
+    write_file(tmp_path / "inbox" / "ft_balance_f.csv", "on_date;account_rk;currency_rk;balance_out", *["x;1;;"] * 60)
+    output = run("validate", tmp_path / "inbox", "--feed", "ft_balance_f", "--save", tmp_path / "faults", status=1)
+    assert "60 fault(s), 50 of them shown" in output
+    assert spark.read.csv(str(tmp_path / "faults"), header=True).count() == 60
+
+
+def test_a_close_stops_at_an_empty_inbox_and_a_report_at_missing_balances(run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    assert "has no file" in run("close", tmp_path / "inbox", "2018-02-01", status=INPUT_REJECTED)
+    assert "have not been computed" in run("report", "2018-02-01", status=INPUT_REJECTED)
