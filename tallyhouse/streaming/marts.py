@@ -1,12 +1,14 @@
 """Turnover, balances and ledger totals, kept current from a stream of postings.
 
 Accounts, rates and snapshots are taken from the warehouse and are assumed not to change meanwhile.
+A batch prices and writes only the keys that it touches. A partition is rewritten once it has come to lie in
+``MOST_PIECES`` folders.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import cached_property
 from typing import ClassVar
@@ -18,15 +20,17 @@ from tallyhouse.functions.money import roubles, signed
 from tallyhouse.marts.accounts import SIDES, with_ledger_account
 from tallyhouse.marts.balances import booking_spans, opening_balances
 from tallyhouse.marts.rates import with_rate
-from tallyhouse.marts.turnover import daily_sums, in_roubles
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.marts.turnover import daily_sums
+from tallyhouse.operators.lookup import lookup, measured
 from tallyhouse.operators.versions import in_force_spans, join_in_force
 from tallyhouse.periods import Period
+from tallyhouse.plans.daily_marts import HOLDS_ALL_DAYS, DailyMarts
 from tallyhouse.schemas import (
     ACCOUNT_HISTORY,
     ACCOUNTS,
     AMOUNT,
     BALANCES,
+    RATE,
     RATES,
     SNAPSHOTS,
     TOTAL,
@@ -34,10 +38,13 @@ from tallyhouse.schemas import (
     Field,
     TableSpec,
 )
-from tallyhouse.scratch import materialize, release
+from tallyhouse.scratch import materialize, workspace
+from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import StreamJob
 
+MOST_PIECES = 8
+
 CURRENT_BALANCES = TableSpec("dm", "dm_current_balance_f", BALANCES.fields[1:], key=("account_rk",))
 
 LEDGER_TURNOVER = TableSpec(
@@ -70,46 +77,64 @@ _CONVERTED_SUMS = TableSpec(
 )
 
 
-class TurnoverStream(StreamJob):
-    """Adds postings to the turnover mart. A batch rewrites only the business days that it touches."""
+class _PricingStream(StreamJob):
+    """Base of the jobs that fold a batch's daily sums, with their accounts and rates, into one ``target`` table."""
 
-    name = "account_turnover"
+    target: ClassVar[TableSpec]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        mart = self.warehouse.table(TURNOVER)
-        if not self._lacks(mart, batch_id):
+        table = self.warehouse.table(self.target)
+        if not self._lacks(table, batch_id):
             return
-        days = [row.oper_date for row in batch.select("oper_date").distinct().collect()]
-        sums = _add(mart.read(days), daily_sums(batch), TURNOVER.key, _AMOUNTS)
-        rows = in_roubles(sums, self.warehouse.read(ACCOUNTS), self.warehouse.read(RATES))
-        mart.overwrite_partitions(rows, days, self._note(batch_id))
+        dated = join_in_force(daily_sums(batch), self._stored_spans, "account_rk", "on_date", skewed=False)
+        with workspace(self.warehouse.spark):
+            self._fold(materialize(with_rate(dated, self.warehouse.read(RATES))), table, batch_id)
+            _compact(table)
+
+    @cached_property
+    def _stored_spans(self) -> DataFrame:
+        return materialize(self._spans())
 
+    @abstractmethod
+    def _spans(self) -> DataFrame:
+        """The account spans in which turnover is looked up. One of their attributes is ``currency_rk``."""
 
-class _RoubleTotals(StreamJob):
-    """Base of the jobs that add each batch's change in rouble turnover to a table of ``totals``.
+    @abstractmethod
+    def _fold(self, sums: DataFrame, table: Table, batch_id: int) -> None:
+        """Amend the target by a batch's sums, which have the attributes of their spans and their ``rate``."""
+
+
+class TurnoverStream(_PricingStream):
+    """Adds postings to the turnover mart, and marks the stored balances that build on their days as stale."""
+
+    name = "account_turnover"
+    target = TURNOVER
+
+    def _spans(self) -> DataFrame:
+        return in_force_spans(self.warehouse.read(ACCOUNTS), ACCOUNT_HISTORY, ["currency_rk"])
+
+    def _fold(self, sums: DataFrame, table: Table, batch_id: int) -> None:
+        days = [row.on_date for row in sums.select("on_date").distinct().collect()]
+        # A key has one row in the batch and none stored with a rate, so the sum of its rates is its rate.
+        added = _add(table.read(days), sums, TURNOVER.key, [*_AMOUNTS, "rate"])
+        priced = added.withColumn("rate", F.col("rate").cast(RATE))
+        DailyMarts(self.warehouse).mark_stale(days)
+        rows = priced.withColumns({f"{name}_rub": roubles(name) for name in _AMOUNTS})
+        table.amend(rows, self._note(batch_id) | HOLDS_ALL_DAYS)
+
+
+class _RoubleTotals(_PricingStream):
+    """Base of the jobs that add each batch's change in rouble turnover to a table of totals.
 
     A day's sum is converted and rounded once, so the change is not simply the batch times the rate. It
     is the rounded value of the day's sum with the batch less that without it. The earlier sums are kept
     for this, but only those with a rate other than 1, since no others are ever rounded.
     """
 
-    totals: ClassVar[TableSpec]
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        table = self.warehouse.table(self.totals)
-        if not self._lacks(table, batch_id):
-            return
-        dated = join_in_force(daily_sums(batch), self._spans, "account_rk", "on_date", skewed=False)
-        sums = materialize(with_rate(dated, self.warehouse.read(RATES)))
-        changes = self._changes(self._with_rouble_changes(sums, batch_id))
-        values = [name for name in self.totals.columns if name not in self.totals.key]
-        table.overwrite(_add(table.read(), changes, self.totals.key, values), self._note(batch_id))
-        release(sums)
-
-    @property
-    @abstractmethod
-    def _spans(self) -> DataFrame:
-        """The account spans in which turnover is looked up. One of their attributes is ``currency_rk``."""
+    def _fold(self, sums: DataFrame, table: Table, batch_id: int) -> None:
+        changes = materialize(self._changes(self._with_rouble_changes(sums, batch_id)))
+        values = [name for name in self.target.columns if name not in self.target.key]
+        table.amend(_add(table.read(), changes, self.target.key, values), self._note(batch_id))
 
     @abstractmethod
     def _changes(self, turnover: DataFrame) -> DataFrame:
@@ -126,6 +151,9 @@ class _RoubleTotals(StreamJob):
             .agg(*(F.sum(name).alias(f"earlier_{name}") for name in _AMOUNTS))
         )
         if self._lacks(kept, batch_id):
+            # All stored batches are finished and will not be delivered again, so they need not be told apart.
+            merged = (*(F.sum(name).alias(name) for name in _AMOUNTS), F.max("batch_id").alias("batch_id"))
+            _compact(kept, lambda rows: rows.groupBy("month", *TURNOVER.key).agg(*merged))
             stamped = converted.selectExpr("*", f"{batch_id} AS batch_id", "trunc(on_date, 'month') AS month")
             kept.append(stamped, self._note(batch_id))
         before = {name: f"coalesce(earlier_{name}, 0)" for name in _AMOUNTS}
@@ -142,7 +170,7 @@ class BalanceStream(_RoubleTotals):
     """
 
     name = "account_balances"
-    totals = CURRENT_BALANCES
+    target = CURRENT_BALANCES
 
     def __init__(self, warehouse: Warehouse, period: Period) -> None:
         super().__init__(warehouse)
@@ -155,7 +183,7 @@ class BalanceStream(_RoubleTotals):
             return
         opening = opening_balances(read(SNAPSHOTS), read(ACCOUNTS), read(RATES), self.period.eve)
         balances.overwrite(
-            self._spans.groupBy("account_rk")
+            self._stored_spans.groupBy("account_rk")
             .agg(F.expr("min(valid_from) - 1 AS on_date"))
             .join(opening, list(BALANCES.key), "left")
             .fillna(0, ["balance_out", "balance_out_rub"])
@@ -165,7 +193,6 @@ class BalanceStream(_RoubleTotals):
         self.open()
         super().process(batch.where(self.period.contains("oper_date")), batch_id)
 
-    @cached_property
     def _spans(self) -> DataFrame:
         """The spans that lead without a gap to the period's last day. Turnover outside them is lost by then."""
         stretch_end = "max(valid_to) OVER (PARTITION BY account_rk, stretch) AS stretch_end"
@@ -184,9 +211,8 @@ class LedgerTurnoverStream(_RoubleTotals):
     """Keeps each month's rouble turnover per ledger account and type current, as a preview of the trial balance."""
 
     name = "ledger_turnover"
-    totals = LEDGER_TURNOVER
+    target = LEDGER_TURNOVER
 
-    @cached_property
     def _spans(self) -> DataFrame:
         accounts = with_ledger_account(self.warehouse.read(ACCOUNTS))
         return in_force_spans(accounts, ACCOUNT_HISTORY, ["currency_rk", "ledger_account", "char_type"])
@@ -203,5 +229,16 @@ class LedgerTurnoverStream(_RoubleTotals):
 
 
 def _add(stored: DataFrame, changes: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    both = stored.select(*key, *values).union(changes.select(*key, *values))
+    """The new totals of the keys in ``changes``. Null is a key like any other."""
+    label = F.struct(*key).alias("_key")
+    sent = measured(changes.select(label).distinct())
+    touched = lookup(stored.select("*", label), sent, ["_key"], how="left_semi", skewed=False)
+    both = changes.select(*key, *values).unionByName(touched, allowMissingColumns=True)
     return both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in values))
+
+
+def _compact(table: Table, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    scattered = [value for value, pieces in table.pieces.items() if pieces >= MOST_PIECES]
+    if scattered:
+        partitions = scattered if table.spec.partition else None
+        table.publish(table.draft(merge(table.read(partitions)), partitions))

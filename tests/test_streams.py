@@ -113,6 +113,18 @@ def test_a_days_sum_is_rounded_once_across_batches(ledger, frame, name, column):
     assert_rows(ledger.read(result).selectExpr(f"double(sum({column}) % 1) AS fraction"), [(2e-8,)])
 
 
+@pytest.mark.parametrize("name", ["turnover", "balances"])
+def test_compaction_bounds_the_folders_of_a_partition_and_changes_no_total(ledger, frame, monkeypatch, name):
+    make_job, result, expected = JOBS[name]
+    monkeypatch.setattr(marts, "MOST_PIECES", 2)
+    job = make_job(ledger)
+    halves = [(day, credit, debet, paid / 2, owed / 2, ARRIVED) for day, credit, debet, paid, owed, _ in STAMPED]
+    for batch_id, batch in enumerate([halves, halves[:1], halves[1:]]):
+        job.process(frame(STAMPED_POSTINGS, batch), batch_id)
+    assert_rows(ledger.read(result), expected)
+    assert set(ledger.table(result).pieces.values()) == {1}
+
+
 def test_alerts_follow_the_event_clock_and_are_corrected_by_late_events(warehouse, landing):
     def alerts_after(*events):
         rows = [(run, None, kind, datetime(2018, 1, 1) + timedelta(minutes=minute)) for run, kind, minute in events]
