@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.marts.accounts import SIDES, coverage, with_leg_accounts
+from tallyhouse.marts.accounts import SIDES, coverage, profile_postings, with_leg_accounts
 from tallyhouse.marts.turnover import legs
 from tallyhouse.operators.lookup import lookup, measured
 from tallyhouse.scratch import materialize
@@ -49,10 +49,11 @@ def score_postings(stamped_postings: DataFrame, accounts: DataFrame) -> DataFram
     rarities = lookup(pairs, payers, ["debet_account_rk"]).selectExpr(
         *_PAIR, "greatest(ln(usual_pair_postings / pair_postings), 0) AS counterparty_score"
     )
-    profiles = coverage(accounts, habits).join(habits.selectExpr("account_rk", "struct(*) AS habit"), "account_rk")
+    histories = coverage(accounts, habits).join(habits.selectExpr("account_rk", "struct(*) AS habit"), "account_rk")
 
-    paired = lookup(stamped_postings, materialize(rarities), _PAIR)
-    enriched = with_leg_accounts(paired, materialize(profiles), ["has_version", "habit"], keys_from=stamped_postings)
+    profile = profile_postings(stamped_postings)
+    paired = lookup(stamped_postings, materialize(rarities), _PAIR, keys_from=profile.sample)
+    enriched = with_leg_accounts(paired, materialize(histories), ["has_version", "habit"], profile=profile)
     irregular = "NOT (credit_has_version AND debet_has_version) OR credit_account_rk = debet_account_rk"
     return enriched.selectExpr(
         *stamped_postings.columns,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # An amount below this has at most 15 digits, and so comes back unchanged from a double.
 _EXACT_AS_DOUBLE = 10_000_000
+# The sketches of all splits are merged into so many, side by side, before one task merges those.
+_SKETCH_MERGES = 256
 
 
 def active_accounts(postings: DataFrame, sketch_bits: int = 14) -> DataFrame:
@@ -53,7 +57,7 @@ def amount_quantiles(postings: DataFrame, accounts: DataFrame, rank_error: float
     # The sketch holds doubles, so the lost digits of a large estimate are looked up among the large amounts.
     large = amounts.where(f"debet_amount >= {_EXACT_AS_DOUBLE} OR debet_amount <= -{_EXACT_AS_DOUBLE}")
     restored = (
-        lookup(large, estimates, ["bucket"], how="inner")
+        lookup(materialize(large.distinct()), estimates, ["bucket"], how="inner")
         .groupBy("bucket")
         .agg(
             *(
@@ -72,15 +76,18 @@ def amount_quantiles(postings: DataFrame, accounts: DataFrame, rank_error: float
 def heavy_accounts(postings: DataFrame, share: float = 0.001) -> DataFrame:
     """The accounts with more than ``share`` of all posting legs.
 
-    A frequent-items sketch names at most ``1 / share`` candidates and misses no such account. A second
-    scan counts only those, so the long tail of accounts is never shuffled.
+    A frequent-items sketch, whose error is under a third of that share, names at most ``2 / share`` candidates
+    and misses no such account. A second scan counts only those, so the long tail of accounts is never shuffled.
     """
-    named = legs(postings).select("account_rk")
-    # One sketch per core instead of one per split keeps their final merge short.
-    sketched = named.coalesce(postings.sparkSession.sparkContext.defaultParallelism).freqItems(["account_rk"], share)
-    candidates = ", ".join(["NULL", *(f"{account}L" for account in sketched.first()[0])])
-    counts = named.groupBy(F.expr(f"IF(account_rk IN ({candidates}), account_rk, NULL) AS account_rk")).agg(
-        F.count("*").alias("estimated_legs")
+    named, tracked, most = legs(postings).select("account_rk"), ceil(10 / share), ceil(2 / share)
+    candidates, total = (
+        named.withColumn("merge", F.spark_partition_id() % _SKETCH_MERGES)
+        .groupBy("merge")
+        .agg(F.expr(f"approx_top_k_accumulate(account_rk, {tracked}) AS sketch"), F.count("*").alias("legs"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("legs").alias("legs"))
+        .selectExpr(f"IF(legs > 0, approx_top_k_estimate(sketch, {most}).item, array())", "coalesce(legs, 0)")
+        .first()
     )
-    counts = counts.withColumn("total_legs", postings.agg(F.count("*") * 2).scalar())
-    return counts.where(f"account_rk IS NOT NULL AND estimated_legs > {share} * total_legs")
+    counts = named.where(f"account_rk IN ({', '.join(['NULL', *(f'{account}L' for account in candidates)])})")
+    counts = counts.groupBy("account_rk").agg(F.count("*").alias("estimated_legs"))
+    return counts.selectExpr("*", f"{total}L AS total_legs").where(f"estimated_legs > {share} * total_legs")

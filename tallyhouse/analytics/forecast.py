@@ -36,10 +36,12 @@ def forecast_activity(postings: DataFrame, accounts: DataFrame, training: Period
     horizon = Period(training.last + ONE_DAY, training.last + timedelta(days=horizon_days))
     ledgers = latest_versions(with_ledger_account(accounts), ACCOUNT_HISTORY, ["ledger_account"])
     dated = postings.where(Period.spanning([training, horizon]).contains("oper_date"))
+    # After this the busiest account has one row a day, and the join no hot key.
+    account_days = legs(dated).groupBy("account_rk", "oper_date").count()
     counts = materialize(
-        lookup(legs(dated), ledgers, ["account_rk"], how="inner")
+        lookup(account_days, ledgers, ["account_rk"], how="inner", skewed=False)
         .groupBy("ledger_account", "oper_date")
-        .agg(F.count("*").alias("legs"))
+        .agg(F.sum("count").alias("legs"))
     )
 
     totals = dict(counts.where(training.contains("oper_date")).groupBy("oper_date").sum("legs").collect())

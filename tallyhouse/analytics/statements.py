@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import signed
+from tallyhouse.marts.accounts import profile_postings
 from tallyhouse.marts.balances import booking_spans
 from tallyhouse.marts.turnover import legs
+from tallyhouse.operators.lookup import KeySample
 from tallyhouse.operators.running import Running, cut_into_blocks, running_totals
 from tallyhouse.operators.versions import join_in_force
 from tallyhouse.periods import Period
@@ -30,8 +32,11 @@ def statements(stamped_postings: DataFrame, previous: DataFrame, accounts: DataF
         .join(opening, "account_rk", "left")
         .selectExpr("* EXCEPT (balance_out)", f"IF({opens_period}, coalesce(balance_out, 0), 0) AS brought")
     )
-    lines = legs(stamped_postings.where(period.contains("oper_date")), "arrived_at")
-    booked = join_in_force(cut_into_blocks(lines, _ORDER), spans, "account_rk", "oper_date", keys_from=lines)
+    postings = stamped_postings.where(period.contains("oper_date"))
+    profile = profile_postings(postings)
+    named = KeySample(profile.sample.rows.selectExpr("stack(2, credit_account_rk, debet_account_rk) AS account_rk"))
+    lines = cut_into_blocks(legs(postings, "arrived_at"), _ORDER, row_count=2 * profile.rows)
+    booked = join_in_force(lines, spans, "account_rk", "oper_date", keys_from=named)
     booked = booked.withColumn("change", signed("IF(side = 'debet', amount, -amount)"))
     line_no = Running("line_no", "1L", ["account_rk"])
     moved = Running("moved", "change", ["account_rk", "stretch"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.marts.accounts import profile_postings
 from tallyhouse.marts.turnover import valued_postings
 from tallyhouse.operators.running import Running, block_totals, cut_into_blocks, sum_within_block
 from tallyhouse.schemas import POSTINGS
@@ -23,13 +24,14 @@ def monetary_unit_sample(postings: DataFrame, accounts: DataFrame, rates: DataFr
     times. Only the blocks of postings in which a draw falls are shuffled and sorted, with copies
     added up first.
     """
-    blocks = cut_into_blocks(postings, _ORDER, _BLOCK_ROWS, split_copies=False)
+    profile = profile_postings(postings)
+    blocks = cut_into_blocks(postings, _ORDER, _BLOCK_ROWS, split_copies=False, row_count=profile.rows)
     blocks = blocks.withColumn("from_date", F.trunc("oper_date", "month"))
     reached = Running("reached", "units", ["from_date"])
 
     def weighed(rows: DataFrame) -> DataFrame:
         # Whole units of the last decimal place keep the comparisons exact.
-        valued = valued_postings(rows, accounts, rates, keys_from=postings)
+        valued = valued_postings(rows, accounts, rates, profile=profile)
         return valued.selectExpr("*", "CAST(amount_rub * 100000000 AS decimal(29,0)) AS units").where("amount_rub > 0")
 
     def draws_within(units: str) -> str:

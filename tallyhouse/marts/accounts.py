@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounts import ledger_account
+from tallyhouse.operators.profile import Profile
 from tallyhouse.operators.versions import END_OF_TIME, in_force_spans, join_in_force, number_stretches, valid_during
 from tallyhouse.periods import Period
 from tallyhouse.schemas import ACCOUNT_HISTORY, ACCOUNTS
@@ -35,23 +36,28 @@ def with_account(
     return join_in_force(account_days, spans, "account_rk", "on_date", skewed=False)
 
 
+def profile_postings(postings: DataFrame) -> Profile:
+    return Profile.of(postings, "oper_date", [f"{side}_account_rk" for side in SIDES])
+
+
 def with_leg_accounts(
     postings: DataFrame,
     accounts: DataFrame,
     attributes: Sequence[str],
     sides: Sequence[str] = SIDES,
-    keys_from: DataFrame | None = None,
+    profile: Profile | None = None,
+    skewed: bool = True,
 ) -> DataFrame:
     """Add ``<side>_<attribute>`` from the version of each side's account that is in force on ``oper_date``.
 
     A posting is compared with each span of its account, so the history is first cut to the days that
-    have postings. ``keys_from`` names a cheaper frame with the same days and accounts to find them in.
+    have postings. A caller that has the postings' ``profile`` saves a scan by passing it.
     """
-    keys_from = postings if keys_from is None else keys_from
-    spans = in_force_spans(accounts, ACCOUNT_HISTORY, attributes, Period.of_rows(keys_from, "oper_date"))
+    profile = profile or profile_postings(postings)
+    spans = in_force_spans(accounts, ACCOUNT_HISTORY, attributes, profile.period)
     for side in sides:
-        account = f"{side}_account_rk"
-        postings = join_in_force(postings, spans, account, "oper_date", prefix=f"{side}_", keys_from=keys_from)
+        options = {"prefix": f"{side}_", "skewed": skewed, "keys_from": profile.sample}
+        postings = join_in_force(postings, spans, f"{side}_account_rk", "oper_date", **options)
     return postings
 
 

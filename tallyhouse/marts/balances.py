@@ -116,11 +116,18 @@ def on_days(steps: DataFrame, days: Iterable[date]) -> DataFrame:
     )
 
 
-def daily_row_counts(turnover: DataFrame, balances: DataFrame) -> DataFrame:
-    """The rows per day in both marts, in date order. It shows at a glance whether a backfill is complete."""
-    days = turnover.selectExpr("on_date", "true AS moved").union(balances.selectExpr("on_date", "false"))
+def daily_row_counts(turnover: DataFrame, opening: DataFrame, spans: DataFrame) -> DataFrame:
+    """The rows per day in both marts, in date order, to check a backfill against.
+
+    Besides the ``opening`` rows, each day of a booking span has one balance. Equal spans are counted together.
+    """
+    moved = turnover.selectExpr("on_date", "1L AS turnover_rows", "0L AS balance_rows")
+    alike = spans.groupBy("valid_from", "valid_to").count()
+    offsets = alike.selectExpr("*", "explode(sequence(0, datediff(valid_to, valid_from))) AS offset")
     return (
-        days.groupBy("on_date")
-        .agg(F.expr("count_if(moved) AS turnover_rows"), F.expr("count_if(NOT moved) AS balance_rows"))
+        moved.union(opening.selectExpr("on_date", "0", "1"))
+        .union(offsets.selectExpr("valid_from + offset", "0", "count"))
+        .groupBy("on_date")
+        .agg(F.sum("turnover_rows").alias("turnover_rows"), F.sum("balance_rows").alias("balance_rows"))
         .orderBy("on_date")
     )

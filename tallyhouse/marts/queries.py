@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import MID_MONTH, MONTH, OPENING_DAY, QUARTER, REPORT_DATE
 from tallyhouse.marts.accounts import repair_history, versions_in_period, with_leg_accounts
-from tallyhouse.marts.balances import daily_row_counts, every_day, valued_snapshot
+from tallyhouse.marts.balances import booking_spans, daily_row_counts, valued_snapshot
 from tallyhouse.marts.books import Books
 from tallyhouse.marts.rates import RateMatch
 from tallyhouse.marts.trial_balance import Versions, classified_versions, drilldown, hierarchy_rollup, with_chart
@@ -71,7 +71,8 @@ def opening_balances_own_currency(spark: SparkSession, data_dir: str, day: date
 def mart_daily_counts(spark: SparkSession, data_dir: str, last_day: date = QUARTER.last) -> DataFrame:
     """The rows per day in the turnover mart and, up to ``last_day``, in the balance mart."""
     books = Books.of_extract(spark, data_dir)
-    return daily_row_counts(books.turnover(), books.opening.union(every_day(books.steps(last_day))))
+    spans = booking_spans(books.accounts, books.through(last_day))
+    return daily_row_counts(daily_sums(books.postings), books.own_currency_balances(books.opening_day), spans)
 
 
 def f101_latest_version(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:

@@ -9,7 +9,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import KeySample, lookup
 from tallyhouse.operators.versions import in_force_spans, join_in_force
 from tallyhouse.schemas import RATE, RATE_HISTORY
 
@@ -27,13 +27,15 @@ def with_rate(
     match: RateMatch = RateMatch.START_DATE,
     currency: str = "currency_rk",
     day: str = "on_date",
+    keys_from: KeySample | None = None,
 ) -> DataFrame:
     """Add the ``rate`` of each row's currency and day. Where ``rate_found`` is false, it is 1."""
     if match is RateMatch.INTERVAL:
-        quoted = join_in_force(rows, in_force_spans(rates, RATE_HISTORY, ["reduced_cource"]), currency, day)
+        spans = in_force_spans(rates, RATE_HISTORY, ["reduced_cource"])
+        quoted = join_in_force(rows, spans, currency, day, keys_from=keys_from)
     else:
         quotes = rates.selectExpr(f"currency_rk AS {currency}", f"data_actual_date AS {day}", "reduced_cource")
-        quoted = lookup(rows, quotes, [currency, day])
+        quoted = lookup(rows, quotes, [currency, day], keys_from=keys_from)
     return quoted.selectExpr(
         "* EXCEPT (reduced_cource)",
         f"coalesce(reduced_cource, CAST(1 AS {RATE})) AS rate",

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import roubles, total
-from tallyhouse.marts.accounts import with_account, with_leg_accounts
+from tallyhouse.marts.accounts import profile_postings, with_account, with_leg_accounts
 from tallyhouse.marts.rates import RateMatch, with_rate
+from tallyhouse.operators.lookup import KeySample
+from tallyhouse.operators.profile import Profile
 from tallyhouse.periods import Period
 from tallyhouse.schemas import AMOUNT, TOTAL, TURNOVER
 
@@ -92,9 +94,12 @@ def valued_postings(
     rates: DataFrame,
     attributes: Sequence[str] = (),
     sides: Sequence[str] = ("debet",),
-    keys_from: DataFrame | None = None,
+    profile: Profile | None = None,
 ) -> DataFrame:
     """Add ``amount_rub``, the debit leg at the turnover mart's rate, and account ``attributes`` of the ``sides``."""
-    enriched = with_leg_accounts(postings, accounts, ["currency_rk", *attributes], sides, keys_from)
-    priced = with_rate(enriched, rates, currency="debet_currency_rk", day="oper_date")
+    profile = profile or profile_postings(postings)
+    wanted = (accounts, ["currency_rk", *attributes], sides, profile)
+    sample = KeySample(with_leg_accounts(profile.sample.rows, *wanted, skewed=False))
+    enriched = with_leg_accounts(postings, *wanted)
+    priced = with_rate(enriched, rates, currency="debet_currency_rk", day="oper_date", keys_from=sample)
     return priced.withColumn("amount_rub", roubles("debet_amount", result=TOTAL))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import KeySample, fits_broadcast, lookup, measured, prepare_lookup
-from tallyhouse.scratch import materialize, release, supersede, workspace
+from tallyhouse.scratch import materialize, supersede, workspace
 
 _RANK_ITERATIONS_PER_PLAN = 5
 _MOST_STEPS_PER_PLAN = 16
@@ -62,14 +62,15 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
     with workspace(edges.sparkSession) as keep:
         moves = materialize(_with_stays(edges.where("src <> dst AND day IS NOT NULL")))
         first_day = moves.agg(F.min("day")).scalar().alias("first_day")
-        arrivals = [materialize(sources.select("node", first_day, F.expr("0 AS min_steps"), F.expr("true AS improved")))]
+        starts = sources.select("node", first_day).selectExpr("*", "0 AS min_steps", "true AS improved")
+        arrivals = [materialize(starts)]
         taken = 0
         while not (reached := arrivals[-1].where("improved")).isEmpty():
             # An edge is of no more use once its end has been reached by its day.
             settled = arrivals[-1].selectExpr("node AS dst", "first_day")
             useful = lookup(moves.where("day IS NOT NULL"), settled, ["dst"], "first_day <= day", how="left_anti")
             moves = supersede(moves, _with_stays(useful))
-            follow, steps = _follower(moves), min(taken + 2, _MOST_STEPS_PER_PLAN)
+            follow, steps = _follower(moves), min(3 * taken + 2, _MOST_STEPS_PER_PLAN)
             for step in range(taken + 1, taken + steps + 1):
                 reached = follow(reached.withColumnRenamed("node", "src")).groupBy(F.col("dst").alias("node"))
                 reached = reached.agg(

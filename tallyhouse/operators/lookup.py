@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import materialize, release
+from tallyhouse.scratch import materialize
 from tallyhouse.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 
 # So many hot keys, at 12 bytes each, are broadcast with their salt widths. More are joined by a shuffle.
-_BROADCAST_HOT_KEYS = 1_000_000
+_BROADCAST_HOT_KEYS = 100_000
 # How often a key of HOT_KEY_ROWS rows is expected to appear in the sample that looks for hot keys.
 _HOT_KEY_HITS = 50
 
@@ -94,11 +94,11 @@ def salt_widths(sample: KeySample, key_hash: Column) -> DataFrame | None:
     hits = HOT_KEY_ROWS.value(spark) * KeySample.fraction(spark)
     counts = sample.rows.groupBy(key_hash.alias("_key_hash")).count()
     ways = F.ceil(2 * F.col("count") / hits).cast("int").alias("_ways")
-    widths = materialize(counts.where(F.col("count") >= hits).select("_key_hash", ways))
-    if hot_keys := widths.count():
-        return F.broadcast(widths) if hot_keys <= _BROADCAST_HOT_KEYS else widths
-    release(widths)
-    return None
+    widths = counts.where(F.col("count") >= hits).select("_key_hash", ways)
+    fetched = widths.limit(_BROADCAST_HOT_KEYS + 1).toArrow()
+    if len(fetched) > _BROADCAST_HOT_KEYS:
+        return materialize(widths)
+    return F.broadcast(spark.createDataFrame(fetched)) if len(fetched) else None
 
 
 def estimated_bytes(frame: DataFrame) -> int:

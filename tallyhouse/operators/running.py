@@ -30,22 +30,28 @@ class Running:
 
 
 def cut_into_blocks(
-    rows: DataFrame, order: Sequence[str], block_rows: int = 20_000, split_copies: bool = True
+    rows: DataFrame,
+    order: Sequence[str],
+    block_rows: int = 20_000,
+    split_copies: bool = True,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add a ``block`` number that never decreases along ``order``, which is ascending with nulls first.
 
     The number follows from the row's values alone, so it is the same whenever the row is read again.
     A block has about ``block_rows`` rows, or more where that would give over ``MOST_BLOCKS`` blocks. A caller
-    that adds equal rows up before it sorts them can turn ``split_copies`` off.
+    that adds equal rows up before it sorts them can turn ``split_copies`` off, and one that knows the
+    ``row_count`` saves a scan.
     """
-    cuts = _sample_cuts(rows, order, block_rows)
+    row_count = rows.count() if row_count is None else row_count
+    cuts = _sample_cuts(rows, order, 1 / max(block_rows, row_count / MOST_BLOCKS))
     thrice = "size(filter(cuts, (cut, at) -> cut = get(cuts, at + 2))) > 0"
     count, crowded = cuts.selectExpr("size(cuts)", thrice).first()
     if crowded and split_copies:
         # The same values keep being drawn: a run of equal rows fills several blocks. Only a stored
         # serial number can tell them apart in a way that survives a rerun of a task.
         numbered = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
-        return cut_into_blocks(numbered, [*order, "_serial"], block_rows).drop("_serial")
+        return cut_into_blocks(numbered, [*order, "_serial"], block_rows, row_count=row_count).drop("_serial")
 
     # Bisection by hand keeps the search inside generated code, at one comparison per bit.
     placed = rows.select("*", F.struct(*order).alias("_position"), F.lit(0).alias("block"))
@@ -101,8 +107,7 @@ def sum_within_block(total: Running, order: Sequence[str]) -> str:
     )
 
 
-def _sample_cuts(rows: DataFrame, order: Sequence[str], block_rows: int) -> DataFrame:
+def _sample_cuts(rows: DataFrame, order: Sequence[str], fraction: float) -> DataFrame:
     """One stored row with the sorted array of cuts."""
-    fraction = 1 / max(block_rows, rows.count() / MOST_BLOCKS)
     drawn = rows.select(F.struct(*order).alias("cut")).sample(fraction, seed=0)
     return materialize(drawn.agg(F.sort_array(F.collect_list("cut")).alias("cuts")))

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import KeySample, lookup
 from tallyhouse.periods import Period
 from tallyhouse.schemas import History
 
@@ -111,7 +111,7 @@ def join_in_force(
     *,
     prefix: str = "",
     skewed: bool = True,
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Add the attributes that ``spans`` give each fact's ``record`` on its ``day``, or nulls.
 
