@@ -24,6 +24,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample extracts")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
