@@ -57,12 +57,28 @@ def mix_sources(documents: DataFrame, mixture: Mixture = Mixture(), tokens: Colu
     Sources of equal size get equal weights. An empty input gives an empty result. A budget that no mix can meet
     within ``most_epochs`` raises a ``ValueError``.
     """
-    return _drawn(documents, packed(documents, ADDED_COLUMNS), mixture, tokens).select("row.*", *ADDED_COLUMNS)
+    with workspace(documents.sparkSession) as keep:
+        draws = keep(_plan(documents, mixture, tokens).select("origin", "key", *ADDED_COLUMNS))
+    rows = documents.select(*_unit(), packed(documents, ADDED_COLUMNS))
+    return lookup(rows, draws, ["origin", "key"], how="inner").select("row.*", *ADDED_COLUMNS)
 
 
 def redraw_documents(documents: DataFrame, mixture: Mixture = Mixture(), tokens: Column | None = None) -> DataFrame:
-    """The rows of :func:`mix_sources` with just the columns that they came with."""
-    return _drawn(documents, packed(documents), mixture, tokens).select("row.*")
+    """The rows of :func:`mix_sources` with just the columns that they came with.
+
+    No text is shuffled. A document can work out its own place in each epoch, so it only needs to know at which
+    place its source's budget runs out.
+    """
+    with workspace(documents.sparkSession) as keep:
+        draws = _plan(documents, mixture, tokens)
+        ends = keep(draws.groupBy("origin", "supply").agg(F.max(_place(mixture)).alias("end")))
+    origins = documents.select(_unit()[0])
+    rows = lookup(documents.select(*_unit(), packed(documents)), ends, ["origin"], how="inner", keys_from=origins)
+    return (
+        rows.select("*", _block_number(mixture), F.expr("explode(sequence(0, end.epoch)) AS epoch"))
+        .where(_place(mixture) <= F.col("end"))
+        .select("row.*")
+    )
 
 
 def source_weights(sources: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
@@ -74,21 +90,14 @@ def source_weights(sources: DataFrame, mixture: Mixture = Mixture()) -> DataFram
     return sources.withColumns({"exponent": F.lit(exponent), "weight": weight, "budget": weight * budget})
 
 
-def _drawn(documents: DataFrame, row: Column, mixture: Mixture, tokens: Column | None) -> DataFrame:
-    """The draws are planned on keys and token counts. The texts only meet the finished plan."""
+def _plan(documents: DataFrame, mixture: Mixture, tokens: Column | None) -> DataFrame:
+    """All draws, planned on keys and token counts without the texts."""
     tokens = F.regexp_count("text", F.lit(WORD_PATTERN)) + 1 if tokens is None else tokens
-    rows = documents.select(
-        F.struct("source").alias("origin"),
-        document_key(),
-        F.greatest(tokens.cast("long"), F.lit(1)).alias("n_tokens"),
-        row,
-    )
-    with workspace(documents.sparkSession) as keep:
-        sizes = (F.sum("n_tokens").alias("tokens"), F.max("n_tokens").alias("n_tokens"))
-        units = materialize(rows.groupBy("origin", "key").agg(*sizes))
-        sources = materialize(units.groupBy("origin").agg(F.sum("tokens").alias("supply")))
-        draws = keep(_draw(units, materialize(source_weights(sources, mixture)), mixture))
-    return lookup(rows.drop("n_tokens"), draws, ["origin", "key"], how="inner")
+    rows = documents.select(*_unit(), F.greatest(tokens.cast("long"), F.lit(1)).alias("n_tokens"))
+    sizes = (F.sum("n_tokens").alias("tokens"), F.max("n_tokens").alias("n_tokens"))
+    units = materialize(rows.groupBy("origin", "key").agg(*sizes))
+    sources = materialize(units.groupBy("origin").agg(F.sum("tokens").alias("supply")))
+    return _draw(units, materialize(source_weights(sources, mixture)), mixture)
 
 
 def _bisect_exponent(sources: DataFrame, count: int, budget: int, mixture: Mixture) -> tuple[float, float]:
@@ -124,14 +133,14 @@ def _bisect_exponent(sources: DataFrame, count: int, budget: int, mixture: Mixtu
 
 def _draw(units: DataFrame, sources: DataFrame, mixture: Mixture) -> DataFrame:
     """One row for each time that a unit is drawn. Only blocks are ordered across a source, documents within a block."""
-    number = f"pmod(xxhash64({mixture.seed}, key), ceil(supply / {mixture.block_tokens})) AS block_number"
-    placed = lookup(units, sources.select("origin", "supply"), ["origin"]).selectExpr(*units.columns, number)
+    supplies = sources.select("origin", "supply")
+    placed = lookup(units, supplies, ["origin"]).select(*units.columns, _block_number(mixture))
     blocks = placed.groupBy("origin", "block_number").agg(F.sum("tokens").alias("size"))
 
     passes = materialize(
         lookup(blocks, sources, ["origin"])
         .selectExpr("*", "explode(sequence(0, CAST(budget / supply AS int))) AS epoch")
-        .selectExpr("*", f"xxhash64({mixture.seed}, origin, epoch, block_number) AS turn")
+        .select("*", _turn(mixture))
     )
     # Even a huge source's blocks are summed by many tasks, each with one range of turns.
     read = Running("read", "size", ["origin", "epoch"])
@@ -141,11 +150,29 @@ def _draw(units: DataFrame, sources: DataFrame, mixture: Mixture) -> DataFrame:
         .where("spent < budget")
     )
 
-    order = f"xxhash64({mixture.seed}, epoch, key), key"
-    in_block = f"sum(tokens) OVER (PARTITION BY origin, block_number, epoch ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    in_block = "sum(tokens) OVER (PARTITION BY origin, block_number, epoch ORDER BY place ROWS UNBOUNDED PRECEDING)"
     return (
         lookup(placed, visits, ["origin", "block_number"], how="inner", skewed=False)
+        .withColumn("place", _place(mixture))
         .selectExpr("*", f"(spent + {in_block} - tokens / 2) / budget AS position")
         .where("position < 1")
-        .select("origin", "key", *ADDED_COLUMNS)
     )
+
+
+def _unit() -> tuple[Column, Column]:
+    """What names a document within the mix. As a struct, a null source joins like any other."""
+    return F.struct("source").alias("origin"), document_key()
+
+
+def _block_number(mixture: Mixture) -> Column:
+    return F.expr(f"pmod(xxhash64({mixture.seed}, key), ceil(supply / {mixture.block_tokens})) AS block_number")
+
+
+def _turn(mixture: Mixture) -> Column:
+    """Orders a source's blocks in an epoch."""
+    return F.expr(f"xxhash64({mixture.seed}, origin, epoch, block_number) AS turn")
+
+
+def _place(mixture: Mixture) -> Column:
+    """Orders all draws of a source: by epoch, by the block's turn, and at random within the block."""
+    return F.struct("epoch", _turn(mixture), "block_number", F.expr(f"xxhash64({mixture.seed}, epoch, key)"), "key")

@@ -57,6 +57,7 @@ def test_sources_meet_their_budgets_epoch_by_epoch_however_the_rows_are_partitio
         assert repeats == {"hot": {0, 1}, "warm": {1, 2}, None: {3, 4}}[source]
     again = mix_sources(documents.repartition(5), mixture).collect()
     assert sorted((row.doc_id, row.epoch) for row in again) == sorted({(row.doc_id, row.epoch) for row in found})
+    assert Counter(map(tuple, redraw_documents(documents, mixture).collect())) == Counter(row[:3] for row in found)
 
 
 def test_odd_rows_of_one_source_are_each_drawn_once(spark):
