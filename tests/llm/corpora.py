@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Hashable, Iterable
 from random import Random
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DOCUMENT_COLUMNS = "doc_id long, text string"
 
+needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+
 SYLLABLES = ("ka", "lo", "mi", "ren", "su", "ta", "vé", "wo", "zen", "ßi")
 ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c", "one", "Ünï code stays\x1cwhole ÉÉ 😀", "a\n\na\n \n \na\r\na")
 
@@ -21,6 +25,11 @@ def prose(random: Random, length: int) -> str:
     return " ".join(word + "." if random.random() < 0.1 else word for word in words)
 
 
+def junk(random: Random, length: int) -> str:
+    """Deliberately corrupted prose."""
+    return " ".join(word + random.choice(["###", "$$$"]) for word in prose(random, length).split())
+
+
 def edited(random: Random, text: str, share: float) -> str:
     return " ".join(prose(random, 1) if random.random() < share else word for word in text.split(" "))
 

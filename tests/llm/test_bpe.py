@@ -17,7 +17,9 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.bpe import decode, decode_ids, encode_documents, encode_texts, merge_words
 from tallyhouse.llm.queries import read_table, token_digests
 from tallyhouse.llm.vocabulary import Merges, Vocabulary
-from tests.llm.corpora import ODD_TEXTS, plan_of, prose, with_clashes
+from tests.llm.corpora import ODD_TEXTS, needs_tokenizers, plan_of, prose, with_clashes
+
+pytestmark = needs_tokenizers
 
 WORD_ENDS, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
 FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 \0aAb'!.12²Σİßﬁé́中😀<|", "'s", "'LL", "aaa", "  ", "<|endoftext|>", "<|startoftext|>"]

@@ -7,8 +7,9 @@ import pytest
 
 import corpus_pipeline
 from tallyhouse.scratch import materialize
-from tests.llm.corpora import ODD_TEXTS, prose, with_clashes
-from tests.llm.test_quality import junk
+from tests.llm.corpora import ODD_TEXTS, junk, needs_tokenizers, prose, with_clashes
+
+pytestmark = needs_tokenizers
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 

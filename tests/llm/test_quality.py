@@ -12,7 +12,7 @@ from tallyhouse.llm.boosting import Boosting, fit_forest
 from tallyhouse.llm.quality import apply_rules, classify, drop_rejected, fit_classifier, fit_rules
 from tallyhouse.llm.queries import quality_rule_verdicts, quality_scores, read_table
 from tallyhouse.llm.statistics import count_texts
-from tests.llm.corpora import ODD_TEXTS, plan_of, prose, with_clashes, words_of
+from tests.llm.corpora import ODD_TEXTS, junk, plan_of, prose, with_clashes, words_of
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 FRAGMENTS = [*"aA#|é😀\xa0\x1c \n\r\x0b", "a b ", "\nb\n"]
@@ -28,11 +28,6 @@ def base_counts(text: str | None) -> tuple[int, ...]:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def junk(random: Random, length: int) -> str:
-    """Deliberately corrupted prose."""
-    return " ".join(word + random.choice(["###", "$$$"]) for word in prose(random, length).split())
-
-
 def labelled(spark, corpus):
     random = Random(0)
     texts = [(prose if number % 3 else junk)(random, random.randint(50, 200)) for number in range(90)]
