@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import regex
@@ -23,6 +23,9 @@ _SHORTEST_IDENTIFIER = 6
 _CONTEXT_CHARS = 64
 _ANY_DIGIT = str.maketrans("123456789", "0" * 9)
 
+# A kind, a start and an exclusive end.
+Span = tuple[str, int, int]
+
 
 class Mention(NamedTuple):
     """A span in code points with its ``value`` and the ``patterns`` of words around it. A candidate has no ``kind``."""
@@ -34,19 +37,37 @@ class Mention(NamedTuple):
     patterns: list[str]
 
 
+def find_forms(text: str) -> Iterator[Span]:
+    """The leftmost matches of each form that are valid. The text of an invalid match is not searched again."""
+    for kind, form in FORMS.items():
+        if kind != "email" or "@" in text:
+            yield from ((kind, *match.span()) for match in form.finditer(text) if _is_valid(kind, match[0]))
+
+
 def find_mentions(text: str) -> Iterator[Mention]:
     """The valid matches of each form, then the other tokens of six characters or more that hold a digit or an @."""
     taken = bytearray(len(text))
-    for kind, form in FORMS.items():
-        for match in form.finditer(text) if kind != "email" or "@" in text else ():
-            if _is_valid(kind, match[0]):
-                taken[match.start() : match.end()] = b"\1" * len(match[0])
-                yield Mention(kind, *match.span(), match[0], _patterns(text, *match.span()))
+    for kind, start, end in find_forms(text):
+        taken[start:end] = b"\1" * (end - start)
+        yield Mention(kind, start, end, text[start:end], _patterns(text, start, end))
     for match in _TOKEN.finditer(text):
         if len(match[0]) >= _SHORTEST_IDENTIFIER and taken.find(1, *match.span()) < 0:
             yield Mention(None, *match.span(), match[0], _patterns(text, *match.span()))
 
 
+def mask_spans(text: str, spans: Iterable[Span]) -> str:
+    """Replace spans by their kind. A card number that ran on from one of them only shows then, and is masked too."""
+    while spans := sorted(spans, key=lambda span: (span[1], -span[2])):
+        pieces, done = [], 0
+        for kind, start, end in spans:
+            if start >= done:
+                pieces += [text[done:start], f"[{kind.upper()}]"]
+            done = max(done, end)
+        text = "".join([*pieces, text[done:]])
+        spans = find_forms(text)
+    return text
+
+
 def _is_valid(kind: str, value: str) -> bool:
     if kind == "ip":
         return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in value.split("."))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.mentions import FORMS, TELLTALE, find_mentions
+from tallyhouse.llm.mentions import FORMS, TELLTALE, find_mentions, mask_spans
 from tallyhouse.llm.rows import document_key, packed
 from tallyhouse.llm.texts import map_texts
 from tallyhouse.operators.lookup import lookup
@@ -132,14 +132,10 @@ def _find_mentions(texts: pa.Array) -> pa.Array:
 
 
 def _mask(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
-    masked = []
-    for text, spans in zip(_strings(texts.fill_null("")), span_lists.to_pylist()):
-        pieces, done = [], 0
-        for span in sorted(spans or (), key=lambda span: (span["start"], -span["end"])):
-            if span["start"] >= done:
-                pieces += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
-            done = max(done, span["end"])
-        masked.append("".join([*pieces, text[done:]]) if spans else None)
+    masked = [
+        mask_spans(text, (tuple(span.values()) for span in spans)) if spans else None
+        for text, spans in zip(_strings(texts.fill_null("")), span_lists.to_pylist())
+    ]
     return pa.array(masked, pa.string())
 
 

@@ -89,6 +89,7 @@ def test_masking_odd_rows(corpus):
         (1, "😀 a@b.cd, then 10.0.0.1.", "😀 [EMAIL], then [IP]."),
         (1, f"pay {CARD} or 256.1.1.1", "pay [CARD] or 256.1.1.1"),
         (None, "1.2.3.4@host.example +1 (555) 010-0199", "[EMAIL] [PHONE]"),
+        (2, f"10.0.0.1 {CARD}", "[IP] [CARD]"),
         (2, long + "z@y.x", long + "[EMAIL]"),
         *((3, text, text) for text in ODD_TEXTS),
     ]
