@@ -6,6 +6,7 @@ pair of lowest rank, and the words that have none left drop out. Nothing is shuf
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -44,13 +45,18 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     A null array is an empty text, and null or unknown ids are left out. Bytes that are not UTF-8 become U+FFFD.
     """
 
-    def decoded(ids: pa.Array) -> pa.Array:
-        sizes = ids.value_lengths().fill_null(0).to_numpy()
-        return pa.concat_arrays([decode_ids(vocabulary, ids[rows]) for rows in portions(sizes, _DECODED_IDS_AT_ONCE)])
+    def decoded(id_lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([decode_ids(vocabulary, portion) for portion in id_portions(id_lists)])
 
     return F.arrow_udf(decoded, "string")(token_ids)
 
 
+def id_portions(id_lists: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive lists with few enough ids to decode at once."""
+    sizes = id_lists.value_lengths().fill_null(0).to_numpy()
+    return (id_lists[rows] for rows in portions(sizes, _DECODED_IDS_AT_ONCE))
+
+
 def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     """Encode texts without nulls. Each distinct chunk is split into words once, and each distinct word merged once."""
     chunks, chunk_offsets = _cut_at_spaces(texts)

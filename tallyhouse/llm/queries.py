@@ -6,16 +6,15 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 
 from __future__ import annotations
 
-import hashlib
 import os
-from itertools import pairwise
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.bpe import decode, encode_documents
+from tallyhouse.llm.bpe import decode_ids, encode, id_portions
 from tallyhouse.llm.chosen_path import ChosenPath, near_duplicates
 from tallyhouse.llm.language_model import score_texts
 from tallyhouse.llm.mentions import FORMS
@@ -69,14 +68,21 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each text encoded and decoded again: the number of its tokens, and digests of their ids and of the decoded text."""
+    """Each text encoded and decoded again: the number of its tokens, and digests of the ids and the decoded text."""
     vocabulary = production_vocabulary(tokenizer_dir)
-    return encode_documents(read_table(spark, data_dir, "documents"), vocabulary).select(
-        "doc_id",
-        "n_tokens",
-        F.arrow_udf(_digest_ids, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+
+    # Decoding and digesting in the encoder's own Python process keeps the ids and the decoded texts out of Spark.
+    def digests(id_lists: pa.Array) -> pa.Array:
+        rows = [
+            (len(ids), sha256(ids.values.to_numpy().astype("<u4")).hexdigest(), sha256(text.as_buffer()).hexdigest())
+            for portion in id_portions(id_lists)
+            for ids, text in zip(portion, decode_ids(vocabulary, portion))
+        ]
+        return pa.array(rows, pa.struct({"n_tokens": pa.int64(), "ids_sha256": "string", "decoded_sha256": "string"}))
+
+    digest = F.arrow_udf(digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    documents = read_table(spark, data_dir, "documents")
+    return documents.select("doc_id", digest(encode("text", vocabulary)).alias("digest")).select("doc_id", "digest.*")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +146,3 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _in_fold(fold: int) -> Column:
     """A document without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % _FOLDS).eqNullSafe(fold)
-
-
-def _digest_ids(id_lists: pa.Array) -> pa.Array:
-    ids = id_lists.values.to_numpy().astype("<u4")
-    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(id_lists.offsets.to_pylist())])
