@@ -29,7 +29,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import offsets_of, owners_of, ranges, scramble, totals
-from tallyhouse.llm.parcels import PARCEL, Topic, about, crate, deliver, open_each, report, reported, select, uncrate
+from tallyhouse.llm.parcels import (
+    PARCEL,
+    Fixed,
+    Rising,
+    Small,
+    Topic,
+    about,
+    crate,
+    deliver,
+    open_each,
+    report,
+    reported,
+    select,
+    uncrate,
+)
 from tallyhouse.llm.seating import PitmanYor, Seating
 from tallyhouse.llm.texts import Words, hash_strings, text_portions
 from tallyhouse.scratch import materialize, release, workspace
@@ -38,10 +52,9 @@ BLOCK_BYTES = 12 * 2**20
 
 # Words are counted by a 64-bit hash. The restaurants know words and contexts by 48 bits of it.
 _KEY_BYTES = 6
-_COUNT_BYTES = 6
-_WORDS = Topic("words", (8, 4))
-_WORD_COUNTS = Topic("word counts", (_COUNT_BYTES,))
-_LOG_PROBABILITIES = Topic("log probabilities", (4,))
+_WORDS = Topic("words", (Fixed(8), Small()))
+_WORD_COUNTS = Topic("word counts", (Small(),))
+_LOG_PROBABILITIES = Topic("log probabilities", (Fixed(4),))
 
 
 @dataclass(frozen=True)
@@ -87,7 +100,8 @@ def score_texts(
         F.col("doc_id").cast("long"), F.coalesce(training, F.lit(False)).alias("training"), F.col("text").cast("string")
     )
     with workspace(documents.sparkSession) as keep:
-        corpus = materialize(rows.mapInArrow(_cut_blocks, PARCEL).withColumn("address", F.monotonically_increasing_id()))
+        corpus = rows.mapInArrow(_cut_blocks, PARCEL)
+        corpus = materialize(corpus.withColumn("address", F.monotonically_increasing_id()))
         blocks = about(corpus, "block")
         (tokens,) = reported(corpus, "size", 1)
         places = max(1, ceil(tokens / model.shard_tokens))
@@ -141,7 +155,7 @@ class _Block:
     def ngrams(self, order: int, shards: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
         """The distinct n-grams' shards in order, their word keys from the last word back, and each token's n-gram.
 
-        End marks stand in for the words before a text.
+        Within a shard the n-grams are in order of their oldest word. End marks stand in for the words before a text.
         """
         position = ranges(0, self.lengths)
         ngram, words = self.tokens, [np.arange(len(self.vocabulary))]
@@ -190,7 +204,7 @@ class _Franchise:
 
     @property
     def _ngrams(self) -> Topic:
-        return Topic("n-grams", (4, *[_KEY_BYTES] * self.model.order))
+        return Topic("n-grams", (Small(), *[Fixed(_KEY_BYTES)] * (self.model.order - 1), Rising()))
 
     def list_ngrams(self, address: int, inbox: pa.Table) -> Iterator[pa.Table]:
         block = _Block(*uncrate(inbox, "block"))
@@ -232,7 +246,8 @@ class _Franchise:
             tables = np.minimum(customers, 1)
             if levels:
                 occupied = levels[depth].restaurants.tables
-                tables = self.model.priors[depth].draw_tables(customers, restaurant, occupied, shares[depth][parent], random)
+                prior = self.model.priors[depth]
+                tables = prior.draw_tables(customers, restaurant, occupied, shares[depth][parent], random)
             sums = (totals(restaurant, len(keys[depth]), counts) for counts in (customers, tables))
             yield _tallies(depth).post(address, _place_of(keys[depth], self.places), keys[depth], *sums)
             seating.insert(0, tables)
@@ -262,7 +277,8 @@ class _Franchise:
         for sweep in samples:
             probability = np.array([1 / (self.vocabulary + 1)])
             for prior, level in zip(self.model.priors, self._levels(sweep, inbox)):
-                probability = prior.predict(level.dishes, level.restaurants[level.restaurant], probability[level.parent])
+                seats = (level.dishes, level.restaurants[level.restaurant])
+                probability = prior.predict(*seats, probability[level.parent])
             mean = mean + probability / len(samples)
         senders, counts, steps = uncrate(inbox, "requests")
         answers = np.log10(mean).astype(np.float32).view(np.uint32)[np.cumsum(steps) % len(mean)]
@@ -343,11 +359,11 @@ def _of_shards(seating: DataFrame) -> DataFrame:
 
 def _tallies(depth: int) -> Topic:
     """A shard's customers of each dish of the root, or its customers and tables in each other restaurant."""
-    return Topic(f"tallies {depth}", (_KEY_BYTES, *[_COUNT_BYTES] * (2 if depth else 1)))
+    return Topic(f"tallies {depth}", (Fixed(_KEY_BYTES), *[Small()] * (2 if depth else 1)))
 
 
 def _totals(depth: int, sweep: int) -> Topic:
-    return Topic(f"totals {depth} {sweep}", (_COUNT_BYTES, _COUNT_BYTES))
+    return Topic(f"totals {depth} {sweep}", (Small(), Small()))
 
 
 def _key_of(hashes: np.ndarray) -> np.ndarray:

@@ -18,23 +18,80 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.arrays import bytes_of, cut_bytes, run_offsets
+from tallyhouse.llm.arrays import bytes_of, cut_bytes, offsets_of, run_offsets
 
 PARCEL = "address long, topic string, sender long, body array<binary>, figures array<long>"
 
 
+@dataclass(frozen=True)
+class Fixed:
+    """A column of hashes, in ``width`` bytes each."""
+
+    width: int
+
+    def pack(self, values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """One cell for the values between each two offsets."""
+        return cut_bytes(_narrow(values, self.width), offsets * self.width)
+
+    def unpack(self, cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The values and the offsets of any sequence of cells."""
+        data, offsets = bytes_of(cells)
+        return _widen(data.reshape(-1, self.width)), offsets // self.width
+
+
+class Small:
+    """A column of counts, most of which are small, in as many groups of seven bits as each one needs."""
+
+    def pack(self, values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        lengths, longer = np.ones(len(values), np.int8), [np.flatnonzero(values >> 7)]
+        while len(rows := longer[-1]):
+            lengths[rows] += 1
+            longer.append(rows[values[rows] >> 7 * (len(longer) + 1) > 0])
+        starts = offsets_of(lengths)
+        data = np.empty(starts[-1], np.uint8)
+        data[starts[:-1]] = values & 127
+        for place, rows in enumerate(longer, start=1):
+            data[starts[rows] + place - 1] |= 128
+            data[starts[rows] + place] = values[rows] >> 7 * place & 127
+        return cut_bytes(data, starts[offsets])
+
+    def unpack(self, cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = bytes_of(cells)
+        ends = np.flatnonzero(data < 128)
+        values, rows, place = data[ends].astype(np.int64), np.flatnonzero(data[ends - 1] > 127), 1
+        while len(rows):
+            values[rows] = values[rows] << 7 | data[ends[rows] - place] & 127
+            place += 1
+            rows = rows[data[ends[rows] - place] > 127]
+        return values, np.searchsorted(ends, offsets)
+
+
+class Rising:
+    """A column that never decreases within a parcel, as the small steps between its values."""
+
+    def pack(self, values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        steps = np.diff(values, prepend=0)
+        steps[offsets[:-1]] = values[offsets[:-1]]
+        return Small().pack(steps, offsets)
+
+    def unpack(self, cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        steps, offsets = Small().unpack(cells)
+        sums = offsets_of(steps)
+        return sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets)), offsets
+
+
 @dataclass(frozen=True)
 class Topic:
-    """Items that are dealt out to many addresses. Each is a tuple of unsigned integers of these byte ``widths``."""
+    """Items that are dealt out to many addresses. Each is a tuple of integers, which ``formats`` say how to pack."""
 
     name: str
-    widths: tuple[int, ...]
+    formats: tuple[Fixed | Small | Rising, ...]
 
     def post(self, sender: int, addresses: np.ndarray, *columns: np.ndarray) -> pa.Table:
         """One parcel for each address. The items must be in order of address."""
         offsets = run_offsets(addresses)
-        count, fields = len(offsets) - 1, len(self.widths)
-        cells = [cut_bytes(_narrow(column, width), offsets * width) for column, width in zip(columns, self.widths)]
+        count, fields = len(offsets) - 1, len(self.formats)
+        cells = [form.pack(column, offsets) for form, column in zip(self.formats, columns, strict=True)]
         by_parcel = pa.concat_arrays(cells).take(np.arange(count * fields).reshape(fields, count).T.ravel())
         bodies = pa.ListArray.from_arrays(np.arange(count + 1) * fields, by_parcel.cast(pa.binary()))
         return _parcels(self.name, sender, addresses[offsets[:-1]], bodies)
@@ -43,9 +100,8 @@ class Topic:
         """The sender of each item received, followed by the items' columns."""
         parcels = select(inbox, self.name).sort_by("sender")
         bodies = parcels["body"].combine_chunks()
-        cells = [bytes_of(pc.list_element(bodies, field)) for field in range(len(self.widths))]
-        senders = np.repeat(parcels["sender"].to_numpy(), np.diff(cells[0][1]) // self.widths[0])
-        return [senders, *(_widen(data.reshape(-1, width)) for (data, _), width in zip(cells, self.widths))]
+        columns, offsets = zip(*(form.unpack(pc.list_element(bodies, at)) for at, form in enumerate(self.formats)))
+        return [np.repeat(parcels["sender"].to_numpy(), np.diff(offsets[0])), *columns]
 
 
 def crate(topic: str, address: int, *arrays: np.ndarray) -> pa.Table:
@@ -79,7 +135,8 @@ def about(parcels: DataFrame, *topics: str) -> DataFrame:
 
 def reported(parcels: DataFrame, topic: str, figures: int) -> tuple[int, ...]:
     """The sums of the figures of all reports on a topic."""
-    return tuple(about(parcels, topic).selectExpr(*(f"coalesce(sum(figures[{at}]), 0)" for at in range(figures))).first())
+    sums = (f"coalesce(sum(figures[{at}]), 0)" for at in range(figures))
+    return tuple(about(parcels, topic).selectExpr(*sums).first())
 
 
 def deliver(
@@ -113,7 +170,7 @@ def _parcels(topic: str, sender: int, addresses: np.ndarray, bodies: pa.Array, f
             "topic": pa.repeat(topic, count),
             "sender": np.full(count, sender, np.int64),
             "body": bodies,
-            "figures": pa.repeat(pa.scalar(figures, pa.list_(pa.int64())), count),
+            "figures": pa.array([figures] * count, pa.list_(pa.int64())),
         }
     )
 
