@@ -21,17 +21,17 @@ from math import ceil, log, sqrt
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import bytes_of, cut_bytes, first_reachable, offsets_of, whole_groups
-from tallyhouse.llm.clusters import cut_into_slices, gathered, merge_copies, name_components, tiles
+from tallyhouse.llm.clusters import attach, cut_into_slices, gathered, merge_copies, name_components, tiles
 from tallyhouse.llm.rows import document_key, packed
 from tallyhouse.llm.shingles import minhash_signatures, overlaps, shingle_sets
 from tallyhouse.llm.texts import map_texts
-from tallyhouse.operators.graph import connected_components
+from tallyhouse.operators.graph import component_labels
 from tallyhouse.operators.lookup import lookup, measured
-from tallyhouse.scratch import materialize, release, workspace
+from tallyhouse.scratch import materialize, release, supersede, workspace
 
 SIGNATURE_LENGTH = 128
 
@@ -124,13 +124,15 @@ def _label(documents: DataFrame, join: ChosenPath) -> DataFrame:
     sketch = map_texts(partial(_sketch, join), "n_shingles long, fingerprint binary, signature binary", "text")
     with workspace(documents.sparkSession) as keep:
         rows = materialize(documents.select(document_key(), sketch.alias("sketch")).select("key", "sketch.*"))
-        items = merge_copies(rows.withColumn("id", F.col("key.doc_id")), ["n_shingles", "signature"])
+        # The text of the row with the first id, or of any row if none has an id, stands for its copies.
+        example = F.expr("coalesce(min_by(key.text_hash, id), min(key.text_hash)) AS text_hash")
+        items = merge_copies(rows.withColumn("id", F.col("key.doc_id")), ["n_shingles", "signature"], example)
         weight = f"least(1 + n_shingles DIV {_SHINGLES_PER_WEIGHT}, {join.node_limit // 2}) AS weight"
         signatures = items.selectExpr("item", weight, "signature")
 
         leaves, near_pivots = _grow_trees(signatures, join)
         suspects = materialize(_suspects(leaves, signatures, join))
-        sets = _full_sets(documents, rows, items, suspects.select("item").union(near_pivots.select("item")), join)
+        sets = _full_sets(documents, items, suspects.select("item").union(near_pivots.select("item")), join)
         links = _confirm(suspects, sets, join)
         if not near_pivots.isEmpty():
             links = links.union(_links_in_crowds(near_pivots, sets, join))
@@ -143,7 +145,7 @@ def _label(documents: DataFrame, join: ChosenPath) -> DataFrame:
 
 
 def _grow_trees(signatures: DataFrame, join: ChosenPath) -> tuple[DataFrame, DataFrame]:
-    """Branch until no node is large. Gives the ``members`` of the small nodes, and the ``item``s near each ``pivot``.
+    """Branch until no node is large. Gives the ``item``s of each small ``node``, and those near each ``pivot``.
 
     Signature distance is a metric. So if an item within ``leaving`` of the pivot has a link, the other end is within
     ``leaving + suspect_distance`` of the pivot, and no link is lost by taking the item out of the tree.
@@ -161,18 +163,19 @@ def _grow_trees(signatures: DataFrame, join: ChosenPath) -> tuple[DataFrame, Dat
             .selectExpr("node", "pivot", f"load <= {join.node_limit} AS small")
         )
         sharing = materialize(lookup(members.select("node", "item"), nodes, ["node"], how="inner"))
-        release(members, nodes)
-        leaves.append(sharing.where("small").groupBy("node").agg(F.sort_array(F.collect_list("item")).alias("members")))
+        leaves.append(sharing.where("small"))
 
+        pivots = attach(nodes.where("NOT small").selectExpr("node", "pivot AS item"), signatures)
+        pivots = materialize(pivots.selectExpr("node", "signature AS pivot_signature"))
         large = sharing.where("NOT small")
-        pivots = signatures.selectExpr("item AS pivot", "signature AS pivot_signature")
-        paired = lookup(large.join(signatures, "item"), pivots, ["pivot"], keys_from=large)
+        paired = lookup(attach(large, signatures), pivots, ["node"], keys_from=large)
         compared = materialize(paired.select("node", "pivot", "item", "weight", distance))
+        release(members, nodes, pivots)
         near_pivots.append(compared.where(F.col("distance") <= leaving + join.suspect_distance))
-        staying = compared.where(F.col("distance") > leaving)
+        staying = compared.where(F.col("distance") > leaving).select("node", "item")
         if staying.isEmpty():
-            return reduce(DataFrame.union, leaves).select("members"), reduce(DataFrame.union, near_pivots)
-        placed = _branch(staying.select("node", "item").join(signatures, "item"), join.fan_out, join.stride)
+            return reduce(DataFrame.union, leaves), reduce(DataFrame.union, near_pivots)
+        placed = _branch(attach(staying, signatures), join.fan_out, join.stride)
 
 
 def _branch(members: DataFrame, ways: int, stride: int) -> DataFrame:
@@ -191,8 +194,9 @@ def _suspects(leaves: DataFrame, signatures: DataFrame, join: ChosenPath) -> Dat
     The trees find the same few documents many times over. Equal leaves are therefore compared once, and the groups
     of suspects around one item share a tile as far as it has room.
     """
-    members = leaves.distinct().selectExpr("xxhash64(members) AS leaf", "explode(members) AS item")
-    groups = gathered(members.join(signatures, "item"), "leaf", "item").mapInArrow(
+    lists = leaves.groupBy("node").agg(F.sort_array(F.collect_list("item")).alias("members")).drop("node")
+    members = lists.distinct().selectExpr("xxhash64(members) AS leaf", "explode(members) AS item")
+    groups = gathered(attach(members, signatures), "leaf", "item").mapInArrow(
         partial(_compare_signatures, join.suspect_distance), "members array<long>, load long"
     )
     filling = "sum(load) OVER (PARTITION BY anchor ORDER BY members ROWS UNBOUNDED PRECEDING)"
@@ -207,14 +211,15 @@ def _suspects(leaves: DataFrame, signatures: DataFrame, join: ChosenPath) -> Dat
     )
 
 
-def _full_sets(documents: DataFrame, rows: DataFrame, items: DataFrame, wanted: DataFrame, join: ChosenPath) -> DataFrame:
+def _full_sets(documents: DataFrame, items: DataFrame, wanted: DataFrame, join: ChosenPath) -> DataFrame:
     """The ``shingles`` of the wanted items, each made anew from one of its documents. Most documents need none."""
-    fingerprints = items.join(wanted, "item", "left_semi").select("item", "fingerprint")
-    examples = rows.groupBy("fingerprint").agg(F.min("key").alias("key")).join(fingerprints, "fingerprint")
-    texts = documents.select(document_key(), "text")
-    chosen = lookup(texts, materialize(examples.select("key", "item")), ["key"], how="inner")
+    examples = lookup(items, wanted, ["item"], how="left_semi", skewed=False)
+    examples = materialize(examples.selectExpr("struct(first_id AS doc_id, text_hash) AS key", "item"))
+    chosen = lookup(documents.select(document_key(), "text"), examples, ["key"], how="inner")
     shingles = map_texts(partial(_pack_shingles, join.shingle_words), "binary", "text")
-    return materialize(chosen.select("item", "text").distinct().select("item", shingles.alias("shingles")))
+    sets = materialize(chosen.select("item", shingles.alias("shingles")))
+    has_repeated_rows = sets.count() > examples.count()
+    return supersede(sets, sets.distinct()) if has_repeated_rows else sets
 
 
 def _links_in_crowds(near_pivots: DataFrame, sets: DataFrame, join: ChosenPath) -> DataFrame:
@@ -223,27 +228,26 @@ def _links_in_crowds(near_pivots: DataFrame, sets: DataFrame, join: ChosenPath)
     Each slice of a crowd is first compared with the crowd's most typical member. Those that turn out to be connected
     to it form the core, and need no comparing with each other. A crowd of true near copies thus takes linear work.
     """
-    crowds = connected_components(near_pivots.selectExpr("pivot AS src", "item AS dst"))
+    crowds = component_labels(near_pivots.selectExpr("pivot AS src", "item AS dst"))
     visits = near_pivots.groupBy("item", "weight").count()
-    members = materialize(crowds.selectExpr("node AS item", "component AS crowd").join(visits, "item"))
-    centres = measured(members.groupBy("crowd").agg(F.expr("max(struct(count, item)).item AS centre")))
-
-    sliced = cut_into_slices(members.withColumn("core", F.lit(False)), 4 * join.node_limit)
-    with_centre = lookup(sliced, centres, ["crowd"], keys_from=members).selectExpr(
-        "xxhash64(crowd, slice) AS tile", "stack(2, centre, false, item, item <> centre) AS (item, follows)"
-    )
-    first_links = materialize(_confirm(with_centre.distinct(), sets, join, "follows"))
-
-    to_centre = lookup(first_links, centres.selectExpr("centre AS src"), ["src"], how="left_semi")
-    core = to_centre.selectExpr("stack(2, src, dst) AS item", "true AS core").distinct()
-    sides = materialize(members.join(core, "item", "left").fillna({"core": False}))
+    members = materialize(lookup(visits, crowds.toDF("item", "crowd"), ["item"], skewed=False))
+    sliced = materialize(cut_into_slices(members.withColumn("core", F.lit(False)), 4 * join.node_limit))
+    centres = materialize(sliced.groupBy("crowd", "slices").agg(F.expr("max(struct(count, item)).item AS item")))
+    leading = centres.selectExpr("crowd", "explode(sequence(0, slices - 1)) AS slice", "item", "false AS follows")
+    with_centre = leading.union(sliced.selectExpr("crowd", "slice", "item", "true"))
+    with_centre = with_centre.withColumn("tile", F.xxhash64("crowd", "slice"))
+    first_links = materialize(_confirm(with_centre, sets, join, "follows"))
+
+    to_centre = lookup(first_links, centres.selectExpr("item AS src"), ["src"], how="left_semi")
+    core = to_centre.selectExpr("dst AS item", "true AS core").union(centres.selectExpr("item", "true"))
+    sides = materialize(lookup(members, core, ["item"], skewed=False).fillna({"core": False}))
     return first_links.union(_confirm(tiles(sides, 2 * join.node_limit).select("tile", "item"), sets, join))
 
 
 def _confirm(members: DataFrame, sets: DataFrame, join: ChosenPath, *order: str) -> DataFrame:
     """Links that connect what is connected inside each ``tile``: from the first item of each group to the others."""
     threshold = Fraction(join.similarity).limit_denominator(10**6)
-    rows = gathered(members.join(sets, "item"), "tile", *order, "item")
+    rows = gathered(attach(members, sets), "tile", *order, "item")
     return rows.mapInArrow(partial(_compare_sets, threshold), "src long, dst long")
 
 
