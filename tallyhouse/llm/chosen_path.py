@@ -228,7 +228,7 @@ def _links_in_crowds(near_pivots: DataFrame, sets: DataFrame, join: ChosenPath)
     Each slice of a crowd is first compared with the crowd's most typical member. Those that turn out to be connected
     to it form the core, and need no comparing with each other. A crowd of true near copies thus takes linear work.
     """
-    crowds = component_labels(near_pivots.selectExpr("pivot AS src", "item AS dst"))
+    crowds = component_labels(near_pivots.selectExpr("pivot AS src", "item AS dst").distinct())
     visits = near_pivots.groupBy("item", "weight").count()
     members = materialize(lookup(visits, crowds.toDF("item", "crowd"), ["item"], skewed=False))
     sliced = materialize(cut_into_slices(members.withColumn("core", F.lit(False)), 4 * join.node_limit))

@@ -30,7 +30,8 @@ def name_components(items: DataFrame, links: DataFrame) -> DataFrame:
 
     ``component`` is one of its items and ``component_id`` the smallest id in it.
     """
-    reached = component_labels(links).withColumnRenamed("node", "item")
+    # Many tiles and trees find the same link.
+    reached = component_labels(links.distinct()).withColumnRenamed("node", "item")
     members = materialize(
         lookup(items.select("item", "fingerprint", "copies", "first_id"), reached, ["item"], skewed=False)
         .where("component IS NOT NULL OR copies > 1")
