@@ -13,10 +13,11 @@ from tallyhouse.schemas import Field
 _YEAR = "(?!0000)[0-9]{4}"
 _DAY_OR_MONTH = "[0-9]{1,2}"
 _INTEGER = "[+-]?[0-9]++"
-_MANTISSA = rf"{_INTEGER}(?:\.[0-9]*+)?"
+_MANTISSA = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
+_ZERO = r"[+-]?(?:0++(?:\.0*+)?|\.0++)"
 _DECIMAL = rf"{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,3}})?"
 # Numbers that round to zero, but whose exponent is too far out for a cast to expand.
-_VANISHING = rf"(?:[+-]?0++(?:\.0*+)?[eE]{_INTEGER}|{_MANTISSA}[eE]-0*+[0-9]{{4,}})"
+_VANISHING = rf"(?:{_ZERO}[eE]{_INTEGER}|{_MANTISSA}[eE]-0*+[0-9]{{4,}})"
 
 
 class DateStyle(Enum):

@@ -18,7 +18,7 @@ valued AS (
             THEN try_strptime(field_text, '%d-%m-%Y')::DATE::VARCHAR
         WHEN kind = 'int' AND regexp_full_match(field_text, '[+-]?\d+') THEN try_cast(field_text AS INT)::VARCHAR
         WHEN kind = 'bigint' AND regexp_full_match(field_text, '[+-]?\d+') THEN try_cast(field_text AS BIGINT)::VARCHAR
-        WHEN NOT regexp_full_match(field_text, '[+-]?\d+(\.\d*)?([eE][+-]?\d+)?') THEN NULL
+        WHEN NOT regexp_full_match(field_text, '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?') THEN NULL
         WHEN kind = 'amount' THEN try_cast(field_text AS DECIMAL(23, 8))::VARCHAR
         WHEN kind = 'rate' THEN try_cast(field_text AS DECIMAL(14, 8))::VARCHAR
     END AS field_value

@@ -43,6 +43,7 @@ def test_lines_split_at_separators_outside_quotes(frame):
             {"0E-8": 0, "-0.000000005": "-0.00000001", "1.5e3": 1500, "0e99": 0, "7e-999999999": 0, "9" * 15: "9" * 15},
             ["1e15", "999999999999999.999999995", "1e999999999", "1,5", "1 204", "NaN", "Infinity", "1e", "1.5d"],
         ),
+        (AMOUNT, DateStyle.ISO, {"5.": 5, ".5": "0.5", "-.5e1": -5, "+5.E1": 50, ".0e9999": 0}, [".", "-.", ".e1"]),
         (RATE, DateStyle.ISO, {"999999.99999999": "999999.99999999"}, ["1000000"]),
     ],
 )
