@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,14 @@ from tallyhouse.plans.daily_marts import DailyMarts
 from tallyhouse.plans.loads import load_feed, load_folder, steps_frame
 from tallyhouse.plans.month_end import close_month
 from tallyhouse.plans.quarantine import stage_postings
-from tallyhouse.plans.reports import ImportMode, export_report, import_edited_files, import_export, publish_reports
+from tallyhouse.plans.reports import (
+    ImportMode,
+    export_report,
+    import_edited_files,
+    import_export,
+    publish_reports,
+    restate_reports,
+)
 from tallyhouse.schemas import (
     BALANCES,
     DETAIL_TABLES,
@@ -33,6 +41,9 @@ from tallyhouse.sources import feeds
 from tallyhouse.sources.deliveries import Deliveries
 from tallyhouse.sources.warehouse import Extract, Warehouse
 
+# The feeds that can restate a report, in the order in which their corrections are taken.
+CORRECTIONS = (feeds.BALANCE_FEED, feeds.RATE_FEED, feeds.ACCOUNT_FEED, feeds.CHART_FEED, feeds.POSTING_FEED)
+
 
 def load_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance snapshots after their deliveries are upserted."""
@@ -167,6 +178,22 @@ def f101_period_replace(spark: SparkSession, data_dir: str, report_date: date =
     return warehouse.read(REPORT)
 
 
+def f101_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    report_dates: Sequence[date] = MONTHLY_REPORT_DATES,
+    corrections: Sequence[feeds.Feed] = CORRECTIONS,
+) -> DataFrame:
+    """The report lines that each ``step`` restates, when months are closed and then one feed after another is loaded."""
+    warehouse = _ledger(spark, data_dir)
+    _build_reports(warehouse, report_dates)
+    restated = []
+    for step, feed in enumerate(corrections, start=1):
+        _reload(warehouse, data_dir, feed)
+        restated.append(restate_reports(warehouse, report_dates).selectExpr(f"{step} AS step", "* EXCEPT (to_date)"))
+    return reduce(DataFrame.union, restated)
+
+
 def f101_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copy table after the archive of reports is exported, exported again in its place, and imported."""
     extract = Extract(spark, data_dir)

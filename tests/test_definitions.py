@@ -43,6 +43,7 @@ def test_queries_without_a_definition_are_the_ones_with_tests_of_their_own():
         "approx_amount_quantiles",
         "approx_heavy_accounts",
         "audit_run_log",
+        "f101_restatement",
         "ledger_activity_forecast",
         "month_end_close",
         "posting_anomaly_scores",
