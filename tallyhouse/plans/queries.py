@@ -184,7 +184,7 @@ def f101_restatement(
     report_dates: Sequence[date] = MONTHLY_REPORT_DATES,
     corrections: Sequence[feeds.Feed] = CORRECTIONS,
 ) -> DataFrame:
-    """The report lines that each ``step`` restates, when months are closed and then one feed after another is loaded."""
+    """The report lines that each ``step`` restates, when months are closed and the feeds are then loaded in turn."""
     warehouse = _ledger(spark, data_dir)
     _build_reports(warehouse, report_dates)
     restated = []
