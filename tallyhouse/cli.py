@@ -15,15 +15,23 @@ from tallyhouse.marts.rates import RateMatch
 from tallyhouse.marts.trial_balance import Versions
 from tallyhouse.periods import Period
 from tallyhouse.plans.daily_marts import DailyMarts, MartNotReady
-from tallyhouse.plans.loads import LoadStep, failures, load_folder
+from tallyhouse.plans.database import RemotePostings
+from tallyhouse.plans.loads import LoadStep, failures, load_folder, load_named_feed
 from tallyhouse.plans.month_end import close_month
-from tallyhouse.plans.reports import ImportMode, export_report, import_edited_files, publish_reports
+from tallyhouse.plans.reports import (
+    ImportMode,
+    export_report,
+    hand_out_report,
+    publish_reports,
+    restate_reports,
+    take_back_report,
+)
 from tallyhouse.schemas import DETAIL_TABLES, MART_TABLES, REPORT, REPORT_COPY, REPORT_LINE
 from tallyhouse.scratch import materialize
 from tallyhouse.session import build_session
 from tallyhouse.sources.deliveries import Deliveries
-from tallyhouse.sources.feeds import FEEDS, Feed, RejectedDelivery
-from tallyhouse.sources.jdbc import Database
+from tallyhouse.sources.feeds import FEEDS, FEEDS_BY_NAME, POSTING_FEED, Feed, RejectedDelivery
+from tallyhouse.sources.jdbc import Database, RefusedWrite
 from tallyhouse.sources.lines import LINE_ORDER
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.marts import LedgerTurnoverStream, TurnoverStream
@@ -44,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         return options.command(Warehouse(build_session(), options.warehouse), options) or DONE
-    except (RejectedDelivery, MartNotReady) as refusal:
+    except (RejectedDelivery, RefusedWrite, MartNotReady) as refusal:
         print(refusal)
         return INPUT_REJECTED
 
@@ -67,6 +75,13 @@ def _load(warehouse: Warehouse, options: Namespace) -> int:
     return _report_steps(steps)
 
 
+def _load_feed(warehouse: Warehouse, options: Namespace) -> int:
+    """Load all files of one feed in a folder, wholly or not at all."""
+    run = load_named_feed(warehouse.spark, options.feed, options.folder, warehouse.location)
+    print(run.error_message or f"{run.rows_loaded} lines from {run.files} file(s), {run.table_rows} rows in the table")
+    return INPUT_REJECTED if run.reason else DONE
+
+
 def _open(warehouse: Warehouse, options: Namespace) -> None:
     """Start the balance mart from the snapshot of a day."""
     DailyMarts(warehouse, options.rates).open_balances(options.day)
@@ -99,18 +114,33 @@ def _report(warehouse: Warehouse, options: Namespace) -> None:
     publish_reports(warehouse, options.dates, options.versions)
 
 
+def _reopen(warehouse: Warehouse, options: Namespace) -> None:
+    """After corrections were loaded, restate the marts and the reports of some dates, and show the changed lines."""
+    lines = restate_reports(warehouse, options.dates, options.versions, options.rates)
+    lines.orderBy(*REPORT_LINE).show(options.rows, truncate=False)
+    print(f"{lines.count()} line(s) restated")
+
+
 def _export(warehouse: Warehouse, options: Namespace) -> None:
     """Export the report table as CSV."""
     print(export_report(warehouse, options.place, options.one_file))
 
 
+def _hand_out(warehouse: Warehouse, options: Namespace) -> None:
+    """Write the report table over one CSV file, for editing."""
+    print(f"{hand_out_report(warehouse, options.file)} rows exported")
+
+
 def _import(warehouse: Warehouse, options: Namespace) -> int:
     """Import report files, edited or not, into the copy table."""
-    files = Deliveries.of_report_files(warehouse.spark, options.files)
-    rejections = import_edited_files(warehouse, files, options.mode)
-    for rejection in rejections:
-        print(rejection)
-    return INPUT_REJECTED if rejections else DONE
+    status = DONE
+    for path in options.files:
+        try:
+            print(f"{path}: {take_back_report(warehouse, path, options.mode)} rows imported")
+        except RejectedDelivery as rejection:
+            print(rejection)
+            status = INPUT_REJECTED
+    return status
 
 
 def _diff(warehouse: Warehouse, options: Namespace) -> None:
@@ -151,6 +181,15 @@ def _push(warehouse: Warehouse, options: Namespace) -> None:
         run.rows_loaded = rows.count()
 
 
+def _push_postings(warehouse: Warehouse, options: Namespace) -> None:
+    """Replace the postings in a relational database with the latest delivery in a folder."""
+    deliveries = Deliveries.in_folder(warehouse.spark, options.folder, [POSTING_FEED])
+    postings = RemotePostings(warehouse, _database(options), options.remote_name or RemotePostings.table)
+    postings.refresh(deliveries, max(deliveries.numbers, default=1))
+    for name, value in postings.control_totals().asDict().items():
+        print(f"{name}: {value}")
+
+
 def _pull(warehouse: Warehouse, options: Namespace) -> None:
     """Replace a table of the warehouse with the one in a relational database."""
     spec = _TABLES[options.table]
@@ -190,7 +229,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command, *positionals: str) -> ArgumentParser:
-        subparser = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
+        word = command.__name__.lstrip("_").replace("_", "-")
+        subparser = commands.add_parser(word, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for name in positionals:
             subparser.add_argument(name)
@@ -198,8 +238,8 @@ def _parser() -> ArgumentParser:
 
     validate, load, close = (add(command, "folder") for command in (_validate, _load, _close))
     for reading in (validate, load):
-        names = [feed.name for feed in FEEDS]
-        reading.add_argument("--feed", action="append", choices=names, help="only this feed; may be repeated")
+        reading.add_argument("--feed", action="append", choices=FEEDS_BY_NAME, help="only this feed; may be repeated")
+    add(_load_feed, "folder").add_argument("feed", choices=FEEDS_BY_NAME)
     validate.add_argument("--save", metavar="FOLDER", help="write all faults to a new folder, as CSV")
     load.add_argument("--only-new", action="store_true", help="skip the deliveries that were loaded as they are")
     close.add_argument("report_date", type=date.fromisoformat)
@@ -208,16 +248,18 @@ def _parser() -> ArgumentParser:
     for ranged in (turnover, balances, backfill, restate):
         ranged.add_argument("first", type=date.fromisoformat)
         ranged.add_argument("last", type=date.fromisoformat, nargs="?")
-    for converting in (opening, turnover, backfill, restate):
+    report, reopen = add(_report), add(_reopen)
+    for converting in (opening, turnover, backfill, restate, reopen):
         _add_choice(converting, "--rates", RateMatch.START_DATE)
     backfill.add_argument("--resume", action="store_true", help="skip the days that are complete")
     for starting in (backfill, close):
         purpose = f"the snapshot that an empty balance mart starts from; default: {OPENING_DAY}"
         starting.add_argument("--opening-day", type=date.fromisoformat, default=OPENING_DAY, help=purpose)
-    report = add(_report)
-    report.add_argument("dates", type=date.fromisoformat, nargs="+")
-    _add_choice(report, "--versions", Versions.ALL)
+    for publishing in (report, reopen):
+        publishing.add_argument("dates", type=date.fromisoformat, nargs="+")
+        _add_choice(publishing, "--versions", Versions.ALL)
     add(_export, "place").add_argument("--one-file", action="store_true")
+    add(_hand_out, "file")
     importing = add(_import)
     importing.add_argument("files", nargs="+")
     _add_choice(importing, "--mode", ImportMode.APPEND)
@@ -228,8 +270,10 @@ def _parser() -> ArgumentParser:
     follow.add_argument("--every", help='keep watching at an interval such as "5 minutes"')
     add(_runs)
     add(_sql, "query")
-    for copying in (add(_push, "url"), add(_pull, "url")):
+    push, pull = add(_push, "url"), add(_pull, "url")
+    for copying in (push, pull):
         copying.add_argument("table", choices=_TABLES)
+    for copying in (push, pull, add(_push_postings, "url", "folder")):
         copying.add_argument("--remote-name", help="the table's name in the database, if it differs")
         copying.add_argument("--user")
         copying.add_argument("--password-file", type=Path, help="a file that holds the password")

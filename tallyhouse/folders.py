@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -28,6 +28,32 @@ class FileInfo(NamedTuple):
     changed_at: int
 
 
+class File:
+    """A single file that people edit too. On a local disk it has no checksum file, which an edit would invalidate."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._jvm = spark._jvm
+        self.location = Folder(spark, location).location
+        files, self._path = hadoop_path(spark, self.location)
+        if self._path.getName().startswith((".", "_")):
+            raise ValueError(f"Spark would pass over a file with this hidden name: {location}")
+        if files.isDirectory(self._path):
+            raise IsADirectoryError(self.location)
+        self._files = files.getRawFileSystem() if self.location.startswith("file:") else files
+
+    def digest(self) -> str:
+        """The SHA-256 of the file's bytes."""
+        if not self._files.exists(self._path):
+            raise FileNotFoundError(self.location)
+        with closing(self._files.open(self._path)) as stream:
+            return self._jvm.org.apache.commons.codec.digest.DigestUtils.sha256Hex(stream)
+
+    def fill_from(self, folder: Folder, name: str) -> None:
+        """Give the file the bytes of one in a folder, in place of any that it has."""
+        with folder.open(name) as source, closing(self._files.create(self._path, True)) as target:
+            source.transferTo(target)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
@@ -79,12 +105,13 @@ class Folder:
             self._files.delete(self._path(self.path(name)), True)
             raise
 
+    def open(self, name: str) -> AbstractContextManager[JavaObject]:
+        """A Java input stream on a file."""
+        return closing(self._files.open(self._path(self.path(name))))
+
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._path(self.path(name)))
-        try:
+        with self.open(name) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all. An existing file is never replaced."""

@@ -22,16 +22,18 @@ from tallyhouse.operators.merge import upsert
 from tallyhouse.parallel import in_turn, side_by_side
 from tallyhouse.schemas import RUN_LOG, Field, TableSpec
 from tallyhouse.scratch import workspace
-from tallyhouse.sources.deliveries import Deliveries
-from tallyhouse.sources.feeds import FEEDS, Feed, RejectedDelivery
+from tallyhouse.sources.deliveries import Deliveries, Inspection
+from tallyhouse.sources.feeds import FEEDS, FEEDS_BY_NAME, Feed, MissingFile, RejectedDelivery
 from tallyhouse.sources.lines import LINE_ORDER, list_feed_files, read_listed_files
 from tallyhouse.sources.run_log import ERROR, SUCCESS
-from tallyhouse.sources.tables import Notes
+from tallyhouse.sources.tables import Commit, Notes, Table
 from tallyhouse.sources.warehouse import Warehouse
 
 SKIPPED = "skipped"
 # The run log's name for a folder that is refused as a whole.
 INBOX = "inbox"
+# Why the load of a single feed fails.
+NO_FILE, FAULTY = "no_file", "faulty"
 
 # A target table with this column learns which delivery last named each row.
 LAST_DELIVERY = Field("last_delivery", "int")
@@ -50,6 +52,18 @@ class LoadStep:
     error_message: str | None = None
 
 
+@dataclass(frozen=True)
+class FeedRun:
+    """The outcome of loading one feed on its own: the ``files`` read, and the size of its table afterwards."""
+
+    files: int
+    status: str
+    reason: str | None
+    rows_loaded: int
+    table_rows: int
+    error_message: str | None
+
+
 _STEP_SCHEMA = pa.schema(
     {
         "delivery": pa.int32(),
@@ -99,6 +113,33 @@ def load_folder(
             raise
 
 
+def load_named_feed(spark: SparkSession, feed_name: str, inbox: str, warehouse_location: str) -> FeedRun:
+    """Load all of one feed's files in an inbox as one logged run, wholly or not at all. Other feeds do not matter.
+
+    The run fails with the reason ``no_file`` if the inbox is missing or has no file of the feed, and with ``faulty``
+    if any such file has a fault, is empty or cannot be read. Any other error, such as a lost cluster, is raised.
+    """
+    feed, warehouse, folder = FEEDS_BY_NAME[feed_name], Warehouse(spark, warehouse_location), Folder(spark, inbox)
+    table, files, reason = warehouse.table(feed.table), 0, None
+    try:
+        with warehouse.log.run(feed.table.full_name) as run, workspace(spark):
+            listed = list_feed_files(folder, [feed])
+            deliveries = Deliveries(read_listed_files(spark, folder, [feed], listed), [feed])
+            files = deliveries.count_files()
+            if files < sum(map(len, listed.values())):
+                raise RejectedDelivery(f"{folder.location} has a file of {feed.name} without a header")
+            if not files:
+                raise MissingFile(f"{folder.location} has no file for {feed.name}")
+            accepted = [deliveries.accept(feed, delivery) for delivery in deliveries.numbers]
+            table.publish(_draft(table, deliveries, feed, accepted))
+            run.rows_loaded = sum(found.data_lines for found in accepted)
+    except (MissingFile, FileNotFoundError):
+        reason = NO_FILE
+    except RejectedDelivery:
+        reason = FAULTY
+    return FeedRun(files, run.status, reason, run.rows_loaded, table.read().count(), run.error_message)
+
+
 def load_feed(warehouse: Warehouse, deliveries: Deliveries, feed: Feed) -> None:
     """Load each of one feed's deliveries in turn. A rejected one is logged, and the next still runs."""
     for delivery in sorted(deliveries.inspections(feed)):
@@ -124,12 +165,7 @@ def load_delivery(
     table = warehouse.table(target or feed.table)
     with warehouse.log.run(table.spec.full_name, delivery=delivery) as run:
         found = deliveries.accept(feed, delivery)
-        rows = deliveries.rows(feed, [delivery]).withColumn(LAST_DELIVERY.name, F.col("delivery"))
-        if table.spec.key:
-            partitions = found.partitions if table.spec.partition else None
-            draft = table.draft(_merge(table.read(partitions), rows, feed), partitions)
-        else:
-            draft = table.draft(rows)
+        draft = _draft(table, deliveries, feed, [found])
         if await_turn:
             await_turn()
         table.publish(draft, notes)
@@ -192,5 +228,16 @@ def _load_steps(warehouse: Warehouse, deliveries: Deliveries, delivery: int) ->
         yield LoadStep(delivery, step, feed.table.full_name, status, rows, size, message)
 
 
+def _draft(table: Table, deliveries: Deliveries, feed: Feed, accepted: Sequence[Inspection]) -> Commit:
+    """Write what some accepted deliveries, taken in order, make of a table, without changing it yet."""
+    numbers = [found.delivery for found in accepted]
+    rows = deliveries.rows(feed, numbers if table.spec.key else numbers[-1:])
+    rows = rows.withColumn(LAST_DELIVERY.name, F.col("delivery"))
+    if not table.spec.key:
+        return table.draft(rows)
+    partitions = {value for found in accepted for value in found.partitions} if table.spec.partition else None
+    return table.draft(_merge(table.read(partitions), rows, feed), partitions)
+
+
 def _merge(stored: DataFrame, rows: DataFrame, feed: Feed) -> DataFrame:
     return upsert(stored, rows, feed.table.key, LINE_ORDER, feed.updatable)

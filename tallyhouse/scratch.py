@@ -12,7 +12,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.folders import hadoop_path
+from tallyhouse.folders import Folder, hadoop_path
 from tallyhouse.settings import overridden
 
 # The folder that materialize() made for each frame. Nothing else can be released.
@@ -35,6 +35,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
+    """A new :func:`scratch_folder` that lasts until the end of a block."""
+    folder = Folder(spark, scratch_folder(spark, purpose))
+    try:
+        yield folder
+    finally:
+        files, path = hadoop_path(spark, folder.location)
+        files.delete(path, True)
+
+
 def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a frame once and cut its lineage, by way of a Parquet table in a scratch folder.
 

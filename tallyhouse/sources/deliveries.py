@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.parallel import side_by_side
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.feeds import EDITED_REPORTS, FEEDS, Feed, RejectedDelivery
+from tallyhouse.sources.feeds import EDITED_REPORTS, FEEDS, Feed, MissingFile, RejectedDelivery
 from tallyhouse.sources.lines import LINE_ORDER, read_archived_reports, read_feed_folder, read_text_files
 from tallyhouse.sources.parsing import describe_files, parse_lines, read_headers
 from tallyhouse.sources.tables import PartitionValue
@@ -58,6 +58,10 @@ class Deliveries:
         jobs = (partial(self.inspections, feed) for feed in self.feeds)
         return sorted({number for found in side_by_side(self._lines.sparkSession, *jobs) for number in found})
 
+    def count_files(self) -> int:
+        """The number of files that have a header."""
+        return self._headers.count()
+
     def staged(self, feed: Feed) -> DataFrame:
         """A feed's lines as :func:`parse_lines` gives them, parsed once and stored by delivery."""
         if feed not in self._staged:
@@ -81,7 +85,7 @@ class Deliveries:
         """The inspection of a faultless delivery. Any other raises :class:`RejectedDelivery`."""
         found = self.inspections(feed).get(delivery)
         if found is None:
-            raise RejectedDelivery(f"delivery {delivery} has no file for {feed.name}")
+            raise MissingFile(f"delivery {delivery} has no file for {feed.name}")
         if found.faults:
             file_id, line_no, (column, rule, _) = found.first_fault
             first = f"file {file_id}, line {line_no}: {rule} {column}".rstrip()

@@ -1,8 +1,10 @@
 """CSV exports of a table: comma-separated UTF-8 with a header, ISO dates and an empty field for null.
 
-The export always lies in ``<place>/current``, and one that is a single file is ``current/export.csv``. A new export
-takes that name only once it is whole. The one before it may have been edited by hand, so it is set aside under
+An export to a place always lies in ``<place>/current``, and one that is a single file is ``current/export.csv``. A new
+export takes that name only once it is whole. The one before it may have been edited by hand, so it is set aside under
 names that no CSV reader picks up. Nothing else in the place is touched.
+
+An export to a named file is written over that file, and no earlier one is kept.
 """
 
 from __future__ import annotations
@@ -11,8 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.folders import Folder
+from tallyhouse.folders import File, Folder
 from tallyhouse.schemas import TableSpec
+from tallyhouse.scratch import temporary_folder
 
 CURRENT = "current"
 SINGLE_FILE = "export.csv"
@@ -34,7 +37,7 @@ def write_export(rows: DataFrame, place: str) -> str:
     if folder.has(CURRENT) and not folder.has(f"{CURRENT}/{_MARKER}"):
         raise FileExistsError(f"{folder.path(CURRENT)} is not an export")
     with folder.draft() as draft:
-        rows.write.options(**_DIALECT, emptyValue="").csv(folder.path(draft))
+        _write_csv(rows, folder.path(draft))
         if len(parts := folder.find(f"{draft}/*.csv")) == 1:
             folder.rename(parts[0], f"{draft}/{SINGLE_FILE}", editable=True)
         folder.publish_text(f"{draft}/{_MARKER}", "")
@@ -47,6 +50,17 @@ def write_export(rows: DataFrame, place: str) -> str:
     return folder.path(CURRENT)
 
 
+def write_export_file(rows: DataFrame, file: File) -> None:
+    """Write the rows to one file, which is not touched until all are computed.
+
+    One task writes them, so this is for a table that a person can edit. :func:`write_export` takes any size.
+    """
+    with temporary_folder(rows.sparkSession, "export") as draft:
+        _write_csv(rows.repartition(1), draft.location)
+        (part,) = draft.find("*.csv")
+        file.fill_from(draft, part)
+
+
 def current_export(spark: SparkSession, place: str) -> str:
     """The folder of the place's current export."""
     folder = Folder(spark, place)
@@ -56,6 +70,15 @@ def current_export(spark: SparkSession, place: str) -> str:
 
 
 def read_export(spark: SparkSession, place: str, spec: TableSpec) -> DataFrame:
-    """The rows of the place's current export. Reading fails on a header or value that does not fit the table."""
+    """The rows of the place's current export."""
+    return read_exported_rows(spark, current_export(spark, place), spec)
+
+
+def read_exported_rows(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
+    """The rows of an exported file or folder. Reading fails on a header or value that does not fit the table."""
     strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.schema(spec.ddl).options(**_DIALECT, **strict).csv(current_export(spark, place))
+    return spark.read.schema(spec.ddl).options(**_DIALECT, **strict).csv(location)
+
+
+def _write_csv(rows: DataFrame, location: str) -> None:
+    rows.write.options(**_DIALECT, emptyValue="").csv(location)

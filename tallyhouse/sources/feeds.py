@@ -12,6 +12,10 @@ class RejectedDelivery(ValueError):
     """A delivery that cannot be loaded, because it has a fault, a file that cannot be read, or no file."""
 
 
+class MissingFile(RejectedDelivery):
+    """A delivery without a file of the feed."""
+
+
 @dataclass(frozen=True)
 class Feed:
     """Delimited files with a header whose names bind to the table's columns in any case and order.
@@ -50,6 +54,7 @@ CHART_FEED = Feed(
 DICTIONARY_FEEDS = (CURRENCY_FEED, RATE_FEED, CHART_FEED)
 # In the order in which a delivery is loaded.
 FEEDS = (BALANCE_FEED, POSTING_FEED, ACCOUNT_FEED, *DICTIONARY_FEEDS)
+FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 
 # Trial balances that someone edited by hand and sent back.
 EDITED_REPORTS = Feed(REPORT_COPY, separator=",", must_name=(), only_known_names=True)
