@@ -111,7 +111,7 @@ def _restate(warehouse: Warehouse, options: Namespace) -> None:
 
 def _report(warehouse: Warehouse, options: Namespace) -> None:
     """Publish the trial balance of the month before each date."""
-    publish_reports(warehouse, options.dates, options.versions)
+    publish_reports(warehouse, options.dates, options.versions, options.rates, options.as_stored)
 
 
 def _reopen(warehouse: Warehouse, options: Namespace) -> None:
@@ -249,7 +249,7 @@ def _parser() -> ArgumentParser:
         ranged.add_argument("first", type=date.fromisoformat)
         ranged.add_argument("last", type=date.fromisoformat, nargs="?")
     report, reopen = add(_report), add(_reopen)
-    for converting in (opening, turnover, backfill, restate, reopen):
+    for converting in (opening, turnover, backfill, restate, report, reopen):
         _add_choice(converting, "--rates", RateMatch.START_DATE)
     backfill.add_argument("--resume", action="store_true", help="skip the days that are complete")
     for starting in (backfill, close):
@@ -258,6 +258,7 @@ def _parser() -> ArgumentParser:
     for publishing in (report, reopen):
         publishing.add_argument("dates", type=date.fromisoformat, nargs="+")
         _add_choice(publishing, "--versions", Versions.ALL)
+    report.add_argument("--as-stored", action="store_true", help="report even if a load has overtaken the marts")
     add(_export, "place").add_argument("--one-file", action="store_true")
     add(_hand_out, "file")
     importing = add(_import)

@@ -65,7 +65,12 @@ class Table:
 
     @property
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self.version > 0
+
+    @property
+    def version(self) -> int:
+        """A number that grows with every write."""
+        return self._current().number
 
     @property
     def notes(self) -> Notes:

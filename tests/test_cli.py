@@ -40,6 +40,15 @@ def test_a_month_step_by_step(run, warehouse, tmp_path):
     assert "184" in run("sql", "SELECT count(*) FROM dm_account_balance_f")
 
 
+def test_a_report_after_a_load_needs_a_restatement_or_an_explicit_wish(run, ledger, frame):
+    run("backfill", "2018-01-01", "2018-01-31", "--rates", "interval")
+    ledger.table(POSTINGS).overwrite(frame(POSTINGS, example.TABLES[POSTINGS]))
+    run("report", "2018-02-01", "--rates", "interval")
+    ledger.table(POSTINGS).overwrite(frame(POSTINGS, example.TABLES[POSTINGS][:-1]))
+    assert "figures of 2018-01-25" in run("report", "2018-02-01", "--rates", "interval", status=INPUT_REJECTED)
+    run("report", "2018-02-01", "--as-stored")
+
+
 def test_a_table_goes_to_a_database_and_comes_back(spark, run, ledger, frame):
     url = Database.embedded(spark).url
     run("push", url, POSTINGS.name, "--remote-name", "ds.postings", "--user", "app", "--connections", "2")

@@ -14,7 +14,7 @@ from tallyhouse.defaults import INTERIM_REPORT_DATE, MONTH, MONTHLY_REPORT_DATES
 from tallyhouse.functions.accounts import PASSIVE
 from tallyhouse.marts.trial_balance import Versions
 from tallyhouse.periods import Period
-from tallyhouse.plans import month_end, reports
+from tallyhouse.plans import daily_marts, month_end, reports
 from tallyhouse.plans.daily_marts import DailyMarts, MartNotReady
 from tallyhouse.plans.queries import f101_report, month_end_close
 from tallyhouse.plans.reports import ImportMode, export_report, import_edited_files, import_export, publish_reports
@@ -43,7 +43,7 @@ def test_publishing_replaces_exactly_its_period_even_with_nothing(closed, frame)
     publish_reports(closed, [REPORT_DATE])
     assert_rows(closed.read(REPORT), example.REPORT_ROWS + OTHER_PERIODS)
     closed.table(ACCOUNTS).overwrite(frame(ACCOUNTS, []))
-    publish_reports(closed, [REPORT_DATE])
+    publish_reports(closed, [REPORT_DATE], as_stored=True)
     assert_rows(closed.read(REPORT), OTHER_PERIODS)
     assert_rows(closed.log.read().where(f"table_name = '{REPORT.full_name}'").select("rows_loaded"), [(5,), (0,)])
 
@@ -96,11 +96,41 @@ def test_catching_up_restates_a_corrected_rate_snapshot_or_account(closed, frame
     first, *others = example.TABLES[spec]
     corrected = tuple(value if name == column else old for name, old in zip(spec.columns, first))
     closed.table(spec).overwrite(frame(spec, [corrected, *others]))
+    with pytest.raises(MartNotReady, match="a load has changed"):
+        publish_reports(closed, [REPORT_DATE])
     assert DailyMarts(closed).catch_up(MONTH)
     publish_reports(closed, [REPORT_DATE])
     assert expected in first_line(closed).collect()
 
 
+def test_no_report_is_built_on_turnover_that_a_load_has_overtaken(ledger, frame):
+    marts = DailyMarts(ledger)
+    marts.fill_turnover()
+    ledger.table(POSTINGS).append(frame(POSTINGS, [("2018-01-12", 99, 1, 1000, 1000)]))
+    marts.open_balances(MONTH.eve)
+    marts.fill_balances(MONTH)
+    with pytest.raises(MartNotReady, match="changed the figures of 2018-01-12"):
+        publish_reports(ledger, [REPORT_DATE])
+    assert ledger.read(REPORT).isEmpty()
+    publish_reports(ledger, [REPORT_DATE], as_stored=True)
+    assert_rows(ledger.read(REPORT), example.REPORT_ROWS)
+
+
+def test_the_marts_are_compared_only_after_a_load_and_only_once(closed, frame, monkeypatch):
+    def publish_without_comparing():
+        with monkeypatch.context() as patch:
+            patch.setattr(daily_marts, "_differing_days", stop)
+            publish_reports(closed, [REPORT_DATE])
+
+    publish_without_comparing()
+    closed.table(POSTINGS).overwrite(frame(POSTINGS, [*example.TABLES[POSTINGS], ("2018-02-05", 99, 1, 7, 7)]))
+    with pytest.raises(InterruptedError):
+        publish_without_comparing()
+    publish_reports(closed, [REPORT_DATE])
+    publish_without_comparing()
+    assert_rows(closed.read(REPORT), example.REPORT_ROWS + OTHER_PERIODS)
+
+
 @pytest.mark.parametrize("day", [*MONTHLY_REPORT_DATES, INTERIM_REPORT_DATE])
 def test_a_report_on_its_own_equals_its_part_of_the_quarter(spark, awkward_dir, day):
     sql = f"FROM ({DEFINITIONS.sql('f101_all_periods')}) WHERE to_date = DATE '{day}' - 1"
