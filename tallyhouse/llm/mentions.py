@@ -15,11 +15,17 @@ FORMS = {
     "card": regex.compile(r"[0-9](?:[\x20-]?[0-9]++)++"),
     "phone": regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+# A long mix of letters and digits that directly follows the name of a credential.
+SECRET = "secret"
 # Every mention holds one of these characters.
 TELLTALE = "[0-9@]"
 
 _TOKEN = regex.compile(r"(?<![\w@])(?=[A-Za-z._+/-]{0,64}+[0-9@])@?[A-Za-z0-9]++(?:[._@+/-]++[A-Za-z0-9]++)*+")
+_CREDENTIAL_NAME = regex.compile(
+    r"""(?i)(?:(?:token|secret|passw(?:or)?d|(?:api|access|secret|private)[ _-]?key)["']?\s*[:=]|bearer\s)\s*["']?\Z"""
+)
 _SHORTEST_IDENTIFIER = 6
+_SHORTEST_SECRET = 16
 _CONTEXT_CHARS = 64
 _ANY_DIGIT = str.maketrans("123456789", "0" * 9)
 
@@ -45,13 +51,15 @@ def find_forms(text: str) -> Iterator[Span]:
 
 
 def find_mentions(text: str) -> Iterator[Mention]:
-    """The valid matches of each form, then the other tokens of six characters or more that hold a digit or an @."""
+    """The valid matches of each form, then secrets and other tokens of six characters or more with a digit or an @."""
     taken = bytearray(len(text))
     for kind, start, end in find_forms(text):
         taken[start:end] = b"\1" * (end - start)
         yield Mention(kind, start, end, text[start:end], _patterns(text, start, end))
     for match in _TOKEN.finditer(text):
-        if len(match[0]) >= _SHORTEST_IDENTIFIER and taken.find(1, *match.span()) < 0:
+        if _is_secret(text, *match.span()):
+            yield Mention(SECRET, *match.span(), match[0], _patterns(text, *match.span()))
+        elif len(match[0]) >= _SHORTEST_IDENTIFIER and taken.find(1, *match.span()) < 0:
             yield Mention(None, *match.span(), match[0], _patterns(text, *match.span()))
 
 
@@ -78,6 +86,13 @@ def _is_valid(kind: str, value: str) -> bool:
     return kind == "email" or 9 <= len(digits) <= 15
 
 
+def _is_secret(text: str, start: int, end: int) -> bool:
+    value = text[start:end]
+    if len(value) < _SHORTEST_SECRET or "@" in value or not any(map(str.isalpha, value)):
+        return False
+    return bool(_CREDENTIAL_NAME.search(text[max(0, start - _CONTEXT_CHARS) : start]))
+
+
 def _patterns(text: str, start: int, end: int) -> list[str]:
     """The word before a span, the two before it, one on each side and the two after it, with _ for the span."""
     before = ["^", "^", *text[max(0, start - _CONTEXT_CHARS) : start].lower().translate(_ANY_DIGIT).split()]

@@ -1,9 +1,10 @@
 """Finding and masking personal data by bootstrapping from seeds, after Snowball (Agichtein and Gravano, 2000).
 
-E-mail and IP addresses, card numbers and phone numbers are recognized by their form and are the seeds. The words
-around them and around all other identifier-like tokens are patterns. Patterns and distinct values make a bipartite
-graph, on which Spark passes confidence back and forth: a pattern is as reliable as its values are, and a value is
-trusted as far as reliable patterns vouch for it. Whatever token a reliable pattern frames is an ``identifier``.
+E-mail and IP addresses, card numbers and phone numbers are recognized by their form, and secrets by the name of the
+credential before them. These are the seeds. The words around them and around all other identifier-like tokens are
+patterns. Patterns and distinct values make a bipartite graph, on which Spark passes confidence back and forth: a
+pattern is as reliable as its values are, and a value is trusted as far as reliable patterns vouch for it. Whatever
+token a reliable pattern frames is an ``identifier``.
 """
 
 from __future__ import annotations
@@ -14,14 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.mentions import FORMS, TELLTALE, find_mentions, mask_spans
+from tallyhouse.llm.mentions import FORMS, SECRET, TELLTALE, find_mentions, mask_spans
 from tallyhouse.llm.rows import document_key, packed
 from tallyhouse.llm.texts import map_texts
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.scratch import materialize, workspace
 
 DISCOVERED = "identifier"
-KINDS = (*FORMS, DISCOVERED)
+KINDS = (*FORMS, SECRET, DISCOVERED)
 
 _MENTIONS = "array<struct<kind: string, start: long, end: long, value: string, patterns: array<string>>>"
 
@@ -45,7 +46,7 @@ def find_personal_data(
 ) -> DataFrame:
     """Add the ``spans`` of personal data in each text: ``kind``, ``start`` and exclusive ``end`` in code points.
 
-    Spans are in the order of ``KINDS``, then of their start. Those of different forms may overlap, discovered ones
+    Spans are in the order of ``KINDS``, then of their start. Seeds of different kinds may overlap, discovered spans
     never do. ``known_values`` may give further seeds in a column ``value``, such as some customer numbers.
 
     A null or empty text has no spans, and texts of any length are searched whole. A value counts once per pattern

@@ -3,6 +3,7 @@ from __future__ import annotations
 import re
 from hashlib import sha256
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -11,7 +12,8 @@ from tallyhouse.llm.personal_data import Bootstrap, find_personal_data, mask_per
 from tallyhouse.llm.queries import personal_data_spans, read_table
 from tests.llm.corpora import ODD_TEXTS, with_clashes
 
-# All addresses and numbers in this module are made up.
+# All addresses, numbers and credentials in this module are made up for the test.
+KEY = "made0up1key2for3tests"
 CARD = "4111 1111 1111 1111"
 FRAGMENTS = [*"a.@-_+ (é10", "255", "256", "0001", "1.2.3", "x@y.z", CARD, "+1 (555) 010-0199"]
 PLAIN_FORMS = {
@@ -83,6 +85,23 @@ def test_known_values_seed_a_new_kind_of_identifier(spark, corpus):
     assert len(discovered(find_personal_data(documents, known_values=known))) == 14
 
 
+@pytest.mark.parametrize("template", ['token = "{}"', "MY_API_KEY={}", '"password": "{}",', "Authorization: Bearer {}"])
+def test_a_long_mixed_value_after_the_name_of_a_credential_is_a_secret(template):
+    assert [(mention.kind, mention.value) for mention in find_mentions(template.format(KEY))] == [("secret", KEY)]
+
+
+@pytest.mark.parametrize("text", [f"commit {KEY}", f"a token of {KEY}", "token = short1", "token = " + "7" * 30])
+def test_other_values_and_places_make_no_secret(text):
+    assert [mention.kind for mention in find_mentions(text)] == [None]
+
+
+def test_secrets_are_masked_whole_and_lead_to_weaker_ones(corpus):
+    secrets = [*(f"{KEY}{number}" for number in range(12)), f"ab{CARD.replace(' ', '')}cd"]
+    texts = [*(f"password: {value}" for value in [*secrets, "madeup1"]), f"see commit {KEY} for details"]
+    masked = [row.text for row in mask_personal_data(corpus(texts)).orderBy("doc_id").collect()]
+    assert masked == [*["password: [SECRET]"] * len(secrets), "password: [IDENTIFIER]", texts[-1]]
+
+
 def test_masking_odd_rows(corpus):
     long = "word " * 400_000
     cases = [
