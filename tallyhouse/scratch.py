@@ -26,13 +26,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     Only a session on one machine may leave that unset; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = _single_machine_folder()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -104,6 +98,15 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         release(*made)
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return _single_machine_folder()
+
+
 @cache
 def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="tallyhouse-")

@@ -88,7 +88,10 @@ def test_a_long_chain_is_traced_with_about_two_jobs_a_step(spark, frame):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain")) <= 90
 
 
-def test_loads_and_feed_streams_leave_no_scratch_tables(spark, warehouse, tmp_path):
+def test_loads_and_feed_streams_leave_no_scratch_tables(spark, warehouse, tmp_path, tmp_path_factory, monkeypatch):
+    # Other applications may be writing to the session's own checkpoint folder.
+    private = str(tmp_path_factory.mktemp("scratch"))
+    monkeypatch.setattr("tallyhouse.scratch._shared_folder", lambda _: private)
     write_file(example.write_feeds(tmp_path / "inbox" / "1") / READY_MARKER, "ready")
     scratch = Path(scratch_folder(spark, "probe")).parent
     before = set(scratch.iterdir())
