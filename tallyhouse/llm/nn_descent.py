@@ -5,8 +5,9 @@ start from the leaves of random-hyperplane trees, and improve through local join
 reverse neighbours of each vector meet each other. A list that holds nothing but links is saturated and is enlarged.
 An audit against brute force decides whether the graph is good enough.
 
-Lists stop growing at a fixed length, because a crowd of near copies would fill them with all its pairs. The links
-among the vectors that are saturated even then are counted exactly, in tiles, without being listed.
+Lists stop growing at a fixed length, because a crowd of near copies would fill them with all its pairs. A vector
+that is saturated even then does not rely on its list: all its links, inside its crowd and out of it, are found exactly
+in tiles, where they are counted and join components without being listed.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import first_reachable, whole_groups
-from tallyhouse.llm.clusters import attach, gathered, merge_copies, name_components, tiles
+from tallyhouse.llm.clusters import attach, cut_into_slices, gathered, merge_copies, name_components, tiles
 from tallyhouse.operators.lookup import lookup, measured
 from tallyhouse.scratch import materialize, release, supersede, workspace
 
@@ -35,6 +36,8 @@ _TREE_DEPTH = 48
 _AUDIT_BLOCK = 2048
 # Below every cosine.
 _NO_FLOOR = -2.0
+# An angle that covers the rounding of a cosine near 1, so that no bound rules out a link.
+_SLACK = 1e-5
 _OFFERS = "item long, other long, cosine double, places long"
 
 
@@ -73,7 +76,8 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent(),
 
     ``n_links`` counts the other rows found with a cosine of at least the threshold, in double precision.
     ``component_id`` is the smallest id that links lead to, and the row is kept if that is its own. ``trees``
-    overrides the number of trees that the lists start from.
+    overrides the number of trees that the lists start from. ``audited_recall`` is the lower of two shares of the
+    sampled vectors' true links: that in their lists, as far as these have room, and that in their final counts.
 
     An ``embedding`` that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Vectors of different lengths are not linked. Repeated rows each get a result and are linked to each other.
@@ -89,9 +93,17 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent(),
     )
     with workspace(embeddings.sparkSession) as keep:
         items = merge_copies(rows, ["vector"])
-        lists, connections, recall = _descend(items.select("item", "vector"), descent, trees)
+        count = items.count()
+        truth = _audit_truth(items, count, descent)
+        vectors = items.select("item", "vector")
+        lists, connections, recall = _descend(vectors, truth, descent, trees or descent.trees(count))
         members = name_components(items, connections)
-        counts = materialize(_count_links(lists, items, members, descent))
+        found = _count_links(lists, items, members, descent)
+        members = _join_crowds(found, items, members)
+        counts = materialize(found.groupBy("item").agg(F.sum("links").alias("links")))
+        recall = min(recall, _mean_share(counts, truth, "links / true_rows"))
+        if recall < descent.recall:
+            warnings.warn(f"the neighbour graph reached a recall of {recall:.3f} only", RuntimeWarning, stacklevel=2)
         linked = materialize(lookup(members, counts, ["item"], skewed=False))
         labelled = lookup(rows.drop("vector"), linked, ["fingerprint"]).selectExpr(
             "id AS vec_id",
@@ -101,11 +113,8 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent(),
         return keep(labelled.selectExpr("*", "vec_id <=> component_id AS kept", f"{recall}D AS audited_recall"))
 
 
-def _descend(vectors: DataFrame, descent: Descent, trees: int | None) -> tuple[DataFrame, DataFrame, float]:
+def _descend(vectors: DataFrame, truth: DataFrame, descent: Descent, trees: int) -> tuple[DataFrame, DataFrame, float]:
     """The final neighbour lists, links that connect all that was ever seen to be connected, and the audited recall."""
-    count = vectors.count()
-    trees = trees or descent.trees(count)
-    truth = _audit_truth(vectors, count, descent)
     lists = vectors.sparkSession.createDataFrame([], _OFFERS).limit(0)
     guests = vectors.withColumns({"places": F.lit(descent.neighbours).cast("long"), "floor": F.lit(_NO_FLOOR)})
     meetings = _tree_leaves(guests, range(trees), descent)
@@ -127,8 +136,6 @@ def _descend(vectors: DataFrame, descent: Descent, trees: int | None) -> tuple[D
         else:
             # The descent is stuck in a local optimum, which only new trees can lead out of.
             meetings = _tree_leaves(guests, range(iteration * trees, (iteration + 1) * trees), descent)
-    else:
-        warnings.warn(f"the neighbour graph reached a recall of {recall:.3f} only", RuntimeWarning, stacklevel=3)
     return lists, reduce(DataFrame.union, connections), recall
 
 
@@ -220,60 +227,90 @@ def _best_neighbours(candidates: DataFrame, iteration: int, descent: Descent) ->
     )
 
 
-def _audit_truth(vectors: DataFrame, count: int, descent: Descent) -> DataFrame:
-    """The ``true_links`` of at most ``audit_probes`` sampled items, from comparing them with all vectors in blocks."""
+def _audit_truth(items: DataFrame, count: int, descent: Descent) -> DataFrame:
+    """The ``true_links`` of at most ``audit_probes`` sampled items, from comparing them with all vectors in blocks.
+
+    ``true_rows`` counts each linked item with all its copies.
+    """
     draw = F.pmod(F.xxhash64(F.lit(descent.seed), "vector"), F.lit(max(1, count)))
-    probes = vectors.where(draw < 2 * descent.audit_probes).orderBy(draw, "item").limit(descent.audit_probes).toArrow()
-    probe_items = probes["item"].to_numpy()
+    drawn = items.select("item", "copies", "vector").where(draw < 2 * descent.audit_probes)
+    probes = drawn.orderBy(draw, "item").limit(descent.audit_probes).toArrow()
+    probe_items, probe_copies = probes["item"].to_numpy(), probes["copies"].to_numpy()
     by_length = {matrix.shape[1]: (rows, matrix) for rows, matrix in _by_length(probes["vector"].combine_chunks())}
 
     def count_matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matches = np.zeros(len(probe_items), np.int64)
+        matches, weights = np.zeros((2, len(probe_items)), np.int64)
         for batch in batches:
+            copies = batch["copies"].to_numpy()
             for start in range(0, len(batch), _AUDIT_BLOCK):
-                for _, block in _by_length(batch["vector"].slice(start, _AUDIT_BLOCK)):
+                for others, block in _by_length(batch["vector"].slice(start, _AUDIT_BLOCK)):
                     if block.shape[1] in by_length:
                         rows, matrix = by_length[block.shape[1]]
-                        matches[rows] += (_cosines(matrix, block) >= descent.similarity).sum(axis=1)
-        yield pa.record_batch({"item": probe_items, "matches": matches})
-
-    matches = vectors.select("vector").mapInArrow(count_matches, "item long, matches long")
-    return materialize(matches.groupBy("item").agg(F.expr("sum(matches) - 1 AS true_links")).where("true_links > 0"))
+                        linked = _cosines(matrix, block) >= descent.similarity
+                        matches[rows] += linked.sum(axis=1)
+                        weights[rows] += linked @ copies[start + others]
+        yield pa.record_batch({"item": probe_items, "copies": probe_copies, "matches": matches, "weight": weights})
+
+    return materialize(
+        items.select("copies", "vector")
+        .mapInArrow(count_matches, "item long, copies long, matches long, weight long")
+        .groupBy("item", "copies")
+        .agg(F.expr("sum(matches) - 1 AS true_links"), F.expr("sum(weight) - copies AS true_rows"))
+        .where("true_links > 0")
+    )
 
 
 def _recall(links: DataFrame, truth: DataFrame, descent: Descent) -> float:
     """The mean share of a probe's links, as far as the longest list could hold them, that are in its list."""
-    shares = links.join(F.broadcast(truth), "item").selectExpr(f"sum(1 / least(true_links, {descent.most_neighbours}))")
+    return _mean_share(links, truth, f"1 / least(true_links, {descent.most_neighbours})")
+
+
+def _mean_share(found: DataFrame, truth: DataFrame, share: str) -> float:
+    """The mean over all probes of the sum of the SQL expression ``share`` over the rows found for each."""
+    shares = found.join(F.broadcast(truth), "item").selectExpr(f"sum({share})")
     probes = truth.count()
     return round((shares.first()[0] or 0) / probes, 9) if probes else 1.0
 
 
 def _count_links(lists: DataFrame, items: DataFrame, members: DataFrame, descent: Descent) -> DataFrame:
-    """Each linked ``item`` with the number of rows, ``links``, of the other items that it is linked to."""
+    """Each linked ``item`` with the number of rows, ``links``, of the other items that it is linked to, in parts.
+
+    A part that was found by comparing with a ``crowd``, the saturated items of one component, names that component.
+    """
     listed = lists.where(F.col("cosine") >= descent.similarity)
     full = measured(listed.where(f"rank = 1 AND floor >= {descent.similarity}D").selectExpr("item", "true AS full"))
     ends = lookup(members, full, ["item"], skewed=False)
     ends = materialize(ends.selectExpr("item", "copies", "IF(full, component, NULL) AS crowd"))
     crowded = ends.where("crowd IS NOT NULL").drop("copies")
-    # A link with an unsaturated end is in that end's list, unless only the other end has found it.
+    # A link between unsaturated ends is in both their lists, unless only one of them has found it.
+    listed = listed.where(F.col("floor") < descent.similarity)
     pairs = listed.selectExpr("stack(2, item, other, other, item) AS (item, other)").distinct()
     others = ends.selectExpr("item AS other", "copies AS links", "crowd AS other_crowd")
     counted = lookup(lookup(pairs, ends, ["item"]), others, ["other"], keys_from=pairs)
-    counted = counted.where("crowd IS NULL OR other_crowd IS NULL").select("item", "links")
+    counted = counted.where("crowd IS NULL AND other_crowd IS NULL").select("item", "crowd", "links")
     if not crowded.isEmpty():
-        counted = counted.union(_count_in_crowds(crowded, items.select("item", "copies", "vector"), descent))
-    return counted.groupBy("item").agg(F.sum("links").alias("links"))
+        counted = counted.union(_count_at_crowds(crowded, items.select("item", "copies", "vector"), descent))
+    return materialize(counted.where("links > 0").groupBy("item", "crowd").agg(F.sum("links").alias("links")))
+
+
+def _join_crowds(found: DataFrame, items: DataFrame, members: DataFrame) -> DataFrame:
+    """The members after each crowd's component is joined with those of all the items that are linked to the crowd."""
+    known = members.select("item", "component")
+    touching = lookup(found.where("crowd IS NOT NULL"), known, ["item"]).where("NOT component <=> crowd")
+    bridges = materialize(touching.selectExpr("coalesce(component, item) AS src", "crowd AS dst"))
+    return members if bridges.isEmpty() else name_components(items, bridges.union(known))
 
 
-def _count_in_crowds(crowded: DataFrame, items: DataFrame, descent: Descent) -> DataFrame:
-    """Partial counts of the ``links`` of each saturated item to the other saturated items of its component.
+def _count_at_crowds(crowded: DataFrame, items: DataFrame, descent: Descent) -> DataFrame:
+    """Partial counts, for both ends, of all ``links`` that have an end in a ``crowd``.
 
     Two vectors within half the threshold angle of the crowd's mean direction are linked by the triangle
-    inequality. They are the core, whose pairs are counted without being compared.
+    inequality. They are the core, whose pairs are counted without being compared. By the same inequality, nothing
+    is linked to the crowd from beyond its ``reach``, the threshold angle past its outermost member.
     """
     unit = F.arrow_udf(_unit_vectors, "array<double>")
     directions = materialize(attach(crowded, items).select("crowd", "item", "copies", unit("vector").alias("unit")))
-    centres = (
+    centres = materialize(
         directions.select("crowd", F.posexplode("unit"))
         .groupBy("crowd", "pos")
         .agg(F.sum("col").alias("total"))
@@ -281,18 +318,61 @@ def _count_in_crowds(crowded: DataFrame, items: DataFrame, descent: Descent) ->
         .agg(F.expr("sort_array(collect_list(struct(pos, total))).total AS centre"))
     )
     product = "aggregate(zip_with({}, centre, (a, b) -> a * b), 0D, (a, b) -> a + b)".format
-    least = cos(acos(descent.similarity) / 2) + 1e-9
-    central = f"{product('unit')} > {least}D * sqrt({product('centre')})"
+    # Directions that cancel out give no centre, and the widest angle.
+    angle = f"acos(least(1D, greatest(-1D, try_divide({product('unit')}, sqrt({product('centre')})))))"
+    threshold, slice_size = acos(descent.similarity), 4 * descent.meeting_size
     sides = materialize(
-        lookup(directions, measured(centres), ["crowd"]).selectExpr(
-            "crowd", "item", "copies", "1 AS weight", f"{central} AS core"
-        )
-    )
+        lookup(directions, centres, ["crowd"]).selectExpr("crowd", "item", "copies", "1 AS weight", f"{angle} AS angle")
+    ).withColumn("core", F.col("angle") < threshold / 2 - _SLACK)
     core = sides.where("core")
     core_sizes = measured(core.groupBy("crowd").agg(F.sum("copies").alias("size")))
-    in_core = lookup(core, core_sizes, ["crowd"]).selectExpr("item", "size - copies AS links")
-    tiled = gathered(attach(tiles(sides, 4 * descent.meeting_size), items), "tile", "slice", "item")
-    return in_core.union(tiled.mapInArrow(partial(_count_in_tiles, descent.similarity), "item long, links long"))
+    in_core = lookup(core, core_sizes, ["crowd"]).selectExpr("item", "crowd", "size - copies AS links")
+
+    reaches = measured(sides.groupBy("crowd").agg((F.max("angle") + threshold + _SLACK).alias("reach")))
+    visitors = _visitors(lookup(centres, reaches, ["crowd"], skewed=False), crowded, items, slice_size)
+    inside = lookup(tiles(sides, slice_size), crowded, ["item"], skewed=False)
+    seats = inside.unionByName(_facing_tiles(crowded, visitors, slice_size).withColumn("own", F.lit(False)))
+    tiled = gathered(attach(seats, items), "tile", "slice", "item")
+    in_tiles = tiled.mapInArrow(partial(_count_in_tiles, descent.similarity), "item long, crowd long, links long")
+    return in_core.union(in_tiles)
+
+
+def _visitors(bounds: DataFrame, crowded: DataFrame, items: DataFrame, slice_size: int) -> DataFrame:
+    """Each ``crowd`` with every outside ``item`` within its reach. Of two crowds, only one visits the other."""
+    # Vectors of one length are tiled together.
+    centres = materialize(bounds.selectExpr("size(centre) AS crowd", "crowd AS item", "centre AS vector", "reach"))
+    everyone = items.selectExpr("size(vector) AS crowd", "item", "CAST(vector AS array<double>)", "0D AS reach")
+    tiled = gathered(_facing_tiles(centres, everyone, slice_size), "tile", "slice")
+    near = materialize(tiled.mapInArrow(_within_reach, "visited long, item long"))
+    outsiders = lookup(near, crowded, ["item"]).where("crowd IS NULL OR crowd > visited")
+    return materialize(outsiders.selectExpr("visited AS crowd", "item"))
+
+
+def _facing_tiles(left: DataFrame, right: DataFrame, slice_size: int) -> DataFrame:
+    """Copy the ``item``s of each ``crowd`` to bounded ``tile``s, so that each left one meets each right one once.
+
+    A tile holds one ``slice`` of either side, and the left one has the lower number.
+    """
+    sides = left.withColumn("core", F.lit(False)).unionByName(right.withColumn("core", F.lit(True)))
+    partners = "IF(core, sequence(0, rim_slices - 1), sequence(rim_slices, slices - 1))"
+    return (
+        cut_into_slices(sides.withColumn("weight", F.lit(1)), slice_size)
+        .where("0 < rim_slices AND rim_slices < slices")
+        .selectExpr("*", f"explode({partners}) AS partner")
+        .selectExpr("xxhash64(crowd, 'facing', least(slice, partner), greatest(slice, partner)) AS tile", "*")
+        .select("tile", "slice", *left.columns)
+    )
+
+
+def _within_reach(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, offsets in whole_groups(batches, "tile"):
+        items, slices, reaches = (batch[name].to_numpy() for name in ("item", "slice", "reach"))
+        for start, end, matrix in _matrices(batch["vector"], offsets):
+            split = np.count_nonzero(slices[start:end] == slices[start])
+            reach, norms = reaches[start : start + split], np.linalg.norm(matrix, axis=1)
+            floors = np.where(reach < pi, np.cos(reach), _NO_FLOOR) * norms[:split]
+            centre, other = np.nonzero(matrix[:split] @ matrix[split:].T >= np.outer(floors, norms[split:]))
+            yield pa.record_batch({"visited": items[start + centre], "item": items[start + split + other]})
 
 
 def _count_in_tiles(similarity: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -309,7 +389,7 @@ def _count_in_tiles(similarity: float, batches: Iterable[pa.RecordBatch]) -> Ite
                 left, right = slice(start, start + split), slice(start + split, end)
             links[left] += linked @ copies[right]
             links[right] += copies[left] @ linked
-        yield pa.record_batch({"item": batch["item"], "links": links})
+        yield pa.record_batch({"item": batch["item"], "crowd": batch["crowd"], "links": links})
 
 
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:

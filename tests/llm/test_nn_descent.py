@@ -18,6 +18,18 @@ def planted(clusters: list[tuple[int, float]], strays: int) -> np.ndarray:
     return random.permutation(np.concatenate([*groups, random.normal(size=(strays, 32))]))
 
 
+def touching(sizes: list[int]) -> np.ndarray:
+    """Crowds of near copies along an arc. Only the first members of neighbouring crowds are linked."""
+    random = np.random.default_rng(0)
+    spread, groups = 0.15, []
+    step = np.arccos(0.9502 * (1 + spread**2) - spread**2)
+    for place, size in enumerate(sizes):
+        noise = np.concatenate([np.ones((1, 62)), random.normal(size=(size - 1, 62))])
+        centre = np.tile([np.cos(place * step), np.sin(place * step)], (size, 1))
+        groups.append(np.hstack([centre, spread * noise / np.linalg.norm(noise, axis=1, keepdims=True)]))
+    return np.concatenate(groups)
+
+
 def brute_force(vectors: np.ndarray) -> list[tuple]:
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = units @ units.T >= 0.95
@@ -38,6 +50,16 @@ def test_pairs_clusters_copies_and_crowds_beyond_the_longest_list_match_brute_fo
     assert found[0].audited_recall >= 0.999
 
 
+def test_crowds_far_larger_than_a_meeting_are_joined_by_single_links_to_each_other_and_to_small_groups(spark):
+    vectors = touching([10, 600, 600, 600, 1])
+    vectors = np.concatenate([vectors, vectors[[0, 10, 10]]])
+    expected = brute_force(vectors)
+    assert {row[2] for row in expected} == {0}
+    found = deduplicated(spark, vectors, Descent(most_neighbours=16, meeting_size=48))
+    assert [row[:4] for row in found] == expected
+    assert found[0].audited_recall == 1
+
+
 def test_the_descent_and_the_audit_make_up_for_a_poor_start(spark, shuffled):
     vectors = planted([(20, 0.15)] * 20, 100)
     found = deduplicated(spark, vectors, Descent(most_neighbours=24, meeting_size=32, recall=0.95), trees=1)
