@@ -5,10 +5,12 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.schemas import BALANCES, CURRENCIES, RUN_LOG
 from tallyhouse.scratch import materialize, release, scratch_folder, workspace
+from tallyhouse.settings import overridden
 from tallyhouse.sources.warehouse import Warehouse
 from tests.building import failing, write_table
 from tests.comparing import assert_rows
@@ -87,6 +89,17 @@ def test_a_location_that_looks_like_a_pattern_is_refused(spark, tmp_path):
         Warehouse(spark, tmp_path / "books[1]").table(BALANCES)
 
 
+def test_a_week_of_balances_is_shuffled_together_and_stored_as_one_compact_file_a_day(spark, warehouse, frame):
+    rows = [(date(2018, 1, day), account, 5, 5) for account in range(3) for day in range(1, 8)]
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        warehouse.table(BALANCES).overwrite(frame(BALANCES, rows))
+    assert_rows(warehouse.read(BALANCES), rows)
+    files = [Path(urlparse(file).path) for file in warehouse.read(BALANCES).inputFiles()]
+    writing_tasks = {file.name.split("-")[1] for file in files}
+    assert (len(files), len(writing_tasks)) == (7, 1)
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
 def test_a_date_filter_reads_only_that_partition(warehouse, frame, capsys):
     warehouse.table(BALANCES).overwrite(frame(BALANCES, OLD))
     warehouse.read(BALANCES).where("on_date = '2018-01-02'").explain("formatted")
