@@ -20,6 +20,7 @@ from tallyhouse.functions.accounts import balance_sign
 from tallyhouse.functions.money import roubles, signed
 from tallyhouse.marts.accounts import with_account
 from tallyhouse.marts.rates import RateMatch, with_rate
+from tallyhouse.operators.spreading import spread_by
 from tallyhouse.operators.versions import in_force_spans, number_stretches
 from tallyhouse.periods import Period
 from tallyhouse.schemas import ACCOUNT_HISTORY, AMOUNT, BALANCES, SNAPSHOTS
@@ -58,7 +59,7 @@ def balance_steps(
 
     ``previous`` holds the balances of the period's eve. A step has ``balance_out``, the version's ``sign``
     and ``attributes`` and, if the turnover has rouble columns, ``balance_out_rub``. An account has at most
-    a few rows per day here, however many postings it has.
+    a few rows per day here, however many postings it has, and more accounts are sorted by more tasks.
     """
     units = ["", "_rub"] if "debet_amount_rub" in turnover.columns else [""]
     span = F.struct("valid_to", "stretch", "sign", *attributes)
@@ -74,7 +75,7 @@ def balance_steps(
 
     # Laying the three on one timeline per account joins them in a single shuffle.
     timeline = span_starts.unionByName(brought_forward, allowMissingColumns=True)
-    timeline = timeline.unionByName(moves, allowMissingColumns=True)
+    timeline = spread_by(timeline.unionByName(moves, allowMissingColumns=True), "account_rk")
     so_far = "PARTITION BY account_rk ORDER BY on_date, span IS NULL ROWS UNBOUNDED PRECEDING"
     booked = (
         timeline.withColumn("span", F.expr(f"last(span) IGNORE NULLS OVER ({so_far})"))

@@ -24,6 +24,9 @@ BROADCAST_BYTES = Setting("spark.tallyhouse.broadcastBytes", 10 * 1024 * 1024)
 # The number of rows from which a join key counts as hot and is salted.
 HOT_KEY_ROWS = Setting("spark.tallyhouse.hotKeyRows", 500_000)
 
+# The share of the input that one task sorts, in bytes of Parquet.
+TASK_BYTES = Setting("spark.tallyhouse.taskBytes", 8 * 1024 * 1024)
+
 
 @contextmanager
 def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,14 +16,17 @@ from tallyhouse.analytics.estimates import amount_quantiles, heavy_accounts
 from tallyhouse.analytics.statements import statements
 from tallyhouse.controls.sampling import monetary_unit_sample
 from tallyhouse.defaults import QUARTER
+from tallyhouse.functions.accounts import ACTIVE
 from tallyhouse.marts.accounts import with_leg_accounts
+from tallyhouse.marts.balances import balance_steps
 from tallyhouse.marts.books import Books
 from tallyhouse.operators.graph import earliest_arrivals
-from tallyhouse.operators.lookup import KeySample, salt_widths
+from tallyhouse.operators.lookup import KeySample, estimated_bytes, salt_widths
 from tallyhouse.operators.merge import upsert
 from tallyhouse.plans.loads import load_folder
 from tallyhouse.schemas import ACCOUNTS, RATES, SNAPSHOTS, STAMPED_POSTINGS
 from tallyhouse.scratch import materialize, scratch_folder
+from tallyhouse.settings import TASK_BYTES, overridden
 from tallyhouse.sources.feeds import BALANCE_FEED, POSTING_FEED
 from tallyhouse.sources.lines import read_feed_folder
 from tallyhouse.sources.parsing import read_headers
@@ -67,6 +71,20 @@ def test_every_hot_key_is_split_by_its_own_size(spark, shuffled):
     assert dict(widths.collect()) == dict.fromkeys(range(1500), 2) | {-1: 500}
 
 
+def test_balances_are_summed_by_as_many_tasks_as_the_input_calls_for(spark, frame):
+    ids = spark.range(2000).toDF("account_rk")
+    quarter = f"DATE'{QUARTER.first}' AS data_actual_date", f"DATE'{QUARTER.last}' AS data_actual_end_date"
+    accounts = materialize(ids.selectExpr("*", *quarter, f"'{ACTIVE}' AS char_type"))
+    moves = f"DATE'{QUARTER.first}' AS on_date", "account_rk AS debet_amount", "0 AS credit_amount"
+    turnover = materialize(ids.selectExpr("*", *moves))
+    tasks = max(40, 2 * spark.sparkContext.defaultParallelism)
+    with overridden(spark, {TASK_BYTES.name: str((estimated_bytes(turnover) + estimated_bytes(accounts)) // tasks)}):
+        steps = balance_steps(turnover, frame(SNAPSHOTS, []), accounts, QUARTER)
+    rows = steps.selectExpr("account_rk", "balance_out", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in rows) == [(account, account) for account in range(2000)]
+    assert max(Counter(row.task for row in rows).values()) <= 100
+
+
 def test_finding_the_headers_sorts_no_lines(spark, sample_dir):
     assert "Sort" not in plan_of(read_headers(read_feed_folder(spark, sample_dir, [POSTING_FEED]), [POSTING_FEED]))
 
