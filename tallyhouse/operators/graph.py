@@ -105,8 +105,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     )
     everyone = nodes.select("node").union(edges.sparkSession.range(pool, pool + 1, numPartitions=1))
     shares = along_links.union(everyone.selectExpr(str(pool), "node", even_share))
-    # Stored by receiver, a node's shares are summed where they are read and each iteration shuffles little.
-    hand_on = prepare_lookup(materialize(shares.hint("rebalance", F.col("node"))), nodes, ["src"], how="inner")
+    # The scores stay on the executors. All iterations of a plan share one exchange of the shares.
+    hand_on = prepare_lookup(materialize(shares), None, ["src"], how="inner")
 
     scores = everyone.selectExpr("node", f"{even_share} AS score")
     for iteration in range(iterations):

@@ -57,7 +57,7 @@ def lookup(
 
 def prepare_lookup(
     facts: DataFrame,
-    sized_like: DataFrame,
+    sized_like: DataFrame | None,
     keys: Sequence[str],
     condition: str = "true",
     *,
@@ -65,16 +65,24 @@ def prepare_lookup(
     skewed: bool = True,
     keys_from: DataFrame | KeySample | None = None,
 ) -> Callable[[DataFrame], DataFrame]:
-    """A :func:`lookup` that is decided once and then takes any dimension no larger than ``sized_like``."""
+    """A :func:`lookup` that is decided once and then takes any dimension no larger than ``sized_like``.
+
+    With ``None`` for that, a dimension may have any size and is never broadcast, not even by Spark's own choice.
+    This suits the state of an iteration, which would otherwise be collected and sent out again at every step.
+    """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if fits_broadcast(sized_like):
+    if sized_like is not None and fits_broadcast(sized_like):
         return lambda dimension: _join(facts, F.broadcast(dimension), keys, condition, how)
     types = dict(facts.dtypes)
     key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
     widths = salt_widths(KeySample.of(facts if keys_from is None else keys_from), key_hash) if skewed else None
+
+    def shuffled(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
+        return _join(rows, dimension.hint("shuffle_hash") if sized_like is None else dimension, on, condition, how)
+
     if widths is None:
-        return lambda dimension: _join(facts, dimension, keys, condition, how)
+        return lambda dimension: shuffled(facts, dimension, keys)
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         sized = _join(rows.withColumn("_key_hash", key_hash), widths, ["_key_hash"], "true", "left")
@@ -85,7 +93,7 @@ def prepare_lookup(
     numbers = (f"`{name.replace('`', '``')}`" for name, kind in types.items() if kind in ("bigint", "date"))
     spread = salted(facts, f"pmod(hash({', '.join(['spark_partition_id()', *numbers])}), coalesce(_ways, 1))")
     each_salt = "explode(sequence(0, coalesce(_ways, 1) - 1))"
-    return lambda dimension: _join(spread, salted(dimension, each_salt), [*keys, "_salt"], condition, how).drop("_salt")
+    return lambda dimension: shuffled(spread, salted(dimension, each_salt), [*keys, "_salt"]).drop("_salt")
 
 
 def salt_widths(sample: KeySample, key_hash: Column) -> DataFrame | None:

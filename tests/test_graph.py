@@ -49,6 +49,13 @@ def test_page_rank_with_dead_ends_loops_and_repeats(frame, shuffled, iterations)
     assert dict(page_rank(frame(EDGES, edges), iterations).collect()) == pytest.approx(scores, rel=1e-12)
 
 
+def test_page_rank_broadcasts_no_scores_however_few_they_are(frame, capsys):
+    scores = page_rank(frame(EDGES, [(node, (node + 1) % 8) for node in range(8)]), 3)
+    assert dict(scores.collect()) == pytest.approx(dict.fromkeys(range(8), 1 / 8), rel=1e-12)
+    scores.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_three_cycles_through_a_hub_in_both_directions(frame):
     draw = Random(4)
     edges = [(*(draw.choice([5, draw.randrange(14)]) for _ in "ab"), draw.randrange(2)) for _ in range(400)]
