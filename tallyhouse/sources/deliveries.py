@@ -63,9 +63,13 @@ class Deliveries:
         return self._headers.count()
 
     def staged(self, feed: Feed) -> DataFrame:
-        """A feed's lines as :func:`parse_lines` gives them, parsed once and stored by delivery."""
+        """A feed's lines as :func:`parse_lines` gives them, parsed once and stored as they are read.
+
+        Partitioning by delivery would make each task sort all of its parsed lines in memory. Where the lines of a
+        file lie together, Parquet's statistics let a reader skip the other deliveries all the same.
+        """
         if feed not in self._staged:
-            self._staged[feed] = materialize(self._parsed(feed), partition_by="delivery")
+            self._staged[feed] = materialize(self._parsed(feed))
         return self._staged[feed]
 
     def inspections(self, feed: Feed) -> dict[int, Inspection]:

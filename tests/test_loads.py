@@ -198,3 +198,15 @@ def test_only_new_deliveries_are_read_unless_an_earlier_one_changed(spark, wareh
     deliver(1, 1000)
     assert [row.delivery for row in warehouse.log.read().orderBy("log_id").collect()] == [1, 2, 1, 2]
     assert_rows(warehouse.read(SNAPSHOTS).select("balance_out"), [(20,)])
+
+
+def test_parsed_lines_are_stored_without_a_sort_and_still_told_apart_by_delivery(frame):
+    feed, places = feeds.BALANCE_FEED, [(delivery, line_no) for line_no in (1, 2, 3) for delivery in (2, 1)]
+    lines = [
+        (feed.name, delivery, delivery, number, f"31.12.2017;{number};1;{delivery}" if number > 1 else BALANCE_HEADER)
+        for delivery, number in places
+    ]
+    columns = "feed string, delivery int, file_id bigint, line_no bigint, line string"
+    deliveries = Deliveries(frame(columns, lines).coalesce(1), [feed])
+    assert deliveries.staged(feed).select("delivery", "line_no").collect() == places
+    assert_rows(deliveries.rows(feed, [2]).select("account_rk", "balance_out"), [(2, 2), (3, 2)])
