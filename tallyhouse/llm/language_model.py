op1: shuffle only the counts in each sweep of the language model

Symptom: Scoring texts shuffled 13 times its input, two thirds of that in the sampler's seven sweeps.
Evidence: On 0.10 GB each sweep shuffled about 130 MB. 62 MB were the shards' dishes and keys, which never change, and 42 MB were the same keys again, sent along with the tallies.
Fix: Store the dishes and keys once in buckets by address, and cogroup each sweep's counts with them. Keepers get the keys once and remember which tally belongs to which. The two scratch tables are listed in the session's catalog during the run, so the job now needs the right to create tables.
Effect: at 0.6 GB of input CPU 866 -> 832 s, shuffle 6.80 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 5.66 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6027 -> 5834 s, shuffle 61.12 -> 35.22 GB, spill 0.00 -> 0.00 GB, read 46.36 -> 51.21 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 501 -> 490 s, shuffle 2.12 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.76 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -13,6 +13,9 @@ The model keeps every n-gram and is never gathered in one place. Its work is spr
 A sweep redraws all shards at once, each given the totals of the sweep before, as in the distributed Gibbs
 sampling of Newman et al. (JMLR 2009). All draws are seeded by address and sweep, so a task that runs again gives
 the same result, and the scores do not depend on how the input is partitioned.
+
+Only counts change between sweeps, and only they are shuffled. The shards' dishes and keys, and the keepers' record
+of which count belongs to which key, are stored once in buckets by address.
 """
 
 from __future__ import annotations
@@ -46,7 +49,7 @@ from tallyhouse.llm.parcels import (
 )
 from tallyhouse.llm.seating import PitmanYor, Seating
 from tallyhouse.llm.texts import Words, hash_strings, text_portions
-from tallyhouse.scratch import materialize, release, workspace
+from tallyhouse.scratch import bucketed, materialize, release, workspace
 
 BLOCK_BYTES = 12 * 2**20
 
@@ -121,21 +124,31 @@ def score_texts(
 
 def _averaged_probabilities(franchise: _Franchise, blocks: DataFrame) -> DataFrame:
     """Run the sampler, and give parcels that tell each block the log10 probabilities of its n-grams."""
-    shards = materialize(deliver(franchise.open_shard, open_each(franchise.list_ngrams, blocks)), partition_by="topic")
+    ngrams = open_each(franchise.list_ngrams, blocks)
+    with bucketed(deliver(franchise.open_shard, ngrams), "address", franchise.places, partition_by="topic") as shards:
+        keys = open_each(franchise.list_keys, about(shards, "keys"))
+        with bucketed(deliver(franchise.open_keeper, keys), "address", franchise.places) as keepers:
+            samples = _sampled_seatings(franchise, about(shards, "dishes", "keys"), keepers)
+        predict, seatings = partial(franchise.predict, list(samples)), map(_of_shards, samples.values())
+        probabilities = materialize(deliver(predict, *seatings, resident=about(shards, "dishes", "requests")))
+    release(*samples.values())
+    return probabilities
+
+
+def _sampled_seatings(franchise: _Franchise, shards: DataFrame, keepers: DataFrame) -> dict[_Sweep, DataFrame]:
+    """The stored seating after each sweep that follows the burn-in."""
+    seating = shards.sparkSession.createDataFrame([], PARCEL).limit(0)
     # Sweep 0 only adds up the first seating, in which each dish has one table.
-    sweep, seating, samples = _Sweep(-1, 0, franchise.vocabulary), shards.limit(0), {}
+    sweep, samples = _Sweep(-1, 0, franchise.vocabulary), {}
     for number in range(1 + franchise.model.burn_in + franchise.model.samples):
-        tallies = deliver(partial(franchise.reseat_shard, sweep), about(shards, "dishes", "keys"), _of_shards(seating))
-        reseated = materialize(deliver(partial(franchise.keep_totals, sweep), tallies))
+        tallies = deliver(partial(franchise.reseat_shard, sweep), _of_shards(seating), resident=shards)
+        reseated = materialize(deliver(partial(franchise.keep_totals, sweep), tallies, resident=keepers))
         if sweep not in samples:
             release(seating)
         sweep, seating = _Sweep(number, *reported(reseated, "root", 2)), reseated
         if number > franchise.model.burn_in:
             samples[sweep] = seating
-    inboxes = (about(shards, "dishes", "requests"), *map(_of_shards, samples.values()))
-    probabilities = materialize(deliver(partial(franchise.predict, list(samples)), *inboxes))
-    release(shards, *samples.values())
-    return probabilities
+    return samples
 
 
 @dataclass(frozen=True)
@@ -229,6 +242,16 @@ class _Franchise:
         steps = np.diff(dish, prepend=0) % parents
         yield crate("requests", address, *np.unique(senders, return_counts=True), steps)
 
+    def list_keys(self, address: int, inbox: pa.Table) -> Iterator[pa.Table]:
+        """Tell the keepers which words and contexts a shard's tallies will be about, in the order of the tallies."""
+        for depth, keys in enumerate(uncrate(inbox, "keys")):
+            yield _keys(depth).post(address, _place_of(keys, self.places), keys)
+
+    def open_keeper(self, address: int, inbox: pa.Table) -> Iterator[pa.Table]:
+        """Give each distinct key a slot, and note the slot of each tally that the shards will send."""
+        keys = (_keys(depth).read(inbox)[1] for depth in range(self.model.order))
+        yield crate("slots", address, *(np.unique(each, return_inverse=True)[1] for each in keys))
+
     def reseat_shard(self, last: _Sweep, address: int, inbox: pa.Table) -> Iterator[pa.Table]:
         """Draw the dishes' probabilities from the root down, then new tables from the longest contexts up."""
         random = np.random.default_rng([self.model.seed, last.number + 1, address, 0])
@@ -249,27 +272,29 @@ class _Franchise:
                 prior = self.model.priors[depth]
                 tables = prior.draw_tables(customers, restaurant, occupied, shares[depth][parent], random)
             sums = (totals(restaurant, len(keys[depth]), counts) for counts in (customers, tables))
-            yield _tallies(depth).post(address, _place_of(keys[depth], self.places), keys[depth], *sums)
+            yield _tallies(depth).post(address, _place_of(keys[depth], self.places), *sums)
             seating.insert(0, tables)
             customers = totals(parent, 0, tables)
-        yield _tallies(0).post(address, _place_of(keys[0], self.places), keys[0], customers)
+        yield _tallies(0).post(address, _place_of(keys[0], self.places), customers)
         yield crate(f"tables {last.number + 1}", address, *seating)
 
     def keep_totals(self, last: _Sweep, address: int, inbox: pa.Table) -> Iterator[pa.Table]:
         """Answer each shard's tallies with the sums over all shards, and draw the tables of the root's dishes."""
         number = last.number + 1
         yield select(inbox, f"tables {number}")
-        for depth in range(self.model.order):
-            senders, keys, *counts = _tallies(depth).read(inbox)
-            distinct, key = np.unique(keys, return_inverse=True)
-            sums = [totals(key, len(distinct), column) for column in counts]
+        if not len(select(inbox, "slots")):
+            # No key hashes to this address, which only a shard uses.
+            return
+        for depth, slots in enumerate(uncrate(inbox, "slots")):
+            senders, *counts = _tallies(depth).read(inbox)
+            sums = [totals(slots, 0, column) for column in counts]
             if depth == 0:
                 random = np.random.default_rng([self.model.seed, number, address, 1])
-                even = np.full(len(distinct), 1 / (self.vocabulary + 1))
-                root = (np.zeros_like(distinct), np.array([last.root_tables]))
+                even = np.full(len(sums[0]), 1 / (self.vocabulary + 1))
+                root = (np.zeros_like(sums[0]), np.array([last.root_tables]))
                 sums.append(self.model.priors[0].draw_tables(sums[0], *root, even, random))
                 yield report("root", address, *(int(column.sum()) for column in sums))
-            yield _totals(depth, number).post(address, senders, *(column[key] for column in sums))
+            yield _totals(depth, number).post(address, senders, *(column[slots] for column in sums))
 
     def predict(self, samples: list[_Sweep], address: int, inbox: pa.Table) -> Iterator[pa.Table]:
         """Average the predictive probabilities of the sampled seatings, and answer the blocks."""
@@ -357,9 +382,13 @@ def _of_shards(seating: DataFrame) -> DataFrame:
     return seating.where("topic <> 'root'")
 
 
+def _keys(depth: int) -> Topic:
+    return Topic(f"keys {depth}", (Fixed(_KEY_BYTES),))
+
+
 def _tallies(depth: int) -> Topic:
     """A shard's customers of each dish of the root, or its customers and tables in each other restaurant."""
-    return Topic(f"tallies {depth}", (Fixed(_KEY_BYTES), *[Small()] * (2 if depth else 1)))
+    return Topic(f"tallies {depth}", (Small(),) * (2 if depth else 1))
 
 
 def _totals(depth: int, sweep: int) -> Topic:

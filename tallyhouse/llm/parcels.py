@@ -140,14 +140,27 @@ def reported(parcels: DataFrame, topic: str, figures: int) -> tuple[int, ...]:
 
 
 def deliver(
-    receive: Callable[[int, pa.Table], Iterable[pa.Table]], *parcels: DataFrame, schema: str = PARCEL
+    receive: Callable[[int, pa.Table], Iterable[pa.Table]],
+    *parcels: DataFrame,
+    resident: DataFrame | None = None,
+    schema: str = PARCEL,
 ) -> DataFrame:
-    """Shuffle parcels to their addresses, and give all that ``receive(address, inbox)`` yields there."""
+    """Shuffle parcels to their addresses, and give all that ``receive(address, inbox)`` yields there.
+
+    ``resident`` parcels are in the inbox too. If they are stored in buckets by address, they are not shuffled.
+    The other parcels must not be a selection from the same frame, whose columns Spark would confuse.
+    """
 
     def at_address(key: tuple[pa.Scalar, ...], inbox: pa.Table) -> pa.Table:
         return pa.concat_tables(receive(key[0].as_py(), inbox))
 
-    return reduce(DataFrame.unionByName, parcels).groupBy("address").applyInArrow(at_address, schema)
+    def with_resident(key: tuple[pa.Scalar, ...], arrived: pa.Table, held: pa.Table) -> pa.Table:
+        return at_address(key, pa.concat_tables([arrived, held], promote_options="default"))
+
+    sent = reduce(DataFrame.unionByName, parcels).groupBy("address")
+    if resident is None:
+        return sent.applyInArrow(at_address, schema)
+    return sent.cogroup(resident.groupBy("address")).applyInArrow(with_resident, schema)
 
 
 def open_each(receive: Callable[[int, pa.Table], Iterable[pa.Table]], parcels: DataFrame) -> DataFrame:

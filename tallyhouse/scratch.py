@@ -73,6 +73,22 @@ def supersede(stored: DataFrame, successor: DataFrame, partition_by: str | None
     return successor
 
 
+@contextmanager
+def bucketed(frame: DataFrame, key: str, buckets: int, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """Store a frame for the length of a block, in buckets that Spark can group or join on ``key`` without a shuffle.
+
+    Spark knows buckets only through its catalog, so the table is listed there meanwhile, under a name of its own.
+    """
+    spark, name = frame.sparkSession, f"tallyhouse_scratch_{uuid.uuid4().hex}"
+    writer = frame.write.bucketBy(min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))), key)
+    with temporary_folder(spark, "buckets") as folder:
+        try:
+            writer.saveAsTable(name, "parquet", partitionBy=partition_by, path=folder.location, compression="zstd")
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Release, at the end of a block, all that was materialized inside it.

@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import language_model, parcels
 from tallyhouse.llm.language_model import LanguageModel, score_texts
 from tallyhouse.llm.queries import language_model_scores, read_table
 from tallyhouse.llm.seating import PitmanYor, log_stirling, table_counts
+from tallyhouse.settings import overridden
 from tests.llm.corpora import ODD_TEXTS, lower_words, prose, with_clashes
 
 BRIEF = LanguageModel(burn_in=0, samples=1, shard_tokens=50_000)
@@ -130,6 +132,40 @@ def test_odd_rows_get_exact_counts_and_scores_that_ignore_the_partitioning(corpu
     assert scored(4) == found
 
 
+def test_a_sweep_shuffles_counts_but_no_dishes_or_keys(corpus, monkeypatch):
+    shuffled = Counter()
+
+    def weighing(receive, *sent, **options):
+        for frame in sent:
+            for row in frame.where("body IS NOT NULL").collect():
+                shuffled[row.topic] += sum(map(len, row.body))
+        delivered = parcels.deliver(receive, *sent, **options)
+        plan = delivered._jdf.queryExecution().executedPlan().toString()
+        assert "resident" not in options or plan.count("Exchange") == plan.count("Bucketed: true")
+        return delivered
+
+    monkeypatch.setattr(language_model, "deliver", weighing)
+    words = 1000
+    score_texts(corpus([" ".join(f"w{number}" for number in range(words))]), F.lit(True), BRIEF)
+    assert not shuffled.keys() & {"dishes", "keys", "requests"}
+    # Two sweeps, each with three one-byte counts for every word and for the end mark.
+    assert shuffled["tallies 0"] + shuffled["tallies 1"] == 2 * 3 * (words + 1)
+
+
+def test_odd_rows_over_more_addresses_than_keys_score_the_same_without_buckets(spark, corpus):
+    rows = [(None, "a b a", None), (1, None, True), (2, "", True), (3, "a a a b a a", True), (3, "a a a b a a", True)]
+    model, tables = LanguageModel(burn_in=0, samples=1, shard_tokens=2), spark.catalog.listTables()
+
+    def scored() -> list:
+        return score_texts(corpus([row[:2] for row in rows]), F.col("doc_id") > 0, model).orderBy("doc_id").collect()
+
+    found = scored()
+    assert [(row.n_tokens, row.n_known, row.train_tokens, row.base_score) for row in found] == base_columns(rows)
+    with overridden(spark, {"spark.sql.sources.bucketing.enabled": "false"}):
+        assert scored() == found
+    assert spark.catalog.listTables() == tables
+
+
 def test_without_training_rows_or_any_rows(corpus):
     untrained = score_texts(corpus(["a b"]), F.lit(False), BRIEF).first()
     assert (untrained.n_known, untrained.train_tokens, untrained.base_score, untrained.score) == (0, 0, 0, 0)
